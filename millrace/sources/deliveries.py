@@ -1,0 +1,50 @@
+"""Replaying a stored table into a stream in chosen portions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from millrace import filesystem
+from millrace.functions.times import HOUR, period_number
+from millrace.sources.files import parquet_stream
+from millrace.workspace import new_folder
+
+
+class Deliveries:
+    """Splits ``rows`` by the integer ``number`` and releases the parts into ``inbox``.
+
+    The table is read and written once, without a shuffle, however many deliveries there are.
+    """
+
+    def __init__(self, rows: DataFrame, number: Column) -> None:
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        folder = new_folder(self._spark, "deliveries")
+        self.inbox = f"{folder}/inbox"
+        filesystem.make_folder(self._spark, self.inbox)
+        rows.withColumn("delivery", number).write.parquet(f"{folder}/held", partitionBy="delivery")
+        held = filesystem.glob(self._spark, f"{folder}/held/delivery=*")
+        self._held = {int(path.rpartition("=")[2]): path for path in held}
+
+    @classmethod
+    def hourly(cls, rows: DataFrame) -> Deliveries:
+        """Make one delivery per clock hour of ``arrived_at``."""
+        return cls(rows, period_number("arrived_at", HOUR))
+
+    def stream(self) -> DataFrame:
+        return parquet_stream(self._spark, self.inbox, self._schema)
+
+    def release(self, number: int) -> None:
+        """Put a delivery into the inbox. One without rows is no delivery."""
+        if number in self._held:
+            filesystem.move(self._spark, self._held.pop(number), f"{self.inbox}/{number}")
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Release the deliveries in order, each after ``query`` has finished the one before.
+
+        Each makes exactly one micro-batch where a folder moves atomically, as it does on HDFS.
+        """
+        for number in sorted(self._held):
+            self.release(number)
+            query.processAllAvailable()
