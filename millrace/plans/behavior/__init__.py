@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from millrace.sources.dataset import Dataset
 from millrace.sources.deliveries import Deliveries
 from millrace.sources.generator import BehaviorGenerator
 from millrace.streaming import behavior as jobs
-from millrace.streaming.run import END_OF_TIME, Pace, Run, running
+from millrace.streaming.run import Pace, Run, running
 
 GENERATED_FROM = datetime(2024, 2, 29, 18)
 HISTORY_END = datetime(2024, 3, 1, 3)
@@ -68,10 +69,12 @@ def behavior_counts_late_dropped(spark: SparkSession, data_dir: str) -> DataFram
     run = Run.scratch(spark, "behavior", Pace.CONTINUOUS)
     deliveries = Deliveries.hourly(_events(spark, data_dir))
     sink = FileSink(spark, run.path("out"), jobs.EVENT_COUNTS)
-    with running(jobs.start_event_counts(deliveries.stream(), sink, run)) as query:
+    # The next delivery follows at once, and closes the windows that an idle batch would close.
+    replay = run.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    with running(jobs.start_event_counts(deliveries.stream(), sink, replay)) as query:
         deliveries.feed(query)
-        run.advance_clock(END_OF_TIME)
-        query.processAllAvailable()
+    last_run = replace(run, pace=Pace.DRAIN)
+    jobs.start_event_counts(deliveries.stream(), sink, last_run).awaitTermination()
     return sink.read()
 
 

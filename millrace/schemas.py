@@ -35,6 +35,11 @@ def struct_of(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def with_columns(schema: Schema, columns: Schema) -> StructType:
+    """Return the fields of ``schema`` followed by ``columns``."""
+    return StructType([*struct_of(schema), *struct_of(columns)])
+
+
 def without_columns(schema: Schema, columns: Schema) -> StructType:
     """Return the fields of ``schema`` that are not among ``columns``."""
     names = struct_of(columns).names

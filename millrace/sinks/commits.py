@@ -66,4 +66,6 @@ def read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType
     """Read the columns of ``schema`` from ``folders``, of which there may be none."""
     if not folders:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+    # Without the option, partition folders may not lie below more than one root.
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", "true")
+    return reader.parquet(*folders).select(*schema.names)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Protocol
+from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,28 +14,36 @@ from pyspark.sql.types import StructType
 
 from millrace import filesystem
 from millrace.functions.columns import same_values
+from millrace.functions.times import MINUTE
 from millrace.operators.changelog import REMOVED
 from millrace.operators.groups import latest_per_key
-from millrace.schemas import PRIMARY_KEY, Schema, empty_frame, require_columns, struct_of
+from millrace.schemas import PRIMARY_KEY, Schema, require_columns, with_columns
 from millrace.sinks.commits import read_parquet
 from millrace.sinks.snapshots import SNAPSHOT, SnapshotTable, Version
 
 DELTA = "delta"
 COMBINED = "combined"
+VERSION = "_version"
 
+_DELTA_COLUMNS = f"{REMOVED} boolean, {VERSION} bigint"
 
-class KeyedTarget(Protocol):
-    """A table that takes upserts and deletes by key."""
+
+class KeyedTarget(ABC):
+    """A table that takes upserts and deletes by key, at least once per ``flush_interval``."""
 
     schema: StructType
     keys: Sequence[str]
+    flush_interval: ClassVar[timedelta] = MINUTE
 
+    @abstractmethod
     def prepare(self) -> None:
         """Create the table where that is the job's duty, and fail early if it does not fit."""
 
+    @abstractmethod
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply one row per key: a delete if ``removed``, else an upsert. May be repeated."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """Return the current rows."""
 
@@ -51,7 +60,7 @@ class Upkeep:
     fold_share: float = 0.1
 
 
-class KeyedTable(SnapshotTable):
+class KeyedTable(SnapshotTable, KeyedTarget):
     """A snapshot plus one delta per merged batch, reconciled on reading.
 
     A merge costs as much as its batch, whatever the size of the table. Null is a key value.
@@ -74,7 +83,7 @@ class KeyedTable(SnapshotTable):
         for newest in self.versions()[-1:]:
             partitions = "*/" * len(self.partition_by)
             for file in filesystem.glob(self.spark, f"{newest.path}/{partitions}*.parquet")[:1]:
-                stored = self.spark.read.parquet(file).drop(REMOVED).schema
+                stored = self.spark.read.parquet(file).drop(REMOVED, VERSION).schema
                 wanted = StructType([f for f in self.schema if f.name not in self.partition_by])
                 require_columns(self.path, stored, wanted)
 
@@ -85,27 +94,25 @@ class KeyedTable(SnapshotTable):
             live = [*still_needed, version]
         return live
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or only those that share their key columns with ``matching``."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return _filter_by(rows, matching.distinct(), matching.columns, "left_semi")
-
+    def read(self) -> DataFrame:
         live = self.live_versions()
-        snapshot = wanted(read_parquet(self.spark, [v.path for v in live[:1]], self.schema))
+        snapshot = read_parquet(self.spark, [version.path for version in live[:1]], self.schema)
         if len(live) < 2:
             return snapshot
-        deltas = wanted(self._read_deltas(live[1:]))
+        deltas = self._read_changes(live[1:])
         untouched = _filter_by(snapshot, deltas, self.keys, "left_anti")
-        return untouched.unionByName(_written(self._newest(deltas)))
+        return untouched.unionByName(self._rows_left_by(deltas))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """Return the current rows that match a row of ``keys``, which has some key columns."""
+        history = self._read_changes(self.live_versions())
+        return self._rows_left_by(_filter_by(history, keys.distinct(), keys.columns, "left_semi"))
 
     def merge(self, changes: DataFrame, label: str) -> None:
         if self.is_new():
-            self.replace(_written(changes), label)
+            self.replace(changes.where(~F.col(REMOVED)), label)
         elif not self.has(label):
-            self._add_version(DELTA, self._as_delta(changes), label, large_files=False)
+            self._add_delta(changes, label)
             if len(self.live_versions()) > self.upkeep.max_deltas:
                 self._tidy_up()
 
@@ -117,10 +124,9 @@ class KeyedTable(SnapshotTable):
 
     def add_columns(self, columns: Schema) -> None:
         """Widen the table without rewriting it. Existing rows have null in the new columns."""
-        self.schema = StructType([*self.schema, *struct_of(columns)])
+        self.schema = with_columns(self.schema, columns)
         for newest in self.versions()[-1:]:
-            nothing = empty_frame(self.spark, self._delta_schema())
-            self._add_version(DELTA, nothing, newest.label, large_files=False)
+            self._add_delta(self._read_changes([]), newest.label)
 
     def _tidy_up(self) -> None:
         # Expiring first leaves the versions superseded now to their readers until the next time.
@@ -130,33 +136,28 @@ class KeyedTable(SnapshotTable):
         if pending >= self.upkeep.fold_share * filesystem.size_in_bytes(self.spark, snapshot.path):
             self.compact()
         else:
-            combined = self._newest(self._read_deltas(deltas))
+            combined = latest_per_key(self._read_changes(deltas), self.keys, [VERSION])
             self._add_version(COMBINED, combined, deltas[-1].label, large_files=True)
 
-    def _as_delta(self, changes: DataFrame) -> DataFrame:
-        """Store nothing of a deleted row but what locates it."""
+    def _add_delta(self, changes: DataFrame, label: str) -> None:
+        """Store ``changes``, keeping nothing of a deleted row but what locates it."""
         locating = (*self.keys, *self.partition_by)
-        values = [name for name in self.schema.names if name not in locating]
-        blanked = {name: F.when(~F.col(REMOVED), F.col(name)) for name in values}
-        return changes.withColumns(blanked).select(*self._delta_schema().names)
-
-    def _delta_schema(self) -> StructType:
-        return StructType(list(self.schema)).add(REMOVED, "boolean")
-
-    def _read_deltas(self, deltas: Sequence[Version]) -> DataFrame:
-        schema = self._delta_schema()
-        numbered = (
-            read_parquet(self.spark, [delta.path], schema).withColumn("_version", F.lit(delta.number))
-            for delta in deltas
-        )
-        return reduce(DataFrame.unionByName, numbered)
-
-    def _newest(self, deltas: DataFrame) -> DataFrame:
-        return latest_per_key(deltas, self.keys, ["_version"]).drop("_version")
-
-
-def _written(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(REMOVED)).drop(REMOVED)
+        columns = [
+            F.col(name) if name in locating else F.when(~F.col(REMOVED), F.col(name)).alias(name)
+            for name in self.schema.names
+        ]
+        number = F.lit(self._next_number()).cast("long").alias(VERSION)
+        self._add_version(DELTA, changes.select(*columns, REMOVED, number), label, large_files=False)
+
+    def _read_changes(self, versions: Sequence[Version]) -> DataFrame:
+        """Read versions in one scan. A snapshot's rows come as upserts older than any delta."""
+        schema = with_columns(self.schema, _DELTA_COLUMNS)
+        rows = read_parquet(self.spark, [version.path for version in versions], schema)
+        return rows.fillna({REMOVED: False, VERSION: 0})
+
+    def _rows_left_by(self, changes: DataFrame) -> DataFrame:
+        newest = latest_per_key(changes, self.keys, [VERSION])
+        return newest.where(~F.col(REMOVED)).select(*self.schema.names)
 
 
 def _filter_by(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

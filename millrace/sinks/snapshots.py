@@ -69,10 +69,12 @@ class SnapshotTable:
         superseded = [version for version in self.versions() if version not in live]
         return [version.path for version in superseded if not self._folder.discard(version.name)]
 
+    def _next_number(self) -> int:
+        return max((version.number for version in self.versions()), default=0) + 1
+
     def _add_version(self, kind: str, rows: DataFrame, label: str, large_files: bool) -> None:
-        number = max((version.number for version in self.versions()), default=0) + 1
         if large_files:
             rows = rows.hint("rebalance", *self.partition_by)
         with scoped_settings(rows.sparkSession, LARGE_FILES if large_files else {}):
             writer = parquet_writer(rows, self.partition_by)
-            self._folder.commit(f"{number:010d}-{kind}-{label}", writer)
+            self._folder.commit(f"{self._next_number():010d}-{kind}-{label}", writer)

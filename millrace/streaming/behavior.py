@@ -9,13 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, floor_time, interval
+from millrace.functions.times import (
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    floor_time,
+    interval,
+    period_number,
+)
 from millrace.operators import behavior
 from millrace.operators.changelog import as_upserts
 from millrace.operators.windows import timed
 from millrace.sinks.console import ConsoleSink
 from millrace.sinks.files import AppendSink
-from millrace.sinks.keyed import KeyedTable
+from millrace.sinks.keyed import KeyedTarget
 from millrace.sinks.logs import BatchLog
 from millrace.streaming.clock import by_event_time, with_ticks
 from millrace.streaming.lookback import start_with_lookback
@@ -66,38 +74,33 @@ def start_event_counts(
 
 
 def start_corrected_counts(
-    events: DataFrame, table: KeyedTable, run: Run, max_category: int = behavior.MAX_CATEGORY
+    events: DataFrame, table: KeyedTarget, run: Run, max_category: int = behavior.MAX_CATEGORY
 ) -> StreamingQuery:
     """Keep the events and distinct users per minute and category, however late events come.
 
-    ``corrections`` counts the batches that touched a row after its first. As no minute is ever
-    final, the state store keeps the users of all minutes.
+    ``corrections`` counts the further hours of ``arrived_at`` that brought events for a row. As no
+    minute is ever final, the state store keeps the users of all minutes.
     """
-    visits = events.where(behavior.in_counted_category(max_category) & F.col("ts").isNotNull())
-    visits = visits.select(floor_time("ts", MINUTE).alias("window_start"), "category_id", "user_id")
-    newcomers = visits.dropna(subset="user_id").dropDuplicates()
-    increments = visits.withColumn("is_newcomer", F.lit(False)).unionByName(
-        newcomers.withColumn("is_newcomer", F.lit(True))
+    table.prepare()
+    kept = events.where(behavior.in_counted_category(max_category) & F.col("ts").isNotNull())
+    kept = kept.withColumn("window_start", floor_time("ts", MINUTE))
+    traits = F.create_map(F.lit("user"), "user_id", F.lit("hour"), period_number("arrived_at", HOUR))
+    first_sightings = (
+        kept.select(*CATEGORY_MINUTE, F.explode(traits).alias("trait", "value"))
+        .dropna(subset="value")
+        .dropDuplicates()
     )
-
-    def step(batch: DataFrame, label: str) -> None:
-        added = batch.groupBy(*CATEGORY_MINUTE).agg(
-            F.count_if(~F.col("is_newcomer")).alias("cnt"),
-            F.count_if("is_newcomer").alias("unique_users"),
-        )
-        stored = table.read(batch.select(*CATEGORY_MINUTE))
-        corrected = (
-            added.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*CATEGORY_MINUTE)
-            .agg(
-                F.sum("cnt").alias("cnt"),
-                F.sum("unique_users").alias("unique_users"),
-                F.coalesce(F.max("corrections") + 1, F.lit(0)).alias("corrections"),
-            )
+    totals = (
+        kept.select(*CATEGORY_MINUTE)
+        .unionByName(first_sightings, allowMissingColumns=True)
+        .groupBy(*CATEGORY_MINUTE)
+        .agg(
+            F.count_if(F.col("trait").isNull()).alias("cnt"),
+            F.count_if(F.col("trait") == "user").alias("unique_users"),
+            (F.count_if(F.col("trait") == "hour") - 1).alias("corrections"),
         )
-        table.merge(as_upserts(corrected), label)
-
-    return run.each_batch(increments, step)
+    )
+    return run.each_batch(as_upserts(totals), table.merge, output_mode="update")
 
 
 def start_trending_items(

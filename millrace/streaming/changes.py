@@ -69,7 +69,7 @@ def start_normalized_changelog(
     state = KeyedTable(run.spark, run.path("rows"), row, keys)
 
     def step(effects: DataFrame, label: str) -> None:
-        stored = state.read(effects.select(*keys))
+        stored = state.look_up(effects.select(*keys))
         output.append(changelog(transitions(effects, stored, keys)), label)
         state.merge(final_effects(effects, keys), label)
 
@@ -86,7 +86,7 @@ def start_version_history(topic: Topic, history: KeyedTable, run: Run) -> Stream
     keys = [key for key in history.keys if key in row.names]
 
     def step(effects: DataFrame, label: str) -> None:
-        stored = latest_per_key(history.read(effects.select(*keys)), keys, ["version_no"])
+        stored = latest_per_key(history.look_up(effects.select(*keys)), keys, ["version_no"])
         with cached(stored) as newest:
             current = newest.where(F.col("valid_to").isNull())
             with cached(transitions(effects, current, keys)) as moves:
@@ -107,7 +107,7 @@ def start_domain_counts(topic: Topic, summary: KeyedTable, run: Run) -> Streamin
 
     def step(effects: DataFrame, label: str) -> None:
         with cached(final_effects(effects)) as changes:
-            replaced = rows.read(changes.select("id"))
+            replaced = rows.look_up(changes.select("id"))
             with cached(_holder_changes(changes, replaced, emails)) as holders:
                 summary.merge(_domain_changes(holders, summary), label)
                 emails.merge(holders, label)
@@ -121,7 +121,7 @@ def _holder_changes(changes: DataFrame, replaced: DataFrame, emails: KeyedTable)
     gained = changes.where(~F.col(REMOVED)).select("email", F.lit(1).alias("gain"))
     moves = gained.unionByName(replaced.select("email", F.lit(-1).alias("gain")))
     return (
-        moves.unionByName(emails.read(moves.select("email")), allowMissingColumns=True)
+        moves.unionByName(emails.look_up(moves.select("email")), allowMissingColumns=True)
         .groupBy("email")
         .agg(F.sum("gain").alias("gain"), F.sum(F.coalesce("gain", "holders")).alias("holders"))
         .where(F.col("gain") != 0)
@@ -139,7 +139,7 @@ def _domain_changes(holders: DataFrame, summary: KeyedTable) -> DataFrame:
         F.when(F.col("email").isNull(), 0).otherwise(is_held - was_held).alias("unique_emails"),
     )
     return (
-        moves.unionByName(summary.read(moves.select("email_domain")))
+        moves.unionByName(summary.look_up(moves.select("email_domain")))
         .groupBy("email_domain")
         .agg(*(F.sum(name).alias(name) for name in ("live_rows", "unique_emails")))
         .withColumn(REMOVED, F.col("live_rows") == 0)

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from millrace import filesystem
 from millrace.functions.columns import all_present
@@ -29,12 +28,12 @@ from millrace.operators.changelog import (
 )
 from millrace.operators.decode import decode_changes, parse_changes, usable_changes
 from millrace.operators.groups import bounds_of, latest_per_key
-from millrace.schemas import ARRIVAL_ORDER, PLACE, SOURCE, Schema, struct_of, without_columns
+from millrace.schemas import ARRIVAL_ORDER, PLACE, SOURCE, Schema, with_columns, without_columns
 from millrace.sinks.keyed import KeyedTable, KeyedTarget
 from millrace.sinks.logs import BatchLog
 from millrace.sinks.routed import RoutedReplicas
 from millrace.sources.topics import Topic
-from millrace.streaming.run import CHECKPOINT_INTERVAL, Run
+from millrace.streaming.run import Run
 from millrace.streaming.topics import commit_positions, group_offsets
 from millrace.workspace import cached
 
@@ -54,8 +53,7 @@ def stream_effects(topic: Topic, row: Schema, keys: Sequence[str]) -> DataFrame:
 
 def keyless_rows(run: Run, row: Schema) -> BatchLog:
     """Return the rows that a job has set aside because they lack a key."""
-    schema = StructType([*struct_of(PLACE), *struct_of(row)])
-    return BatchLog(run.spark, run.path("keyless"), schema)
+    return BatchLog(run.spark, run.path("keyless"), with_columns(PLACE, row))
 
 
 def set_keyless_aside(rows: DataFrame, keys: Sequence[str], aside: BatchLog, label: str) -> DataFrame:
@@ -68,11 +66,7 @@ def set_keyless_aside(rows: DataFrame, keys: Sequence[str], aside: BatchLog, lab
 
 
 def start_replica(
-    topic: Topic,
-    targets: Sequence[KeyedTarget],
-    run: Run,
-    group: str,
-    interval: timedelta = CHECKPOINT_INTERVAL,
+    topic: Topic, targets: Sequence[KeyedTarget], run: Run, group: str
 ) -> StreamingQuery:
     """Apply the inserts, updates and deletes of ``topic`` to targets of one schema and key.
 
@@ -94,7 +88,7 @@ def start_replica(
         commit_positions(parsed, group, offsets, label)
 
     envelopes = parse_changes(topic.stream(group), row).drop("msg_key", "msg_value")
-    return run.each_batch(envelopes, step, interval)
+    return run.each_batch(envelopes, step, min(target.flush_interval for target in targets))
 
 
 def start_filtered_replica(
@@ -110,7 +104,8 @@ def start_filtered_replica(
         leaves = F.col(REMOVED) | ~condition.eqNullSafe(True)
         target.merge(final_effects(effects, target.keys).withColumn(REMOVED, leaves), label)
 
-    return run.each_batch(stream_effects(topic, row or target.schema, target.keys), step)
+    effects = stream_effects(topic, row or target.schema, target.keys)
+    return run.each_batch(effects, step, target.flush_interval)
 
 
 def start_routed_replicas(topic: Topic, replicas: RoutedReplicas, run: Run) -> StreamingQuery:
@@ -166,7 +161,7 @@ def start_soft_delete_replica(topic: Topic, table: KeyedTable, run: Run) -> Stre
             F.min("arrived_at").alias("first_in_batch"),
             F.max("arrived_at").alias("last_changed_at"),
         )
-        stored = table.read(effects.select(*table.keys))
+        stored = table.look_up(effects.select(*table.keys))
         stored = stored.select(*table.keys, values.alias("stored"), "first_seen_at")
         rows = (
             seen.join(stored, list(table.keys), "left")
@@ -189,7 +184,7 @@ def start_commit_ordered_replica(topic: Topic, table: KeyedTable, run: Run) -> S
 
     def step(effects: DataFrame, label: str) -> None:
         # Stored rows have no place in the topic, so they lose ties with new changes.
-        stored = table.read(effects.select(*table.keys))
+        stored = table.look_up(effects.select(*table.keys))
         rivals = effects.unionByName(stored, allowMissingColumns=True)
         winners = latest_per_key(rivals, table.keys, ["commit_ms", *ARRIVAL_ORDER])
         table.merge(as_upserts(winners.dropna(subset="arrived_at")), label)
@@ -208,5 +203,5 @@ def committed_rows(table: KeyedTable) -> DataFrame:
         table.read()
         .where(~F.col("is_deleted"))
         .withColumn("committed_at", period_start(F.col("commit_ms"), MILLISECOND))
-        .drop(*struct_of(COMMIT_ORDER_COLUMNS).names)
+        .drop("is_deleted", "commit_ms")
     )

@@ -98,7 +98,11 @@ class Run:
             return writer.start(queryName=self.name, checkpointLocation=self.path("checkpoint"))
 
     def each_batch(
-        self, rows: DataFrame, step: BatchStep, interval: timedelta = CHECKPOINT_INTERVAL
+        self,
+        rows: DataFrame,
+        step: BatchStep,
+        interval: timedelta = CHECKPOINT_INTERVAL,
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``step`` with each micro-batch that has rows, cached, and with its label.
 
@@ -114,7 +118,7 @@ class Run:
                 if batch.count():
                     step(batch, f"{uuid.UUID(query_id).hex}_{number}")
 
-        return self.start(rows.writeStream.foreachBatch(process), interval)
+        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(process), interval)
 
     def ticks(self) -> DataFrame:
         """Stream the times passed to ``advance_clock``, as the column ``tick``."""

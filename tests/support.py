@@ -1,15 +1,20 @@
 """Helpers shared by the tests."""
 
 import json
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.schemas import MESSAGE, struct_of
 from millrace.sources.dataset import TABLES, TOPICS
+from millrace.sources.files import parquet_stream
+from millrace.sources.topics import BEFORE_FIRST_MESSAGE, ParquetTopic
 
 START = datetime(2024, 1, 1)
 
@@ -76,3 +81,30 @@ def _bag(table):
         return f"{value:.12g}" if isinstance(value, float) else value
 
     return Counter(tuple(map(comparable, row.values())) for row in table.to_pylist())
+
+
+class Inbox:
+    """A folder to which a test adds one Parquet file per delivery."""
+
+    def __init__(self, spark, folder, schema=MESSAGE):
+        self.spark = spark
+        self.folder = folder / "inbox"
+        self.folder.mkdir()
+        self.schema = schema
+
+    def deliver(self, rows):
+        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{uuid.uuid4()}.parquet")
+
+    def stream(self):
+        return parquet_stream(self.spark, str(self.folder), self.schema)
+
+    def topic(self, name="topic", subscribed_at=BEFORE_FIRST_MESSAGE):
+        return ParquetTopic(self.spark, name, str(self.folder), subscribed_at)
+
+
+def forget_last_commit(run):
+    """Leave a checkpoint as if the job had died between writing a batch and recording that."""
+    commits = Path(run.path("checkpoint/commits"))
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)

@@ -5,40 +5,56 @@ import pytest
 from millrace.plans import behavior, changes, replicas, topics, traffic, users
 from tests.support import assert_same_rows
 
-PLANS = [
-    (topics.topic_scan_from_tail, "topics/messages_after_tail"),
-    (topics.topic_replay_to_archive, "topics/archive_manifest"),
-    (topics.topic_resume_from_group_offsets, "topics/messages_after_commits"),
-    (topics.json_dead_letters, "topics/unreadable_messages"),
-    (topics.cdc_dead_letters, "topics/inapplicable_changes"),
+BATCH_PLANS = [
     (topics.consumer_group_lag, "topics/consumer_lag"),
     (topics.topic_partition_health, "topics/partition_health"),
     (topics.heavy_message_keys, "topics/heavy_keys"),
     (traffic.activity_json_decode, "traffic/activity_with_processing_time"),
     (traffic.minute_traffic, "traffic/minute_traffic"),
+    (traffic.traffic_outages, "traffic/outages"),
+    (traffic.traffic_rollup_levels, "traffic/rollup_levels"),
+    (behavior.behavior_late_rows, "behavior/late_events"),
+    (behavior.watermark_delay_sweep, "behavior/delay_sweep"),
+    (behavior.behavior_funnel, "behavior/funnel"),
+    (users.user_json_decode, "users/decoded_saves"),
+    (users.latest_user_per_key, "users/latest_saves"),
+    (users.user_field_quality, "users/field_quality"),
+    (users.user_identity_clusters, "users/identity_clusters"),
+    (users.conform_to_target_schema, "users/members_as_users"),
+    (replicas.cdc_delete_propagation, "replicas/events_after_erasure"),
+    (changes.cdc_changelog, "changes/changelog"),
+    (changes.cdc_log_compaction, "changes/compacted_log"),
+    (changes.cdc_snapshot_as_of, "changes/past_snapshots"),
+    (changes.cdc_net_changes, "changes/net_changes"),
+    (changes.cdc_merge_outcomes, "changes/merge_outcomes"),
+    (changes.behavior_with_member_as_of, "changes/events_with_members"),
+    (changes.cdc_field_changes, "changes/field_changes"),
+    (changes.cdc_chain_breaks, "changes/chain_breaks"),
+    (changes.cdc_key_collisions, "changes/key_collisions"),
+    (changes.cdc_schema_drift, "changes/schema_drift"),
+    (changes.cdc_key_change_lineage, "changes/key_lineage"),
+    (changes.warehouse_width_check, "changes/oversized_values"),
+    (changes.replica_reconcile_with_dump, "changes/dump_differences"),
+]
+STREAMING_PLANS = [
+    (topics.topic_scan_from_tail, "topics/messages_after_tail"),
+    (topics.topic_replay_to_archive, "topics/archive_manifest"),
+    (topics.topic_resume_from_group_offsets, "topics/messages_after_commits"),
+    (topics.json_dead_letters, "topics/unreadable_messages"),
+    (topics.cdc_dead_letters, "topics/inapplicable_changes"),
     (traffic.traffic_sliding_windows, "traffic/sliding_traffic"),
     (traffic.traffic_day_to_date, "traffic/day_totals"),
     (traffic.traffic_spikes, "traffic/spikes"),
     (traffic.top_users_per_minute, "traffic/top_users"),
     (traffic.activity_sessions, "traffic/sessions"),
     (traffic.activity_dedup_stream, "traffic/activity_without_retries"),
-    (traffic.traffic_outages, "traffic/outages"),
-    (traffic.traffic_rollup_levels, "traffic/rollup_levels"),
     (behavior.behavior_counts_to_console, "behavior/event_counts"),
     (behavior.behavior_counts_late_dropped, "behavior/timely_event_counts"),
     (behavior.category_counts_with_corrections, "behavior/category_counts"),
-    (behavior.behavior_late_rows, "behavior/late_events"),
-    (behavior.watermark_delay_sweep, "behavior/delay_sweep"),
-    (behavior.behavior_funnel, "behavior/funnel"),
     (behavior.trending_items, "behavior/trending_items"),
     (behavior.buy_view_attribution, "behavior/attributed_purchases"),
     (behavior.abandoned_carts, "behavior/abandoned_carts"),
-    (users.user_json_decode, "users/decoded_saves"),
-    (users.latest_user_per_key, "users/latest_saves"),
     (users.user_upserts_to_change_events, "users/change_events"),
-    (users.user_field_quality, "users/field_quality"),
-    (users.user_identity_clusters, "users/identity_clusters"),
-    (users.conform_to_target_schema, "users/members_as_users"),
     (replicas.cdc_replica_to_database, "replicas/final_state"),
     (replicas.cdc_replica_to_lake, "replicas/final_state"),
     (replicas.cdc_replica_to_warehouse, "replicas/final_state"),
@@ -50,28 +66,26 @@ PLANS = [
     (replicas.cdc_filtered_replica, "replicas/filtered_state"),
     (replicas.cdc_replica_schema_upgrade, "replicas/upgraded_state"),
     (replicas.replica_lake_maintenance, "replicas/final_state"),
-    (replicas.cdc_delete_propagation, "replicas/events_after_erasure"),
-    (changes.cdc_changelog, "changes/changelog"),
     (changes.cdc_changelog_normalized, "changes/normalized_changelog"),
     (changes.cdc_version_history, "changes/version_history"),
     (changes.cdc_live_domain_counts, "changes/domain_counts"),
     (changes.cdc_minute_throughput, "changes/minute_throughput"),
     (changes.cdc_load_batches, "changes/hourly_loads"),
-    (changes.cdc_log_compaction, "changes/compacted_log"),
-    (changes.cdc_snapshot_as_of, "changes/past_snapshots"),
-    (changes.cdc_net_changes, "changes/net_changes"),
-    (changes.cdc_merge_outcomes, "changes/merge_outcomes"),
-    (changes.behavior_with_member_as_of, "changes/events_with_members"),
-    (changes.cdc_field_changes, "changes/field_changes"),
-    (changes.cdc_chain_breaks, "changes/chain_breaks"),
-    (changes.cdc_key_collisions, "changes/key_collisions"),
-    (changes.cdc_schema_drift, "changes/schema_drift"),
-    (changes.cdc_key_change_lineage, "changes/key_lineage"),
-    (changes.warehouse_width_check, "changes/oversized_values"),
-    (changes.replica_reconcile_with_dump, "changes/dump_differences"),
 ]
 
 
-@pytest.mark.parametrize(("plan", "statement"), PLANS, ids=[plan.__name__ for plan, _ in PLANS])
+def for_each(plans):
+    names = [plan.__name__ for plan, _ in plans]
+    return pytest.mark.parametrize(("plan", "statement"), plans, ids=names)
+
+
+@for_each(BATCH_PLANS + STREAMING_PLANS)
 def test_plan_matches_its_statement(spark, data_dir, expected, plan, statement):
-    assert_same_rows(plan(spark, data_dir), expected(statement))
+    assert_same_rows(plan(spark, data_dir), expected(statement, data_dir))
+
+
+@for_each(BATCH_PLANS)
+def test_batch_plan_matches_its_statement_on_odd_rows(spark, odd_dir, expected, plan, statement):
+    wanted = expected(statement, odd_dir)
+    assert len(wanted) > 0
+    assert_same_rows(plan(spark, odd_dir), wanted)
