@@ -3,7 +3,7 @@ import os
 import pytest
 
 from millrace.plans.expected import expected_sql
-from millrace.session import build_session
+from millrace.session import build_session, scoped_settings
 from millrace.streaming.run import Pace, Run
 from tests.odd_tables import write_odd_tables
 from tests.support import connect
@@ -59,4 +59,14 @@ def expected():
 
 @pytest.fixture
 def run(spark):
-    return Run.scratch(spark, "test", Pace.CATCH_UP)
+    """A run that stops when it has caught up. Its few rows need only two state partitions."""
+    run = Run.scratch(spark, "test", Pace.CATCH_UP)
+    return run.with_settings({"spark.sql.shuffle.partitions": "2"})
+
+
+@pytest.fixture
+def unadapted(spark):
+    """Plan small inputs like large ones: no broadcasts by size, and no merged partitions."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings):
+        yield

@@ -80,7 +80,7 @@ class OddRows(random.Random):
         return self.record(id=[key], name=JSON_NAMES, email=EMAILS, created_at=[*TIMES, 5], **extras)
 
     def change(self):
-        old_key = self.choice(JSON_IDS)
+        old_key = self.choice([*JSON_IDS, *JSON_IDS, *range(12, 50)])
         new_key = self.choice([old_key, old_key, self.choice(JSON_IDS)])
         committed = (self.time() - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
         envelope = self.record(ts_ms=[committed, committed, str(committed), None], source=SOURCES)

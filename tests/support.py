@@ -93,7 +93,9 @@ class Inbox:
         self.schema = schema
 
     def deliver(self, rows):
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{uuid.uuid4()}.parquet")
+        draft = self.folder.with_name("draft")
+        pq.write_table(arrow_table(rows, self.schema), draft)
+        draft.rename(self.folder / f"{uuid.uuid4()}.parquet")
 
     def stream(self):
         return parquet_stream(self.spark, str(self.folder), self.schema)
