@@ -11,7 +11,14 @@ from pyspark.sql.types import MapType, StringType, VariantType
 from millrace.functions.columns import all_present, flatten
 from millrace.functions.convert import from_text
 from millrace.functions.times import HOUR, epoch_millis, floor_time
-from millrace.operators.changelog import IMAGE_ORDER, REMOVED, changelog, row_columns
+from millrace.operators.changelog import (
+    IMAGE_ORDER,
+    REMOVED,
+    changelog,
+    commit_millis,
+    live_row,
+    row_columns,
+)
 from millrace.operators.decode import decode_changes, with_json_fields
 from millrace.operators.groups import latest_per_key
 from millrace.operators.timeline import Timeline
@@ -150,6 +157,46 @@ def key_collisions(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> Dat
     )
 
 
+def rolled_back_keys(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
+    """Return the keys that end up different because an older commit arrived after a newer one."""
+    outcome = F.struct(commit_millis().alias("commit_ms"), live_row(effects).alias("row"))
+    return (
+        effects.groupBy(*keys)
+        .agg(
+            F.max_by(outcome, F.struct(*ARRIVAL_ORDER)).alias("applied"),
+            F.max_by(outcome, F.struct(commit_millis(), *ARRIVAL_ORDER)).alias("newest"),
+        )
+        .where(~F.col("applied.row").eqNullSafe(F.col("newest.row")))
+        .select(
+            *keys,
+            F.when(F.col("applied.row").isNull(), "deleted")
+            .when(F.col("newest.row").isNull(), "revived")
+            .otherwise("overwritten")
+            .alias("damage"),
+            F.try_subtract("newest.commit_ms", "applied.commit_ms").alias("stale_by_ms"),
+        )
+    )
+
+
+def scattered_keys(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
+    """Return the keys whose changes come through several partitions.
+
+    A broker orders messages only within a partition, so these are the keys that a reader which
+    falls behind in one partition can apply in the wrong order.
+    """
+    return (
+        effects.groupBy(*keys, "partition_no")
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("partitions"),
+            F.sum("count").alias("changes"),
+            (F.sum("count") - F.max("count")).alias("stray_changes"),
+        )
+        .where(F.col("partitions") > 1)
+    )
+
+
 def reconcile(dump: DataFrame, replica: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
     """Return the keys that are missing from ``replica``, surplus in it, or different."""
 

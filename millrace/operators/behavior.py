@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_present
 from millrace.functions.times import (
+    HOUR,
     MICROSECOND,
     MILLISECOND,
     epoch_micros,
@@ -46,8 +47,13 @@ def in_milliseconds(events: DataFrame) -> DataFrame:
 
 def event_counts(timed_events: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFrame:
     """Count equal events per tumbling window."""
-    counts = window_counts(timed_events, size, EVENT)
-    return counts.select(*EVENT, "window_start", "window_end", F.col("record_count").alias("cnt"))
+    start = floor_time("ts", size)
+    return window_counts(timed_events, size, EVENT).select(
+        *EVENT,
+        start.alias("window_start"),
+        (start + interval(size)).alias("window_end"),
+        F.col("record_count").alias("cnt"),
+    )
 
 
 def funnel(events: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def funnel(events: DataFrame) -> DataFrame:
     journey = ["category_id", *_PAIR]
     hourly = [*journey, "hour"]
     steps = events.where(is_action("view", "cart", "buy") & F.col("category_id").isNotNull())
-    steps = steps.withColumn("hour", period_number("ts", timedelta(hours=1)))
+    steps = steps.withColumn("hour", period_number("ts", HOUR))
 
     def time_of(behavior: str) -> Column:
         return F.when(F.col("behavior") == behavior, F.col("ts"))

@@ -71,6 +71,19 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def unwrap_payloads(messages: DataFrame) -> DataFrame:
+    """Return the messages that hide their envelope in ``payload``, with that as their value.
+
+    A connector writes this form when it has been set to include schemas.
+    """
+    return (
+        with_json_fields(messages, "op string, payload string")
+        .where(F.col("fields.op").isNull() & F.col("fields.payload").isNotNull())
+        .withColumn("msg_value", F.col("fields.payload").cast("binary"))
+        .drop("fields")
+    )
+
+
 def parse_changes(messages: DataFrame, row: Schema | MapType) -> DataFrame:
     """Keep every message, and add its envelope and ``defect``: why it is no change, or null.
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_present, flatten
+from millrace.functions.columns import flatten
 from millrace.functions.times import HOUR, at, floor_time
 from millrace.operators.changelog import live_row, row_columns
 from millrace.operators.groups import latest_per_key
@@ -121,13 +121,8 @@ def with_row_as_of(
         F.struct(*MESSAGE_ID).alias("_message"),
         F.struct(live_row(effects).alias("row")).alias(name),
     )
-    can_match = all_present([foreign_key, time])
-    return (
-        Timeline.by_time([foreign_key], [time, "_message"])
-        .as_of_join(events.where(can_match), facts, name)
-        .withColumn(name, F.col(name)["row"])
-        .unionByName(events.where(~can_match), allowMissingColumns=True)
-    )
+    joined = Timeline.by_time([foreign_key], [time, "_message"]).as_of_join(events, facts, name)
+    return joined.withColumn(name, F.col(name)["row"])
 
 
 def deciding_messages(

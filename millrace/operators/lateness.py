@@ -8,20 +8,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import SECOND, epoch_micros, floor_time, interval, period_number
+from millrace.functions.times import MINUTE, SECOND, floor_time, interval
 from millrace.operators.behavior import WATERMARK_DELAY, WINDOW_SIZE
-from millrace.operators.timeline import SLICE_LENGTH, Timeline
+from millrace.operators.timeline import Timeline
+from millrace.workspace import materialize
 
 
 def _with_progress(events: DataFrame, size: timedelta) -> DataFrame:
-    """Add ``window_end``, and ``latest_ts``: the largest ``ts`` that arrived strictly earlier."""
-    columns = {
-        "_arrival": epoch_micros("arrived_at"),
-        "window_end": floor_time("ts", size) + interval(size),
-    }
-    arrivals = events.dropna(subset="ts").withColumns(columns)
-    timeline = Timeline([], ["_arrival"], period_number("arrived_at", SLICE_LENGTH))
-    return timeline.with_earlier_maximum(arrivals, F.col("ts"), "latest_ts").drop("_arrival")
+    """Add ``window_end``, and ``latest_ts``: the largest ``ts`` that arrived strictly earlier.
+
+    The running maximum is taken over the distinct arrival times, not over the events.
+    """
+    events = events.dropna(subset="ts")
+    instants = events.groupBy("arrived_at").agg(F.max("ts").alias("newest"))
+    timeline = Timeline.by_time([], ["arrived_at"], slice_length=MINUTE)
+    progress = timeline.with_earlier_maximum(instants, F.col("newest"), "latest_ts")
+    window_end = (floor_time("ts", size) + interval(size)).alias("window_end")
+    joined = events.join(materialize(progress.drop("newest"), "progress"), "arrived_at")
+    return joined.select(*events.columns, window_end, "latest_ts")
 
 
 def late_events(

@@ -66,11 +66,8 @@ class Timeline:
         return sliced.select(*rows.columns, total.alias(name))
 
     def with_earlier_maximum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add ``name``: the largest ``value`` strictly before each row. Keys are not null.
-
-        The order must be one integer column. Rows that tie in it do not see each other.
-        """
-        before = self._window([_SLICE], self.order).rangeBetween(Window.unboundedPreceding, -1)
+        """Add ``name``: the largest ``value`` of the rows before each row. Keys are not null."""
+        before = self._window([_SLICE], self.order).rowsBetween(Window.unboundedPreceding, -1)
         maximum = F.greatest("_earlier", F.max(value).over(before))
         sliced = self._with_earlier_slices(rows, value, F.max)
         return sliced.select(*rows.columns, maximum.alias(name))
@@ -78,37 +75,28 @@ class Timeline:
     def as_of_join(self, probes: DataFrame, facts: DataFrame, value: str) -> DataFrame:
         """Give each probe the ``value`` of its key's last fact at or before it, or null.
 
-        ``value`` is a column of ``facts`` that is never null. Probes may lack the last columns
-        of the order, which then only break ties between facts. No probe is paired with more than
-        one fact at any stage.
+        ``value`` is a column of ``facts`` that is never null. Probes may lack the last columns of
+        the order, which then only break ties between facts. The facts are looked up once per
+        distinct key and position, so even a flood of equal probes is never sorted by one task.
         """
+        position = [name for name in self.order if name in probes.columns]
+        point = [*self.keys, *position]
+        points = probes.select(*point).dropna().distinct().withColumn(_SLICE, self.slice_of)
         facts = facts.select(*self.keys, *self.order, value, self.slice_of.alias(_SLICE))
-        sliced = probes.withColumn(_SLICE, self.slice_of)
-        slices = [*self.keys, _SLICE]
-        is_probe = F.col(value).isNull()
 
+        slices = [*self.keys, _SLICE]
         pick = F.min_by if self.backwards else F.max_by
         closing = facts.groupBy(*slices).agg(pick(value, F.struct(*self.order)).alias(value))
-        across = Window.partitionBy(*self.keys).orderBy(self._sorted(_SLICE), ~is_probe)
-        opening = (
-            sliced.select(*slices)
-            .distinct()
-            .unionByName(closing, allowMissingColumns=True)
-            .select(*slices, F.when(is_probe, _last_known(value, across)).alias(value))
-            .where(F.col(value).isNotNull())
-        )
+        is_fact = F.col(value).isNotNull()
+        across = Window.partitionBy(*self.keys).orderBy(self._sorted(_SLICE), is_fact)
+        opening = _look_back(points.select(*slices).distinct(), closing, value, across)
 
-        shared = [self._sorted(name) for name in self.order if name in probes.columns]
-        ties = [self._sorted(name) for name in self.order[len(shared) :]]
-        inside = Window.partitionBy(*slices).orderBy(*shared, "_is_probe", *ties)
-        return (
-            sliced.unionByName(facts, allowMissingColumns=True)
-            .unionByName(opening, allowMissingColumns=True)
-            .withColumn("_is_probe", is_probe)
-            .withColumn(value, _last_known(value, inside))
-            .where("_is_probe")
-            .select(*probes.columns, value)
-        )
+        # An opening value has no position, so it sorts before everything else in its slice.
+        ties = self.order[len(position) :]
+        order = [*map(self._sorted, position), ~is_fact, *map(self._sorted, ties)]
+        known = facts.unionByName(opening, allowMissingColumns=True)
+        found = _look_back(points, known, value, Window.partitionBy(*slices).orderBy(*order))
+        return probes.join(found, point, "left").select(*probes.columns, value)
 
     def _with_earlier_slices(
         self, rows: DataFrame, value: Column, aggregate: Callable[[Column], Column]
@@ -131,5 +119,11 @@ class Timeline:
         return F.desc_nulls_first(name) if self.backwards else F.asc_nulls_first(name)
 
 
-def _last_known(value: str, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
+def _look_back(points: DataFrame, facts: DataFrame, value: str, window: WindowSpec) -> DataFrame:
+    """Return the points that some fact precedes in ``window``, with the last such ``value``."""
+    last = F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        points.unionByName(facts, allowMissingColumns=True)
+        .select(*points.columns, F.when(F.col(value).isNull(), last).alias(value))
+        .where(F.col(value).isNotNull())
+    )

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.times import at
 from millrace.models.propensity import purchase_scores
 from millrace.models.recommend import recommend_items
-from millrace.operators.behavior import funnel
+from millrace.operators.behavior import event_counts, funnel, in_counted_category, in_milliseconds
 from millrace.operators.lateness import delay_sweep, late_events
+from millrace.operators.windows import timed
 from millrace.schemas import BEHAVIOR
 from millrace.sinks.console import ConsoleSink
 from millrace.sinks.files import FileSink
@@ -55,6 +56,12 @@ def synthetic_behavior_source(
     return sink.read()
 
 
+def behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count equal events per 10-second window in one batch, which loses no late event."""
+    events = in_milliseconds(_events(spark, data_dir).where(in_counted_category()))
+    return event_counts(timed(events, "ts"))
+
+
 def behavior_counts_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the counts of equal events per 10-second window, with the log as one backlog."""
 

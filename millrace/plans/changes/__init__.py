@@ -18,7 +18,7 @@ from millrace.operators.changelog import (
     keyed_effects,
     row_columns,
 )
-from millrace.operators.decode import decode_changes
+from millrace.operators.decode import decode_changes, unwrap_payloads
 from millrace.operators.groups import bounds_of
 from millrace.operators.identity import key_change_lineage
 from millrace.schemas import MEMBER, MEMBERS_TABLE, MESSAGE, MESSAGE_ID, SOURCE, struct_of
@@ -54,14 +54,28 @@ def _member_changes(spark: SparkSession, data_dir: str, row: str = MEMBER) -> Da
     return _changes(spark, data_dir, row).where(F.col("source_table") == MEMBERS_TABLE)
 
 
-def cdc_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the change topic into insert, before, after and delete images."""
-    images = changelog(_changes(spark, data_dir))
+def _listed_images(changes: DataFrame) -> DataFrame:
+    images = changelog(changes)
     return images.select(
         *MESSAGE_ID, "image_no", "row_kind", *row_columns(images), "arrived_at", "ts_ms", *SOURCE
     )
 
 
+def cdc_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the change topic into insert, before, after and delete images."""
+    return _listed_images(_changes(spark, data_dir))
+
+
+def cdc_unwrapped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the images of the changes that the replicas skip because they came wrapped."""
+    return _listed_images(decode_changes(unwrap_payloads(_topic(spark, data_dir).read()), MEMBER))
+
+
+def cdc_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the replica from the whole change topic in one batch."""
+    return final_state(keyed_effects(_changes(spark, data_dir)))
+
+
 def cdc_changelog_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a repaired changelog, in which each retraction matches an earlier row exactly."""
     run = Run.scratch(spark, "changelog")
@@ -157,6 +171,16 @@ def cdc_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_collisions(keyed_effects(_changes(spark, data_dir, _KEY_ONLY)))
 
 
+def cdc_stale_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that a stale retry has left wrong in a replica kept in arrival order."""
+    return audits.rolled_back_keys(keyed_effects(_changes(spark, data_dir)))
+
+
+def cdc_cross_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids whose order of changes no single partition guarantees."""
+    return audits.scattered_keys(keyed_effects(_changes(spark, data_dir, _KEY_ONLY)))
+
+
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that each source table sends, declared or not."""
     return audits.schema_drift(_topic(spark, data_dir).read(), struct_of(MEMBER).names)

@@ -148,7 +148,7 @@ def replica_lake_maintenance(
     deliveries = Deliveries.hourly(_topic(spark, data_dir).read())
     topic = ParquetTopic(spark, "cdc_topic", deliveries.inbox)
     table = KeyedTable(spark, run.path("out"), MEMBER, upkeep=upkeep)
-    with running(jobs.start_filtered_replica(topic, table, run, F.lit(True))) as query:
+    with running(jobs.start_replica(topic, [table], run, "replica-lake")) as query:
         deliveries.feed(query)
     table.compact()
     table.expire()

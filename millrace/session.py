@@ -21,7 +21,10 @@ def build_session(
     """Return a session in UTC without the web UI. ``spark-submit`` normally supplies the rest."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in unless_set(spark, one_machine_settings(spark)).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -34,6 +37,17 @@ def in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def one_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Return task counts that suit a single machine, or nothing for a cluster."""
+    if not on_one_machine(spark):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Return the ``defaults`` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -5,6 +5,7 @@ Both kinds give the columns of ``schemas.MESSAGE`` and ``topic``, so every job r
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,9 @@ from millrace.sources.files import parquet_stream, parquet_table
 
 BEFORE_FIRST_MESSAGE = datetime.min
 
+# The Kafka connector's number for "the earliest offset".
+_EARLIEST = -2
+
 
 @dataclass(frozen=True)
 class Topic(ABC):
@@ -67,6 +71,7 @@ class KafkaTopic(Topic):
 
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partition_count: int | None = None
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self.reader_options("earliest")))
@@ -78,6 +83,18 @@ class KafkaTopic(Topic):
         """The connector itself keeps the tail it found, in the query's checkpoint."""
         return self._subscribe(self.reader_options("latest"))
 
+    def stream_from(self, positions: DataFrame, remember_in: str) -> DataFrame:
+        """Seek to ``positions``. That takes ``partition_count``; without it, read and skip."""
+        if self.partition_count is None:
+            return super().stream_from(positions, remember_in)
+        return self._subscribe(self.reader_options(self.starting_offsets(positions)))
+
+    def starting_offsets(self, positions: DataFrame) -> str:
+        """Spell one position per partition for the connector, which wants all of them listed."""
+        known = dict(positions.select("partition_no", "next_offset").collect())
+        offsets = {number: known.get(number, _EARLIEST) for number in range(self.partition_count)}
+        return json.dumps({self.name: offsets})
+
     def reader_options(self, starting_offsets: str, group: str | None = None) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,

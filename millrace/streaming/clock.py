@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import EPOCH, duration, to_instant
+from millrace.functions.times import EPOCH, at, duration, to_instant
 from millrace.operators.windows import EVENT_TIME, WEIGHT, timed
-from millrace.streaming.run import Run
+from millrace.streaming.run import Run, running
 
 _POLL_SECONDS = 0.5
 
@@ -30,8 +30,15 @@ def with_ticks(rows: DataFrame, time: str, run: Run) -> DataFrame:
 def by_event_time(
     rows: DataFrame, time: str, delay: timedelta, run: Run, keep: Column | None = None
 ) -> DataFrame:
-    """Time a stream by its column ``time``, with a watermark ``delay`` behind the latest value."""
-    return with_ticks(timed(rows, time, keep), time, run).withWatermark(EVENT_TIME, duration(delay))
+    """Time a stream by its column ``time``, with a watermark ``delay`` behind the latest value.
+
+    Spark's watermark starts in 1970, so earlier times count as that instant rather than as late.
+    """
+    return (
+        with_ticks(timed(rows, time, keep), time, run)
+        .withColumn(EVENT_TIME, F.greatest(EVENT_TIME, to_instant(at(EPOCH))))
+        .withWatermark(EVENT_TIME, duration(delay))
+    )
 
 
 def by_arrival(rows: DataFrame, run: Run, keep: Column | None = None) -> DataFrame:
@@ -57,11 +64,9 @@ def stop_after_first_window(query: StreamingQuery, size: timedelta) -> None:
         return (datetime.fromisoformat(stamp).replace(tzinfo=None) - EPOCH) // size
 
     first = None
-    try:
+    with running(query):
         while not query.awaitTermination(_POLL_SECONDS):
             times = [progress.eventTime for progress in query.recentProgress]
             first = first or next((time["max"] for time in times if "max" in time), None)
             if first and window_of(times[-1].get("watermark", first)) > window_of(first):
                 return
-    finally:
-        query.stop()

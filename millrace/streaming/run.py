@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import filesystem
 from millrace.functions.times import duration
-from millrace.session import SPLIT_SKEWED_JOINS, on_one_machine, scoped_settings, unless_set
+from millrace.session import SPLIT_SKEWED_JOINS, one_machine_settings, scoped_settings, unless_set
 from millrace.workspace import cached, new_folder
 
 CHECKPOINT_INTERVAL = timedelta(seconds=60)
-END_OF_TIME = datetime(9999, 1, 1)
+END_OF_TIME = datetime.max
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
@@ -136,12 +136,9 @@ class Run:
         filesystem.write_text(self.spark, self.path(name), to.isoformat())
 
     def _default_settings(self) -> dict[str, str]:
-        defaults = dict(_STATE_SETTINGS)
+        defaults = _STATE_SETTINGS | one_machine_settings(self.spark)
         if filesystem.is_local(self.spark, self.folder):
             defaults |= _LOCAL_DISK_SETTINGS
-        if on_one_machine(self.spark):
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
         return unless_set(self.spark, defaults)
 
 

@@ -162,7 +162,7 @@ def start_retry_filter(
         if seen.has(label):
             return
         output.append(traffic.without_retries(records, seen.read(), horizon), label)
-        ids = records.dropna(subset="id").groupBy("id").agg(F.max("arrived_at").alias("arrived_at"))
-        seen.add(ids, bounds_of(records, "arrived_at")[1], label)
+        _, latest = bounds_of(records, "arrived_at")
+        seen.add(records.dropna(subset="id"), latest, label)
 
     return run.each_batch(_records(topic, run), step)

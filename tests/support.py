@@ -110,3 +110,15 @@ def forget_last_commit(run):
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def forget_executor_data(spark):
+    """Drop all cached blocks and shuffle outputs, as the loss of every executor would."""
+    environment = spark._jsc.sc().env()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    tracker = environment.mapOutputTracker()
+    shuffles = tracker.shuffleStatuses().values().toList().iterator()
+    while shuffles.hasNext():
+        shuffles.next().removeOutputsOnExecutor(environment.executorId())
+    tracker.incrementEpoch()

@@ -1,9 +1,12 @@
 """Every plan with a fixed result gives exactly the rows of its SQL statement."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.plans import behavior, changes, replicas, topics, traffic, users
-from tests.support import assert_same_rows
+from millrace.schemas import MESSAGE
+from tests.odd_tables import odd_tables
+from tests.support import arrow_table, assert_same_rows
 
 BATCH_PLANS = [
     (topics.consumer_group_lag, "topics/consumer_lag"),
@@ -13,6 +16,7 @@ BATCH_PLANS = [
     (traffic.minute_traffic, "traffic/minute_traffic"),
     (traffic.traffic_outages, "traffic/outages"),
     (traffic.traffic_rollup_levels, "traffic/rollup_levels"),
+    (behavior.behavior_counts, "behavior/event_counts"),
     (behavior.behavior_late_rows, "behavior/late_events"),
     (behavior.watermark_delay_sweep, "behavior/delay_sweep"),
     (behavior.behavior_funnel, "behavior/funnel"),
@@ -23,6 +27,7 @@ BATCH_PLANS = [
     (users.conform_to_target_schema, "users/members_as_users"),
     (replicas.cdc_delete_propagation, "replicas/events_after_erasure"),
     (changes.cdc_changelog, "changes/changelog"),
+    (changes.cdc_final_state, "replicas/final_state"),
     (changes.cdc_log_compaction, "changes/compacted_log"),
     (changes.cdc_snapshot_as_of, "changes/past_snapshots"),
     (changes.cdc_net_changes, "changes/net_changes"),
@@ -31,6 +36,8 @@ BATCH_PLANS = [
     (changes.cdc_field_changes, "changes/field_changes"),
     (changes.cdc_chain_breaks, "changes/chain_breaks"),
     (changes.cdc_key_collisions, "changes/key_collisions"),
+    (changes.cdc_stale_rollbacks, "changes/rolled_back_keys"),
+    (changes.cdc_cross_partition_keys, "changes/scattered_keys"),
     (changes.cdc_schema_drift, "changes/schema_drift"),
     (changes.cdc_key_change_lineage, "changes/key_lineage"),
     (changes.warehouse_width_check, "changes/oversized_values"),
@@ -89,3 +96,12 @@ def test_batch_plan_matches_its_statement_on_odd_rows(spark, odd_dir, expected,
     wanted = expected(statement, odd_dir)
     assert len(wanted) > 0
     assert_same_rows(plan(spark, odd_dir), wanted)
+
+
+def test_wrapping_and_unwrapping_gives_back_every_image(spark, odd_dir, expected, tmp_path):
+    rows = odd_tables()["cdc_topic"]
+    wrapped = [(*row[:4], row[4] and b'{"schema":{},"payload":%s}' % row[4]) for row in rows]
+    plain = [(-offset, *rest) for offset, *rest in rows]
+    pq.write_table(arrow_table(wrapped + plain, MESSAGE), tmp_path / "cdc_topic.parquet")
+    unwrapped = changes.cdc_unwrapped_changes(spark, str(tmp_path))
+    assert_same_rows(unwrapped, expected("changes/changelog", odd_dir))

@@ -1,7 +1,8 @@
 """No job's result depends on batching, restarts or failures.
 
 Each job gets the odd tables in three deliveries, which are cut in the middle of ties, and is
-restarted for each. During the second it fails after every single write that it commits.
+restarted for each. During the second it fails after every single write that it commits, and during
+the third it loses all cached and shuffled data before every write.
 """
 
 from dataclasses import replace
@@ -27,7 +28,7 @@ from millrace.sources.dataset import TABLES, Dataset
 from millrace.streaming import behavior, changes, replicas, topics, traffic, users
 from millrace.streaming.run import Pace
 from tests.odd_tables import odd_tables
-from tests.support import Inbox, assert_same_rows, forget_last_commit
+from tests.support import Inbox, assert_same_rows, forget_executor_data, forget_last_commit
 
 ROWS = odd_tables()
 ROWS["behavior_log"].sort(key=lambda event: event[4] or event[5])
@@ -42,6 +43,10 @@ def ordeal(spark, run, tmp_path, monkeypatch):
         commit(*arguments)
         raise OSError("failure made up for the test")
 
+    def lose_executors_and_commit(*arguments):
+        forget_executor_data(spark)
+        commit(*arguments)
+
     def survives(query):
         try:
             query.awaitTermination()
@@ -68,6 +73,7 @@ def ordeal(spark, run, tmp_path, monkeypatch):
             forget_last_commit(run)
 
         inbox.deliver(rows[-12:])
+        monkeypatch.setattr(CommitFolder, "commit", lose_executors_and_commit)
         job(source, replace(run, pace=Pace.DRAIN)).awaitTermination()
 
     return put_through

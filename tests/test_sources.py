@@ -1,5 +1,6 @@
 """Where topic readers start, and what the generator makes."""
 
+import json
 from dataclasses import replace
 from datetime import UTC
 
@@ -54,6 +55,12 @@ def test_kafka_options(spark):
     assert "kafka.group.id" not in topic.reader_options("latest")
 
 
+def test_kafka_seeks_to_commits_and_reads_other_partitions_whole(spark):
+    topic = KafkaTopic(spark, "changes", "broker.example:9092", partition_count=2)
+    positions = frame(spark, [(1, 2**40)], "partition_no bigint, next_offset bigint")
+    assert json.loads(topic.starting_offsets(positions)) == {"changes": {"0": -2, "1": 2**40}}
+
+
 def test_kafka_rows_look_like_stored_messages(spark, tmp_path):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     rows = frame(spark, [(None, b"{}", "topic", 2, 5, second(5).replace(tzinfo=UTC))], schema)

@@ -23,12 +23,13 @@ tables = st.lists(
 ).map(lambda rows: [(n, *row) for n, row in enumerate(rows)])
 
 
-def timeline(order=("time", "n"), backwards=False):
-    return Timeline(["key"], order, F.floor(F.col("time") / 4), backwards)
+def timeline(backwards=False):
+    return Timeline(["key"], ["time", "n"], F.floor(F.col("time") / 4), backwards)
 
 
 def values_up_to(rows, key, time, n):
-    return [v for t, m, v in sorted((t, m, v) for m, k, t, v in rows if k == key) if (t, m) <= (time, n)]
+    in_order = sorted((t, m, value) for m, k, t, value in rows if k == key)
+    return [value for t, m, value in in_order if (t, m) <= (time, n)]
 
 
 @a_few_cases
@@ -51,11 +52,11 @@ def test_running_total(spark, rows):
 @a_few_cases
 @given(rows=tables)
 def test_earlier_maximum(spark, rows):
-    def earlier(key, time):
-        return [v for _, k, t, v in rows if k == key and t < time and v is not None]
+    def earlier(key, time, n):
+        return [value for value in values_up_to(rows, key, time, n)[:-1] if value is not None]
 
-    found = timeline(["time"]).with_earlier_maximum(frame(spark, rows, SCHEMA), F.col("value"), "top")
-    wanted = [(n, max(earlier(key, time), default=None)) for n, key, time, _ in rows]
+    found = timeline().with_earlier_maximum(frame(spark, rows, SCHEMA), F.col("value"), "top")
+    wanted = [(n, max(earlier(key, time, n), default=None)) for n, key, time, _ in rows]
     assert rows_of(found, "n", "top") == wanted
 
 

@@ -1,7 +1,7 @@
 """When windows close, and what happens to rows that come after that."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -41,6 +41,14 @@ def test_rows_are_late_only_once_their_window_has_closed(spark, run, tmp_path, c
     assert capsys.readouterr().out.count("|view") == 4
 
 
+def test_no_row_of_a_backlog_is_late_however_wrong_its_clock(spark, run, tmp_path):
+    inbox, sink = Inbox(spark, tmp_path, BEHAVIOR), FileSink(spark, run.path("out"), EVENT_COUNTS)
+    starts = [datetime(1969, 12, 31, 23, 59, 40), datetime(1970, 1, 1), datetime(9999, 12, 31)]
+    inbox.deliver([(1, 1, 1, "view", start + timedelta(seconds=3)) for start in starts])
+    start_event_counts(inbox.stream(), sink, replace(run, pace=Pace.DRAIN)).awaitTermination()
+    assert rows_of(sink.read(), "window_start") == [(start,) for start in starts]
+
+
 def test_a_record_that_ties_with_the_watermark_continues_its_session(spark, run, tmp_path):
     inbox, sink = Inbox(spark, tmp_path), FileSink(spark, run.path("out"), SESSIONS)
     inbox.deliver([message(0, {"username": "a"}, at=0), message(1, {"username": "b"}, at=1800)])
