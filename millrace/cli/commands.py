@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pkgutil
 from argparse import Namespace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.cli import settings
-from millrace.maintenance import backfill_traffic
+from millrace.maintenance import backfill_traffic, compact_traffic, daily_traffic_at
 from millrace.operators.traffic import AUDITED_TRAFFIC
 from millrace.schemas import USER
 from millrace.sinks.console import ConsoleSink
@@ -19,8 +20,10 @@ from millrace.sinks.files import AppendSink, FileSink
 from millrace.sinks.keyed import KeyedTarget
 from millrace.sinks.lake import WindowTable, keyed_lake_table
 from millrace.sinks.warehouse import LoadFolder
+from millrace.streaming import topics
 from millrace.streaming.behavior import start_event_counts
 from millrace.streaming.replicas import start_replica
+from millrace.streaming.run import Pace
 from millrace.streaming.traffic import start_minute_traffic
 from millrace.streaming.users import AUDIT_COLUMN, start_upserts
 
@@ -48,6 +51,11 @@ def traffic_backfill(spark: SparkSession, given: Namespace) -> None:
     backfill_traffic(messages, _traffic_table(spark, given), given.start, given.end)
 
 
+def traffic_compaction(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite the lake table's minute partitions as large daily files."""
+    compact_traffic(_traffic_table(spark, given), daily_traffic_at(spark, given.output))
+
+
 def users_to_database(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Upsert JSON records into an existing relational table, with an audit time."""
     table = _database_table(spark, given, f"{given.columns}, {AUDIT_COLUMN}")
@@ -75,6 +83,25 @@ def replica_fanout(spark: SparkSession, given: Namespace) -> StreamingQuery:
     return _replicate(spark, given, database, lake, settings.warehouse_from(spark, given))
 
 
+def archive_topic(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Copy a topic, byte for byte, into folders by topic and hour."""
+    topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
+    return topics.start_archiving([topic], topics.archive_at(spark, given.output), run)
+
+
+def quarantine_records(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Keep the messages of a topic that are no JSON records, each with a reason."""
+    topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
+    return topics.start_record_quarantine([topic], topics.quarantine_at(spark, given.output), run)
+
+
+def quarantine_changes(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Keep the messages of a change topic that a replica cannot apply, each with a reason."""
+    topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
+    quarantine = topics.quarantine_at(spark, given.output)
+    return topics.start_change_quarantine(topic, quarantine, run, given.columns, given.key)
+
+
 def create_load_folder(spark: SparkSession, given: Namespace) -> None:
     """Define a warehouse table that is kept as a folder of loads."""
     LoadFolder(spark, given.output, given.columns, given.key).create()
@@ -103,7 +130,11 @@ def _lake_table(spark: SparkSession, given: Namespace) -> KeyedTarget:
 
 def _count_traffic(spark: SparkSession, given: Namespace, sink: AppendSink) -> StreamingQuery:
     topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
-    return start_minute_traffic(topic, sink, run, wall_clock=settings.uses_wall_clock(given))
+    wall_clock = settings.uses_wall_clock(given)
+    if run.pace is Pace.DRAIN:
+        # Under a rate limit the backlog takes many batches, and no window may close before them.
+        start_minute_traffic(topic, sink, replace(run, pace=Pace.CATCH_UP)).awaitTermination()
+    return start_minute_traffic(topic, sink, run, wall_clock=wall_clock)
 
 
 def _replicate(spark: SparkSession, given: Namespace, *targets: KeyedTarget) -> StreamingQuery:
@@ -111,9 +142,11 @@ def _replicate(spark: SparkSession, given: Namespace, *targets: KeyedTarget) ->
     return start_replica(topic, targets, run, given.group or given.job)
 
 
-_TRAFFIC = settings.add_run, settings.add_topic, settings.add_clock
-_USERS = settings.add_run, settings.add_topic, partial(settings.add_row, columns=USER)
-_REPLICA = settings.add_run, settings.add_topic, settings.add_group, settings.add_row
+_STREAM = settings.add_run, settings.add_topic
+_TRAFFIC = *_STREAM, settings.add_clock
+_USERS = *_STREAM, partial(settings.add_row, columns=USER)
+_REPLICA = *_STREAM, settings.add_group, settings.add_row
+_TOPIC_RANGE = settings.add_topic, settings.add_range
 _GENERATED = partial(settings.add_run, needs_checkpoint=False), settings.add_generator
 _ALL_TARGETS = settings.add_database, settings.add_lake, settings.add_warehouse
 
@@ -122,12 +155,16 @@ COMMANDS = {
     "behavior-counts": (behavior_counts, *_GENERATED, settings.add_screen),
     "traffic-to-lake": (traffic_to_lake, *_TRAFFIC, settings.add_lake),
     "traffic-to-json": (traffic_to_json, *_TRAFFIC, settings.add_output),
-    "traffic-backfill": (traffic_backfill, settings.add_topic, settings.add_lake, settings.add_range),
+    "traffic-backfill": (traffic_backfill, *_TOPIC_RANGE, settings.add_lake),
+    "traffic-compaction": (traffic_compaction, settings.add_lake, settings.add_output),
     "users-to-database": (users_to_database, *_USERS, settings.add_database),
     "replica-to-database": (replica_to_database, *_REPLICA, settings.add_database),
     "replica-to-lake": (replica_to_lake, *_REPLICA, settings.add_lake),
     "replica-to-warehouse": (replica_to_warehouse, *_REPLICA, settings.add_warehouse),
     "replica-fanout": (replica_fanout, *_REPLICA, *_ALL_TARGETS),
+    "archive-topic": (archive_topic, *_STREAM, settings.add_output),
+    "quarantine-records": (quarantine_records, *_STREAM, settings.add_output),
+    "quarantine-changes": (quarantine_changes, *_STREAM, settings.add_row, settings.add_output),
     "create-load-folder": (create_load_folder, settings.add_row, settings.add_output),
     "run": (run_plan, settings.add_plan, settings.add_screen),
 }

@@ -52,13 +52,13 @@ def add_topic(parser: ArgumentParser) -> None:
     origin = group.add_mutually_exclusive_group(required=True)
     origin.add_argument("--bootstrap-servers", help="Kafka brokers, as host:port,...")
     origin.add_argument("--topic-path", help="Parquet file or folder that holds the messages")
-    group.add_argument("--kafka-option", type=key_value, action="append", metavar="KEY=VALUE")
+    group.add_argument("--source-option", type=key_value, action="append", metavar="KEY=VALUE")
 
 
 def topic_from(spark: SparkSession, given: Namespace) -> Topic:
+    options = dict(given.source_option or [])
     if given.topic_path:
-        return ParquetTopic(spark, given.topic, given.topic_path)
-    options = dict(given.kafka_option or [])
+        return ParquetTopic(spark, given.topic, given.topic_path, options=options)
     return KafkaTopic(spark, given.topic, given.bootstrap_servers, options)
 
 
@@ -75,13 +75,9 @@ def add_clock(parser: ArgumentParser) -> None:
 
 
 def uses_wall_clock(given: Namespace) -> bool:
-    """Choose the clock, and refuse the combinations that would lose windows."""
     pace = Pace(given.pace)
     if given.clock == "wall" and pace is not Pace.CONTINUOUS:
         raise ValueError("the wall clock needs a continuous run")
-    options = {key.lower() for key, _ in given.kafka_option or []}
-    if pace is Pace.DRAIN and "maxoffsetspertrigger" in options:
-        raise ValueError("a drain must read all that is left at once; catch up with the limit first")
     return pace is Pace.CONTINUOUS and given.clock != "arrival"
 
 

@@ -25,6 +25,11 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return qualified(spark, path).startswith("file:")
 
 
+def moves_atomically(spark: SparkSession, path: str) -> bool:
+    """Tell whether a folder moves in one step here. Object stores copy it file by file."""
+    return qualified(spark, path).startswith(("file:", "hdfs:"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)

@@ -23,7 +23,9 @@ def audited_minutes(messages: DataFrame) -> DataFrame:
     return minute_traffic(decode_records(messages, ACTIVITY)).withColumn("created_at", utc_now())
 
 
-def backfill_traffic(messages: DataFrame, table: WindowTable, start: datetime, end: datetime) -> None:
+def backfill_traffic(
+    messages: DataFrame, table: WindowTable, start: datetime, end: datetime
+) -> None:
     """Recompute the minutes from ``start`` up to ``end``, and replace only their partitions.
 
     A stored minute for which the topic no longer has any record is kept.
@@ -42,6 +44,7 @@ def daily_traffic_at(spark: SparkSession, path: str) -> SnapshotTable:
 
 def compact_traffic(minutes: WindowTable, daily: SnapshotTable) -> None:
     """Rewrite the minute partitions as large daily files. Both tables stay readable meanwhile."""
+    minutes.prepare()
     rows = minutes.read().withColumn("window_date", F.col("window_start").cast("date"))
     daily.replace(rows, "compaction", large_files=True)
 

@@ -39,7 +39,7 @@ _JSON_TYPE_BY_FIRST_CHARACTER = {
 
 
 def field_quality(messages: DataFrame, schema: Schema) -> DataFrame:
-    """Count per hour and declared field the values that were absent, null, unconvertible or valid."""
+    """Count the absent, null, unconvertible and valid values per hour and declared field."""
     written_names = F.json_object_keys(F.col("msg_value").cast("string"))
     verdicts = [
         F.struct(

@@ -68,9 +68,11 @@ def _images(changes: DataFrame, wants_before: Column) -> DataFrame:
             row.alias("row"),
         )
 
+    old_kind = F.when(is_update, "-U").otherwise("-D")
+    new_kind = F.when(is_update, "+U").otherwise("+I")
     sides = F.array(
-        image(F.when(wants_before, before), True, F.lit(0), F.when(is_update, "-U").otherwise("-D")),
-        image(after, False, is_update.cast("int"), F.when(is_update, "+U").otherwise("+I")),
+        image(F.when(wants_before, before), True, F.lit(0), old_kind),
+        image(after, False, is_update.cast("int"), new_kind),
     )
     carried = [name for name in changes.columns if name in CHANGE_COLUMNS]
     return (

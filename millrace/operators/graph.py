@@ -76,7 +76,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
             "outcome": F.col("ahead.outcome"),
             "hops": F.col("hops") + F.col("ahead.hops"),
         }
-        advanced = unfinished.join(links.select(F.col("link").alias("next"), ahead), "next")
+        targets = links.select(F.col("link").alias("next"), ahead)
+        advanced = unfinished.join(targets, "next").withColumns(jump).drop("ahead")
         finished = links.where(F.col("next").isNull())
-        links = materialize(finished.unionByName(advanced.withColumns(jump).drop("ahead")), "chains")
+        links = materialize(finished.unionByName(advanced), "chains")
     return links.drop("next")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from millrace.schemas import ARRIVAL_ORDER
 
 SALTS = 4096
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+_WORD_BYTES = 8
 
 
 def latest_per_key(
@@ -63,12 +65,16 @@ def with_group_aggregate(
     return salted.join(totals, [key, "_salt"]).select(*rows.columns, name)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count cached or stored rows of fixed width, and mark them for broadcast if they are few.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure rows of scalar columns, and mark them for broadcast if they fit in ``max_bytes``.
 
-    Larger inputs come back unmarked and are joined by shuffle.
+    Larger inputs come back unmarked and are joined by shuffle. Measuring takes one pass.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("long")
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 def bounds_of(rows: DataFrame, column: str) -> tuple[Any, Any]:

@@ -46,14 +46,9 @@ def delay_sweep(
     """Count, in one pass, the events and windows that each watermark delay would harm."""
     overdue = F.col("latest_ts") - F.col("window_end")
     dropped = {delay: f"dropped_{delay}" for delay in delays_in_seconds}
-    per_window = (
-        _with_progress(events, size)
-        .groupBy("window_end")
-        .agg(
-            F.count("*").alias("events"),
-            *(F.count_if(overdue >= interval(d * SECOND)).alias(name) for d, name in dropped.items()),
-        )
-    )
+    drops = [F.count_if(overdue >= interval(d * SECOND)).alias(name) for d, name in dropped.items()]
+    windows = _with_progress(events, size).groupBy("window_end")
+    per_window = windows.agg(F.count("*").alias("events"), *drops)
     outcomes = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),

@@ -47,8 +47,9 @@ def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
         .withColumns({name: F.when(is_later, F.col(name)) for name in ("messages", "oldest")})
         .drop("block")
     )
+    placed = positions.withColumn("block", offset_block("next_offset"))
     own_blocks = (
-        in_blocks.join(positions.withColumn("block", offset_block("next_offset")), [*PARTITION, "block"])
+        in_blocks.join(placed, [*PARTITION, "block"])
         .where(F.col("msg_offset") >= F.col("next_offset"))
         .groupBy(*_READER, "next_offset")
         .agg(*totals)

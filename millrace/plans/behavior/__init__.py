@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ from millrace.sinks.files import FileSink
 from millrace.sinks.keyed import KeyedTable
 from millrace.sinks.logs import BatchLog
 from millrace.sources.dataset import Dataset
-from millrace.sources.deliveries import Deliveries
 from millrace.sources.generator import BehaviorGenerator
 from millrace.streaming import behavior as jobs
-from millrace.streaming.run import Pace, Run, running
+from millrace.streaming.deliveries import Deliveries
+from millrace.streaming.run import Run
 
 GENERATED_FROM = datetime(2024, 2, 29, 18)
 HISTORY_END = datetime(2024, 3, 1, 3)
@@ -73,25 +73,23 @@ def behavior_counts_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_counts_late_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count equal events per window as they arrived, hour by hour, losing those that come late."""
-    run = Run.scratch(spark, "behavior", Pace.CONTINUOUS)
+    run = Run.scratch(spark, "behavior")
     deliveries = Deliveries.hourly(_events(spark, data_dir))
     sink = FileSink(spark, run.path("out"), jobs.EVENT_COUNTS)
+    start_job = partial(jobs.start_event_counts, deliveries.stream(), sink)
     # The next delivery follows at once, and closes the windows that an idle batch would close.
-    replay = run.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-    with running(jobs.start_event_counts(deliveries.stream(), sink, replay)) as query:
-        deliveries.feed(query)
-    last_run = replace(run, pace=Pace.DRAIN)
-    jobs.start_event_counts(deliveries.stream(), sink, last_run).awaitTermination()
+    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    deliveries.replay(start_job, run.with_settings(no_idle_batches))
+    start_job(run).awaitTermination()
     return sink.read()
 
 
 def category_counts_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep minute counts per category as the events arrived, correcting them for late ones."""
-    run = Run.scratch(spark, "behavior", Pace.CONTINUOUS)
+    run = Run.scratch(spark, "behavior")
     deliveries = Deliveries.hourly(_events(spark, data_dir).drop("item_id", "behavior"))
     table = KeyedTable(spark, run.path("out"), jobs.CATEGORY_COUNTS, jobs.CATEGORY_MINUTE)
-    with running(jobs.start_corrected_counts(deliveries.stream(), table, run)) as query:
-        deliveries.feed(query)
+    deliveries.replay(partial(jobs.start_corrected_counts, deliveries.stream(), table), run)
     return table.read()
 
 

@@ -2,7 +2,8 @@
 -- uses: changes/keyed_images
 WITH replica AS (
     FROM keyed_images
-    WHERE source_table = 'members' AND commit_ms <= (SELECT epoch_ms(max(dumped_at)) FROM member_dump)
+    WHERE source_table = 'members'
+        AND commit_ms <= (SELECT epoch_ms(max(dumped_at)) FROM member_dump)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY image_rank DESC) = 1 AND is_write
 )
 SELECT id,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,10 @@ from millrace.sinks.lake import keyed_lake_table
 from millrace.sinks.routed import RoutedReplicas
 from millrace.sinks.snapshots import SnapshotTable
 from millrace.sources.dataset import Dataset
-from millrace.sources.deliveries import Deliveries
 from millrace.sources.topics import ParquetTopic, Topic
 from millrace.streaming import replicas as jobs
-from millrace.streaming.run import Pace, Run, running
+from millrace.streaming.deliveries import Deliveries
+from millrace.streaming.run import Pace, Run
 from millrace.workspace import new_folder
 
 UPGRADED_AT = datetime(2024, 3, 1, 1)
@@ -144,12 +144,11 @@ def replica_lake_maintenance(
     spark: SparkSession, data_dir: str, upkeep: Upkeep = Upkeep(max_deltas=4)
 ) -> DataFrame:
     """Merge the topic hour by hour into a replica that compacts and expires itself on the way."""
-    run = Run.scratch(spark, "replica", Pace.CONTINUOUS)
+    run = Run.scratch(spark, "replica")
     deliveries = Deliveries.hourly(_topic(spark, data_dir).read())
     topic = ParquetTopic(spark, "cdc_topic", deliveries.inbox)
     table = KeyedTable(spark, run.path("out"), MEMBER, upkeep=upkeep)
-    with running(jobs.start_replica(topic, [table], run, "replica-lake")) as query:
-        deliveries.feed(query)
+    deliveries.replay(partial(jobs.start_replica, topic, [table], group="replica-lake"), run)
     table.compact()
     table.expire()
     return table.read()

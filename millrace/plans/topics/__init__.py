@@ -68,7 +68,7 @@ def json_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the activity and user messages that are no JSON records, and list them."""
     data, run = Dataset(spark, data_dir), Run.scratch(spark, "quarantine")
     topics = [data.topic("activity_topic"), data.topic("user_topic")]
-    quarantine = FileSink(spark, run.path("out"), jobs.QUARANTINED)
+    quarantine = jobs.quarantine_at(spark, run.path("out"))
     jobs.start_record_quarantine(topics, quarantine, run).awaitTermination()
     return quarantine.read().select("topic", *MESSAGE_ID, "arrived_at", "reason")
 
@@ -76,7 +76,7 @@ def json_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the change messages that a replica cannot fully apply, and list them."""
     data, run = Dataset(spark, data_dir), Run.scratch(spark, "quarantine")
-    quarantine = FileSink(spark, run.path("out"), jobs.QUARANTINED)
+    quarantine = jobs.quarantine_at(spark, run.path("out"))
     jobs.start_change_quarantine(data.topic("cdc_topic"), quarantine, run).awaitTermination()
     return quarantine.read().select(*MESSAGE_ID, "arrived_at", "reason")
 

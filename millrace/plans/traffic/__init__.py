@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ def minute_traffic_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_traffic_live_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the backlog in the present minute, and wait for the clock alone to close it."""
-    run = Run(spark, "live-traffic", new_folder(spark, "traffic"))
+    run = replace(Run.scratch(spark, "traffic", Pace.CONTINUOUS), interval=None)
     files = FileSink(spark, run.path("out"), traffic.AUDITED_TRAFFIC, "json")
     query = jobs.start_minute_traffic(_topic(spark, data_dir), files, run, wall_clock=True)
     stop_after_first_window(query, MINUTE)

@@ -59,7 +59,8 @@ class CommitFolder:
 
 
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    return rows.write.format("parquet").option("compression", COMPRESSION).partitionBy(*partition_by)
+    writer = rows.write.format("parquet").option("compression", COMPRESSION)
+    return writer.partitionBy(*partition_by)
 
 
 def read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from millrace import filesystem
 from millrace.functions.columns import same_values
 from millrace.functions.times import MINUTE
 from millrace.operators.changelog import REMOVED
-from millrace.operators.groups import latest_per_key
+from millrace.operators.groups import broadcast_if_small, latest_per_key
 from millrace.schemas import PRIMARY_KEY, Schema, require_columns, with_columns
 from millrace.sinks.commits import read_parquet
 from millrace.sinks.snapshots import SNAPSHOT, SnapshotTable, Version
@@ -103,10 +103,14 @@ class KeyedTable(SnapshotTable, KeyedTarget):
         untouched = _filter_by(snapshot, deltas, self.keys, "left_anti")
         return untouched.unionByName(self._rows_left_by(deltas))
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """Return the current rows that match a row of ``keys``, which has some key columns."""
-        history = self._read_changes(self.live_versions())
-        return self._rows_left_by(_filter_by(history, keys.distinct(), keys.columns, "left_semi"))
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Return the current rows that have the key of one of ``rows``, which should be cached."""
+        live = self.live_versions()
+        history = self._read_changes(live)
+        if live:
+            wanted = broadcast_if_small(rows.select(*self.keys).distinct())
+            history = _filter_by(history, wanted, self.keys, "left_semi")
+        return self._rows_left_by(history)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         if self.is_new():
@@ -147,7 +151,8 @@ class KeyedTable(SnapshotTable, KeyedTarget):
             for name in self.schema.names
         ]
         number = F.lit(self._next_number()).cast("long").alias(VERSION)
-        self._add_version(DELTA, changes.select(*columns, REMOVED, number), label, large_files=False)
+        delta = changes.select(*columns, REMOVED, number)
+        self._add_version(DELTA, delta, label, large_files=False)
 
     def _read_changes(self, versions: Sequence[Version]) -> DataFrame:
         """Read versions in one scan. A snapshot's rows come as upserts older than any delta."""

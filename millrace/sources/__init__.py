@@ -1 +1 @@
-"""Where rows come from: topics, stored tables, replayed deliveries and a row generator."""
+"""Where rows come from: topics, stored tables and a row generator."""

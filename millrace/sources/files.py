@@ -15,10 +15,11 @@ def parquet_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """Stream a file, or all files that are or later appear below a folder."""
     if filesystem.is_file(spark, path):
         # The file source accepts a single file only in the form of a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -126,17 +126,20 @@ class ParquetTopic(Topic):
 
     Two settings replay the past. ``subscribed_at`` puts the tail where it stood at that time
     instead of at the present end, and ``until`` hides the messages that arrived from then on.
+    ``options`` go to the file source. A limit such as ``maxBytesPerTrigger`` is sound only if the
+    files were written in arrival order.
     """
 
     path: str
     subscribed_at: datetime | None = None
     until: datetime | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         return self._messages(parquet_table(self.spark, self.path, MESSAGE))
 
     def stream(self, group: str | None = None) -> DataFrame:
-        return self._messages(parquet_stream(self.spark, self.path, MESSAGE))
+        return self._messages(parquet_stream(self.spark, self.path, MESSAGE, **self.options))
 
     def stream_from_tail(self, remember_in: str) -> DataFrame:
         if self.subscribed_at == BEFORE_FIRST_MESSAGE:

@@ -84,7 +84,8 @@ def start_corrected_counts(
     table.prepare()
     kept = events.where(behavior.in_counted_category(max_category) & F.col("ts").isNotNull())
     kept = kept.withColumn("window_start", floor_time("ts", MINUTE))
-    traits = F.create_map(F.lit("user"), "user_id", F.lit("hour"), period_number("arrived_at", HOUR))
+    hour = period_number("arrived_at", HOUR)
+    traits = F.create_map(F.lit("user"), "user_id", F.lit("hour"), hour)
     first_sightings = (
         kept.select(*CATEGORY_MINUTE, F.explode(traits).alias("trait", "value"))
         .dropna(subset="value")
@@ -123,7 +124,8 @@ def start_purchase_attribution(
     events: DataFrame, output: BatchLog, run: Run, lookback: timedelta = 30 * MINUTE
 ) -> StreamingQuery:
     """Write each purchase once, with the buyer's views of that item within ``lookback``."""
-    actions = with_ticks(timed(_actions(events), "ts", behavior.is_action("view", "buy")), "ts", run)
+    is_relevant = behavior.is_action("view", "buy")
+    actions = with_ticks(timed(_actions(events), "ts", is_relevant), "ts", run)
     attribute = partial(behavior.attribute_purchases, lookback=lookback)
     return start_with_lookback(actions, "ts", attribute, F.col("bought_at"), lookback, output, run)
 

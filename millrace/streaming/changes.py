@@ -69,8 +69,7 @@ def start_normalized_changelog(
     state = KeyedTable(run.spark, run.path("rows"), row, keys)
 
     def step(effects: DataFrame, label: str) -> None:
-        stored = state.look_up(effects.select(*keys))
-        output.append(changelog(transitions(effects, stored, keys)), label)
+        output.append(changelog(transitions(effects, state.look_up(effects), keys)), label)
         state.merge(final_effects(effects, keys), label)
 
     return run.each_batch(stream_effects(topic, row, keys), step)
@@ -80,17 +79,21 @@ def start_version_history(topic: Topic, history: KeyedTable, run: Run) -> Stream
     """Keep one row per version of each replicated row, with the time during which it was valid.
 
     The table has the row's columns and ``HISTORY_COLUMNS``; ``version_no`` completes its key.
+    It is only written. The job looks up each key's newest version in a smaller table of its own.
     """
     history.prepare()
     row = without_columns(history.schema, HISTORY_COLUMNS)
     keys = [key for key in history.keys if key in row.names]
+    newest = KeyedTable(run.spark, run.path("newest"), history.schema, keys)
 
     def step(effects: DataFrame, label: str) -> None:
-        stored = latest_per_key(history.look_up(effects.select(*keys)), keys, ["version_no"])
-        with cached(stored) as newest:
-            current = newest.where(F.col("valid_to").isNull())
-            with cached(transitions(effects, current, keys)) as moves:
-                history.merge(as_upserts(changed_versions(moves, newest, keys)), label)
+        with (
+            cached(newest.look_up(effects)) as stored,
+            cached(transitions(effects, stored.where(F.col("valid_to").isNull()), keys)) as moves,
+            cached(as_upserts(changed_versions(moves, stored, keys))) as versions,
+        ):
+            history.merge(versions, label)
+            newest.merge(latest_per_key(versions, keys, ["version_no"]), label)
 
     return run.each_batch(stream_effects(topic, row, keys), step)
 
@@ -106,11 +109,13 @@ def start_domain_counts(topic: Topic, summary: KeyedTable, run: Run) -> Streamin
     emails = KeyedTable(run.spark, run.path("emails"), "email string, holders bigint", ["email"])
 
     def step(effects: DataFrame, label: str) -> None:
-        with cached(final_effects(effects)) as changes:
-            replaced = rows.look_up(changes.select("id"))
-            with cached(_holder_changes(changes, replaced, emails)) as holders:
-                summary.merge(_domain_changes(holders, summary), label)
-                emails.merge(holders, label)
+        with (
+            cached(final_effects(effects)) as changes,
+            cached(rows.look_up(changes)) as replaced,
+            cached(_holder_changes(changes, replaced, emails)) as holders,
+        ):
+            summary.merge(_domain_changes(holders, summary), label)
+            emails.merge(holders, label)
             rows.merge(changes, label)
 
     return run.each_batch(stream_effects(topic, rows.schema, rows.keys), step)
@@ -121,7 +126,7 @@ def _holder_changes(changes: DataFrame, replaced: DataFrame, emails: KeyedTable)
     gained = changes.where(~F.col(REMOVED)).select("email", F.lit(1).alias("gain"))
     moves = gained.unionByName(replaced.select("email", F.lit(-1).alias("gain")))
     return (
-        moves.unionByName(emails.look_up(moves.select("email")), allowMissingColumns=True)
+        moves.unionByName(emails.look_up(moves), allowMissingColumns=True)
         .groupBy("email")
         .agg(F.sum("gain").alias("gain"), F.sum(F.coalesce("gain", "holders")).alias("holders"))
         .where(F.col("gain") != 0)
@@ -139,7 +144,7 @@ def _domain_changes(holders: DataFrame, summary: KeyedTable) -> DataFrame:
         F.when(F.col("email").isNull(), 0).otherwise(is_held - was_held).alias("unique_emails"),
     )
     return (
-        moves.unionByName(summary.look_up(moves.select("email_domain")))
+        moves.unionByName(summary.look_up(moves))
         .groupBy("email_domain")
         .agg(*(F.sum(name).alias(name) for name in ("live_rows", "unique_emails")))
         .withColumn(REMOVED, F.col("live_rows") == 0)

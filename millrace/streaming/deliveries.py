@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace import filesystem
 from millrace.functions.times import HOUR, period_number
 from millrace.sources.files import parquet_stream
+from millrace.streaming.run import Pace, Run, running
 from millrace.workspace import new_folder
 
 
@@ -40,11 +44,15 @@ class Deliveries:
         if number in self._held:
             filesystem.move(self._spark, self._held.pop(number), f"{self.inbox}/{number}")
 
-    def feed(self, query: StreamingQuery) -> None:
-        """Release the deliveries in order, each after ``query`` has finished the one before.
-
-        Each makes exactly one micro-batch where a folder moves atomically, as it does on HDFS.
-        """
-        for number in sorted(self._held):
-            self.release(number)
-            query.processAllAvailable()
+    def replay(self, start_job: Callable[[Run], StreamingQuery], run: Run) -> None:
+        """Take a job through the deliveries in order, one micro-batch each, and stop it."""
+        if filesystem.moves_atomically(self._spark, self.inbox):
+            with running(start_job(replace(run, pace=Pace.CONTINUOUS))) as query:
+                for number in sorted(self._held):
+                    self.release(number)
+                    query.processAllAvailable()
+        else:
+            # A running job could see half a delivery, so it is started anew for each.
+            for number in sorted(self._held):
+                self.release(number)
+                start_job(replace(run, pace=Pace.CATCH_UP)).awaitTermination()

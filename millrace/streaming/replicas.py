@@ -56,7 +56,9 @@ def keyless_rows(run: Run, row: Schema) -> BatchLog:
     return BatchLog(run.spark, run.path("keyless"), with_columns(PLACE, row))
 
 
-def set_keyless_aside(rows: DataFrame, keys: Sequence[str], aside: BatchLog, label: str) -> DataFrame:
+def set_keyless_aside(
+    rows: DataFrame, keys: Sequence[str], aside: BatchLog, label: str
+) -> DataFrame:
     """Count and store the rows without a whole key, and return the others."""
     keyless = rows.where(~all_present(keys))
     if count := keyless.count():
@@ -105,7 +107,7 @@ def start_filtered_replica(
         target.merge(final_effects(effects, target.keys).withColumn(REMOVED, leaves), label)
 
     effects = stream_effects(topic, row or target.schema, target.keys)
-    return run.each_batch(effects, step, target.flush_interval)
+    return run.each_batch(effects, step, target.flush_interval, single_pass=True)
 
 
 def start_routed_replicas(topic: Topic, replicas: RoutedReplicas, run: Run) -> StreamingQuery:
@@ -115,7 +117,8 @@ def start_routed_replicas(topic: Topic, replicas: RoutedReplicas, run: Run) -> S
     def step(effects: DataFrame, label: str) -> None:
         replicas.merge(final_effects(effects, [*SOURCE, *replicas.keys]), label)
 
-    return run.each_batch(stream_effects(topic, replicas.schema, replicas.keys), step)
+    effects = stream_effects(topic, replicas.schema, replicas.keys)
+    return run.each_batch(effects, step, single_pass=True)
 
 
 def start_replica_from_dump(
@@ -141,7 +144,7 @@ def start_replica_from_dump(
     def step(batch: DataFrame, label: str) -> None:
         table.merge(final_effects(batch, table.keys), label)
 
-    return run.each_batch(effects, step)
+    return run.each_batch(effects, step, single_pass=True)
 
 
 def start_soft_delete_replica(topic: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
@@ -161,7 +164,7 @@ def start_soft_delete_replica(topic: Topic, table: KeyedTable, run: Run) -> Stre
             F.min("arrived_at").alias("first_in_batch"),
             F.max("arrived_at").alias("last_changed_at"),
         )
-        stored = table.look_up(effects.select(*table.keys))
+        stored = table.look_up(effects)
         stored = stored.select(*table.keys, values.alias("stored"), "first_seen_at")
         rows = (
             seen.join(stored, list(table.keys), "left")
@@ -184,7 +187,7 @@ def start_commit_ordered_replica(topic: Topic, table: KeyedTable, run: Run) -> S
 
     def step(effects: DataFrame, label: str) -> None:
         # Stored rows have no place in the topic, so they lose ties with new changes.
-        stored = table.look_up(effects.select(*table.keys))
+        stored = table.look_up(effects)
         rivals = effects.unionByName(stored, allowMissingColumns=True)
         winners = latest_per_key(rivals, table.keys, ["commit_ms", *ARRIVAL_ORDER])
         table.merge(as_upserts(winners.dropna(subset="arrived_at")), label)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -37,6 +38,8 @@ _LOCAL_DISK_SETTINGS = {
     )
 }
 
+_STARTING = threading.Lock()
+
 BatchStep = Callable[[DataFrame, str], None]
 
 
@@ -93,8 +96,8 @@ class Run:
             writer = writer.trigger(processingTime=duration(interval))
         else:
             writer = writer.trigger(availableNow=True)
-        # The query copies the session's settings when it starts.
-        with scoped_settings(self.spark, {**self._default_settings(), **self.settings}):
+        # A query copies the session's settings when it starts, and must not get another one's.
+        with _STARTING, scoped_settings(self.spark, {**self._default_settings(), **self.settings}):
             return writer.start(queryName=self.name, checkpointLocation=self.path("checkpoint"))
 
     def each_batch(
@@ -102,21 +105,29 @@ class Run:
         rows: DataFrame,
         step: BatchStep,
         interval: timedelta = CHECKPOINT_INTERVAL,
+        *,
         output_mode: str = "append",
+        single_pass: bool = False,
     ) -> StreamingQuery:
         """Call ``step`` with each micro-batch that has rows, cached, and with its label.
 
         The label stays the same when a batch is repeated after a failure, and differs from those
-        of all other batches, also from those under another checkpoint.
+        of all other batches, also from those under another checkpoint. If the stream is stateless
+        and ``step`` reads a batch only once, ``single_pass`` hands over every batch uncached.
         """
 
+        def cache_and_step(batch: DataFrame, label: str) -> None:
+            # Counting runs every partition, which stateful operators need in order to commit.
+            with cached(batch):
+                if batch.count():
+                    step(batch, label)
+
         def process(batch: DataFrame, number: int) -> None:
             session = batch.sparkSession
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scoped_settings(session, SPLIT_SKEWED_JOINS), cached(batch):
-                # Counting runs every partition, which stateful operators need in order to commit.
-                if batch.count():
-                    step(batch, f"{uuid.UUID(query_id).hex}_{number}")
+            handle = step if single_pass else cache_and_step
+            with scoped_settings(session, SPLIT_SKEWED_JOINS):
+                handle(batch, f"{uuid.UUID(query_id).hex}_{number}")
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(process), interval)
 

@@ -63,7 +63,11 @@ def start_minute_traffic(
 
 
 def start_sliding_traffic(
-    topic: Topic, sink: AppendSink, run: Run, size: timedelta = 5 * MINUTE, slide: timedelta = MINUTE
+    topic: Topic,
+    sink: AppendSink,
+    run: Run,
+    size: timedelta = 5 * MINUTE,
+    slide: timedelta = MINUTE,
 ) -> StreamingQuery:
     """Write the records and exact distinct users of overlapping windows."""
     windows = traffic.window_traffic(by_arrival(_records(topic, run), run), size, slide)

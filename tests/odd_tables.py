@@ -59,7 +59,7 @@ class OddRows(random.Random):
         return FIRST_HOUR + timedelta(minutes=30 * self.randrange(20), milliseconds=jitter)
 
     def record(self, **choices):
-        return {name: self.choice(values) for name, values in choices.items() if self.random() < 0.9}
+        return {name: self.choice(choices[name]) for name in choices if self.random() < 0.9}
 
     def activity(self):
         ids = JSON_IDS + list(range(100, 160))
@@ -69,7 +69,7 @@ class OddRows(random.Random):
         account = self.choice([self.choice(JSON_IDS), self.randrange(100, 140)])
         chained = account in range(100, 140)
         emails = [f"{account + step}@chain.example" for step in (0, 1)] if chained else EMAILS
-        return self.record(id=[account], username=JSON_NAMES[:6], email=emails, created_at=TIMES[:4])
+        return self.record(id=[account], username=NAMES[:6], email=emails, created_at=TIMES[:4])
 
     def image(self, key):
         if self.random() < 0.08:
@@ -77,7 +77,8 @@ class OddRows(random.Random):
         if self.random() < 0.4:
             return {"id": key, "name": "same"}
         extras = {"phone": [None, "+0 00"], "logins": [1, "2", "x"], "tags": [[], {}, 1.5]}
-        return self.record(id=[key], name=JSON_NAMES, email=EMAILS, created_at=[*TIMES, 5], **extras)
+        times = [*TIMES, 5]
+        return self.record(id=[key], name=JSON_NAMES, email=EMAILS, created_at=times, **extras)
 
     def change(self):
         old_key = self.choice([*JSON_IDS, *JSON_IDS, *range(12, 50)])

@@ -1,7 +1,7 @@
 """Helpers shared by the tests."""
 
 import json
-import uuid
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -95,7 +95,10 @@ class Inbox:
     def deliver(self, rows):
         draft = self.folder.with_name("draft")
         pq.write_table(arrow_table(rows, self.schema), draft)
-        draft.rename(self.folder / f"{uuid.uuid4()}.parquet")
+        number = len(list(self.folder.iterdir())) + 1
+        # The file source takes files in the order of their modification times.
+        os.utime(draft, (number, number))
+        draft.rename(self.folder / f"{number}.parquet")
 
     def stream(self):
         return parquet_stream(self.spark, str(self.folder), self.schema)

@@ -4,9 +4,11 @@ import pytest
 
 from millrace.cli import build_parser, main
 from millrace.cli.commands import COMMANDS
+from millrace.maintenance import daily_traffic_at
 from millrace.plans import scratch
 from millrace.schemas import AUDITED_USER, MEMBER
 from millrace.sinks.warehouse import LoadFolder
+from millrace.sources.topics import ParquetTopic
 from tests.support import Inbox, change, message, rows_of
 
 
@@ -62,10 +64,33 @@ def test_traffic_starts_at_the_tail_and_a_backfill_adds_the_rest(spark, job, inb
     assert main(f"traffic-backfill {source} {lake} {span}".split()) == 0
     assert rows_of(spark.table(f"{tmp_path.name}.rows"), "unique_users") == [(1,), (2,)]
 
+    assert main(f"traffic-compaction {lake} --output {tmp_path}/daily".split()) == 0
+    assert daily_traffic_at(spark, f"{tmp_path}/daily").read().count() == 2
+
+
+def test_a_drain_under_a_rate_limit_loses_no_window(spark, job, inbox, tmp_path):
+    command = f"traffic-to-json --output {tmp_path}/out --source-option maxFilesPerTrigger=1"
+    assert job(command) == 0
+    for minute in range(3):
+        inbox.deliver([message(minute, {}, at=60 * minute)])
+    assert job(command, pace="drain") == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/out"), "record_count") == [(1,)] * 3
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"), [("archive-topic", 3), ("quarantine-changes", 2), ("quarantine-records", 1)]
+)
+def test_raw_messages_are_kept_as_a_readable_topic(spark, job, inbox, tmp_path, name, kept):
+    rows = [message(0, "junk"), message(1, {}), message(2, change("c", after=(1, "a")))]
+    inbox.deliver(rows)
+    assert job(f"{name} --output {tmp_path}/out") == 0
+    assert rows_of(ParquetTopic(spark, "t", f"{tmp_path}/out").read().drop("topic")) == rows[:kept]
+
 
 def test_users_reach_the_database_with_settings_from_a_file(spark, job, inbox, tmp_path):
     table = scratch.scratch_database_table(spark, "users", AUDITED_USER)
-    (tmp_path / "target").write_text(f"--jdbc-url={table.database.url}\n--jdbc-table={table.name}\n")
+    lines = [f"--jdbc-url={table.database.url}", f"--jdbc-table={table.name}"]
+    (tmp_path / "target").write_text("\n".join(lines))
     for key in (1, 2):
         inbox.deliver([message(key, {"id": key, "username": "a"})])
         assert job(f"users-to-database @{tmp_path}/target") == 0

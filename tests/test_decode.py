@@ -140,7 +140,8 @@ def test_the_last_image_decides_a_key(spark):
 
 
 def test_a_key_may_have_several_columns(spark):
-    values = [change("c", after=(1, "a")), change("c", after=(1, "b")), change("u", (1, "a"), (1, "c"))]
+    values = [change("c", after=(1, "a")), change("c", after=(1, "b"))]
+    values.append(change("u", (1, "a"), (1, "c")))
     keys = ["id", "name"]
     effects = keyed_effects(decode_changes(messages(spark, values), MEMBER), keys)
     assert rows_of(final_state(effects, keys), *keys) == [(1, "b"), (1, "c")]

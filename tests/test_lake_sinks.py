@@ -117,7 +117,8 @@ def test_each_route_is_readable_without_the_others(spark, tmp_path):
 def test_recent_rows_are_forgotten_with_their_files(spark, tmp_path):
     recent = RecentRows(spark, str(tmp_path), "at timestamp_ntz", "at", timedelta(seconds=10))
     for at in (0, 10, 20):
-        recent.add(frame(spark, [(second(at - 1),), (second(at),)], recent.schema), second(at), f"b{at}")
+        rows = frame(spark, [(second(at - 1),), (second(at),)], recent.schema)
+        recent.add(rows, second(at), f"b{at}")
     assert rows_of(recent.read()) == [(second(10),), (second(19),), (second(20),)]
     assert len(list(tmp_path.iterdir())) == 2
 

@@ -60,7 +60,8 @@ def test_purchase_scores_rank_later_buyers_first_from_history_alone(spark, large
     history = history_of(spark, larger_data_dir)
     counts = history.dropna(subset="user_id").groupBy("user_id").count()
     assert rows_of(result, "user_id", "history_rows") == rows_of(counts)
-    assert rows_of(purchase_scores(history.repartition(3), HISTORY_END)) == rows_of(result.drop("bought"))
+    blind = purchase_scores(history.repartition(3), HISTORY_END)
+    assert rows_of(blind) == rows_of(result.drop("bought"))
 
 
 def test_users_are_scored_even_if_nobody_ever_bought(spark):

@@ -106,8 +106,18 @@ JOBS = {
         ),
     ],
     "behavior_log": [
-        (behavior.start_trending_items, BatchLog, behavior.TRENDING_ITEMS, "behavior/trending_items"),
-        (behavior.start_cart_alerts, BatchLog, behavior.ABANDONED_CARTS, "behavior/abandoned_carts"),
+        (
+            behavior.start_trending_items,
+            BatchLog,
+            behavior.TRENDING_ITEMS,
+            "behavior/trending_items",
+        ),
+        (
+            behavior.start_cart_alerts,
+            BatchLog,
+            behavior.ABANDONED_CARTS,
+            "behavior/abandoned_carts",
+        ),
         (
             behavior.start_purchase_attribution,
             BatchLog,
@@ -152,7 +162,9 @@ JOBS = {
     ("table", "start", "make_target", "schema", "statement"),
     [pytest.param(table, *job, id=job[0].__name__) for table in JOBS for job in JOBS[table]],
 )
-def test_job(spark, ordeal, tmp_path, odd_dir, expected, table, start, make_target, schema, statement):
+def test_job(
+    spark, ordeal, tmp_path, odd_dir, expected, table, start, make_target, schema, statement
+):
     def target():
         return make_target(spark, str(tmp_path / "out"), schema)
 
@@ -249,7 +261,7 @@ def test_archive(spark, ordeal, tmp_path, odd_dir, expected):
 
 
 def test_quarantine(spark, ordeal, tmp_path, odd_dir, expected):
-    sink = FileSink(spark, str(tmp_path / "out"), topics.QUARANTINED)
+    sink = topics.quarantine_at(spark, str(tmp_path / "out"))
     ordeal("cdc_topic", lambda topic, run: topics.start_change_quarantine(topic, sink, run))
     wanted = expected("topics/inapplicable_changes", odd_dir)
     assert_same_rows(sink.read().select(*wanted.columns), wanted)

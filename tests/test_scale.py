@@ -62,12 +62,13 @@ def test_time_ranges_and_projections_reach_the_scan(spark, data_dir):
     assert "msg_value" in scan and "msg_key" not in scan
 
 
-def test_only_few_rows_are_broadcast(spark, unadapted):
-    def joined(rows):
-        return plan_of(spark.range(9).join(broadcast_if_small(spark.range(rows), max_rows=5), "id"))
+def test_only_small_inputs_are_broadcast(spark, unadapted):
+    def is_broadcast(rows):
+        return "Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(rows, 100), "id"))
 
-    assert "Broadcast" in joined(5)
-    assert "Broadcast" not in joined(6)
+    assert is_broadcast(spark.range(5))
+    assert not is_broadcast(spark.range(50))
+    assert not is_broadcast(spark.range(1).withColumn("text", F.lit("x" * 100)))
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

@@ -30,7 +30,7 @@ def test_the_tail_is_fixed_at_the_first_start(spark, run, tmp_path):
 
 def test_a_successor_continues_from_the_latest_commit_and_commits(spark, run, tmp_path):
     inbox, received = Inbox(spark, tmp_path), BatchLog(spark, run.path("out"), PLACE)
-    inbox.deliver([message(1, None), message(4, None), message(6, None), message(2, None, partition=1)])
+    inbox.deliver([*(message(offset, None) for offset in (1, 4, 6)), message(2, None, partition=1)])
     commits = [
         ("group", "topic", 0, 6, second(1)),
         ("group", "topic", 0, 3, second(2)),
@@ -62,8 +62,9 @@ def test_kafka_seeks_to_commits_and_reads_other_partitions_whole(spark):
 
 
 def test_kafka_rows_look_like_stored_messages(spark, tmp_path):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    rows = frame(spark, [(None, b"{}", "topic", 2, 5, second(5).replace(tzinfo=UTC))], schema)
+    schema = "key binary, value binary, topic string, partition int, offset bigint"
+    rows = frame(spark, [(None, b"{}", "topic", 2, 5)], schema)
+    rows = rows.withColumn("timestamp", F.lit(second(5).replace(tzinfo=UTC)))
     inbox = Inbox(spark, tmp_path)
     inbox.deliver([message(5, {}, partition=2)])
     assert from_kafka(rows).dtypes == inbox.topic().read().dtypes

@@ -16,11 +16,9 @@ from tests.support import frame, rows_of
 SCHEMA = "n bigint, key bigint, time bigint, value bigint"
 
 a_few_cases = settings(max_examples=6, deadline=None, database=None, derandomize=True)
-tables = st.lists(
-    st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(-20, 20), st.none() | st.integers(0, 9)),
-    min_size=30,
-    max_size=90,
-).map(lambda rows: [(n, *row) for n, row in enumerate(rows)])
+keys, values = st.sampled_from([1, 1, 1, 2, 3]), st.none() | st.integers(0, 9)
+unnumbered = st.lists(st.tuples(keys, st.integers(-20, 20), values), min_size=30, max_size=90)
+tables = unnumbered.map(lambda rows: [(n, *row) for n, row in enumerate(rows)])
 
 
 def timeline(backwards=False):

@@ -3,18 +3,22 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from millrace import filesystem
 from millrace.operators.traffic import AUDITED_TRAFFIC
+from millrace.plans.behavior import behavior_counts_late_dropped
 from millrace.schemas import BEHAVIOR
 from millrace.sinks.console import ConsoleSink
 from millrace.sinks.files import FileSink
 from millrace.sinks.logs import BatchLog
+from millrace.sources.dataset import TABLES
 from millrace.streaming.behavior import EVENT_COUNTS, start_event_counts
 from millrace.streaming.clock import stop_after_first_window
 from millrace.streaming.run import Pace, running
 from millrace.streaming.traffic import SESSIONS, start_minute_traffic, start_sessions
-from tests.support import Inbox, message, rows_of, second
+from tests.support import Inbox, arrow_table, message, rows_of, second
 
 
 def event(user, at, category=1):
@@ -41,6 +45,15 @@ def test_rows_are_late_only_once_their_window_has_closed(spark, run, tmp_path, c
     assert capsys.readouterr().out.count("|view") == 4
 
 
+@pytest.mark.parametrize("atomic_moves", [True, False])
+def test_the_watermark_carries_over_between_deliveries(spark, tmp_path, monkeypatch, atomic_moves):
+    monkeypatch.setattr(filesystem, "moves_atomically", lambda *_: atomic_moves)
+    arrivals = [(event(9, 25, category=6), 0), (event(1, 19), 3600), (event(2, 20), 7199)]
+    log = arrow_table([(*row, second(at)) for row, at in arrivals], TABLES["behavior_log"])
+    pq.write_table(log, tmp_path / "behavior_log.parquet")
+    assert rows_of(behavior_counts_late_dropped(spark, str(tmp_path)), "user_id") == [(2,)]
+
+
 def test_no_row_of_a_backlog_is_late_however_wrong_its_clock(spark, run, tmp_path):
     inbox, sink = Inbox(spark, tmp_path, BEHAVIOR), FileSink(spark, run.path("out"), EVENT_COUNTS)
     starts = [datetime(1969, 12, 31, 23, 59, 40), datetime(1970, 1, 1), datetime(9999, 12, 31)]
@@ -53,7 +66,7 @@ def test_a_record_that_ties_with_the_watermark_continues_its_session(spark, run,
     inbox, sink = Inbox(spark, tmp_path), FileSink(spark, run.path("out"), SESSIONS)
     inbox.deliver([message(0, {"username": "a"}, at=0), message(1, {"username": "b"}, at=1800)])
     start_sessions(inbox.topic(), sink, run).awaitTermination()
-    inbox.deliver([message(2, {"username": "a"}, at=1800), message(3, {"username": "a"}, at=3600.001)])
+    inbox.deliver([message(2, {"username": "a"}, 1800), message(3, {"username": "a"}, 3600.001)])
     start_sessions(inbox.topic(), sink, replace(run, pace=Pace.DRAIN)).awaitTermination()
     assert rows_of(sink.read(), "username", "record_count") == [("a", 1), ("a", 2), ("b", 1)]
 
