@@ -14,6 +14,7 @@ from millrace.operators.changelog import live_row, row_columns
 from millrace.operators.groups import latest_per_key
 from millrace.operators.timeline import Timeline
 from millrace.schemas import ARRIVAL_ORDER, MESSAGE_ID, PRIMARY_KEY
+from millrace.workspace import materialize
 
 
 def _row_as_of(effects: DataFrame, instant: datetime) -> Column:
@@ -114,14 +115,14 @@ def changed_versions(moves: DataFrame, newest: DataFrame, keys: Sequence[str]) -
 def with_row_as_of(
     events: DataFrame, effects: DataFrame, foreign_key: str, time: str, name: str, key: str = "id"
 ) -> DataFrame:
-    """Add the struct ``name``: the row that ``foreign_key`` named at ``time``, or null."""
-    facts = effects.select(
-        F.col(key).alias(foreign_key),
-        F.col("arrived_at").alias(time),
-        F.struct(*MESSAGE_ID).alias("_message"),
-        F.struct(live_row(effects).alias("row")).alias(name),
-    )
-    joined = Timeline.by_time([foreign_key], [time, "_message"]).as_of_join(events, facts, name)
+    """Add the struct ``name``: the row that ``foreign_key`` named at ``time``, or null.
+
+    Both sides shrink to one row per key and millisecond, which bounds the size of an hour's slice.
+    """
+    last_row = F.max_by(live_row(effects), F.struct(*MESSAGE_ID)).alias("row")
+    instants = effects.groupBy(F.col(key).alias(foreign_key), F.col("arrived_at").alias(time))
+    facts = materialize(instants.agg(F.struct(last_row).alias(name)), "rows")
+    joined = Timeline.by_time([foreign_key], [time], HOUR).as_of_join(events, facts, name)
     return joined.withColumn(name, F.col(name)["row"])
 
 

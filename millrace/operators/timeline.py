@@ -24,7 +24,7 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """The rows of each key in ``order``. ``slice_of`` must never decrease along that order."""
+    """The rows of each key in an ``order`` without ties, along which ``slice_of`` never falls."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -75,27 +75,23 @@ class Timeline:
     def as_of_join(self, probes: DataFrame, facts: DataFrame, value: str) -> DataFrame:
         """Give each probe the ``value`` of its key's last fact at or before it, or null.
 
-        ``value`` is a column of ``facts`` that is never null. Probes may lack the last columns of
-        the order, which then only break ties between facts. The facts are looked up once per
-        distinct key and position, so even a flood of equal probes is never sorted by one task.
+        ``value`` is a column of ``facts`` that is never null. It is looked up once per distinct
+        key and position, so even a flood of equal probes is never sorted by one task.
         """
-        position = [name for name in self.order if name in probes.columns]
-        point = [*self.keys, *position]
+        point, slices = [*self.keys, *self.order], [*self.keys, _SLICE]
         points = probes.select(*point).dropna().distinct().withColumn(_SLICE, self.slice_of)
-        facts = facts.select(*self.keys, *self.order, value, self.slice_of.alias(_SLICE))
+        facts = facts.select(*point, value, self.slice_of.alias(_SLICE))
+        is_fact = F.col(value).isNotNull()
 
-        slices = [*self.keys, _SLICE]
         pick = F.min_by if self.backwards else F.max_by
         closing = facts.groupBy(*slices).agg(pick(value, F.struct(*self.order)).alias(value))
-        is_fact = F.col(value).isNotNull()
         across = Window.partitionBy(*self.keys).orderBy(self._sorted(_SLICE), is_fact)
         opening = _look_back(points.select(*slices).distinct(), closing, value, across)
 
         # An opening value has no position, so it sorts before everything else in its slice.
-        ties = self.order[len(position) :]
-        order = [*map(self._sorted, position), ~is_fact, *map(self._sorted, ties)]
+        inside = Window.partitionBy(*slices).orderBy(*map(self._sorted, self.order), ~is_fact)
         known = facts.unionByName(opening, allowMissingColumns=True)
-        found = _look_back(points, known, value, Window.partitionBy(*slices).orderBy(*order))
+        found = _look_back(points, known, value, inside)
         return probes.join(found, point, "left").select(*probes.columns, value)
 
     def _with_earlier_slices(

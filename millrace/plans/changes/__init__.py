@@ -30,7 +30,7 @@ from millrace.sources.dataset import Dataset
 from millrace.sources.topics import Topic
 from millrace.streaming import changes as jobs
 from millrace.streaming.run import Run
-from millrace.workspace import materialize, new_folder
+from millrace.workspace import new_folder
 
 AUDIT_INSTANTS = (datetime(2024, 2, 29, 20), datetime(2024, 3, 1, 0, 30), datetime(2024, 3, 1, 4))
 NET_SINCE = datetime(2024, 2, 29, 22)
@@ -148,8 +148,7 @@ def cdc_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_with_member_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to each shop event the member's name and email as they stood at that moment."""
-    changes = _member_changes(spark, data_dir, "id bigint, name string, email string")
-    effects = materialize(keyed_effects(changes.drop("ts_ms", *SOURCE)), "members")
+    effects = keyed_effects(_member_changes(spark, data_dir)).drop("created_at")
     events = Dataset(spark, data_dir).table("behavior_log").select(*EVENT)
     found = F.col("member").isNotNull().alias("member_found")
     enriched = history.with_row_as_of(events, effects, "user_id", "ts", "member")

@@ -80,18 +80,24 @@ class KeyedTable(SnapshotTable, KeyedTarget):
         self.upkeep = upkeep
 
     def prepare(self) -> None:
-        for newest in self.versions()[-1:]:
-            partitions = "*/" * len(self.partition_by)
-            for file in filesystem.glob(self.spark, f"{newest.path}/{partitions}*.parquet")[:1]:
-                stored = self.spark.read.parquet(file).drop(REMOVED, VERSION).schema
-                wanted = StructType([f for f in self.schema if f.name not in self.partition_by])
-                require_columns(self.path, stored, wanted)
+        """Fail if the table was last written with other columns."""
+        if self.is_new():
+            return
+        partitions = "*/" * len(self.partition_by)
+        if files := filesystem.glob(self.spark, f"{self.versions()[-1].path}/{partitions}part-*"):
+            stored = self.spark.read.parquet(files[0]).drop(REMOVED, VERSION).schema
+            wanted = StructType([f for f in self.schema if f.name not in self.partition_by])
+            require_columns(self.path, stored, wanted)
 
     def live_versions(self) -> list[Version]:
+        """List the newest snapshot, followed by the deltas that apply to it."""
         live: list[Version] = []
         for version in self.versions():
-            still_needed = {SNAPSHOT: [], COMBINED: live[:1], DELTA: live}[version.kind]
-            live = [*still_needed, version]
+            if version.kind == SNAPSHOT:
+                live.clear()
+            elif version.kind == COMBINED:
+                del live[1:]
+            live.append(version)
         return live
 
     def read(self) -> DataFrame:
@@ -129,8 +135,9 @@ class KeyedTable(SnapshotTable, KeyedTarget):
     def add_columns(self, columns: Schema) -> None:
         """Widen the table without rewriting it. Existing rows have null in the new columns."""
         self.schema = with_columns(self.schema, columns)
-        for newest in self.versions()[-1:]:
-            self._add_delta(self._read_changes([]), newest.label)
+        if versions := self.versions():
+            # An empty delta records the new width.
+            self._add_delta(self._read_changes([]), versions[-1].label)
 
     def _tidy_up(self) -> None:
         # Expiring first leaves the versions superseded now to their readers until the next time.

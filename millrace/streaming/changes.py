@@ -35,7 +35,7 @@ from millrace.schemas import (
     without_columns,
 )
 from millrace.sinks.files import AppendSink, FileSink
-from millrace.sinks.keyed import KeyedTable
+from millrace.sinks.keyed import KeyedTable, KeyedTarget
 from millrace.sinks.logs import BatchLog
 from millrace.sinks.warehouse import DELETE_SIGN, LABEL_PREFIX, as_load
 from millrace.sources.topics import Topic
@@ -75,7 +75,7 @@ def start_normalized_changelog(
     return run.each_batch(stream_effects(topic, row, keys), step)
 
 
-def start_version_history(topic: Topic, history: KeyedTable, run: Run) -> StreamingQuery:
+def start_version_history(topic: Topic, history: KeyedTarget, run: Run) -> StreamingQuery:
     """Keep one row per version of each replicated row, with the time during which it was valid.
 
     The table has the row's columns and ``HISTORY_COLUMNS``; ``version_no`` completes its key.

@@ -60,8 +60,8 @@ class Pace(Enum):
 class Run:
     """One run of a job. Runs that share a ``folder`` continue one another.
 
-    ``interval`` overrides the job's own trigger interval. ``disorder`` is how far arrival times
-    may run backwards between micro-batches, for example because brokers' clocks differ.
+    ``interval`` overrides the job's own trigger interval. ``disorder`` is how far the rows' times
+    may run backwards between micro-batches, for example because clocks differ.
     """
 
     spark: SparkSession

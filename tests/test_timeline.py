@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.operators.graph import follow_chains, smallest_connected
 from millrace.operators.groups import with_group_aggregate
 from millrace.operators.timeline import Timeline
+from millrace.session import scoped_settings
 from tests.support import frame, rows_of
 
 SCHEMA = "n bigint, key bigint, time bigint, value bigint"
@@ -21,8 +22,8 @@ unnumbered = st.lists(st.tuples(keys, st.integers(-20, 20), values), min_size=30
 tables = unnumbered.map(lambda rows: [(n, *row) for n, row in enumerate(rows)])
 
 
-def timeline(backwards=False):
-    return Timeline(["key"], ["time", "n"], F.floor(F.col("time") / 4), backwards)
+def timeline():
+    return Timeline(["key"], ["time", "n"], F.floor(F.col("time") / 4))
 
 
 def values_up_to(rows, key, time, n):
@@ -62,14 +63,33 @@ def test_earlier_maximum(spark, rows):
 @a_few_cases
 @given(rows=tables)
 def test_as_of_join(spark, direction, rows):
-    def nearest(key, time):
-        facts = [(direction * t, direction * m, v) for m, k, t, v in rows if k == key and v]
-        return max((fact for fact in facts if fact[0] <= direction * time), default=[None])[-1]
+    facts = {(key, time): value for _, key, time, value in rows[::2] if value is not None}
 
-    table = frame(spark, rows, SCHEMA)
-    probes = table.select(F.col("n").alias("probe"), "key", "time")
-    found = timeline(backwards=direction < 0).as_of_join(probes, table.where("value > 0"), "value")
-    assert rows_of(found, "probe", "value") == [(n, nearest(key, time)) for n, key, time, _ in rows]
+    def nearest(key, time):
+        earlier = (facts.get((key, t)) for t in range(time, -21 * direction, -direction))
+        return next((value for value in earlier if value is not None), None)
+
+    line = Timeline(["key"], ["time"], F.floor(F.col("time") / 4), backwards=direction < 0)
+    known = frame(spark, [(None, *point, value) for point, value in facts.items()], SCHEMA)
+    found = line.as_of_join(frame(spark, rows, SCHEMA).drop("value"), known, "value")
+    assert rows_of(found, "n", "value") == [(n, nearest(key, time)) for n, key, time, _ in rows]
+
+
+def test_a_flood_of_equal_probes_is_split(spark):
+    instant = F.when(F.col("id") < 100_000, 0).otherwise(F.col("id"))
+    probes = spark.range(200_000).select("id", F.lit(7).alias("key"), instant.alias("time"))
+    facts = probes.select("key", "time", F.col("time").alias("value")).distinct()
+    like_a_large_job = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with scoped_settings(spark, like_a_large_job):
+        line = Timeline(["key"], ["time"], F.floor(F.col("time") / 100))
+        execution = line.as_of_join(probes, facts, "value")._jdf.queryExecution()
+        assert execution.toRdd().count() == 200_000
+    assert "skew=true" in execution.executedPlan().toString()
 
 
 @pytest.mark.parametrize(
