@@ -104,7 +104,8 @@ def minute_traffic_cold_restart(
     before = data.topic("activity_topic", until=stopped_at)
     jobs.start_minute_traffic(before, table, first_run).awaitTermination()
 
-    after = data.topic("activity_topic", subscribed_at=restarted_at)
+    # Beyond the tail at the restart lies exactly what arrives from then on, whatever its offset.
+    after = data.topic("activity_topic", since=restarted_at)
     jobs.start_minute_traffic(after, table, Run.scratch(spark, "traffic")).awaitTermination()
     return table.read()
 

@@ -38,10 +38,11 @@ class Dataset:
         self,
         name: str,
         subscribed_at: datetime = BEFORE_FIRST_MESSAGE,
+        since: datetime | None = None,
         until: datetime | None = None,
     ) -> ParquetTopic:
         """Return a stored topic, by default as if its reader had been there from the start."""
-        return ParquetTopic(self.spark, name, self.path(name), subscribed_at, until)
+        return ParquetTopic(self.spark, name, self.path(name), subscribed_at, since, until)
 
     def topics(self) -> list[ParquetTopic]:
         return [self.topic(name) for name in TOPICS]

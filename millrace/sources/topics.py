@@ -124,14 +124,15 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 class ParquetTopic(Topic):
     """A topic stored in a Parquet file or folder; new files are new messages.
 
-    Two settings replay the past. ``subscribed_at`` puts the tail where it stood at that time
-    instead of at the present end, and ``until`` hides the messages that arrived from then on.
-    ``options`` go to the file source. A limit such as ``maxBytesPerTrigger`` is sound only if the
-    files were written in arrival order.
+    To replay the past, ``subscribed_at`` puts the tail where it stood at that time instead of at
+    the present end, and ``since`` and ``until`` limit the topic to the messages that arrived
+    between them. ``options`` go to the file source. A limit such as ``maxBytesPerTrigger`` is
+    sound only if the files were written in arrival order.
     """
 
     path: str
     subscribed_at: datetime | None = None
+    since: datetime | None = None
     until: datetime | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -148,6 +149,8 @@ class ParquetTopic(Topic):
         return self.stream_from(end_positions(missed), remember_in)
 
     def _messages(self, rows: DataFrame) -> DataFrame:
+        if self.since:
+            rows = rows.where(F.col("arrived_at") >= at(self.since))
         return _arrived_before(rows, self.until).withColumn("topic", F.lit(self.name))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from millrace.operators.changelog import as_upserts
 from millrace.operators.windows import timed
 from millrace.sinks.console import ConsoleSink
 from millrace.sinks.files import AppendSink
-from millrace.sinks.keyed import KeyedTarget
+from millrace.sinks.keyed import KeyedTable
 from millrace.sinks.logs import BatchLog
 from millrace.streaming.clock import by_event_time, with_ticks
 from millrace.streaming.lookback import start_with_lookback
@@ -74,7 +74,7 @@ def start_event_counts(
 
 
 def start_corrected_counts(
-    events: DataFrame, table: KeyedTarget, run: Run, max_category: int = behavior.MAX_CATEGORY
+    events: DataFrame, table: KeyedTable, run: Run, max_category: int = behavior.MAX_CATEGORY
 ) -> StreamingQuery:
     """Keep the events and distinct users per minute and category, however late events come.
 
@@ -83,25 +83,44 @@ def start_corrected_counts(
     """
     table.prepare()
     kept = events.where(behavior.in_counted_category(max_category) & F.col("ts").isNotNull())
-    kept = kept.withColumn("window_start", floor_time("ts", MINUTE))
+
+    def new(trait: str) -> Column:
+        return F.count_if(F.col("is_new") & (F.col("trait") == trait))
+
+    def step(tallies: DataFrame, label: str) -> None:
+        corrected = (
+            tallies.unionByName(table.look_up(tallies), allowMissingColumns=True)
+            .groupBy(*CATEGORY_MINUTE)
+            .agg(
+                F.max(F.when(F.col("trait") == "any", F.col("events"))).alias("cnt"),
+                (F.zeroifnull(F.max("unique_users")) + new("user")).alias("unique_users"),
+                (F.coalesce(F.max("corrections"), F.lit(-1)) + new("hour")).alias("corrections"),
+            )
+        )
+        table.merge(as_upserts(corrected), label)
+
+    return run.each_batch(_trait_tallies(kept), step, output_mode="update")
+
+
+def _trait_tallies(events: DataFrame) -> DataFrame:
+    """Count a minute and category's events overall, per user and per hour of arrival.
+
+    ``is_new`` marks a tally in the batch that starts it. ``dropDuplicates`` would tell the same,
+    but on a stream it shuffles every row, whereas an aggregate combines them first.
+    """
     hour = period_number("arrived_at", HOUR)
-    traits = F.create_map(F.lit("user"), "user_id", F.lit("hour"), hour)
-    first_sightings = (
-        kept.select(*CATEGORY_MINUTE, F.explode(traits).alias("trait", "value"))
-        .dropna(subset="value")
-        .dropDuplicates()
-    )
-    totals = (
-        kept.select(*CATEGORY_MINUTE)
-        .unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*CATEGORY_MINUTE)
-        .agg(
-            F.count_if(F.col("trait").isNull()).alias("cnt"),
-            F.count_if(F.col("trait") == "user").alias("unique_users"),
-            (F.count_if(F.col("trait") == "hour") - 1).alias("corrections"),
+    traits = F.create_map(F.lit("any"), F.lit(0), F.lit("user"), "user_id", F.lit("hour"), hour)
+    return (
+        events.select(
+            floor_time("ts", MINUTE).alias("window_start"),
+            "category_id",
+            F.explode(traits).alias("trait", "value"),
+            F.current_timestamp().alias("batch"),
         )
+        .dropna(subset="value")
+        .groupBy(*CATEGORY_MINUTE, "trait", "value")
+        .agg(F.count("*").alias("events"), (F.min("batch") == F.max("batch")).alias("is_new"))
     )
-    return run.each_batch(as_upserts(totals), table.merge, output_mode="update")
 
 
 def start_trending_items(

@@ -2,14 +2,16 @@
 
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.sketches import distinct_estimate, distinct_sketch
 from millrace.functions.times import at
 from millrace.plans import changes, traffic, users
+from millrace.schemas import MESSAGE
 from millrace.sources.dataset import Dataset
-from tests.support import assert_same_rows
+from tests.support import arrow_table, assert_same_rows, message, rows_of, second
 
 
 def just_now():
@@ -37,6 +39,14 @@ def test_stored_traffic(spark, data_dir, expected, plan, statement):
     assert_same_rows(audited.drop("created_at"), expected(statement, data_dir))
 
 
+def test_a_cold_restart_loses_the_open_minute_and_the_downtime_only(spark, tmp_path):
+    arrivals = [10, 200, 100, 150]
+    topic = arrow_table([message(n, {}, time) for n, time in enumerate(arrivals)], MESSAGE)
+    pq.write_table(topic, tmp_path / "activity_topic.parquet")
+    table = traffic.minute_traffic_cold_restart(spark, str(tmp_path), second(90), second(150))
+    assert rows_of(table, "window_start") == [(second(0),), (second(120),), (second(180),)]
+
+
 def test_upserted_users_alone_get_a_new_audit_time(spark, data_dir, expected):
     is_new = (F.col("updated_at") >= just_now()).eqNullSafe(True)
     table = users.user_upsert_to_database(spark, data_dir)
