@@ -17,8 +17,8 @@ from millrace.schemas import USER
 from millrace.sinks.console import ConsoleSink
 from millrace.sinks.database import DatabaseTable
 from millrace.sinks.files import AppendSink, FileSink
-from millrace.sinks.keyed import KeyedTarget
-from millrace.sinks.lake import WindowTable, keyed_lake_table
+from millrace.sinks.keyed import KeyedTable, KeyedTarget
+from millrace.sinks.lake import IcebergKeyedTable, WindowTable, keyed_lake_table
 from millrace.sinks.warehouse import LoadFolder
 from millrace.streaming import topics
 from millrace.streaming.behavior import start_event_counts
@@ -83,6 +83,15 @@ def replica_fanout(spark: SparkSession, given: Namespace) -> StreamingQuery:
     return _replicate(spark, given, database, lake, settings.warehouse_from(spark, given))
 
 
+def replica_compaction(spark: SparkSession, given: Namespace) -> None:
+    """Compact a lake replica between runs, and print the folders that it no longer needs."""
+    table = _lake_table(spark, given)
+    table.prepare()
+    table.compact()
+    if isinstance(table, KeyedTable):
+        print(*table.expire(), sep="\n")
+
+
 def archive_topic(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Copy a topic, byte for byte, into folders by topic and hour."""
     topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
@@ -124,7 +133,7 @@ def _database_table(spark: SparkSession, given: Namespace, columns: str) -> Data
     return DatabaseTable(settings.database_from(spark, given), given.jdbc_table, columns, given.key)
 
 
-def _lake_table(spark: SparkSession, given: Namespace) -> KeyedTarget:
+def _lake_table(spark: SparkSession, given: Namespace) -> IcebergKeyedTable | KeyedTable:
     return keyed_lake_table(settings.lake_name_from(spark, given), given.columns, given.key)
 
 
@@ -139,13 +148,13 @@ def _count_traffic(spark: SparkSession, given: Namespace, sink: AppendSink) -> S
 
 def _replicate(spark: SparkSession, given: Namespace, *targets: KeyedTarget) -> StreamingQuery:
     topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
-    return start_replica(topic, targets, run, given.group or given.job)
+    return start_replica(topic, targets, run, given.group or given.job, unordered=given.unordered)
 
 
 _STREAM = settings.add_run, settings.add_topic
 _TRAFFIC = *_STREAM, settings.add_clock
 _USERS = *_STREAM, partial(settings.add_row, columns=USER)
-_REPLICA = *_STREAM, settings.add_group, settings.add_row
+_REPLICA = *_STREAM, settings.add_replication, settings.add_row
 _TOPIC_RANGE = settings.add_topic, settings.add_range
 _GENERATED = partial(settings.add_run, needs_checkpoint=False), settings.add_generator
 _ALL_TARGETS = settings.add_database, settings.add_lake, settings.add_warehouse
@@ -162,6 +171,7 @@ COMMANDS = {
     "replica-to-lake": (replica_to_lake, *_REPLICA, settings.add_lake),
     "replica-to-warehouse": (replica_to_warehouse, *_REPLICA, settings.add_warehouse),
     "replica-fanout": (replica_fanout, *_REPLICA, *_ALL_TARGETS),
+    "replica-compaction": (replica_compaction, settings.add_lake, settings.add_row),
     "archive-topic": (archive_topic, *_STREAM, settings.add_output),
     "quarantine-records": (quarantine_records, *_STREAM, settings.add_output),
     "quarantine-changes": (quarantine_changes, *_STREAM, settings.add_row, settings.add_output),

@@ -87,8 +87,11 @@ def add_row(parser: ArgumentParser, columns: str = MEMBER) -> None:
     group.add_argument("--key", nargs="+", default=PRIMARY_KEY, help="primary key (default: id)")
 
 
-def add_group(parser: ArgumentParser) -> None:
+def add_replication(parser: ArgumentParser) -> None:
     parser.add_argument("--group", help="consumer group (default: the name of the job)")
+    parser.add_argument(
+        "--unordered", action="store_true", help="allow for batches that are out of arrival order"
+    )
 
 
 def add_lake(parser: ArgumentParser) -> None:

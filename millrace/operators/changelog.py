@@ -83,15 +83,24 @@ def _images(changes: DataFrame, wants_before: Column) -> DataFrame:
 
 
 def final_effects(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
-    """Reduce effects to one upsert or delete per key, ready to be merged into a keyed table."""
+    """Reduce effects to the last upsert or delete of each key, with its place in the topic."""
     values = [name for name in row_columns(effects) if name not in keys]
-    narrow = effects.select(*keys, *values, REMOVED, *ARRIVAL_ORDER)
-    return latest_per_key(narrow, keys).drop(*ARRIVAL_ORDER)
+    return latest_per_key(effects.select(*keys, *values, REMOVED, *ARRIVAL_ORDER), keys)
+
+
+def not_overtaken(changes: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the final effects that arrived after the place which ``applied`` has for their key."""
+    place = F.struct(*ARRIVAL_ORDER)
+    return (
+        changes.join(applied.select(*keys, place.alias("_applied")), list(keys), "left")
+        .where(F.col("_applied").isNull() | (place > F.col("_applied")))
+        .drop("_applied")
+    )
 
 
 def final_state(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
     """Return the table that ``effects`` leave when applied to an empty one."""
-    return final_effects(effects, keys).where(~F.col(REMOVED)).drop(REMOVED)
+    return final_effects(effects, keys).where(~F.col(REMOVED)).drop(REMOVED, *ARRIVAL_ORDER)
 
 
 def as_upserts(rows: DataFrame) -> DataFrame:

@@ -56,10 +56,12 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the session back as it was afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
+    current = {key: spark.conf.get(key, None) for key in settings}
+    # Only real changes are undone, so blocks that overlap in several threads leave nothing behind.
+    previous = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in previous:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in previous.items():

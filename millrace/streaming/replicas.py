@@ -1,8 +1,8 @@
 """Jobs that keep keyed tables in step with a change topic, read from its earliest offsets.
 
 Decoding is stateless, each micro-batch shrinks to one row per key before its only shuffle, and the
-target holds all state. The changes of a key must reach the job in arrival order from batch to
-batch; within a batch their order does not matter.
+target holds all state. Within a batch the order of the rows never matters. From batch to batch a
+key's changes must come in arrival order, except where a job says otherwise.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace import filesystem
 from millrace.functions.columns import all_present
@@ -25,6 +26,7 @@ from millrace.operators.changelog import (
     commit_millis,
     final_effects,
     keyed_effects,
+    not_overtaken,
 )
 from millrace.operators.decode import decode_changes, parse_changes, usable_changes
 from millrace.operators.groups import bounds_of, latest_per_key
@@ -68,12 +70,16 @@ def set_keyless_aside(
 
 
 def start_replica(
-    topic: Topic, targets: Sequence[KeyedTarget], run: Run, group: str
+    topic: Topic, targets: Sequence[KeyedTarget], run: Run, group: str, *, unordered: bool = False
 ) -> StreamingQuery:
     """Apply the inserts, updates and deletes of ``topic`` to targets of one schema and key.
 
     The topic is read once for all targets. A batch counts as done only when all have taken it;
     after a failure it goes to all again, which changes nothing in those that had it.
+
+    Set ``unordered`` if a key's changes may reach the job out of arrival order, as when they lie in
+    several partitions and the source is rate-limited. The job then remembers each key's last place
+    in the topic, and ignores the changes from before it.
     """
     row, keys = targets[0].schema, targets[0].keys
     for target in targets:
@@ -81,12 +87,20 @@ def start_replica(
             raise ValueError("all targets must have the same columns and key")
         target.prepare()
     aside, offsets = keyless_rows(run, row), group_offsets(run)
+    place = with_columns(StructType([row[key] for key in keys]), PLACE)
+    applied = KeyedTable(run.spark, run.path("applied"), place, keys)
 
     def step(parsed: DataFrame, label: str) -> None:
         effects = set_keyless_aside(all_effects(usable_changes(parsed), keys), keys, aside, label)
-        with cached(final_effects(effects, keys)) as changes:
+        changes = final_effects(effects, keys)
+        if unordered:
+            changes = not_overtaken(changes, applied.look_up(effects), keys)
+        with cached(changes):
             for target in targets:
                 target.merge(changes, label)
+            if unordered:
+                # Deleted keys keep their place too, so that an overtaken write cannot revive them.
+                applied.merge(as_upserts(changes), label)
         commit_positions(parsed, group, offsets, label)
 
     envelopes = parse_changes(topic.stream(group), row).drop("msg_key", "msg_value")

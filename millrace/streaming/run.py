@@ -37,6 +37,11 @@ _LOCAL_DISK_SETTINGS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+# Inside a batch, cached results are planned adaptively too, so small ones make few files.
+_BATCH_SETTINGS = {
+    **SPLIT_SKEWED_JOINS,
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 _STARTING = threading.Lock()
 
@@ -126,7 +131,7 @@ class Run:
             session = batch.sparkSession
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle = step if single_pass else cache_and_step
-            with scoped_settings(session, SPLIT_SKEWED_JOINS):
+            with scoped_settings(session, _BATCH_SETTINGS):
                 handle(batch, f"{uuid.UUID(query_id).hex}_{number}")
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(process), interval)

@@ -5,6 +5,7 @@ restarted for each. During the second it fails after every single write that it
 the third it loses all cached and shuffled data before every write.
 """
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -55,10 +56,10 @@ def ordeal(spark, run, tmp_path, monkeypatch):
             return False
         return True
 
-    def put_through(table, job):
+    def put_through(table, job, shuffled=False):
         inbox = Inbox(spark, tmp_path, TABLES.get(table, MESSAGE))
         source = inbox.stream() if table in TABLES else inbox.topic(table)
-        rows = ROWS[table]
+        rows = random.Random(1).sample(ROWS[table], len(ROWS[table])) if shuffled else ROWS[table]
         inbox.deliver(rows[: len(rows) // 3])
         job(source, run).awaitTermination()
 
@@ -210,6 +211,16 @@ def test_fanout_keeps_all_targets_equal(spark, ordeal, odd_dir, expected):
     assert len(set(targets[2].labels())) == len(targets[2].labels()) == 3
 
 
+def test_an_unordered_replica_takes_messages_in_any_order(spark, ordeal, odd_dir, expected):
+    table = scratch.scratch_warehouse_table(spark, MEMBER)
+
+    def job(topic, run):
+        return replicas.start_replica(topic, [table], run, "group", unordered=True)
+
+    ordeal("cdc_topic", job, shuffled=True)
+    assert_same_rows(table.read(), expected("replicas/final_state", odd_dir))
+
+
 def test_commit_ordered_replica(spark, ordeal, tmp_path, odd_dir, expected):
     table = KeyedTable(spark, str(tmp_path / "out"), f"{MEMBER}, {replicas.COMMIT_ORDER_COLUMNS}")
     ordeal("cdc_topic", lambda topic, run: replicas.start_commit_ordered_replica(topic, table, run))

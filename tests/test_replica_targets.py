@@ -6,8 +6,12 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
+from millrace.operators.changelog import final_effects, keyed_effects
+from millrace.operators.decode import decode_changes
 from millrace.operators.offsets import committed_positions
 from millrace.plans import scratch
 from millrace.schemas import struct_of
@@ -17,7 +21,7 @@ from millrace.sinks.keyed import KeyedTable
 from millrace.sinks.warehouse import DorisTable, LoadFolder
 from millrace.streaming.replicas import keyless_rows, start_replica
 from millrace.streaming.topics import group_offsets
-from tests.support import Inbox, change, frame, message, rows_of
+from tests.support import Inbox, change, frame, message, messages, rows_of
 
 ROW = "id bigint, name string"
 CHANGE = f"{ROW}, removed boolean"
@@ -125,6 +129,25 @@ def test_a_replica_sets_keyless_rows_aside_and_commits_positions(spark, run, tmp
     assert rows_of(committed_positions(group_offsets(run).read())) == [("group", "topic", 0, 3)]
 
 
+images = st.tuples(st.none() | st.integers(1, 5), st.none() | st.text("ab", max_size=2))
+envelopes = st.builds(change, st.sampled_from("cruudx"), images | st.none(), images)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(batches=st.lists(st.lists(envelopes, min_size=5, max_size=20), min_size=2, max_size=3))
+def test_any_changes_in_any_batches_act_like_a_dictionary(spark, batches):
+    table, wanted = scratch.scratch_database_table(spark, "random", ROW), {}
+    for batch in batches:
+        changes = decode_changes(messages(spark, batch), ROW)
+        table.merge(final_effects(keyed_effects(changes)), "batch")
+        for op, before, after in map(dict.values, batch):
+            if op in "ud" and before:
+                wanted.pop(before["id"], None)
+            if (op in "cr" or op == "u" and before) and after["id"] is not None:
+                wanted[after["id"]] = after["name"]
+    assert rows_of(table.read()) == sorted(wanted.items())
+
+
 def test_a_replay_without_the_checkpoint_is_applied_and_harmless(spark, run, tmp_path):
     inbox = Inbox(spark, tmp_path)
     targets = [
