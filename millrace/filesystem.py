@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -38,28 +38,31 @@ def _topic(spark: SparkSession, data_dir: str) -> Topic:
     return Dataset(spark, data_dir).topic("cdc_topic")
 
 
-def _replicate(topic: Topic, group: str, *targets: KeyedTarget) -> None:
-    jobs.start_replica(topic, targets, Run.scratch(topic.spark, group), group).awaitTermination()
+def _replicate(data: Dataset, group: str, *targets: KeyedTarget) -> None:
+    """Apply the whole change topic. A large one takes several batches, which follow its files."""
+    topic, run = data.backlog("cdc_topic"), Run.scratch(data.spark, group)
+    unordered = not data.fits_one_batch(topic.name)
+    jobs.start_replica(topic, targets, run, group, unordered=unordered).awaitTermination()
 
 
 def cdc_replica_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the change topic into a relational table."""
     table = scratch_database_table(spark, "members", MEMBER)
-    _replicate(_topic(spark, data_dir), "replica-db", table)
+    _replicate(Dataset(spark, data_dir), "replica-db", table)
     return table.read()
 
 
 def cdc_replica_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the change topic into a keyed lake table, and read it through the catalog."""
     name = scratch_table_name(spark, "members")
-    _replicate(_topic(spark, data_dir), "replica-lake", keyed_lake_table(name, MEMBER))
+    _replicate(Dataset(spark, data_dir), "replica-lake", keyed_lake_table(name, MEMBER))
     return spark.table(str(name))
 
 
 def cdc_replica_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the change topic into a unique-key warehouse table, by labelled loads."""
     table = scratch_warehouse_table(spark, MEMBER)
-    _replicate(_topic(spark, data_dir), "replica-warehouse", table)
+    _replicate(Dataset(spark, data_dir), "replica-warehouse", table)
     return table.read()
 
 
@@ -70,7 +73,7 @@ def cdc_replica_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         "lake": keyed_lake_table(scratch_table_name(spark, "members"), MEMBER),
         "warehouse": scratch_warehouse_table(spark, MEMBER),
     }
-    _replicate(_topic(spark, data_dir), "replica-fanout", *targets.values())
+    _replicate(Dataset(spark, data_dir), "replica-fanout", *targets.values())
     contents = (t.read().select(F.lit(name).alias("target"), "*") for name, t in targets.items())
     return reduce(DataFrame.unionByName, contents)
 

@@ -33,7 +33,7 @@ def topic_scan_from_tail(
 ) -> DataFrame:
     """List the activity messages that a reader receives who joins the topic at a given time."""
     run = Run.scratch(spark, "tail")
-    topic = Dataset(spark, data_dir).topic("activity_topic", subscribed_at)
+    topic = Dataset(spark, data_dir).backlog("activity_topic", subscribed_at)
     sizes = {"key_bytes": _bytes_in("msg_key"), "value_bytes": _bytes_in("msg_value")}
     received = topic.stream_from_tail(run.path("start")).withColumns(sizes)
     sink = FileSink(spark, run.path("out"), f"{PLACE}, key_bytes bigint, value_bytes bigint")
@@ -45,7 +45,7 @@ def topic_replay_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all topics into a raw archive, and describe the archive per partition and hour."""
     run = Run.scratch(spark, "archive")
     archive = jobs.archive_at(spark, run.path("out"))
-    jobs.start_archiving(Dataset(spark, data_dir).topics(), archive, run).awaitTermination()
+    jobs.start_archiving(Dataset(spark, data_dir).backlogs(), archive, run).awaitTermination()
     return hourly_manifest(archive.read())
 
 
@@ -67,7 +67,7 @@ def topic_resume_from_group_offsets(
 def json_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the activity and user messages that are no JSON records, and list them."""
     data, run = Dataset(spark, data_dir), Run.scratch(spark, "quarantine")
-    topics = [data.topic("activity_topic"), data.topic("user_topic")]
+    topics = [data.backlog("activity_topic"), data.backlog("user_topic")]
     quarantine = jobs.quarantine_at(spark, run.path("out"))
     jobs.start_record_quarantine(topics, quarantine, run).awaitTermination()
     return quarantine.read().select("topic", *MESSAGE_ID, "arrived_at", "reason")
@@ -77,7 +77,7 @@ def cdc_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the change messages that a replica cannot fully apply, and list them."""
     data, run = Dataset(spark, data_dir), Run.scratch(spark, "quarantine")
     quarantine = jobs.quarantine_at(spark, run.path("out"))
-    jobs.start_change_quarantine(data.topic("cdc_topic"), quarantine, run).awaitTermination()
+    jobs.start_change_quarantine(data.backlog("cdc_topic"), quarantine, run).awaitTermination()
     return quarantine.read().select(*MESSAGE_ID, "arrived_at", "reason")
 
 
@@ -85,15 +85,15 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages that each consumer group has yet to read, per partition."""
     data = Dataset(spark, data_dir)
     positions = materialize(committed_positions(data.table("group_offsets")), "positions")
-    return consumer_lag(broadcast_if_small(positions), read_all(data.topics()))
+    return consumer_lag(broadcast_if_small(positions), read_all(data.backlogs()))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size, skew and offset gaps of every topic partition."""
-    return partition_health(read_all(Dataset(spark, data_dir).topics()))
+    return partition_health(read_all(Dataset(spark, data_dir).backlogs()))
 
 
 def heavy_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the message keys that carry at least 1% of their topic."""
-    found = (heavy_keys(topic.read()) for topic in Dataset(spark, data_dir).topics())
+    found = (heavy_keys(topic.read()) for topic in Dataset(spark, data_dir).backlogs())
     return reduce(DataFrame.unionByName, found)

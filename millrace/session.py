@@ -19,7 +19,12 @@ def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session in UTC without the web UI. ``spark-submit`` normally supplies the rest."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # With one class loader for all queries, they share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in unless_set(spark, one_machine_settings(spark)).items():

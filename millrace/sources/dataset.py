@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import schemas
+from millrace import filesystem, schemas
 from millrace.sources.files import parquet_stream, parquet_table
 from millrace.sources.topics import BEFORE_FIRST_MESSAGE, ParquetTopic
 
@@ -19,9 +20,14 @@ TABLES = {
     "group_offsets": schemas.GROUP_OFFSET,
 }
 
+BATCH_BYTES_SETTING = "spark.millrace.bytesPerBatch"
+BATCH_BYTES_PER_CORE = 1024**3
+
 
 @dataclass(frozen=True)
 class Dataset:
+    """Opens the tables of ``folder`` with their declared schemas, as batches, streams or topics."""
+
     spark: SparkSession
     folder: str
 
@@ -44,5 +50,18 @@ class Dataset:
         """Return a stored topic, by default as if its reader had been there from the start."""
         return ParquetTopic(self.spark, name, self.path(name), subscribed_at, since, until)
 
-    def topics(self) -> list[ParquetTopic]:
-        return [self.topic(name) for name in TOPICS]
+    def backlog(self, name: str, subscribed_at: datetime = BEFORE_FIRST_MESSAGE) -> ParquetTopic:
+        """Return a stored topic that streams in micro-batches of bounded size, in no set order."""
+        limit = {"maxBytesPerTrigger": str(self._batch_bytes)}
+        return replace(self.topic(name, subscribed_at), options=limit)
+
+    def backlogs(self) -> list[ParquetTopic]:
+        return [self.backlog(name) for name in TOPICS]
+
+    def fits_one_batch(self, name: str) -> bool:
+        return filesystem.size_in_bytes(self.spark, self.path(name)) <= self._batch_bytes
+
+    @cached_property
+    def _batch_bytes(self) -> int:
+        default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(BATCH_BYTES_SETTING, str(default)))

@@ -2,13 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from millrace import workspace
 from millrace.operators.groups import broadcast_if_small
-from millrace.plans import behavior, changes, scratch, topics, traffic, users
+from millrace.plans import behavior, changes, replicas, scratch, topics, traffic, users
+from millrace.schemas import MESSAGE
 from millrace.session import scoped_settings
+from millrace.sources.dataset import BATCH_BYTES_SETTING
+from tests.odd_tables import odd_tables
+from tests.support import arrow_table, assert_same_rows
 
 
 def plan_of(result):
@@ -71,6 +76,17 @@ def test_only_small_inputs_are_broadcast(spark, unadapted):
     assert not is_broadcast(spark.range(1).withColumn("text", F.lit("x" * 100)))
 
 
+def test_a_large_backlog_is_replicated_in_bounded_batches(spark, odd_dir, expected, tmp_path):
+    rows, folder = odd_tables()["cdc_topic"], tmp_path / "cdc_topic.parquet"
+    folder.mkdir()
+    for part in range(3):
+        pq.write_table(arrow_table(rows[part::3], MESSAGE), folder / f"{part}.parquet")
+    with scoped_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        replica = replicas.cdc_replica_to_lake(spark, str(tmp_path))
+    assert_same_rows(replica, expected("replicas/final_state", odd_dir))
+    assert len({file.rpartition("/")[0] for file in replica.inputFiles()}) == 3
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
