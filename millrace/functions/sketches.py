@@ -18,4 +18,4 @@ def distinct_sketch(column: str) -> Column:
 
 
 def distinct_estimate(sketch: Column) -> Column:
-    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+    return F.zeroifnull(F.hll_sketch_estimate(sketch))

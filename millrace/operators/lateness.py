@@ -43,7 +43,7 @@ def late_events(
 def delay_sweep(
     events: DataFrame, delays_in_seconds: Sequence[int], size: timedelta = WINDOW_SIZE
 ) -> DataFrame:
-    """Count, in one pass, the events and windows that each watermark delay would harm."""
+    """Count the events and windows that each watermark delay would harm, for all delays at once."""
     overdue = F.col("latest_ts") - F.col("window_end")
     dropped = {delay: f"dropped_{delay}" for delay in delays_in_seconds}
     drops = [F.count_if(overdue >= interval(d * SECOND)).alias(name) for d, name in dropped.items()]
@@ -52,8 +52,8 @@ def delay_sweep(
     outcomes = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.coalesce(F.sum("events"), F.lit(0)).alias("total_rows"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("dropped_rows"),
+            F.zeroifnull(F.sum("events")).alias("total_rows"),
+            F.zeroifnull(F.sum(name)).alias("dropped_rows"),
             F.count_if(F.col(name) > 0).alias("affected_windows"),
         )
         for delay, name in dropped.items()

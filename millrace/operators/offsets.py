@@ -58,7 +58,7 @@ def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
         later_blocks.unionByName(own_blocks)
         .groupBy(*_READER, "next_offset")
         .agg(
-            F.coalesce(F.sum("messages"), F.lit(0)).alias("unread_messages"),
+            F.zeroifnull(F.sum("messages")).alias("unread_messages"),
             F.min("oldest").alias("oldest_unread_at"),
         )
     )

@@ -61,7 +61,7 @@ class Timeline:
     def with_running_total(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` up to and including each row. Keys are not null."""
         so_far = self._window([_SLICE], self.order).rowsBetween(Window.unboundedPreceding, 0)
-        total = F.coalesce("_earlier", F.lit(0)) + F.sum(value).over(so_far)
+        total = F.zeroifnull("_earlier") + F.sum(value).over(so_far)
         sliced = self._with_earlier_slices(rows, value, F.sum)
         return sliced.select(*rows.columns, total.alias(name))
 

@@ -12,7 +12,7 @@ HEAVY_SHARE = 0.01
 
 
 def _value_bytes() -> Column:
-    return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint")
+    return F.zeroifnull(F.octet_length("msg_value")).cast("bigint")
 
 
 def _extent() -> list[Column]:

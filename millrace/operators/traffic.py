@@ -150,7 +150,7 @@ def spikes(minutes: DataFrame, baseline_minutes: int, factor: float) -> DataFram
         .groupBy(later_minute.alias("window_start"))
         .agg(F.sum("record_count").alias("recent_records"))
     )
-    recent_records = F.coalesce("recent_records", F.lit(0))
+    recent_records = F.zeroifnull("recent_records")
     return (
         minutes.join(recent, "window_start", "left")
         .where(F.col("record_count") * baseline_minutes > recent_records * factor)

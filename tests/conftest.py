@@ -22,8 +22,10 @@ def spark(tmp_path_factory):
         # Without native libraries Hadoop starts a process for each local file and checksum file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.extraJavaOptions": (
-            "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC"
+            "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC "
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
