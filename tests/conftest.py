@@ -8,6 +8,22 @@ from millrace.streaming.run import Pace, Run
 from tests.odd_tables import write_odd_tables
 from tests.support import connect
 
+# The tests run thousands of tiny jobs, so their cost lies in compiling, allocating and creating
+# files. Without native libraries Hadoop starts a process for each local file and checksum file.
+SMALL_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,16 +34,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.memory": "6g",
-        # Without native libraries Hadoop starts a process for each local file and checksum file.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.driver.extraJavaOptions": (
-            "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC "
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
+        **SMALL_JOBS,
     }
     session = build_session("millrace tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
