@@ -2,7 +2,8 @@
 
 Each job gets the odd tables in three deliveries, which are cut in the middle of ties, and is
 restarted for each. During the second it fails after every single write that it commits, and during
-the third it loses all cached and shuffled data before every write.
+the third it loses all cached and shuffled data before every write. Where Spark or a database does
+the committing, the second batch is repeated instead.
 """
 
 import random
