@@ -9,10 +9,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import packing, sentence_pieces, token_files
+from millrace.llm import (
+    chat_format,
+    licenses,
+    packing,
+    passages,
+    quality,
+    reply_trees,
+    sentence_pieces,
+    simhash,
+    token_files,
+    top_k,
+    toxicity,
+)
 from millrace.llm.tokenizer import Tokenizer
 from millrace.workspace import new_folder
 
@@ -29,6 +41,19 @@ def packing_tokenizer() -> Tokenizer:
     return Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"), end_id=1)
 
 
+def is_held_out() -> Column:
+    """True for the fifth of all ids whose labels training never sees."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.ToxicityModel.fit(docs, labels.where(~is_held_out()))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.LikelihoodRatio:
+    return quality.LikelihoodRatio.fit(quality.trusted_documents(docs, labels), docs)
+
+
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and its decoded text."""
     docs, model = table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model")
@@ -55,3 +80,56 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), packing_tokenizer())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it against the documents that are labelled as good."""
+    docs = table(spark, data_dir, "documents")
+    return quality.assess(docs, quality_model(docs, table(spark, data_dir, "labels")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, and mark those whose labels were held out of training."""
+    docs = table(spark, data_dir, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(docs, table(spark, data_dir, "labels")))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document's text without its repeated passages, and what was cut from it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    sized = docs.withColumn("before", F.length("text"))
+    removed = F.zeroifnull(F.col("before") - F.length("text")).cast("long").alias("removed_chars")
+    cut = passages.remove_repeated_passages(sized, report_in="passages")
+    return cut.select("doc_id", "text", removed, "passages")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document's fingerprint and its group of near duplicates."""
+    return simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses whose standard notices each document contains."""
+    docs = table(spark, data_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.template_table(spark))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every twentieth embedding the 20 others with the largest inner product."""
+    vectors = top_k.quantize(table(spark, data_dir, "embeddings"), scale=64)
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format each conversation, and return digests of the turns and trained text that read back."""
+    formatted = chat_format.format_conversations(reply_trees.threads_as_trees(turns))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chat_format.read_back(formatted).select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 import millrace
 from millrace import filesystem
@@ -53,10 +54,12 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: str | pa.Schema
+) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
 def slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batches:
