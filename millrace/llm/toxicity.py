@@ -68,8 +68,8 @@ class Windows:
             yield vectors[self.words(block)].mT
 
     def highest(self, logits: np.ndarray) -> np.ndarray:
-        """Return each text's top windows. A text with fewer has them again from the first."""
-        ranks = np.arange(TOP_WINDOWS) % np.diff(self.firsts)[:, None]
+        """Return each text's top windows. A short text repeats the upper half of its windows."""
+        ranks = np.arange(TOP_WINDOWS) % ((np.diff(self.firsts)[:, None] + 1) // 2)
         return np.lexsort((-logits, self.text))[self.firsts[:-1, None] + ranks]
 
 
