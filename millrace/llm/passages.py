@@ -53,7 +53,8 @@ def find_repeated_passages(
     ``source_end`` of ``source_id``. ``similarity`` is 1 less the word edits per word. Words are
     split at ASCII white space and compared exactly. Passages may overlap.
     """
-    return _passages(docs, min_words, min_similarity).drop("variant", "source_variant")
+    found = _passages(docs, min_words, min_similarity)
+    return found.drop("variant", "source_variant").distinct()
 
 
 def remove_repeated_passages(
