@@ -22,7 +22,6 @@ FEATURE_SPANS = {
     "ten_minutes": (1, 10),
     "half_hour": (1, 30),
 }
-MIN_TRAINING_MINUTES = 30
 
 _RIDGE_PENALTY = 0.001
 
@@ -30,13 +29,13 @@ _RIDGE_PENALTY = 0.001
 def forecast_minutes(minute_counts: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the minutes before ``cutoff``, and predict each later one from those before it.
 
-    The model works on square roots of counts, whose noise does not grow with the traffic. With too
-    little history it predicts the previous minute's count.
+    The model works on square roots of counts, whose noise does not grow with the traffic. If no
+    minute lies before ``cutoff`` there is nothing to fit, and it predicts the previous minute's count.
     """
     examples = materialize(_examples(_without_gaps(minute_counts)), "forecast")
     training = examples.where(F.col("window_start") < at(cutoff))
     level = F.col("last")
-    if training.count() >= MIN_TRAINING_MINUTES:
+    if not training.isEmpty():
         regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY)
         level = fit_linear(regression, training, list(FEATURE_SPANS))
     predicted = F.pow(F.greatest(level, F.lit(0.0)), 2).alias("predicted_count")

@@ -49,6 +49,12 @@ def test_without_history_the_forecast_repeats_the_last_minute(spark):
     assert rows_of(forecast_minutes(counts, second(0))) == wanted
 
 
+def test_even_a_short_history_is_fitted(spark):
+    rows = [(second(60 * minute), count) for minute, count in enumerate([9, 9, 9, 100, 9])]
+    counts = frame(spark, rows, "window_start timestamp_ntz, record_count bigint")
+    assert rows_of(forecast_minutes(counts, second(180)), "predicted_count") == [(9.0,), (9.0,)]
+
+
 def test_purchase_scores_rank_later_buyers_first_from_history_alone(spark, larger_data_dir):
     result = purchase_propensity(spark, larger_data_dir)
     users = result.toPandas()
