@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pkgutil
 from argparse import Namespace
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -14,16 +13,15 @@ from millrace.cli import settings
 from millrace.maintenance import backfill_traffic, compact_traffic, daily_traffic_at
 from millrace.operators.traffic import AUDITED_TRAFFIC
 from millrace.schemas import USER
-from millrace.sinks.console import ConsoleSink
+from millrace.sinks.console import ConsoleSink, print_rows
 from millrace.sinks.database import DatabaseTable
-from millrace.sinks.files import AppendSink, FileSink
+from millrace.sinks.files import AppendSink, RollingJsonFolder
 from millrace.sinks.keyed import KeyedTable, KeyedTarget
 from millrace.sinks.lake import IcebergKeyedTable, WindowTable, keyed_lake_table
 from millrace.sinks.warehouse import LoadFolder
 from millrace.streaming import topics
 from millrace.streaming.behavior import start_event_counts
 from millrace.streaming.replicas import start_replica
-from millrace.streaming.run import Pace
 from millrace.streaming.traffic import start_minute_traffic
 from millrace.streaming.users import AUDIT_COLUMN, start_upserts
 
@@ -31,8 +29,7 @@ from millrace.streaming.users import AUDIT_COLUMN, start_upserts
 def behavior_counts(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Count generated shop events in 10-second windows and print them."""
     events = settings.generator_from(given).live(spark)
-    console = ConsoleSink(screen_rows=given.screen_rows)
-    return start_event_counts(events, console, settings.run_from(spark, given))
+    return start_event_counts(events, ConsoleSink(), settings.run_from(spark, given))
 
 
 def traffic_to_lake(spark: SparkSession, given: Namespace) -> StreamingQuery:
@@ -42,7 +39,7 @@ def traffic_to_lake(spark: SparkSession, given: Namespace) -> StreamingQuery:
 
 def traffic_to_json(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Write records and distinct users per minute to rolling JSON-lines files."""
-    return _count_traffic(spark, given, FileSink(spark, given.output, AUDITED_TRAFFIC, "json"))
+    return _count_traffic(spark, given, RollingJsonFolder(spark, given.output, AUDITED_TRAFFIC))
 
 
 def traffic_backfill(spark: SparkSession, given: Namespace) -> None:
@@ -121,8 +118,10 @@ def run_plan(spark: SparkSession, given: Namespace) -> None:
     result = pkgutil.resolve_name(f"millrace.plans.{given.plan}")(spark, given.data)
     if given.output:
         result.write.parquet(given.output)
+    elif given.preview:
+        result.show(given.preview, truncate=False)
     else:
-        result.show(given.screen_rows, truncate=False)
+        print_rows(result)
 
 
 def _traffic_table(spark: SparkSession, given: Namespace) -> WindowTable:
@@ -139,16 +138,12 @@ def _lake_table(spark: SparkSession, given: Namespace) -> IcebergKeyedTable | Ke
 
 def _count_traffic(spark: SparkSession, given: Namespace, sink: AppendSink) -> StreamingQuery:
     topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
-    wall_clock = settings.uses_wall_clock(given)
-    if run.pace is Pace.DRAIN:
-        # Under a rate limit the backlog takes many batches, and no window may close before them.
-        start_minute_traffic(topic, sink, replace(run, pace=Pace.CATCH_UP)).awaitTermination()
-    return start_minute_traffic(topic, sink, run, wall_clock=wall_clock)
+    return start_minute_traffic(topic, sink, run, wall_clock=settings.uses_wall_clock(given))
 
 
 def _replicate(spark: SparkSession, given: Namespace, *targets: KeyedTarget) -> StreamingQuery:
     topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
-    return start_replica(topic, targets, run, given.group or given.job, unordered=given.unordered)
+    return start_replica(topic, targets, run, given.group or given.job)
 
 
 _STREAM = settings.add_run, settings.add_topic
@@ -161,7 +156,7 @@ _ALL_TARGETS = settings.add_database, settings.add_lake, settings.add_warehouse
 
 # Each job's function, followed by the groups of settings that it takes.
 COMMANDS = {
-    "behavior-counts": (behavior_counts, *_GENERATED, settings.add_screen),
+    "behavior-counts": (behavior_counts, *_GENERATED),
     "traffic-to-lake": (traffic_to_lake, *_TRAFFIC, settings.add_lake),
     "traffic-to-json": (traffic_to_json, *_TRAFFIC, settings.add_output),
     "traffic-backfill": (traffic_backfill, *_TOPIC_RANGE, settings.add_lake),
@@ -176,5 +171,5 @@ COMMANDS = {
     "quarantine-records": (quarantine_records, *_STREAM, settings.add_output),
     "quarantine-changes": (quarantine_changes, *_STREAM, settings.add_row, settings.add_output),
     "create-load-folder": (create_load_folder, settings.add_row, settings.add_output),
-    "run": (run_plan, settings.add_plan, settings.add_screen),
+    "run": (run_plan, settings.add_plan),
 }

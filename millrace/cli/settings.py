@@ -9,11 +9,10 @@ from pyspark.sql import SparkSession
 
 from millrace.schemas import MEMBER, PRIMARY_KEY, struct_of
 from millrace.sinks.catalog import Catalog, TableName
-from millrace.sinks.console import SCREEN_ROWS
 from millrace.sinks.database import Database
-from millrace.sinks.warehouse import LABEL_PREFIX, DorisTable, LoadFolder
+from millrace.sinks.warehouse import DORIS_QUERY_PORT, LABEL_PREFIX, DorisTable, LoadFolder
 from millrace.sources.generator import DEFAULT_RANGES, BehaviorGenerator
-from millrace.sources.topics import KafkaTopic, ParquetTopic, Topic
+from millrace.sources.topics import ArchivedTopic, KafkaTopic, ParquetTopic, Topic
 from millrace.streaming.run import Pace, Run
 from millrace.workspace import new_folder
 
@@ -52,14 +51,22 @@ def add_topic(parser: ArgumentParser) -> None:
     origin = group.add_mutually_exclusive_group(required=True)
     origin.add_argument("--bootstrap-servers", help="Kafka brokers, as host:port,...")
     origin.add_argument("--topic-path", help="Parquet file or folder that holds the messages")
+    origin.add_argument("--archive", help="folder written by archive-topic")
     group.add_argument("--source-option", type=key_value, action="append", metavar="KEY=VALUE")
+    group.add_argument(
+        "--keeps-order",
+        action="store_true",
+        help="limited batches follow arrival order, so jobs that need order may use them too",
+    )
 
 
 def topic_from(spark: SparkSession, given: Namespace) -> Topic:
-    options = dict(given.source_option or [])
+    shared = {"options": dict(given.source_option or []), "keeps_order": given.keeps_order}
     if given.topic_path:
-        return ParquetTopic(spark, given.topic, given.topic_path, options=options)
-    return KafkaTopic(spark, given.topic, given.bootstrap_servers, options)
+        return ParquetTopic(spark, given.topic, given.topic_path, **shared)
+    if given.archive:
+        return ArchivedTopic(spark, given.topic, given.archive, **shared)
+    return KafkaTopic(spark, given.topic, given.bootstrap_servers, **shared)
 
 
 def add_clock(parser: ArgumentParser) -> None:
@@ -89,9 +96,6 @@ def add_row(parser: ArgumentParser, columns: str = MEMBER) -> None:
 
 def add_replication(parser: ArgumentParser) -> None:
     parser.add_argument("--group", help="consumer group (default: the name of the job)")
-    parser.add_argument(
-        "--unordered", action="store_true", help="allow for batches that are out of arrival order"
-    )
 
 
 def add_lake(parser: ArgumentParser) -> None:
@@ -100,23 +104,22 @@ def add_lake(parser: ArgumentParser) -> None:
     group.add_argument("--lake-database", required=True)
     group.add_argument("--lake-table", required=True)
     group.add_argument("--catalog", default="lake", help="name to give an Iceberg catalog")
-    kind = group.add_mutually_exclusive_group()
-    kind.add_argument("--glue-region", help="use Iceberg with the Glue catalog of this region")
-    kind.add_argument(
+    group.add_argument("--glue-region", help="use Iceberg with the Glue catalog of this region")
+    group.add_argument(
         "--iceberg-option",
         type=key_value,
         action="append",
         metavar="KEY=VALUE",
-        help="use Iceberg with a catalog that has these options",
+        help="use Iceberg with these catalog options, such as s3.endpoint=URL",
     )
 
 
 def lake_name_from(spark: SparkSession, given: Namespace) -> TableName:
-    path, name = given.lake_path, given.catalog
+    path, name, options = given.lake_path, given.catalog, dict(given.iceberg_option or [])
     if given.glue_region:
-        catalog = Catalog.glue(spark, path, name, given.glue_region)
-    elif given.iceberg_option:
-        catalog = Catalog.iceberg(spark, path, name, dict(given.iceberg_option))
+        catalog = Catalog.glue(spark, path, name, given.glue_region, options)
+    elif options:
+        catalog = Catalog.iceberg(spark, path, name, options)
     else:
         catalog = Catalog(spark, path)
     return catalog.table(given.lake_database, given.lake_table)
@@ -139,6 +142,7 @@ def add_warehouse(parser: ArgumentParser) -> None:
     place = group.add_mutually_exclusive_group(required=True)
     place.add_argument("--doris", nargs=2, metavar=("HOST:PORT", "DATABASE.TABLE"))
     place.add_argument("--load-folder", help="folder made by create-load-folder")
+    group.add_argument("--doris-query-port", type=int, default=DORIS_QUERY_PORT)
     group.add_argument("--doris-user", default="root")
     group.add_argument("--doris-password", default="", help="best kept in an @FILE")
     group.add_argument("--label-prefix", default=LABEL_PREFIX)
@@ -148,7 +152,9 @@ def warehouse_from(spark: SparkSession, given: Namespace) -> DorisTable | LoadFo
     layout = struct_of(given.columns), given.key, given.label_prefix
     if given.load_folder:
         return LoadFolder(spark, given.load_folder, *layout)
-    return DorisTable(spark, *given.doris, given.doris_user, given.doris_password, *layout)
+    access, sent = (given.doris_user, given.doris_password), f"{given.checkpoint}/sent_labels"
+    port = given.doris_query_port
+    return DorisTable(spark, *given.doris, *access, *layout, sent_labels=sent, query_port=port)
 
 
 def add_generator(parser: ArgumentParser) -> None:
@@ -167,10 +173,6 @@ def generator_from(given: Namespace) -> BehaviorGenerator:
     return BehaviorGenerator(given.rows_per_second, ranges, given.behavior_length, given.seed)
 
 
-def add_screen(parser: ArgumentParser) -> None:
-    parser.add_argument("--screen-rows", type=int, default=SCREEN_ROWS, help="most rows to show")
-
-
 def add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder to write to")
 
@@ -183,4 +185,5 @@ def add_range(parser: ArgumentParser) -> None:
 def add_plan(parser: ArgumentParser) -> None:
     parser.add_argument("plan", help="area and name of a plan, such as changes.cdc_chain_breaks")
     parser.add_argument("--data", required=True, help="folder that holds the standard tables")
-    parser.add_argument("--output", help="new folder for the result (default: show it)")
+    parser.add_argument("--output", help="new folder for the result (default: print all rows)")
+    parser.add_argument("--preview", type=int, metavar="ROWS", help="show only so many, as a table")

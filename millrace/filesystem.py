@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -62,6 +64,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
+    """Give ``files`` rising modification times. On an object store that takes a new name each."""
+    now = int(time.time())
+    for age, path in enumerate(files, -len(files)):
+        if moves_atomically(spark, path):
+            system, location = resolve(spark, path)
+            system.setTimes(location, 1000 * (now + age), -1)
+        else:
+            move(spark, path, f"{path}.dated")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It is written under a hidden name first, so none sees half of it."""
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, MINUTE, at, utc_now
+from millrace.operators.audits import differences
 from millrace.operators.decode import decode_records
+from millrace.operators.encode import encode_changes
 from millrace.operators.groups import broadcast_if_small
 from millrace.operators.traffic import AUDITED_TRAFFIC, minute_traffic
-from millrace.schemas import ACTIVITY
+from millrace.schemas import ACTIVITY, MESSAGE
 from millrace.session import SPLIT_SKEWED_JOINS, scoped_settings
+from millrace.sinks.keyed import KeyedTarget
 from millrace.sinks.lake import WindowTable
 from millrace.sinks.snapshots import SnapshotTable
+from millrace.sources.topics import ParquetTopic
+from millrace.streaming.replicas import start_replica
+from millrace.streaming.run import Run
 from millrace.workspace import materialize
 
 
@@ -49,6 +55,31 @@ def compact_traffic(minutes: WindowTable, daily: SnapshotTable) -> None:
     daily.replace(rows, "compaction", large_files=True)
 
 
+def repair_replica(
+    replica: KeyedTarget, dump: DataFrame, run: Run, source_db: str, source_table: str
+) -> ParquetTopic:
+    """Make a replica equal to an export, and return the topic of the change events that did it.
+
+    The differences are first written as JSON envelopes, and the ordinary replica job applies them,
+    so other replicas can take the same events. A ``run`` that failed resumes with those that it has
+    written. Raises ``RuntimeError`` if a difference remains, as when another job writes meanwhile.
+    """
+    written = SnapshotTable(run.spark, run.path("events"), MESSAGE)
+    if written.is_new():
+        place = {
+            "partition_no": F.spark_partition_id().cast("long"),
+            "msg_offset": F.monotonically_increasing_id(),
+            "arrived_at": utc_now(),
+        }
+        wrong = differences(replica.read(), dump, replica.keys).withColumns(place)
+        written.replace(encode_changes(wrong, replica.keys, source_db, source_table), "repair")
+    events = ParquetTopic(run.spark, f"{source_table}-repair", written.live_versions()[0].path)
+    start_replica(events, [replica], run, "replica-repair").awaitTermination()
+    if remaining := differences(replica.read(), dump, replica.keys).count():
+        raise RuntimeError(f"{remaining} keys still differ from the export after the repair")
+    return events
+
+
 def erase_rows(table: SnapshotTable, keys: DataFrame) -> list[str]:
     """Erase the rows that share their values with a row of ``keys``, in one atomic step.
 

@@ -126,7 +126,7 @@ def chain_breaks(changes: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataF
     """Flag the images that do not fit the row which the previous image of their key left."""
     images = changelog(changes).where(all_present(keys))
     image = F.struct(REMOVED, F.struct(*row_columns(images)).alias("row")).alias("image")
-    chained = Timeline.by_time([*SOURCE, *keys], IMAGE_ORDER).with_previous(
+    chained = Timeline.by_arrival([*SOURCE, *keys], IMAGE_ORDER).with_previous(
         images.select(*SOURCE, *keys, *IMAGE_ORDER, "row_kind", image), "image", "previous"
     )
     removes = F.col("image")[REMOVED]
@@ -158,14 +158,19 @@ def key_collisions(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> Dat
 
 
 def rolled_back_keys(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
-    """Return the keys that end up different because an older commit arrived after a newer one."""
+    """Return the keys that end up different because an older commit arrived after a newer one.
+
+    Only commits of the source table that wrote the key last are compared: equal keys of different
+    sources are different rows, which ``key_collisions`` reports.
+    """
     outcome = F.struct(commit_millis().alias("commit_ms"), live_row(effects).alias("row"))
+    per_source = effects.groupBy(*keys, *SOURCE).agg(
+        F.max(F.struct(*ARRIVAL_ORDER)).alias("place"),
+        F.max_by(outcome, F.struct(*ARRIVAL_ORDER)).alias("applied"),
+        F.max_by(outcome, F.struct(commit_millis(), *ARRIVAL_ORDER)).alias("newest"),
+    )
     return (
-        effects.groupBy(*keys)
-        .agg(
-            F.max_by(outcome, F.struct(*ARRIVAL_ORDER)).alias("applied"),
-            F.max_by(outcome, F.struct(commit_millis(), *ARRIVAL_ORDER)).alias("newest"),
-        )
+        latest_per_key(per_source, keys, ["place"])
         .where(~F.col("applied.row").eqNullSafe(F.col("newest.row")))
         .select(
             *keys,
@@ -197,12 +202,21 @@ def scattered_keys(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> Dat
     )
 
 
-def reconcile(dump: DataFrame, replica: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
-    """Return the keys that are missing from ``replica``, surplus in it, or different."""
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
+    """Return the keys on which two tables differ in the columns of ``old``.
+
+    ``before`` is the old row and ``after`` the new one, or null where a table lacks the key.
+    """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*replica.columns).alias(name))
+        return rows.select(*keys, F.struct(*old.columns).alias(name))
+
+    both = packed(old, "before").join(packed(new, "after"), list(keys), "full")
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))
 
+
+def reconcile(dump: DataFrame, replica: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
+    """Return the keys that are missing from ``replica``, surplus in it, or different."""
     values = [name for name in replica.columns if name not in keys]
     finding = (
         F.when(F.col("replica").isNull(), "missing")
@@ -211,9 +225,8 @@ def reconcile(dump: DataFrame, replica: DataFrame, keys: Sequence[str] = PRIMARY
         .alias("finding")
     )
     return (
-        packed(dump, "dump")
-        .join(packed(replica, "replica"), list(keys), "full")
-        .where(~F.col("dump").eqNullSafe(F.col("replica")))
+        differences(replica, dump, keys)
+        .toDF(*keys, "replica", "dump")
         .select(*keys, finding, *flatten("dump", values), *flatten("replica", values))
     )
 

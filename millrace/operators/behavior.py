@@ -27,8 +27,7 @@ WINDOW_SIZE = timedelta(seconds=10)
 WATERMARK_DELAY = timedelta(seconds=5)
 
 EVENT = ("user_id", "item_id", "category_id", "behavior", "ts")
-
-_PAIR = ("user_id", "item_id")
+PAIR = ("user_id", "item_id")
 
 
 def in_counted_category(max_category: int = MAX_CATEGORY) -> Column:
@@ -37,7 +36,7 @@ def in_counted_category(max_category: int = MAX_CATEGORY) -> Column:
 
 def is_action(*behaviors: str) -> Column:
     """True for events of these kinds that name a user, an item and a time."""
-    return F.col("behavior").isin(*behaviors) & all_present([*_PAIR, "ts"])
+    return F.col("behavior").isin(*behaviors) & all_present([*PAIR, "ts"])
 
 
 def in_milliseconds(events: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def funnel(events: DataFrame) -> DataFrame:
     A journey's distinct cart times are compared with its first view and last purchase. Both are
     found through per-hour partial results, so a journey with very many events stays split.
     """
-    journey = ["category_id", *_PAIR]
+    journey = ["category_id", *PAIR]
     hourly = [*journey, "hour"]
     steps = events.where(is_action("view", "cart", "buy") & F.col("category_id").isNotNull())
     steps = steps.withColumn("hour", period_number("ts", HOUR))
@@ -108,9 +107,9 @@ def _with_neighbors(
     periods = F.when(is_subject, F.array(own)).otherwise(F.array(own, own + direction))
     return (
         events.where(is_action(subject, context))
-        .select(*_PAIR, "behavior", "ts")
+        .select(*PAIR, "behavior", "ts")
         .distinct()
-        .select(*_PAIR, "ts", is_subject.alias("is_subject"), F.explode(periods).alias("period"))
+        .select(*PAIR, "ts", is_subject.alias("is_subject"), F.explode(periods).alias("period"))
     )
 
 
@@ -119,7 +118,7 @@ def attribute_purchases(events: DataFrame, lookback: timedelta) -> DataFrame:
 
     The number is a difference of running counts, so purchases and views are never paired.
     """
-    in_order = Window.partitionBy(*_PAIR, "period").orderBy(epoch_micros("ts"))
+    in_order = Window.partitionBy(*PAIR, "period").orderBy(epoch_micros("ts"))
     until_now = in_order.rangeBetween(Window.unboundedPreceding, 0)
     too_old = in_order.rangeBetween(Window.unboundedPreceding, -(lookback // MICROSECOND) - 1)
     viewed_at = F.when(~F.col("is_subject"), F.col("ts"))
@@ -129,7 +128,7 @@ def attribute_purchases(events: DataFrame, lookback: timedelta) -> DataFrame:
         .withColumns({"views": views, "last_view": F.max(viewed_at).over(until_now)})
         .where("is_subject")
         .select(
-            *_PAIR,
+            *PAIR,
             F.col("ts").alias("bought_at"),
             "views",
             F.when(F.col("views") > 0, F.col("last_view")).alias("last_viewed_at"),
@@ -139,14 +138,14 @@ def attribute_purchases(events: DataFrame, lookback: timedelta) -> DataFrame:
 
 def unbought_carts(events: DataFrame, patience: timedelta) -> DataFrame:
     """Return the distinct carts that no purchase in ``events`` follows within ``patience``."""
-    from_now_on = Window.partitionBy(*_PAIR, "period").orderBy(F.desc("ts"))
+    from_now_on = Window.partitionBy(*PAIR, "period").orderBy(F.desc("ts"))
     next_purchase = F.min(F.when(~F.col("is_subject"), F.col("ts"))).over(from_now_on)
     return (
         _with_neighbors(events, "cart", "buy", patience, direction=-1)
         .withColumns({"bought_at": next_purchase, "expired_at": F.col("ts") + interval(patience)})
         .where("is_subject")
         .where(F.col("bought_at").isNull() | (F.col("bought_at") > F.col("expired_at")))
-        .select(*_PAIR, F.col("ts").alias("carted_at"), "expired_at")
+        .select(*PAIR, F.col("ts").alias("carted_at"), "expired_at")
     )
 
 
@@ -159,10 +158,10 @@ def most_viewed_items(views: DataFrame, size: timedelta, slide: timedelta, count
     if size % slide:
         raise ValueError("the window size must be a multiple of the slide")
     panes = size // slide
-    previous_pane = F.lag("pane").over(Window.partitionBy(*_PAIR).orderBy("pane"))
+    previous_pane = F.lag("pane").over(Window.partitionBy(*PAIR).orderBy("pane"))
     is_new_viewer = F.col("age") < F.col("absence")
     per_window = (
-        views.groupBy(*_PAIR, period_number("ts", slide).alias("pane"))
+        views.groupBy(*PAIR, period_number("ts", slide).alias("pane"))
         .count()
         .withColumn("absence", F.least(F.col("pane") - previous_pane, F.lit(panes)))
         .groupBy("item_id", "pane", "absence")

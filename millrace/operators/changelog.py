@@ -8,12 +8,13 @@ flagged ``removed`` if the key is gone afterwards. *Transitions* are the effects
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_present, same_values
-from millrace.functions.times import epoch_millis
+from millrace.functions.times import at, epoch_millis
 from millrace.operators.groups import latest_per_key
 from millrace.operators.timeline import Timeline
 from millrace.schemas import ARRIVAL_ORDER, PRIMARY_KEY, SOURCE
@@ -38,22 +39,29 @@ def commit_millis() -> Column:
     return F.coalesce("ts_ms", epoch_millis("arrived_at"))
 
 
+def committed_by(moment: datetime | None) -> Column:
+    """True for the changes committed at or before ``moment``, and without one for none."""
+    return commit_millis() <= epoch_millis(at(moment)) if moment else F.lit(False)
+
+
 def changelog(changes: DataFrame) -> DataFrame:
     """Expand rows with ``before`` and ``after`` structs into one row per image."""
-    return _images(changes, F.lit(True))
+    return _one_row_each(changes, _images(changes, F.lit(True)))
 
 
-def all_effects(changes: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
-    """Return the changelog without the ``-U`` of updates that keep their key."""
+def effect_array(changes: DataFrame, keys: Sequence[str]) -> Column:
+    """Return both images of each change, with a null ``row`` in those that are no effects."""
     return _images(changes, F.col("after").isNull() | ~same_values("before", "after", keys))
 
 
-def keyed_effects(changes: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
-    """Return the effects that have a whole key, which are those a keyed table can take."""
-    return all_effects(changes, keys).where(all_present(keys))
+def keyed_effects(
+    changes: DataFrame, keys: Sequence[str] = PRIMARY_KEY, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Return the effects that have a whole key, with the further columns ``carry`` of their change."""
+    return _one_row_each(changes, effect_array(changes, keys), carry).where(all_present(keys))
 
 
-def _images(changes: DataFrame, wants_before: Column) -> DataFrame:
+def _images(changes: DataFrame, wants_before: Column) -> Column:
     before, after = F.col("before"), F.col("after")
     clashes = set(changes.schema["after"].dataType.names) & set(CHANGE_COLUMNS)
     if clashes:
@@ -70,13 +78,16 @@ def _images(changes: DataFrame, wants_before: Column) -> DataFrame:
 
     old_kind = F.when(is_update, "-U").otherwise("-D")
     new_kind = F.when(is_update, "+U").otherwise("+I")
-    sides = F.array(
+    return F.array(
         image(F.when(wants_before, before), True, F.lit(0), old_kind),
         image(after, False, is_update.cast("int"), new_kind),
     )
-    carried = [name for name in changes.columns if name in CHANGE_COLUMNS]
+
+
+def _one_row_each(changes: DataFrame, images: Column, carry: Sequence[str] = ()) -> DataFrame:
+    carried = [name for name in changes.columns if name in (*CHANGE_COLUMNS, *carry)]
     return (
-        changes.select(*carried, F.inline(sides))
+        changes.select(*carried, F.inline(images))
         .where(F.col("row").isNotNull())
         .select(*carried, "image_no", "row_kind", REMOVED, "row.*")
     )
@@ -88,16 +99,6 @@ def final_effects(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> Data
     return latest_per_key(effects.select(*keys, *values, REMOVED, *ARRIVAL_ORDER), keys)
 
 
-def not_overtaken(changes: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the final effects that arrived after the place which ``applied`` has for their key."""
-    place = F.struct(*ARRIVAL_ORDER)
-    return (
-        changes.join(applied.select(*keys, place.alias("_applied")), list(keys), "left")
-        .where(F.col("_applied").isNull() | (place > F.col("_applied")))
-        .drop("_applied")
-    )
-
-
 def final_state(effects: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
     """Return the table that ``effects`` leave when applied to an empty one."""
     return final_effects(effects, keys).where(~F.col(REMOVED)).drop(REMOVED, *ARRIVAL_ORDER)
@@ -118,7 +119,7 @@ def transitions(effects: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     steps = effects.select(*keys, *ARRIVAL_ORDER, live_row(effects).alias("after"))
     history = steps.unionByName(starts, allowMissingColumns=True)
     return (
-        Timeline.by_time(keys, ARRIVAL_ORDER)
+        Timeline.by_arrival(keys)
         .with_previous(history, "after", "before")
         .where(F.col("arrived_at").isNotNull() & ~F.col("before").eqNullSafe(F.col("after")))
     )

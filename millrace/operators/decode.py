@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import LongType, MapType, StructType
 
 from millrace.functions.columns import all_present
 from millrace.functions.convert import from_text, with_text_leaves
@@ -21,6 +21,12 @@ from millrace.schemas import ARRIVAL_ORDER, PRIMARY_KEY, Schema, struct_of
 OPS_WITH_AFTER = ("c", "r", "u")
 OPS_WITH_BEFORE = ("u", "d")
 
+_HEADER = "op string, ts_ms bigint, source struct<db: string, table: string>"
+_TRANSACTION_HEADER = (
+    "op string, ts_ms bigint, source struct<db: string, table: string, pos: bigint>, "
+    "transaction struct<id: string, total_order: bigint>, "
+    "status string, id string, event_count bigint"
+)
 _REFUSED = "_refused"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -84,17 +90,20 @@ def unwrap_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_changes(messages: DataFrame, row: Schema | MapType) -> DataFrame:
+def parse_changes(
+    messages: DataFrame, row: Schema | MapType, transactions: bool = False
+) -> DataFrame:
     """Keep every message, and add its envelope and ``defect``: why it is no change, or null.
 
     ``before`` and ``after`` have the type ``row`` and are null where the op does not use them.
+
+    ``transactions`` adds a change's ``log_pos`` and its ``total_order`` in its transaction, the
+    ``marker`` BEGIN or END of a message that is no change, its ``event_count``, and for both kinds
+    the ``txn_id``.
     """
     row = row if isinstance(row, MapType) else struct_of(row)
-    envelope = (
-        struct_of("op string, ts_ms bigint, source struct<db: string, table: string>")
-        .add("before", row)
-        .add("after", row)
-    )
+    header = _TRANSACTION_HEADER if transactions else _HEADER
+    envelope = struct_of(header).add("before", row).add("after", row)
     fields = F.col("fields")
     needs_before = fields["op"].isin(*OPS_WITH_BEFORE)
     needs_after = fields["op"].isin(*OPS_WITH_AFTER)
@@ -114,6 +123,16 @@ def parse_changes(messages: DataFrame, row: Schema | MapType) -> DataFrame:
         "source_table": fields["source"]["table"],
         "defect": defect,
     }
+    if transactions:
+        is_marker = defect.isNotNull() & fields["status"].isin("BEGIN", "END")
+        transaction = fields["transaction"]
+        columns |= {
+            "log_pos": from_text(fields["source"]["pos"], LongType()),
+            "txn_id": F.when(defect.isNull(), transaction["id"]).when(is_marker, fields["id"]),
+            "total_order": from_text(transaction["total_order"], LongType()),
+            "marker": F.when(is_marker, fields["status"]),
+            "event_count": from_text(fields["event_count"], LongType()),
+        }
     return with_json_fields(messages, envelope).withColumns(columns).drop("fields")
 
 

@@ -77,6 +77,11 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the ``rows`` whose keys occur in ``others``. If those are few, nothing is shuffled."""
+    return rows.join(broadcast_if_small(others.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def bounds_of(rows: DataFrame, column: str) -> tuple[Any, Any]:
     """Compute the smallest and the largest value of ``column``; both are None without rows."""
     return tuple(rows.agg(F.min(column), F.max(column)).first())

@@ -94,7 +94,7 @@ def changed_versions(moves: DataFrame, newest: DataFrame, keys: Sequence[str]) -
     )
     starts = {"started": F.col("after").isNotNull().cast("long"), "valid_from": F.col("arrived_at")}
     steps = moves.withColumns(starts).unionByName(stored, allowMissingColumns=True)
-    timeline = Timeline.by_time(keys, ARRIVAL_ORDER)
+    timeline = Timeline.by_arrival(keys)
 
     opens, number = F.col("opens"), F.col("number")
     version_no = F.when(opens, number).otherwise(number - F.col("started"))

@@ -41,7 +41,7 @@ def key_change_lineage(changes: DataFrame, key: str = "id") -> DataFrame:
     departures = moves.select(
         *ARRIVAL_ORDER, F.col("old_id").alias("new_id"), F.col("link").alias("next")
     )
-    later_first = Timeline.by_time(["new_id"], ARRIVAL_ORDER, backwards=True)
+    later_first = Timeline.by_arrival(["new_id"], backwards=True)
     links = later_first.as_of_join(moves, departures, "next")
     return follow_chains(links.withColumn("outcome", F.col("new_id"))).select(
         *MESSAGE_ID, "old_id", "new_id", F.col("outcome").alias("final_id"), "hops"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from millrace.operators.groups import latest_per_key
 
 PARTITION = ("topic", "partition_no")
+READER = ("group_name", *PARTITION)
 
-_READER = ("group_name", *PARTITION)
 _BLOCK_BITS = 16
 
 
@@ -25,8 +25,8 @@ def end_positions(messages: DataFrame) -> DataFrame:
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Return each group's latest commit per partition, even if an earlier one was further on."""
-    latest = latest_per_key(commits, _READER, ["committed_at", "next_offset"])
-    return latest.select(*_READER, "next_offset")
+    latest = latest_per_key(commits, READER, ["committed_at", "next_offset"])
+    return latest.select(*READER, "next_offset")
 
 
 def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
         in_blocks.groupBy(*PARTITION, "block")
         .agg(*totals)
         .join(positions.select("group_name", "topic").distinct(), "topic")
-        .join(positions, list(_READER), "left")
+        .join(positions, list(READER), "left")
         .withColumns({name: F.when(is_later, F.col(name)) for name in ("messages", "oldest")})
         .drop("block")
     )
@@ -51,12 +51,12 @@ def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
     own_blocks = (
         in_blocks.join(placed, [*PARTITION, "block"])
         .where(F.col("msg_offset") >= F.col("next_offset"))
-        .groupBy(*_READER, "next_offset")
+        .groupBy(*READER, "next_offset")
         .agg(*totals)
     )
     return (
         later_blocks.unionByName(own_blocks)
-        .groupBy(*_READER, "next_offset")
+        .groupBy(*READER, "next_offset")
         .agg(
             F.zeroifnull(F.sum("messages")).alias("unread_messages"),
             F.min("oldest").alias("oldest_unread_at"),

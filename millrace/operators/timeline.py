@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sends all of a key's rows to a single task, which stalls the job as
 soon as one account owns a large share of them. A ``Timeline`` cuts each key's rows into
 consecutive slices, works inside the slices in parallel, and connects them through at most two
-rows per slice. The results equal those of the plain window functions.
+rows per slice. Slices can be cut into parts in the same way, which spreads a burst that falls into
+one of them. The results equal those of the plain window functions.
 """
 
 from __future__ import annotations
@@ -16,20 +17,27 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.times import period_number
+from millrace.operators.offsets import offset_block
+from millrace.schemas import ARRIVAL_ORDER
 
 SLICE_LENGTH = timedelta(seconds=10)
 
-_SLICE = "_slice"
+_SLICE, _PART = "_slice", "_part"
+_START = Window.unboundedPreceding
 
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """The rows of each key in an ``order`` without ties, along which ``slice_of`` never falls."""
+    """The rows of each key in an ``order`` without ties, along which ``slice_of`` never falls.
+
+    The same holds for ``part_of``, which if given is finer than ``slice_of``.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_of: Column
     backwards: bool = False
+    part_of: Column | None = None
 
     @classmethod
     def by_time(
@@ -42,34 +50,44 @@ class Timeline:
         """Slice by the first column of ``order``, which is a time."""
         return cls(keys, order, period_number(order[0], slice_length), backwards)
 
+    @classmethod
+    def by_arrival(
+        cls, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER, backwards: bool = False
+    ) -> Timeline:
+        """Slice messages by time, in parts of one instant, partition and block of offsets."""
+        part = F.struct("arrived_at", "partition_no", offset_block("msg_offset"))
+        return cls(keys, order, period_number("arrived_at", SLICE_LENGTH), backwards, part)
+
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add ``name``: the ``value`` of the key's previous row, or null in its first row."""
-        inside = self._window([_SLICE], self.order)
-        marked = rows.withColumn(_SLICE, self.slice_of).withColumns(
-            {
-                name: F.lag(value).over(inside),
-                "_first": F.lag(F.lit(True)).over(inside).isNull(),
-                "_last": F.lead(F.lit(True)).over(inside).isNull(),
-            }
-        )
-        # Only the ends of a key's slices meet. There, each first row follows a last one.
-        interior_slice = F.when(~F.col("_first") & ~F.col("_last"), F.struct(_SLICE))
-        across = F.lag(value).over(self._window([interior_slice], self.order))
-        previous = F.when(F.col("_first"), across).otherwise(F.col(name))
-        return marked.select(*rows.columns, previous.alias(name))
+        first, last, levels = F.col("_first"), F.col("_last"), list(self._levels())
+        ends = {name: F.lit(None), "_first": F.lit(True), "_last": F.lit(True)}
+        marked, groups = rows.withColumns(self._levels() | ends), levels
+        for depth in reversed(range(len(levels) + 1)):
+            window = self._window(groups, self.order)
+            marked = marked.withColumns(
+                {
+                    name: F.when(first, F.lag(value).over(window)).otherwise(F.col(name)),
+                    "_first": first & F.lag(F.lit(True)).over(window).isNull(),
+                    "_last": last & F.lead(F.lit(True)).over(window).isNull(),
+                }
+            )
+            # Only the ends meet one level up. There, each first row follows a last one.
+            groups = [*levels[: depth - 1], F.when(~first & ~last, F.struct(*levels))]
+        return marked.select(*rows.columns, name)
 
     def with_running_total(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` up to and including each row. Keys are not null."""
-        so_far = self._window([_SLICE], self.order).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = self._window([*self._levels()], self.order).rowsBetween(_START, 0)
         total = F.zeroifnull("_earlier") + F.sum(value).over(so_far)
-        sliced = self._with_earlier_slices(rows, value, F.sum)
+        sliced = self._with_earlier_slices(rows, value, F.sum, _add)
         return sliced.select(*rows.columns, total.alias(name))
 
     def with_earlier_maximum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the largest ``value`` of the rows before each row. Keys are not null."""
-        before = self._window([_SLICE], self.order).rowsBetween(Window.unboundedPreceding, -1)
+        before = self._window([*self._levels()], self.order).rowsBetween(_START, -1)
         maximum = F.greatest("_earlier", F.max(value).over(before))
-        sliced = self._with_earlier_slices(rows, value, F.max)
+        sliced = self._with_earlier_slices(rows, value, F.max, F.greatest)
         return sliced.select(*rows.columns, maximum.alias(name))
 
     def as_of_join(self, probes: DataFrame, facts: DataFrame, value: str) -> DataFrame:
@@ -94,19 +112,29 @@ class Timeline:
         found = _look_back(points, known, value, inside)
         return probes.join(found, point, "left").select(*probes.columns, value)
 
+    def _levels(self) -> dict[str, Column]:
+        return {_SLICE: self.slice_of} | ({} if self.part_of is None else {_PART: self.part_of})
+
     def _with_earlier_slices(
-        self, rows: DataFrame, value: Column, aggregate: Callable[[Column], Column]
+        self,
+        rows: DataFrame,
+        value: Column,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        """Add each row's slice and ``_earlier``, the aggregate over the key's earlier slices."""
-        sliced = rows.withColumn(_SLICE, self.slice_of)
-        slices = [*self.keys, _SLICE]
-        before = self._window([], [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
-        earlier = (
-            sliced.groupBy(*slices)
-            .agg(aggregate(value).alias("_own"))
-            .select(*slices, aggregate(F.col("_own")).over(before).alias("_earlier"))
-        )
-        return sliced.join(earlier, slices, "left")
+        """Add each row's slice and part, and ``_earlier``: the aggregate over all before these."""
+
+        def with_earlier(table: DataFrame, own: Column, levels: list[str]) -> DataFrame:
+            groups, (*coarser, level) = [*self.keys, *levels], levels
+            totals = table.groupBy(*groups).agg(aggregate(own).alias("_own"))
+            before = self._window(coarser, [level]).rowsBetween(_START, -1)
+            earlier = aggregate(F.col("_own")).over(before)
+            if coarser:
+                totals = with_earlier(totals, F.col("_own"), coarser)
+                earlier = combine(F.col("_earlier"), earlier)
+            return table.join(totals.select(*groups, earlier.alias("_earlier")), groups, "left")
+
+        return with_earlier(rows.withColumns(self._levels()), value, list(self._levels()))
 
     def _window(self, parts: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*self.keys, *parts).orderBy(*map(self._sorted, order))
@@ -115,9 +143,13 @@ class Timeline:
         return F.desc_nulls_first(name) if self.backwards else F.asc_nulls_first(name)
 
 
+def _add(one: Column, other: Column) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
+
+
 def _look_back(points: DataFrame, facts: DataFrame, value: str, window: WindowSpec) -> DataFrame:
     """Return the points that some fact precedes in ``window``, with the last such ``value``."""
-    last = F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    last = F.last(value, ignorenulls=True).over(window.rowsBetween(_START, 0))
     return (
         points.unionByName(facts, allowMissingColumns=True)
         .select(*points.columns, F.when(F.col(value).isNull(), last).alias(value))

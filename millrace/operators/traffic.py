@@ -126,16 +126,20 @@ def first_visits(user_minutes: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def running_day_totals(entries: DataFrame) -> DataFrame:
-    """Accumulate over each ``day`` entries that add a new ``username`` or a ``record_count``."""
+def running_day_totals(user_minutes: DataFrame, visits: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Accumulate records and first ``visits`` over each ``day``, from its ``earlier`` totals on."""
     so_far = Window.partitionBy("day").orderBy("window_start")
+    minute = ["day", "window_start"]
     return (
-        entries.groupBy("day", "window_start")
+        user_minutes.select(*minute, "record_count")
+        .unionByName(visits.select(*minute, "username"), allowMissingColumns=True)
+        .groupBy(*minute)
         .agg(F.sum("record_count").alias("records"), F.count("username").alias("new_users"))
+        .join(earlier.select("day", "day_records", "day_users"), "day", "left")
         .select(
-            "window_start",
-            F.sum("records").over(so_far).alias("day_records"),
-            F.sum("new_users").over(so_far).alias("day_users"),
+            *minute,
+            (F.zeroifnull("day_records") + F.sum("records").over(so_far)).alias("day_records"),
+            (F.zeroifnull("day_users") + F.sum("new_users").over(so_far)).alias("day_users"),
             "new_users",
         )
     )

@@ -25,7 +25,7 @@ from millrace.sources.dataset import Dataset
 from millrace.sources.generator import BehaviorGenerator
 from millrace.streaming import behavior as jobs
 from millrace.streaming.deliveries import Deliveries
-from millrace.streaming.run import Run
+from millrace.streaming.run import NO_IDLE_BATCHES, Run
 
 GENERATED_FROM = datetime(2024, 2, 29, 18)
 HISTORY_END = datetime(2024, 3, 1, 3)
@@ -40,7 +40,7 @@ def _drain(data: Dataset, start: Callable[..., StreamingQuery], schema: str) ->
     """Run a job over the whole log into a new table, and read that back."""
     run = Run.scratch(data.spark, "behavior")
     output = BatchLog(data.spark, run.path("out"), schema)
-    start(data.stream("behavior_log"), output, run).awaitTermination()
+    start(data.stream("behavior_log", "ts"), output, run).awaitTermination()
     return output.read()
 
 
@@ -77,9 +77,7 @@ def behavior_counts_late_dropped(spark: SparkSession, data_dir: str) -> DataFram
     deliveries = Deliveries.hourly(_events(spark, data_dir))
     sink = FileSink(spark, run.path("out"), jobs.EVENT_COUNTS)
     start_job = partial(jobs.start_event_counts, deliveries.stream(), sink)
-    # The next delivery follows at once, and closes the windows that an idle batch would close.
-    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    deliveries.replay(start_job, run.with_settings(no_idle_batches))
+    deliveries.replay(start_job, run.with_settings(NO_IDLE_BATCHES))
     start_job(run).awaitTermination()
     return sink.read()
 
@@ -88,7 +86,8 @@ def category_counts_with_corrections(spark: SparkSession, data_dir: str) -> Data
     """Keep minute counts per category as the events arrived, correcting them for late ones."""
     run = Run.scratch(spark, "behavior")
     deliveries = Deliveries.hourly(_events(spark, data_dir).drop("item_id", "behavior"))
-    table = KeyedTable(spark, run.path("out"), jobs.CATEGORY_COUNTS, jobs.CATEGORY_MINUTE)
+    layout = jobs.CATEGORY_COUNTS, jobs.CATEGORY_MINUTE
+    table = KeyedTable.for_lookups(spark, run.path("out"), *layout)
     deliveries.replay(partial(jobs.start_corrected_counts, deliveries.stream(), table), run)
     return table.read()
 

@@ -8,12 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import at, epoch_millis
 from millrace.operators import audits, history
 from millrace.operators.behavior import EVENT
 from millrace.operators.changelog import (
     changelog,
-    commit_millis,
+    committed_by,
     final_state,
     keyed_effects,
     row_columns,
@@ -46,6 +45,10 @@ def _topic(spark: SparkSession, data_dir: str) -> Topic:
     return Dataset(spark, data_dir).topic("cdc_topic")
 
 
+def _ordered(spark: SparkSession, data_dir: str) -> Topic:
+    return Dataset(spark, data_dir).ordered_topic("cdc_topic")
+
+
 def _changes(spark: SparkSession, data_dir: str, row: str = MEMBER) -> DataFrame:
     return decode_changes(_topic(spark, data_dir).read(), row)
 
@@ -80,7 +83,7 @@ def cdc_changelog_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a repaired changelog, in which each retraction matches an earlier row exactly."""
     run = Run.scratch(spark, "changelog")
     output = BatchLog(spark, run.path("out"), f"{jobs.CHANGELOG_COLUMNS}, {MEMBER}")
-    jobs.start_normalized_changelog(_topic(spark, data_dir), output, run).awaitTermination()
+    jobs.start_normalized_changelog(_ordered(spark, data_dir), output, run).awaitTermination()
     return output.read()
 
 
@@ -89,14 +92,14 @@ def cdc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.scratch(spark, "history")
     keys = ["id", "version_no"]
     table = KeyedTable(spark, run.path("out"), f"{MEMBER}, {jobs.HISTORY_COLUMNS}", keys)
-    jobs.start_version_history(_topic(spark, data_dir), table, run).awaitTermination()
+    jobs.start_version_history(_ordered(spark, data_dir), table, run).awaitTermination()
     return table.read().select(*keys, *(name for name in table.schema.names if name not in keys))
 
 
 def cdc_live_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the number of live rows and distinct emails per email domain."""
     run = Run.scratch(spark, "domains")
-    summary = KeyedTable(spark, run.path("out"), jobs.DOMAIN_COUNTS, ["email_domain"])
+    summary = KeyedTable.for_lookups(spark, run.path("out"), jobs.DOMAIN_COUNTS, ["email_domain"])
     jobs.start_domain_counts(_topic(spark, data_dir), summary, run).awaitTermination()
     return summary.read()
 
@@ -105,7 +108,7 @@ def cdc_minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the operations and distinct touched ids per minute and source table."""
     run = Run.scratch(spark, "throughput")
     sink = FileSink(spark, run.path("out"), jobs.THROUGHPUT)
-    jobs.start_throughput(_topic(spark, data_dir), sink, run).awaitTermination()
+    jobs.start_throughput(_ordered(spark, data_dir), sink, run).awaitTermination()
     return sink.read()
 
 
@@ -113,7 +116,7 @@ def cdc_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the change stream into hourly warehouse loads, with one line per touched id."""
     run = Run.scratch(spark, "loads")
     loads = jobs.hourly_loads_at(spark, run.path("out"))
-    jobs.start_hourly_loads(_topic(spark, data_dir), loads, run).awaitTermination()
+    jobs.start_hourly_loads(_ordered(spark, data_dir), loads, run).awaitTermination()
     return loads.read()
 
 
@@ -203,7 +206,6 @@ def warehouse_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_reconcile_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the member export with the replica of the changes committed up to it."""
     dump = Dataset(spark, data_dir).table("member_dump")
-    _, dumped_at = bounds_of(dump, "dumped_at")
-    is_dumped = commit_millis() <= epoch_millis(at(dumped_at)) if dumped_at else F.lit(False)
+    is_dumped = committed_by(bounds_of(dump, "dumped_at")[1])
     replica = final_state(keyed_effects(_member_changes(spark, data_dir).where(is_dumped)))
     return audits.reconcile(dump, replica)

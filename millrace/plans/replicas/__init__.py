@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import flatten
 from millrace.functions.times import at
-from millrace.maintenance import erase_rows
-from millrace.operators.changelog import keyed_effects
+from millrace.maintenance import erase_rows, repair_replica
+from millrace.operators.changelog import committed_by, final_state, keyed_effects
 from millrace.operators.decode import decode_changes
+from millrace.operators.groups import bounds_of
 from millrace.operators.history import deleted_keys
 from millrace.plans.scratch import (
     scratch_database_table,
@@ -19,6 +22,7 @@ from millrace.plans.scratch import (
     scratch_warehouse_table,
 )
 from millrace.schemas import MEMBER, MEMBERS_TABLE
+from millrace.sinks.journal import JournaledTable
 from millrace.sinks.keyed import KeyedTable, KeyedTarget, Upkeep
 from millrace.sinks.lake import keyed_lake_table
 from millrace.sinks.routed import RoutedReplicas
@@ -32,6 +36,7 @@ from millrace.workspace import new_folder
 
 UPGRADED_AT = datetime(2024, 3, 1, 1)
 ADDED_COLUMNS = "phone string, logins bigint"
+CATCH_UP_BATCHES = 6
 
 
 def _topic(spark: SparkSession, data_dir: str) -> Topic:
@@ -39,10 +44,8 @@ def _topic(spark: SparkSession, data_dir: str) -> Topic:
 
 
 def _replicate(data: Dataset, group: str, *targets: KeyedTarget) -> None:
-    """Apply the whole change topic. A large one takes several batches, which follow its files."""
-    topic, run = data.backlog("cdc_topic"), Run.scratch(data.spark, group)
-    unordered = not data.fits_one_batch(topic.name)
-    jobs.start_replica(topic, targets, run, group, unordered=unordered).awaitTermination()
+    topic, run = data.topic("cdc_topic"), Run.scratch(data.spark, group)
+    jobs.start_replica(topic, targets, run, group).awaitTermination()
 
 
 def cdc_replica_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +160,45 @@ def replica_lake_maintenance(
     return table.read()
 
 
+def cdc_backlog_catch_up(
+    spark: SparkSession, data_dir: str, per_partition: int | None = None
+) -> DataFrame:
+    """Work off the change topic in rate-limited batches, and show what each did to the replica.
+
+    A batch takes each partition's next ``per_partition`` messages, by default a sixth of the
+    largest partition, so partitions overtake each other. The job is stopped once and resumes.
+    """
+    messages, run = _topic(spark, data_dir).read(), Run.scratch(spark, "replica")
+    if per_partition is None:
+        _, largest = bounds_of(messages.groupBy("partition_no").count(), "count")
+        per_partition = math.ceil((largest or 1) / CATCH_UP_BATCHES)
+    deliveries = Deliveries.by_offset(messages, per_partition)
+    topic = ParquetTopic(spark, "cdc_topic", deliveries.inbox, bounded=False)
+    replica = KeyedTable.for_lookups(spark, run.path("out"), MEMBER)
+    table = JournaledTable(replica, run.path("journal"))
+    start_job = partial(jobs.start_replica, topic, [table], group="replica-lake")
+    deliveries.replay(start_job, run, stop_after=CATCH_UP_BATCHES // 2)
+    deliveries.replay(start_job, run)
+    return table.journal.read()
+
+
+def cdc_replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the members' replica from their export, and show each member's event and final row."""
+    dump, run = Dataset(spark, data_dir).table("member_dump"), Run.scratch(spark, "repair")
+    changes = decode_changes(_topic(spark, data_dir).read(), MEMBER).where(
+        (F.col("source_table") == MEMBERS_TABLE) & committed_by(bounds_of(dump, "dumped_at")[1])
+    )
+    table = KeyedTable(spark, run.path("out"), MEMBER)
+    table.replace(final_state(keyed_effects(changes)), "replica")
+
+    values = table.schema.names[1:]
+    events = decode_changes(repair_replica(table, dump, run, "export", MEMBERS_TABLE).read(), MEMBER)
+    key = F.coalesce("after.id", "before.id").alias("id")
+    rows = table.read().select("id", F.lit(True).alias("is_live"), *values)
+    repairs = events.select(key, "op", *flatten("before", values))
+    return repairs.join(rows, "id", "full").fillna({"is_live": False})
+
+
 def cdc_delete_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the events of deleted members from a stored copy of the behavior log."""
     data = Dataset(spark, data_dir)

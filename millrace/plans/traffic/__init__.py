@@ -16,28 +16,30 @@ from millrace.operators import traffic
 from millrace.operators.decode import decode_records
 from millrace.plans.scratch import scratch_table_name
 from millrace.schemas import ACTIVITY, MESSAGE_ID
-from millrace.sinks.files import FileSink
+from millrace.sinks.files import AppendSink, FileSink, RollingJsonFolder
 from millrace.sinks.lake import WindowTable
 from millrace.sinks.logs import BatchLog
 from millrace.sinks.snapshots import SnapshotTable
 from millrace.sources.dataset import Dataset
-from millrace.sources.topics import Topic
+from millrace.sources.topics import ParquetTopic, Topic
 from millrace.streaming import traffic as jobs
-from millrace.streaming.clock import stop_after_first_window
+from millrace.streaming.clock import stop_once_idle
 from millrace.streaming.run import Pace, Run
 from millrace.workspace import new_folder
 
 STOPPED_AT = datetime(2024, 2, 29, 21, 10, 30)
 RESTARTED_AT = datetime(2024, 2, 29, 21, 25, 30)
+JSON_STOPPED_AT = datetime(2024, 3, 1, 0, 0, 20)
+JSON_RESTARTED_AT = datetime(2024, 3, 1, 0, 0, 40)
 FORECAST_FROM = datetime(2024, 3, 1, 3)
 
 
-def _topic(spark: SparkSession, data_dir: str) -> Topic:
-    return Dataset(spark, data_dir).topic("activity_topic")
+def _backlog(spark: SparkSession, data_dir: str) -> ParquetTopic:
+    return Dataset(spark, data_dir).ordered_topic("activity_topic")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_records(_topic(spark, data_dir).read(), ACTIVITY)
+    return decode_records(Dataset(spark, data_dir).topic("activity_topic").read(), ACTIVITY)
 
 
 def _drain(
@@ -50,6 +52,18 @@ def _drain(
     return output.read()
 
 
+def _count_until(topic: ParquetTopic, sink: AppendSink, stopped_at: datetime) -> None:
+    """Run the minute job until it is stopped, which loses the minute that is open then."""
+    run = replace(Run.scratch(topic.spark, "traffic", Pace.CATCH_UP), complete_until=stopped_at)
+    jobs.start_minute_traffic(replace(topic, until=stopped_at), sink, run).awaitTermination()
+
+
+def _count_from(topic: ParquetTopic, sink: AppendSink, started_at: datetime) -> None:
+    """Run the minute job anew. Beyond its tail lies what arrives from then on, at any offset."""
+    run = Run.scratch(topic.spark, "traffic")
+    jobs.start_minute_traffic(replace(topic, since=started_at), sink, run).awaitTermination()
+
+
 def activity_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the activity messages, with their arrival as processing time."""
     proc_time = F.col("arrived_at").alias("proc_time")
@@ -65,24 +79,25 @@ def minute_traffic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the minute counts into a new lake table with one partition per minute."""
     run = Run.scratch(spark, "traffic")
     table = WindowTable(scratch_table_name(spark, "minute_traffic"), traffic.AUDITED_TRAFFIC)
-    jobs.start_minute_traffic(_topic(spark, data_dir), table, run).awaitTermination()
+    jobs.start_minute_traffic(_backlog(spark, data_dir), table, run).awaitTermination()
     return table.read()
 
 
 def minute_traffic_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the minute counts into rolling JSON-lines files."""
     run = Run.scratch(spark, "traffic")
-    files = FileSink(spark, run.path("out"), traffic.AUDITED_TRAFFIC, "json")
-    jobs.start_minute_traffic(_topic(spark, data_dir), files, run).awaitTermination()
+    files = RollingJsonFolder(spark, run.path("out"), traffic.AUDITED_TRAFFIC)
+    jobs.start_minute_traffic(_backlog(spark, data_dir), files, run).awaitTermination()
     return files.read()
 
 
 def minute_traffic_live_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the backlog in the present minute, and wait for the clock alone to close it."""
+    """Count the backlog by the wall clock, and wait for that alone to close the last minute."""
     run = replace(Run.scratch(spark, "traffic", Pace.CONTINUOUS), interval=None)
-    files = FileSink(spark, run.path("out"), traffic.AUDITED_TRAFFIC, "json")
-    query = jobs.start_minute_traffic(_topic(spark, data_dir), files, run, wall_clock=True)
-    stop_after_first_window(query, MINUTE)
+    files = RollingJsonFolder(spark, run.path("out"), traffic.AUDITED_TRAFFIC)
+    topic = Dataset(spark, data_dir).topic("activity_topic")
+    query = jobs.start_minute_traffic(topic, files, run, wall_clock=True)
+    stop_once_idle(query, MINUTE)
     return files.read()
 
 
@@ -96,55 +111,67 @@ def minute_traffic_cold_restart(
 
     The minute that was open at the stop is lost, and so is all traffic until the restart.
     """
-    data = Dataset(spark, data_dir)
+    topic = _backlog(spark, data_dir)
     table = WindowTable(scratch_table_name(spark, "minute_traffic"), traffic.AUDITED_TRAFFIC)
+    _count_until(topic, table, stopped_at)
+    _count_from(topic, table, restarted_at)
+    return table.read()
 
-    first_run = Run.scratch(spark, "traffic", Pace.CATCH_UP)
-    first_run.advance_clock(stopped_at)
-    before = data.topic("activity_topic", until=stopped_at)
-    jobs.start_minute_traffic(before, table, first_run).awaitTermination()
 
-    # Beyond the tail at the restart lies exactly what arrives from then on, whatever its offset.
-    after = data.topic("activity_topic", since=restarted_at)
-    jobs.start_minute_traffic(after, table, Run.scratch(spark, "traffic")).awaitTermination()
-    return table.read()
+def minute_traffic_json_redeploy(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = JSON_STOPPED_AT,
+    restarted_at: datetime = JSON_RESTARTED_AT,
+) -> DataFrame:
+    """Redeploy the JSON job without its saved state into the folder that it has filled.
+
+    ``run_no`` tells which of the two runs wrote each minute. The first run's files stay untouched.
+    """
+    topic = _backlog(spark, data_dir)
+    folder = RollingJsonFolder(spark, new_folder(spark, "minutes"), traffic.AUDITED_TRAFFIC)
+    _count_until(topic, folder, stopped_at)
+    was_there = F.col("_metadata.file_name").isin(folder.files())
+    _count_from(topic, folder, restarted_at)
+    return folder.read().withColumn("run_no", F.when(was_there, 1).otherwise(2))
 
 
 def minute_traffic_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the minute counts with estimated users, in bounded memory per minute."""
-    topic = _topic(spark, data_dir)
+    topic = _backlog(spark, data_dir)
     return _drain(topic, jobs.start_estimated_traffic, FileSink, jobs.ESTIMATED_TRAFFIC)
 
 
 def traffic_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records and exact distinct users of the last five minutes, every minute."""
-    topic = _topic(spark, data_dir)
+    topic = _backlog(spark, data_dir)
     return _drain(topic, jobs.start_sliding_traffic, FileSink, traffic.WINDOW_TRAFFIC)
 
 
 def traffic_day_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each day's running totals of records and exact distinct users."""
-    return _drain(_topic(spark, data_dir), jobs.start_day_totals, BatchLog, jobs.DAY_TOTALS)
+    return _drain(_backlog(spark, data_dir), jobs.start_day_totals, BatchLog, jobs.DAY_TOTALS)
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream alerts for minutes with over three times the mean of the half hour before."""
-    return _drain(_topic(spark, data_dir), jobs.start_spike_alerts, BatchLog, jobs.SPIKES)
+    return _drain(_backlog(spark, data_dir), jobs.start_spike_alerts, BatchLog, jobs.SPIKES)
 
 
 def top_users_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three busiest users of each minute."""
-    return _drain(_topic(spark, data_dir), jobs.start_top_users, BatchLog, jobs.TOP_USERS)
+    return _drain(_backlog(spark, data_dir), jobs.start_top_users, BatchLog, jobs.TOP_USERS)
 
 
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each user's sessions, which end after half an hour of silence."""
-    return _drain(_topic(spark, data_dir), jobs.start_sessions, FileSink, jobs.SESSIONS)
+    return _drain(_backlog(spark, data_dir), jobs.start_sessions, FileSink, jobs.SESSIONS)
 
 
 def activity_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity records without the producers' retries."""
-    return _drain(_topic(spark, data_dir), jobs.start_retry_filter, BatchLog, jobs.ACTIVITY_RECORDS)
+    topic = _backlog(spark, data_dir)
+    return _drain(topic, jobs.start_retry_filter, BatchLog, jobs.ACTIVITY_RECORDS)
 
 
 def traffic_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def user_upserts_to_change_events(spark: SparkSession, data_dir: str) -> DataFra
     """Turn the user saves into JSON change events, and decode those again."""
     data, run = Dataset(spark, data_dir), Run.scratch(spark, "users")
     events = BatchLog(spark, run.path("out"), MESSAGE)
-    topic, initial = data.topic("user_topic"), data.table("user_target").drop("updated_at")
+    topic, initial = data.ordered_topic("user_topic"), data.table("user_target").drop("updated_at")
     start_change_capture(topic, events, run, initial, "accounts", "users").awaitTermination()
     return decode_changes(events.read(), USER).select(
         *MESSAGE_ID, "after.id", "op", *flatten("before", _VALUES), *flatten("after", _VALUES)
@@ -69,6 +69,7 @@ def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_to_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the member export, by column position, into a new table like the users table."""
-    name = scratch_table_name(spark, "users")
-    insert_by_position(Dataset(spark, data_dir).table("member_dump"), name, AUDITED_USER)
+    data, name = Dataset(spark, data_dir), scratch_table_name(spark, "users")
+    users = spark.read.parquet(data.path("user_target"))
+    insert_by_position(data.table("member_dump"), name, users.schema)
     return spark.table(str(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ MESSAGE = (
     "msg_offset bigint, partition_no bigint, arrived_at timestamp_ntz, "
     "msg_key binary, msg_value binary"
 )
+ARCHIVED_MESSAGE = f"{MESSAGE}, topic string, hour string"
 PLACE = "partition_no bigint, msg_offset bigint, arrived_at timestamp_ntz"
 GROUP_OFFSET = (
     "group_name string, topic string, partition_no bigint, next_offset bigint, "
@@ -23,6 +26,10 @@ USER = "id bigint, username string, email string, created_at timestamp_ntz"
 AUDITED_USER = f"{USER}, updated_at timestamp_ntz"
 MEMBER = "id bigint, name string, email string, created_at string"
 MEMBERS_TABLE = "members"
+ORDER = "id bigint, member_id bigint, status string, amount_cents bigint"
+ORDER_LINE = "id bigint, order_id bigint, item_id bigint, quantity bigint, amount_cents bigint"
+ORDERS_TABLE, LINES_TABLE = "orders", "order_lines"
+SALES_TABLES = {ORDERS_TABLE: ORDER, LINES_TABLE: ORDER_LINE}
 
 MESSAGE_ID = ("partition_no", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_ID)
@@ -40,6 +47,12 @@ def with_columns(schema: Schema, columns: Schema) -> StructType:
     return StructType([*struct_of(schema), *struct_of(columns)])
 
 
+def all_columns(schemas: Iterable[Schema]) -> StructType:
+    """Return the fields of several schemas, each name once."""
+    fields = {field.name: field for schema in schemas for field in struct_of(schema)}
+    return StructType(list(fields.values()))
+
+
 def without_columns(schema: Schema, columns: Schema) -> StructType:
     """Return the fields of ``schema`` that are not among ``columns``."""
     names = struct_of(columns).names

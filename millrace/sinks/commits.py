@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from millrace import filesystem
 from millrace.schemas import empty_frame
 
+log = logging.getLogger(__name__)
+
 COMPRESSION = "zstd"
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
@@ -35,6 +38,7 @@ class CommitFolder:
         self._spark = spark
         self._path = path
         self._made_here: dict[str, str] = {}
+        self._reported: set[str] = set()
 
     def committed(self, pattern: str = "*") -> dict[str, str]:
         """Map the names of the complete writes to their folders, in name order."""
@@ -51,8 +55,11 @@ class CommitFolder:
         self._made_here[name] = made_here
 
     def discard(self, name: str) -> bool:
-        """Remove a write if this object made it, and tell whether it did."""
+        """Remove a write if this object made it, and tell whether it did. Others are logged once."""
         if name not in self._made_here:
+            if name not in self._reported:
+                log.warning("%s/%s is from an earlier run and no longer needed", self._path, name)
+                self._reported.add(name)
             return False
         system, location = filesystem.resolve(self._spark, self._made_here.pop(name))
         return system.delete(location, True)
@@ -63,10 +70,15 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     return writer.partitionBy(*partition_by)
 
 
-def read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """Read the columns of ``schema`` from ``folders``, of which there may be none."""
+def read_parquet(
+    spark: SparkSession, folders: Sequence[str], schema: StructType, partitioned: bool = False
+) -> DataFrame:
+    """Read the columns of ``schema`` from ``folders``, of which there may be none.
+
+    If they are ``partitioned``, some of the columns stand in the names of their subfolders.
+    """
     if not folders:
         return empty_frame(spark, schema)
-    # Without the option, partition folders may not lie below more than one root.
-    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", "true")
-    return reader.parquet(*folders).select(*schema.names)
+    # Without the first option, partition folders may not lie below more than one root.
+    option = "ignoreInvalidPartitionPaths" if partitioned else "recursiveFileLookup"
+    return spark.read.schema(schema).option(option, "true").parquet(*folders).select(*schema.names)

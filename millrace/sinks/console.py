@@ -1,28 +1,44 @@
-"""Printing a stream."""
+"""Printing rows. Each executor prints its own, so that none has to be collected."""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.operators.encode import JSON_OUTPUT
 from millrace.sinks.logs import BatchLog
 from millrace.streaming.run import CHECKPOINT_INTERVAL, Run
 
-SCREEN_ROWS = 100
+_STANDARD_OUTPUT = 1
 
 
-@dataclass(frozen=True)
-class ConsoleSink:
-    """Prints each micro-batch that has rows, and keeps every row in ``copy`` if one is given.
+def print_rows(rows: DataFrame, device: str | None = None) -> None:
+    """Print every row as one line of JSON, to the executors' console or to ``device`` there.
 
-    As in Spark's own console sink, a batch of more than ``screen_rows`` is abridged on screen.
+    Spark passes a task's output on as standard error, which in local mode is the terminal.
     """
 
+    def print_partition(lines: Iterable[Row]) -> None:
+        # One write per line keeps the lines of parallel tasks apart.
+        with open(device or os.dup(_STANDARD_OUTPUT), "ab", buffering=0) as console:
+            for (line,) in lines:
+                console.write(f"{line}\n".encode())
+
+    rows.select(F.to_json(F.struct("*"), JSON_OUTPUT)).foreachPartition(print_partition)
+
+
+@dataclass(frozen=True)
+class ConsoleSink:
+    """Prints every row of a stream, and also keeps it in ``copy`` if one is given."""
+
     copy: BatchLog | None = None
-    screen_rows: int = SCREEN_ROWS
+    device: str | None = None
 
     def start(
         self, rows: DataFrame, run: Run, interval: timedelta = CHECKPOINT_INTERVAL
@@ -32,4 +48,4 @@ class ConsoleSink:
     def _write(self, batch: DataFrame, label: str) -> None:
         if self.copy:
             self.copy.append(batch, label)
-        batch.show(self.screen_rows, truncate=False)
+        print_rows(batch, self.device)

@@ -1,7 +1,8 @@
-"""Append streams written to Parquet or JSON-lines files by Spark's exactly-once file sink."""
+"""Append streams written exactly once to Parquet or JSON-lines files."""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace import filesystem
 from millrace.operators.encode import JSON_OUTPUT
+from millrace.operators.groups import bounds_of
 from millrace.schemas import Schema, struct_of
-from millrace.sinks.commits import COMPRESSION
+from millrace.sinks.commits import COMPRESSION, CommitFolder
 from millrace.streaming.run import CHECKPOINT_INTERVAL, Run
 
 _FORMAT_OPTIONS = {"parquet": {"compression": COMPRESSION}, "json": JSON_OUTPUT}
@@ -33,7 +35,7 @@ class AppendSink(Protocol):
 
 @dataclass(frozen=True)
 class FileSink:
-    """A folder in which each micro-batch starts new files, so files roll with the trigger."""
+    """A folder with Spark's commit log, which ties it to the checkpoint that first wrote it."""
 
     spark: SparkSession
     path: str
@@ -59,3 +61,53 @@ class FileSink:
         schema = struct_of(self.schema)
         options = _FORMAT_OPTIONS[self.format]
         return self.spark.read.load(self.path, self.format, schema, **options).select(*schema.names)
+
+
+@dataclass(frozen=True)
+class RollingJsonFolder:
+    """A flat folder of finished JSON-lines files, with one line per ``window``.
+
+    Only a batch that closes a window starts a file, so minute windows roll once a minute and an
+    idle job writes nothing. Files are written in a hidden subfolder and moved here when complete.
+    Readers need no commit log, and a job that has lost its checkpoint can go on in the same folder.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+    window: str = "window_start"
+
+    def start(
+        self, rows: DataFrame, run: Run, interval: timedelta = CHECKPOINT_INTERVAL
+    ) -> StreamingQuery:
+        if filesystem.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} has a commit log, which would hide the new files")
+        filesystem.make_folder(self.spark, self.path)
+        drafts, finished = CommitFolder(self.spark, f"{self.path}/_drafts"), []
+        _, written_until = bounds_of(self.read(), self.window) if self.files() else (None, None)
+
+        def step(batch: DataFrame, label: str) -> None:
+            # A draft's marker must stay until a later batch shows that its own was recorded.
+            while finished:
+                drafts.discard(finished.pop())
+            if not drafts.committed(label):
+                if written_until and bounds_of(batch, self.window)[0] <= written_until:
+                    batch = batch.join(self.read(), self.window, "left_anti").select(batch.columns)
+                writer = batch.hint("rebalance").write.format("json").options(**JSON_OUTPUT)
+                drafts.commit(label, writer)
+            self._publish(drafts.committed(label)[label])
+            finished.append(label)
+
+        return run.each_batch(rows.select(*struct_of(self.schema).names), step, interval)
+
+    def files(self) -> list[str]:
+        """List the names of the finished files."""
+        return list(map(posixpath.basename, filesystem.glob(self.spark, f"{self.path}/part-*")))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self.path, "json", struct_of(self.schema), **JSON_OUTPUT)
+
+    def _publish(self, draft: str) -> None:
+        for file in filesystem.glob(self.spark, f"{draft}/part-*"):
+            if filesystem.size_in_bytes(self.spark, file):
+                filesystem.move(self.spark, file, f"{self.path}/{posixpath.basename(file)}")

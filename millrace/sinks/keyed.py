@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ from millrace.functions.times import MINUTE
 from millrace.operators.changelog import REMOVED
 from millrace.operators.groups import broadcast_if_small, latest_per_key
 from millrace.schemas import PRIMARY_KEY, Schema, require_columns, with_columns
-from millrace.sinks.commits import read_parquet
+from millrace.sinks.commits import parquet_writer
 from millrace.sinks.snapshots import SNAPSHOT, SnapshotTable, Version
 
 DELTA = "delta"
@@ -26,6 +27,7 @@ COMBINED = "combined"
 VERSION = "_version"
 
 _DELTA_COLUMNS = f"{REMOVED} boolean, {VERSION} bigint"
+_BUCKET = "_bucket"
 
 
 class KeyedTarget(ABC):
@@ -60,10 +62,26 @@ class Upkeep:
     fold_share: float = 0.1
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A layout for lookups: folders by the hash of ``columns``, of about ``rows`` rows each.
+
+    There are more buckets in a larger table, so a lookup reads no more of it than of a small one.
+    """
+
+    columns: Sequence[str] = PRIMARY_KEY
+    rows: int = 250_000
+
+    def name(self, count: int) -> Column:
+        """Name each row's bucket, if there are ``count`` of them."""
+        return F.format_string(f"%d-of-{count}", F.pmod(F.xxhash64(*self.columns), F.lit(count)))
+
+
 class KeyedTable(SnapshotTable, KeyedTarget):
     """A snapshot plus one delta per merged batch, reconciled on reading.
 
-    A merge costs as much as its batch, whatever the size of the table. Null is a key value.
+    A merge costs as much as its batch, whatever the size of the table. Null is a key value. A
+    table in which every batch looks rows up should have ``buckets``.
     """
 
     def __init__(
@@ -74,17 +92,30 @@ class KeyedTable(SnapshotTable, KeyedTarget):
         keys: Sequence[str] = PRIMARY_KEY,
         partition_by: Sequence[str] = (),
         upkeep: Upkeep = Upkeep(),
+        buckets: Buckets | None = None,
     ) -> None:
+        if buckets and partition_by:
+            raise ValueError("a table can have partitions or buckets, but not both")
         super().__init__(spark, path, schema, partition_by)
         self.keys = keys
         self.upkeep = upkeep
+        self.buckets = buckets
+        self._bucket_folders: dict[Version, dict[str, str]] = {}
+
+    @classmethod
+    def for_lookups(
+        cls, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = PRIMARY_KEY
+    ) -> KeyedTable:
+        """Return a table in buckets by its key."""
+        return cls(spark, path, schema, keys, buckets=Buckets(keys))
 
     def prepare(self) -> None:
         """Fail if the table was last written with other columns."""
         if self.is_new():
             return
-        partitions = "*/" * len(self.partition_by)
-        if files := filesystem.glob(self.spark, f"{self.versions()[-1].path}/{partitions}part-*"):
+        newest = self.versions()[-1]
+        subfolders = "*/" * (len(self.partition_by) + self._is_bucketed(newest.kind))
+        if files := filesystem.glob(self.spark, f"{newest.path}/{subfolders}part-*"):
             stored = self.spark.read.parquet(files[0]).drop(REMOVED, VERSION).schema
             wanted = StructType([f for f in self.schema if f.name not in self.partition_by])
             require_columns(self.path, stored, wanted)
@@ -102,21 +133,26 @@ class KeyedTable(SnapshotTable, KeyedTarget):
 
     def read(self) -> DataFrame:
         live = self.live_versions()
-        snapshot = read_parquet(self.spark, [version.path for version in live[:1]], self.schema)
+        snapshot = self._read([version.path for version in live[:1]], self.schema)
         if len(live) < 2:
             return snapshot
-        deltas = self._read_changes(live[1:])
+        deltas = self._read_changes([version.path for version in live[1:]])
         untouched = _filter_by(snapshot, deltas, self.keys, "left_anti")
         return untouched.unionByName(self._rows_left_by(deltas))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """Return the current rows that have the key of one of ``rows``, which should be cached."""
-        live = self.live_versions()
-        history = self._read_changes(live)
-        if live:
-            wanted = broadcast_if_small(rows.select(*self.keys).distinct())
-            history = _filter_by(history, wanted, self.keys, "left_semi")
-        return self._rows_left_by(history)
+        """Return the current rows that agree with one of ``rows``, which should be cached.
+
+        They must agree on the columns of the buckets, or without buckets on the key.
+        """
+        live, columns = self.live_versions(), self.buckets.columns if self.buckets else self.keys
+        if not live:
+            return self.read()
+        wanted = broadcast_if_small(rows.select(*columns).distinct())
+        history = self._read_changes(self._folders_with(wanted, live))
+        if set(columns) <= set(self.keys):
+            return self._rows_left_by(_filter_by(history, wanted, columns, "left_semi"))
+        return _filter_by(self._rows_left_by(history), wanted, columns, "left_semi")
 
     def merge(self, changes: DataFrame, label: str) -> None:
         if self.is_new():
@@ -147,7 +183,8 @@ class KeyedTable(SnapshotTable, KeyedTarget):
         if pending >= self.upkeep.fold_share * filesystem.size_in_bytes(self.spark, snapshot.path):
             self.compact()
         else:
-            combined = latest_per_key(self._read_changes(deltas), self.keys, [VERSION])
+            changes = self._read_changes([delta.path for delta in deltas])
+            combined = latest_per_key(changes, self.keys, [VERSION])
             self._add_version(COMBINED, combined, deltas[-1].label, large_files=True)
 
     def _add_delta(self, changes: DataFrame, label: str) -> None:
@@ -161,10 +198,39 @@ class KeyedTable(SnapshotTable, KeyedTarget):
         delta = changes.select(*columns, REMOVED, number)
         self._add_version(DELTA, delta, label, large_files=False)
 
-    def _read_changes(self, versions: Sequence[Version]) -> DataFrame:
+    def _is_bucketed(self, kind: str) -> bool:
+        """Deltas are small and are read whole. So are combined ones if rows can change buckets."""
+        if not self.buckets or kind == DELTA:
+            return False
+        return kind == SNAPSHOT or set(self.buckets.columns) <= set(self.keys)
+
+    def _writer(self, kind: str, rows: DataFrame, large_files: bool) -> DataFrameWriter:
+        if not self._is_bucketed(kind):
+            return super()._writer(kind, rows, large_files)
+        bucket = self.buckets.name(max(1, math.ceil(rows.count() / self.buckets.rows)))
+        return parquet_writer(rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET), [_BUCKET])
+
+    def _folders_with(self, wanted: DataFrame, versions: Sequence[Version]) -> list[str]:
+        """Return the folders that can hold ``wanted`` rows. Each version is listed only once."""
+        self._bucket_folders = {
+            version: self._bucket_folders.get(version) or self._list_buckets(version)
+            for version in versions
+            if self._is_bucketed(version.kind)
+        }
+        folders = [version.path for version in versions if not self._is_bucketed(version.kind)]
+        for stored in filter(None, self._bucket_folders.values()):
+            count = int(next(iter(stored)).rpartition("-")[2])
+            names = wanted.select(self.buckets.name(count)).distinct().collect()
+            folders += [stored[name] for (name,) in names if name in stored]
+        return folders
+
+    def _list_buckets(self, version: Version) -> dict[str, str]:
+        folders = filesystem.glob(self.spark, f"{version.path}/{_BUCKET}=*")
+        return {folder.rpartition("=")[2]: folder for folder in folders}
+
+    def _read_changes(self, folders: Sequence[str]) -> DataFrame:
         """Read versions in one scan. A snapshot's rows come as upserts older than any delta."""
-        schema = with_columns(self.schema, _DELTA_COLUMNS)
-        rows = read_parquet(self.spark, [version.path for version in versions], schema)
+        rows = self._read(folders, with_columns(self.schema, _DELTA_COLUMNS))
         return rows.fillna({REMOVED: False, VERSION: 0})
 
     def _rows_left_by(self, changes: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.schemas import Schema, struct_of
 from millrace.session import scoped_settings
@@ -54,7 +55,7 @@ class SnapshotTable:
         return any(version.label == label for version in self.versions())
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, [v.path for v in self.live_versions()], self.schema)
+        return self._read([version.path for version in self.live_versions()], self.schema)
 
     def replace(self, rows: DataFrame, label: str, *, large_files: bool = False) -> None:
         """Make ``rows`` the content. ``large_files`` spends a shuffle on writing fewer files."""
@@ -63,7 +64,7 @@ class SnapshotTable:
     def expire(self) -> list[str]:
         """Remove the superseded versions that this object wrote.
 
-        Those of earlier runs are not touched. Their paths are returned for whoever owns them.
+        Those of earlier runs are not touched. They are logged, and their paths are returned.
         """
         live = self.live_versions()
         superseded = [version for version in self.versions() if version not in live]
@@ -72,9 +73,14 @@ class SnapshotTable:
     def _next_number(self) -> int:
         return max((version.number for version in self.versions()), default=0) + 1
 
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return read_parquet(self.spark, folders, schema, partitioned=bool(self.partition_by))
+
     def _add_version(self, kind: str, rows: DataFrame, label: str, large_files: bool) -> None:
-        if large_files:
-            rows = rows.hint("rebalance", *self.partition_by)
+        writer = self._writer(kind, rows, large_files)
         with scoped_settings(rows.sparkSession, LARGE_FILES if large_files else {}):
-            writer = parquet_writer(rows, self.partition_by)
             self._folder.commit(f"{self._next_number():010d}-{kind}-{label}", writer)
+
+    def _writer(self, kind: str, rows: DataFrame, large_files: bool) -> DataFrameWriter:
+        rows = rows.hint("rebalance", *self.partition_by) if large_files else rows
+        return parquet_writer(rows, self.partition_by)

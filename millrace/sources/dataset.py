@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import filesystem, schemas
-from millrace.sources.files import parquet_stream, parquet_table
+from millrace import schemas
+from millrace.sources.files import batch_bytes, parquet_stream, parquet_table, sorted_copy
 from millrace.sources.topics import BEFORE_FIRST_MESSAGE, ParquetTopic
 
 TOPICS = ("activity_topic", "user_topic", "cdc_topic")
+SALES_TOPIC = "txn_topic"
 TABLES = {
     "behavior_log": f"{schemas.BEHAVIOR}, arrived_at timestamp_ntz",
     "member_dump": f"{schemas.MEMBER}, dumped_at timestamp_ntz",
@@ -20,9 +20,6 @@ TABLES = {
     "group_offsets": schemas.GROUP_OFFSET,
 }
 
-BATCH_BYTES_SETTING = "spark.millrace.bytesPerBatch"
-BATCH_BYTES_PER_CORE = 1024**3
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -37,31 +34,20 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return parquet_table(self.spark, self.path(name), TABLES[name])
 
-    def stream(self, name: str) -> DataFrame:
-        return parquet_stream(self.spark, self.path(name), TABLES[name])
+    def stream(self, name: str, time: str) -> DataFrame:
+        """Stream a table in bounded micro-batches that follow its column ``time``."""
+        path = sorted_copy(self.spark, self.path(name), TABLES[name], [time])
+        limit = batch_bytes(self.spark)
+        return parquet_stream(self.spark, path, TABLES[name], maxBytesPerTrigger=str(limit))
 
-    def topic(
-        self,
-        name: str,
-        subscribed_at: datetime = BEFORE_FIRST_MESSAGE,
-        since: datetime | None = None,
-        until: datetime | None = None,
-    ) -> ParquetTopic:
+    def topic(self, name: str, subscribed_at: datetime = BEFORE_FIRST_MESSAGE) -> ParquetTopic:
         """Return a stored topic, by default as if its reader had been there from the start."""
-        return ParquetTopic(self.spark, name, self.path(name), subscribed_at, since, until)
-
-    def backlog(self, name: str, subscribed_at: datetime = BEFORE_FIRST_MESSAGE) -> ParquetTopic:
-        """Return a stored topic that streams in micro-batches of bounded size, in no set order."""
-        limit = {"maxBytesPerTrigger": str(self._batch_bytes)}
-        return replace(self.topic(name, subscribed_at), options=limit)
-
-    def backlogs(self) -> list[ParquetTopic]:
-        return [self.backlog(name) for name in TOPICS]
+        return ParquetTopic(self.spark, name, self.path(name), subscribed_at)
 
-    def fits_one_batch(self, name: str) -> bool:
-        return filesystem.size_in_bytes(self.spark, self.path(name)) <= self._batch_bytes
+    def ordered_topic(self, name: str) -> ParquetTopic:
+        """Return a copy of a stored topic whose bounded micro-batches follow arrival order."""
+        path = sorted_copy(self.spark, self.path(name), schemas.MESSAGE, schemas.ARRIVAL_ORDER)
+        return replace(self.topic(name), path=path, keeps_order=True)
 
-    @cached_property
-    def _batch_bytes(self) -> int:
-        default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+    def topics(self) -> list[ParquetTopic]:
+        return [self.topic(name) for name in TOPICS]

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import filesystem
 from millrace.schemas import Schema
+from millrace.workspace import new_folder
+
+BATCH_BYTES_SETTING = "spark.millrace.bytesPerBatch"
+# About what a core decodes in a minute, so that progress is saved that often in a backlog too.
+BATCH_BYTES_PER_CORE = 128 * 1024**2
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Return how many bytes of files a micro-batch takes at most. It always takes one file."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
 def parquet_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -23,3 +36,22 @@ def parquet_stream(spark: SparkSession, path: str, schema: Schema, **options: st
         path = posixpath.join(folder, f"{{{name}}}")
     reader = spark.readStream.schema(schema).options(**options)
     return reader.parquet(path, recursiveFileLookup=True)
+
+
+def sorted_copy(spark: SparkSession, path: str, schema: Schema, order: Sequence[str]) -> str:
+    """Copy a table into files that each hold one range of ``order``, and return their folder.
+
+    A stream takes files by age, and these get theirs in that order. So however a limit cuts them
+    into micro-batches, no batch has a row that belongs before a row of an earlier batch.
+    """
+    folder = new_folder(spark, "backlog")
+    batches = math.ceil(filesystem.size_in_bytes(spark, path) / batch_bytes(spark))
+    files = max(batches, 1) * spark.sparkContext.defaultParallelism
+    parquet_table(spark, path, schema).repartitionByRange(files, *order).write.parquet(folder)
+    parts = filesystem.glob(spark, f"{folder}/part-*")
+    filesystem.date_in_order(spark, sorted(parts, key=_task_number))
+    return folder
+
+
+def _task_number(part_file: str) -> int:
+    return int(posixpath.basename(part_file).split("-")[1])

@@ -6,23 +6,27 @@ Both kinds give the columns of ``schemas.MESSAGE`` and ``topic``, so every job r
 from __future__ import annotations
 
 import json
+import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import filesystem
 from millrace.functions.times import at, from_instant
 from millrace.operators.groups import broadcast_if_small
 from millrace.operators.offsets import end_positions
-from millrace.schemas import MESSAGE
+from millrace.schemas import ARCHIVED_MESSAGE, MESSAGE
 from millrace.sinks.snapshots import SnapshotTable
-from millrace.sources.files import parquet_stream, parquet_table
+from millrace.sources.files import batch_bytes, parquet_stream, parquet_table
 
 BEFORE_FIRST_MESSAGE = datetime.min
+# About what a core decodes in a minute, so that progress is saved that often in a backlog too.
+MESSAGES_PER_CORE = 2_000_000
 
 # The Kafka connector's number for "the earliest offset".
 _EARLIEST = -2
@@ -34,10 +38,19 @@ class Topic(ABC):
 
     A stream's starting position matters only the first time. It is kept in the folder
     ``remember_in``, so that a restart continues where the job stopped.
+
+    A ``bounded`` topic streams a backlog in micro-batches of limited size. These follow files or
+    offsets, so they may run against arrival order, unless the topic ``keeps_order``.
     """
 
     spark: SparkSession
     name: str
+    bounded: bool = field(default=True, kw_only=True)
+    keeps_order: bool = field(default=False, kw_only=True)
+
+    def in_order(self) -> Topic:
+        """Return the topic for a job that needs order: bounded only if that makes no row late."""
+        return replace(self, bounded=self.bounded and self.keeps_order)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -96,11 +109,13 @@ class KafkaTopic(Topic):
         return json.dumps({self.name: offsets})
 
     def reader_options(self, starting_offsets: str, group: str | None = None) -> dict[str, str]:
+        limit = MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
             **({"kafka.group.id": group} if group else {}),
+            **({"maxOffsetsPerTrigger": str(limit)} if self.bounded else {}),
             **self.options,
         }
 
@@ -126,8 +141,8 @@ class ParquetTopic(Topic):
 
     To replay the past, ``subscribed_at`` puts the tail where it stood at that time instead of at
     the present end, and ``since`` and ``until`` limit the topic to the messages that arrived
-    between them. ``options`` go to the file source. A limit such as ``maxBytesPerTrigger`` is
-    sound only if the files were written in arrival order.
+    between them. ``options`` go to the file source. The topic ``keeps_order`` if its files were
+    written in arrival order.
     """
 
     path: str
@@ -137,10 +152,13 @@ class ParquetTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return self._messages(parquet_table(self.spark, self.path, MESSAGE))
+        return self._messages(self._read_files())
 
     def stream(self, group: str | None = None) -> DataFrame:
-        return self._messages(parquet_stream(self.spark, self.path, MESSAGE, **self.options))
+        options = dict(self.options)
+        if self.bounded and "maxfilespertrigger" not in map(str.lower, options):
+            options = {"maxBytesPerTrigger": str(batch_bytes(self.spark)), **options}
+        return self._messages(self._stream_files(options))
 
     def stream_from_tail(self, remember_in: str) -> DataFrame:
         if self.subscribed_at == BEFORE_FIRST_MESSAGE:
@@ -148,12 +166,41 @@ class ParquetTopic(Topic):
         missed = _arrived_before(self.read(), self.subscribed_at)
         return self.stream_from(end_positions(missed), remember_in)
 
+    def _read_files(self) -> DataFrame:
+        return parquet_table(self.spark, self._checked_path(), MESSAGE)
+
+    def _stream_files(self, options: Mapping[str, str]) -> DataFrame:
+        return parquet_stream(self.spark, self._checked_path(), MESSAGE, **options)
+
+    def _checked_path(self) -> str:
+        parent = posixpath.dirname(self.path.rstrip("/"))
+        if filesystem.exists(self.spark, f"{parent}/_spark_metadata"):
+            raise ValueError(f"{self.path} may hold unfinished files; read the archive {parent}")
+        return self.path
+
     def _messages(self, rows: DataFrame) -> DataFrame:
         if self.since:
             rows = rows.where(F.col("arrived_at") >= at(self.since))
         return _arrived_before(rows, self.until).withColumn("topic", F.lit(self.name))
 
 
+class ArchivedTopic(ParquetTopic):
+    """One topic of the raw archive whose root is ``path``.
+
+    The archive's commit log decides which files count, so those of failed attempts are not read.
+    """
+
+    def _read_files(self) -> DataFrame:
+        return self._own(self.spark.read.schema(ARCHIVED_MESSAGE).parquet(self.path))
+
+    def _stream_files(self, options: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.readStream.schema(ARCHIVED_MESSAGE).options(**options)
+        return self._own(reader.parquet(self.path))
+
+    def _own(self, archive: DataFrame) -> DataFrame:
+        return archive.where(F.col("topic") == self.name).drop("topic", "hour")
+
+
 def _arrived_before(messages: DataFrame, moment: datetime | None) -> DataFrame:
     return messages.where(F.col("arrived_at") < at(moment)) if moment else messages
 

@@ -26,7 +26,7 @@ from millrace.sinks.files import AppendSink
 from millrace.sinks.keyed import KeyedTable
 from millrace.sinks.logs import BatchLog
 from millrace.streaming.clock import by_event_time, with_ticks
-from millrace.streaming.lookback import start_with_lookback
+from millrace.streaming.lookback import Lookback
 from millrace.streaming.run import Run
 
 EVENT_COUNTS = (
@@ -136,7 +136,9 @@ def start_trending_items(
     views = with_ticks(timed(_actions(events), "ts", is_view).drop("behavior"), "ts", run)
     rank = partial(behavior.most_viewed_items, size=size, slide=slide, count=count)
     last_instant = F.col("window_end") - interval(MICROSECOND)
-    return start_with_lookback(views, "ts", rank, last_instant, size, output, run)
+    pane = floor_time("ts", slide)
+    ends = F.array(*(pane + interval((k + 1) * slide - MICROSECOND) for k in range(size // slide)))
+    return Lookback(rank, size, last_instant, ends).start(views, "ts", output, run)
 
 
 def start_purchase_attribution(
@@ -146,7 +148,9 @@ def start_purchase_attribution(
     is_relevant = behavior.is_action("view", "buy")
     actions = with_ticks(timed(_actions(events), "ts", is_relevant), "ts", run)
     attribute = partial(behavior.attribute_purchases, lookback=lookback)
-    return start_with_lookback(actions, "ts", attribute, F.col("bought_at"), lookback, output, run)
+    due = F.array(F.when(F.col("behavior") == "buy", F.col("ts")))
+    analysis = Lookback(attribute, lookback, F.col("bought_at"), due, behavior.PAIR)
+    return analysis.start(actions, "ts", output, run)
 
 
 def start_cart_alerts(
@@ -158,7 +162,9 @@ def start_cart_alerts(
     """
     actions = timed(_actions(events), "ts", behavior.is_action("cart", "buy"))
     unbought = partial(behavior.unbought_carts, patience=patience)
-    return start_with_lookback(actions, "ts", unbought, F.col("expired_at"), patience, output, run)
+    due = F.array(F.when(F.col("behavior") == "cart", F.col("ts") + interval(patience)))
+    analysis = Lookback(unbought, patience, F.col("expired_at"), due, behavior.PAIR)
+    return analysis.start(actions, "ts", output, run)
 
 
 def _actions(events: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ from millrace.sinks.logs import BatchLog
 from millrace.sinks.warehouse import DELETE_SIGN, LABEL_PREFIX, as_load
 from millrace.sources.topics import Topic
 from millrace.streaming.clock import by_arrival
+from millrace.streaming.newest import newest_per_key
 from millrace.streaming.replicas import stream_effects
 from millrace.streaming.run import Run
 from millrace.workspace import cached
@@ -54,6 +55,7 @@ THROUGHPUT = (
     "inserts bigint, updates bigint, deletes bigint, unique_keys bigint"
 )
 
+_EMAIL_HOLDERS = "email string, holders bigint"
 _COUNTED_OPS = {"snapshot_reads": "r", "inserts": "c", "updates": "u", "deletes": "d"}
 
 
@@ -66,13 +68,13 @@ def start_normalized_changelog(
     stale before images cannot unbalance a downstream sum.
     """
     row = without_columns(output.schema, CHANGELOG_COLUMNS)
-    state = KeyedTable(run.spark, run.path("rows"), row, keys)
+    state = KeyedTable.for_lookups(run.spark, run.path("rows"), row, keys)
 
     def step(effects: DataFrame, label: str) -> None:
         output.append(changelog(transitions(effects, state.look_up(effects), keys)), label)
         state.merge(final_effects(effects, keys), label)
 
-    return run.each_batch(stream_effects(topic, row, keys), step)
+    return run.each_batch(stream_effects(topic.in_order(), row, keys), step)
 
 
 def start_version_history(topic: Topic, history: KeyedTarget, run: Run) -> StreamingQuery:
@@ -84,7 +86,7 @@ def start_version_history(topic: Topic, history: KeyedTarget, run: Run) -> Strea
     history.prepare()
     row = without_columns(history.schema, HISTORY_COLUMNS)
     keys = [key for key in history.keys if key in row.names]
-    newest = KeyedTable(run.spark, run.path("newest"), history.schema, keys)
+    newest = KeyedTable.for_lookups(run.spark, run.path("newest"), history.schema, keys)
 
     def step(effects: DataFrame, label: str) -> None:
         with (
@@ -95,7 +97,7 @@ def start_version_history(topic: Topic, history: KeyedTarget, run: Run) -> Strea
             history.merge(versions, label)
             newest.merge(latest_per_key(versions, keys, ["version_no"]), label)
 
-    return run.each_batch(stream_effects(topic, row, keys), step)
+    return run.each_batch(stream_effects(topic.in_order(), row, keys), step)
 
 
 def start_domain_counts(topic: Topic, summary: KeyedTable, run: Run) -> StreamingQuery:
@@ -105,12 +107,11 @@ def start_domain_counts(topic: Topic, summary: KeyedTable, run: Run) -> Streamin
     emails, and an email counts for its domain while that number is above zero.
     """
     summary.prepare()
-    rows = KeyedTable(run.spark, run.path("rows"), "id bigint, email string")
-    emails = KeyedTable(run.spark, run.path("emails"), "email string, holders bigint", ["email"])
+    rows = KeyedTable.for_lookups(run.spark, run.path("rows"), "id bigint, email string")
+    emails = KeyedTable.for_lookups(run.spark, run.path("emails"), _EMAIL_HOLDERS, ["email"])
 
-    def step(effects: DataFrame, label: str) -> None:
+    def step(changes: DataFrame, label: str) -> None:
         with (
-            cached(final_effects(effects)) as changes,
             cached(rows.look_up(changes)) as replaced,
             cached(_holder_changes(changes, replaced, emails)) as holders,
         ):
@@ -118,7 +119,8 @@ def start_domain_counts(topic: Topic, summary: KeyedTable, run: Run) -> Streamin
             emails.merge(holders, label)
             rows.merge(changes, label)
 
-    return run.each_batch(stream_effects(topic, rows.schema, rows.keys), step)
+    newest = newest_per_key(stream_effects(topic, rows.schema, rows.keys), rows.keys)
+    return run.each_batch(newest, step, output_mode="update")
 
 
 def _holder_changes(changes: DataFrame, replaced: DataFrame, emails: KeyedTable) -> DataFrame:
@@ -155,7 +157,7 @@ def start_throughput(topic: Topic, sink: AppendSink, run: Run) -> StreamingQuery
     """Write the operations and exact distinct touched ids per closed minute and source table."""
     old_id, new_id = F.col("before.id"), F.col("after.id")
     touched = F.when(old_id != new_id, F.array(old_id, new_id))
-    touches = decode_changes(topic.stream(), "id bigint").select(
+    touches = decode_changes(topic.in_order().stream(), "id bigint").select(
         "arrived_at",
         *SOURCE,
         "op",
@@ -185,11 +187,14 @@ def start_hourly_loads(
 ) -> StreamingQuery:
     """Write one load per hour, when it closes, with the last upsert or delete of each key."""
     columns = struct_of(row).names
-    last = F.max_by(F.struct(*columns, REMOVED), F.struct(*ARRIVAL_ORDER))
-    hours = window_counts(by_arrival(stream_effects(topic, row, keys), run), HOUR, keys, last=last)
+    # Ticks make the flag nullable, and the state must have the same type in batches without one.
+    flag = F.when(F.col(REMOVED), True).alias(REMOVED)
+    last = F.max_by(F.struct(*columns, flag), F.struct(*ARRIVAL_ORDER))
+    effects = by_arrival(stream_effects(topic.in_order(), row, keys), run)
+    hours = window_counts(effects, HOUR, keys, last=last)
     labelled = hours.select(
         F.col("window_start").alias("hour_start"),
         F.concat(F.lit(f"{label_prefix}_"), hour_stamp(F.col("window_start"))).alias("label"),
         "last.*",
-    )
+    ).fillna({REMOVED: False})
     return loads.start(as_load(labelled, ["hour_start", "label", *columns]), run)

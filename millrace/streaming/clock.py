@@ -57,16 +57,19 @@ def by_wall_clock(rows: DataFrame) -> DataFrame:
     )
 
 
-def stop_after_first_window(query: StreamingQuery, size: timedelta) -> None:
-    """Stop a wall-clock query once it has written the window in which its first batch ran."""
+def stop_once_idle(query: StreamingQuery, size: timedelta) -> None:
+    """Stop a wall-clock query once it has written the last window in which its topic had rows."""
 
     def window_of(stamp: str) -> int:
         return (datetime.fromisoformat(stamp).replace(tzinfo=None) - EPOCH) // size
 
-    first = None
+    busy_at = None
     with running(query):
         while not query.awaitTermination(_POLL_SECONDS):
-            times = [progress.eventTime for progress in query.recentProgress]
-            first = first or next((time["max"] for time in times if "max" in time), None)
-            if first and window_of(times[-1].get("watermark", first)) > window_of(first):
+            batches = query.recentProgress
+            for batch in batches:
+                if busy_at is None or batch.sources[0].numInputRows:
+                    busy_at = batch.eventTime.get("max", batch.timestamp)
+            watermark = batches and batches[-1].eventTime.get("watermark")
+            if watermark and window_of(watermark) > window_of(busy_at):
                 return

@@ -6,10 +6,13 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace import filesystem
 from millrace.functions.times import HOUR, period_number
+from millrace.operators.offsets import offset_block
+from millrace.operators.timeline import Timeline
 from millrace.sources.files import parquet_stream
 from millrace.streaming.run import Pace, Run, running
 from millrace.workspace import new_folder
@@ -36,6 +39,13 @@ class Deliveries:
         """Make one delivery per clock hour of ``arrived_at``."""
         return cls(rows, period_number("arrived_at", HOUR))
 
+    @classmethod
+    def by_offset(cls, messages: DataFrame, per_partition: int) -> Deliveries:
+        """Make deliveries of each partition's next ``per_partition`` messages, as a broker would."""
+        partitions = Timeline(["partition_no"], ["msg_offset"], offset_block("msg_offset"))
+        counted = partitions.with_running_total(messages, F.lit(1), "messages_so_far")
+        return cls(counted, F.ceil(F.col("messages_so_far") / per_partition))
+
     def stream(self) -> DataFrame:
         return parquet_stream(self._spark, self.inbox, self._schema)
 
@@ -44,15 +54,18 @@ class Deliveries:
         if number in self._held:
             filesystem.move(self._spark, self._held.pop(number), f"{self.inbox}/{number}")
 
-    def replay(self, start_job: Callable[[Run], StreamingQuery], run: Run) -> None:
-        """Take a job through the deliveries in order, one micro-batch each, and stop it."""
+    def replay(
+        self, start_job: Callable[[Run], StreamingQuery], run: Run, stop_after: int | None = None
+    ) -> None:
+        """Take a job through the remaining deliveries, one micro-batch each, and stop it."""
+        numbers = sorted(self._held)[:stop_after]
         if filesystem.moves_atomically(self._spark, self.inbox):
             with running(start_job(replace(run, pace=Pace.CONTINUOUS))) as query:
-                for number in sorted(self._held):
+                for number in numbers:
                     self.release(number)
                     query.processAllAvailable()
         else:
             # A running job could see half a delivery, so it is started anew for each.
-            for number in sorted(self._held):
+            for number in numbers:
                 self.release(number)
                 start_job(replace(run, pace=Pace.CATCH_UP)).awaitTermination()

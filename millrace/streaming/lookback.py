@@ -6,7 +6,8 @@ events or gather a whole window in one state row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,39 +15,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import at
-from millrace.operators.groups import bounds_of
+from millrace.operators.groups import bounds_of, with_keys_of
 from millrace.operators.windows import EVENT_TIME, WEIGHT
 from millrace.sinks.logs import BatchLog, RecentRows
 from millrace.streaming.run import Run
 
 
-def start_with_lookback(
-    timed_rows: DataFrame,
-    time: str,
-    analyze: Callable[[DataFrame], DataFrame],
-    settled_at: Column,
-    lookback: timedelta,
-    output: BatchLog,
-    run: Run,
-) -> StreamingQuery:
-    """Write each result of ``analyze`` once, when the watermark has passed its ``settled_at``.
+@dataclass(frozen=True, eq=False)
+class Lookback:
+    """An analysis whose results each depend only on the ``span`` up to their ``settled_at``.
 
-    A result may depend only on rows from ``lookback`` before that time up to it. Older rows are
-    forgotten. The watermark trails the latest ``time`` by ``run.disorder``.
+    ``due_times`` is an array that tells of an input row when the results about it settle. If there
+    are ``keys``, a result depends only on the rows that agree with it on them.
     """
-    rows = timed_rows.drop(EVENT_TIME)
-    schema = rows.drop(WEIGHT).schema
-    recent = RecentRows(run.spark, run.path("recent"), schema, time, lookback + run.disorder)
-
-    def step(batch: DataFrame, label: str) -> None:
-        if recent.has(label):
-            return
-        latest = bounds_of(batch, time)[1]
-        is_due = settled_at < at(latest - run.disorder)
-        if previous := recent.frontier():
-            is_due &= settled_at >= at(previous - run.disorder)
-        fresh = batch.where(F.col(WEIGHT) > 0).drop(WEIGHT)
-        output.append(analyze(fresh.unionByName(recent.read())).where(is_due), label)
-        recent.add(fresh, latest, label)
-
-    return run.each_batch(rows, step)
+
+    analyze: Callable[[DataFrame], DataFrame]
+    span: timedelta
+    settled_at: Column
+    due_times: Column
+    keys: Sequence[str] = ()
+
+    def start(self, timed_rows: DataFrame, time: str, output: BatchLog, run: Run) -> StreamingQuery:
+        """Write each result once, when the watermark has passed it, and forget older rows.
+
+        The watermark trails the latest ``time`` by ``run.disorder``. A batch analyzes only the keys
+        that have a result due, and nothing if there is none.
+        """
+        rows = timed_rows.drop(EVENT_TIME)
+        schema = rows.drop(WEIGHT).schema
+        recent = RecentRows(run.spark, run.path("recent"), schema, time, self.span + run.disorder)
+
+        def step(batch: DataFrame, label: str) -> None:
+            if recent.has(label):
+                return
+            previous, latest = recent.frontier(), bounds_of(batch, time)[1]
+
+            def is_due(moment: Column) -> Column:
+                has_passed = moment < at(latest - run.disorder)
+                return has_passed & (moment >= at(previous - run.disorder) if previous else True)
+
+            fresh = batch.where(F.col(WEIGHT) > 0).drop(WEIGHT)
+            known = fresh.unionByName(recent.read())
+            due = known.where(F.exists(self.due_times, is_due))
+            if not due.isEmpty():
+                needed = with_keys_of(known, due, self.keys) if self.keys else known
+                output.append(self.analyze(needed).where(is_due(self.settled_at)), label)
+            recent.add(fresh, latest, label)
+
+        return run.each_batch(rows, step)

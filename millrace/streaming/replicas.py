@@ -1,8 +1,7 @@
 """Jobs that keep keyed tables in step with a change topic, read from its earliest offsets.
 
-Decoding is stateless, each micro-batch shrinks to one row per key before its only shuffle, and the
-target holds all state. Within a batch the order of the rows never matters. From batch to batch a
-key's changes must come in arrival order, except where a job says otherwise.
+Each key's newest change, deletes included, is kept in Spark's state store. So micro-batches may come
+in any order, an overtaken change neither overwrites nor revives a row, and no job reads its target.
 """
 
 from __future__ import annotations
@@ -14,30 +13,28 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from millrace import filesystem
 from millrace.functions.columns import all_present
-from millrace.functions.times import MILLISECOND, at, epoch_millis, period_start
+from millrace.functions.times import MILLISECOND, period_start
 from millrace.operators.changelog import (
     REMOVED,
-    all_effects,
     as_upserts,
     commit_millis,
-    final_effects,
+    committed_by,
+    effect_array,
     keyed_effects,
-    not_overtaken,
 )
-from millrace.operators.decode import decode_changes, parse_changes, usable_changes
-from millrace.operators.groups import bounds_of, latest_per_key
+from millrace.operators.decode import decode_changes, parse_changes
+from millrace.operators.groups import bounds_of
 from millrace.schemas import ARRIVAL_ORDER, PLACE, SOURCE, Schema, with_columns, without_columns
 from millrace.sinks.keyed import KeyedTable, KeyedTarget
 from millrace.sinks.logs import BatchLog
 from millrace.sinks.routed import RoutedReplicas
 from millrace.sources.topics import Topic
+from millrace.streaming.newest import newest_per_key
 from millrace.streaming.run import Run
 from millrace.streaming.topics import commit_positions, group_offsets
-from millrace.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -69,17 +66,19 @@ def set_keyless_aside(
     return rows.where(all_present(keys))
 
 
+def newest_or_keyless(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    """Stream the newest row per whole key, and of the other rows the newest per ``place``."""
+    lanes = rows.withColumn("_lane", F.when(~all_present(keys), place))
+    return newest_per_key(lanes, [*keys, "_lane"]).drop("_lane")
+
+
 def start_replica(
-    topic: Topic, targets: Sequence[KeyedTarget], run: Run, group: str, *, unordered: bool = False
+    topic: Topic, targets: Sequence[KeyedTarget], run: Run, group: str
 ) -> StreamingQuery:
     """Apply the inserts, updates and deletes of ``topic`` to targets of one schema and key.
 
     The topic is read once for all targets. A batch counts as done only when all have taken it;
     after a failure it goes to all again, which changes nothing in those that had it.
-
-    Set ``unordered`` if a key's changes may reach the job out of arrival order, as when they lie in
-    several partitions and the source is rate-limited. The job then remembers each key's last place
-    in the topic, and ignores the changes from before it.
     """
     row, keys = targets[0].schema, targets[0].keys
     for target in targets:
@@ -87,24 +86,28 @@ def start_replica(
             raise ValueError("all targets must have the same columns and key")
         target.prepare()
     aside, offsets = keyless_rows(run, row), group_offsets(run)
-    place = with_columns(StructType([row[key] for key in keys]), PLACE)
-    applied = KeyedTable(run.spark, run.path("applied"), place, keys)
-
-    def step(parsed: DataFrame, label: str) -> None:
-        effects = set_keyless_aside(all_effects(usable_changes(parsed), keys), keys, aside, label)
-        changes = final_effects(effects, keys)
-        if unordered:
-            changes = not_overtaken(changes, applied.look_up(effects), keys)
-        with cached(changes):
-            for target in targets:
-                target.merge(changes, label)
-            if unordered:
-                # Deleted keys keep their place too, so that an overtaken write cannot revive them.
-                applied.merge(as_upserts(changes), label)
-        commit_positions(parsed, group, offsets, label)
-
-    envelopes = parse_changes(topic.stream(group), row).drop("msg_key", "msg_value")
-    return run.each_batch(envelopes, step, min(target.flush_interval for target in targets))
+    is_position = F.col(REMOVED).isNull()
+
+    def step(entries: DataFrame, label: str) -> None:
+        changes = set_keyless_aside(entries.where(~is_position), keys, aside, label)
+        for target in targets:
+            target.merge(changes, label)
+        positions = entries.where(is_position).withColumn("topic", F.lit(topic.name))
+        commit_positions(positions, group, offsets, label)
+
+    # Beside its effects, every message gives an empty entry that moves its partition's position.
+    parsed = parse_changes(topic.stream(group), row)
+    effects = F.when(F.col("defect").isNull(), effect_array(parsed, keys)).otherwise(F.array())
+    entries = (
+        parsed.select(*ARRIVAL_ORDER, F.inline(F.concat(effects, F.array(F.lit(None)))))
+        .where(is_position | F.col("row").isNotNull())
+        .withColumn("arrived_at", F.when(~is_position, F.col("arrived_at")))
+        .select(*ARRIVAL_ORDER, REMOVED, "row.*")
+    )
+    place = F.struct("partition_no", F.when(~is_position, F.col("msg_offset")), REMOVED)
+    interval = min(target.flush_interval for target in targets)
+    newest = newest_or_keyless(entries, keys, place)
+    return run.each_batch(newest, step, interval, output_mode="update")
 
 
 def start_filtered_replica(
@@ -115,24 +118,17 @@ def start_filtered_replica(
     A row that stops meeting it is deleted. Pass ``row`` if the condition needs further fields.
     """
     target.prepare()
-
-    def step(effects: DataFrame, label: str) -> None:
-        leaves = F.col(REMOVED) | ~condition.eqNullSafe(True)
-        target.merge(final_effects(effects, target.keys).withColumn(REMOVED, leaves), label)
-
-    effects = stream_effects(topic, row or target.schema, target.keys)
-    return run.each_batch(effects, step, target.flush_interval, single_pass=True)
+    newest = newest_per_key(stream_effects(topic, row or target.schema, target.keys), target.keys)
+    changes = newest.withColumn(REMOVED, F.col(REMOVED) | ~condition.eqNullSafe(True))
+    return run.each_batch(changes, target.merge, target.flush_interval, output_mode="update")
 
 
 def start_routed_replicas(topic: Topic, replicas: RoutedReplicas, run: Run) -> StreamingQuery:
     """Replicate each source table of a shared topic on its own, so that equal keys never meet."""
     replicas.prepare()
-
-    def step(effects: DataFrame, label: str) -> None:
-        replicas.merge(final_effects(effects, [*SOURCE, *replicas.keys]), label)
-
     effects = stream_effects(topic, replicas.schema, replicas.keys)
-    return run.each_batch(effects, step, single_pass=True)
+    changes = newest_per_key(effects, [*SOURCE, *replicas.keys])
+    return run.each_batch(changes, replicas.merge, output_mode="update")
 
 
 def start_replica_from_dump(
@@ -153,12 +149,8 @@ def start_replica_from_dump(
     effects = stream_effects(topic, table.schema, table.keys)
     effects = effects.where(F.col("source_table") == source_table)
     if cutoff := filesystem.read_text(run.spark, noted):
-        effects = effects.where(commit_millis() > epoch_millis(at(datetime.fromisoformat(cutoff))))
-
-    def step(batch: DataFrame, label: str) -> None:
-        table.merge(final_effects(batch, table.keys), label)
-
-    return run.each_batch(effects, step, single_pass=True)
+        effects = effects.where(~committed_by(datetime.fromisoformat(cutoff)))
+    return run.each_batch(newest_per_key(effects, table.keys), table.merge, output_mode="update")
 
 
 def start_soft_delete_replica(topic: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
@@ -169,49 +161,36 @@ def start_soft_delete_replica(topic: Topic, table: KeyedTable, run: Run) -> Stre
     table.prepare()
     row = without_columns(table.schema, SOFT_DELETE_COLUMNS)
     values = F.struct(*(name for name in row.names if name not in table.keys))
-
-    def step(effects: DataFrame, label: str) -> None:
-        position = F.struct(*ARRIVAL_ORDER)
-        seen = effects.groupBy(*table.keys).agg(
+    position = F.struct(*ARRIVAL_ORDER)
+    rows = (
+        stream_effects(topic, row, table.keys)
+        .groupBy(*table.keys)
+        .agg(
             F.max_by(values, F.when(~F.col(REMOVED), position)).alias("written"),
             F.max_by(REMOVED, position).alias("is_deleted"),
-            F.min("arrived_at").alias("first_in_batch"),
+            F.min("arrived_at").alias("first_seen_at"),
             F.max("arrived_at").alias("last_changed_at"),
         )
-        stored = table.look_up(effects)
-        stored = stored.select(*table.keys, values.alias("stored"), "first_seen_at")
-        rows = (
-            seen.join(stored, list(table.keys), "left")
-            .withColumn("first_seen_at", F.least("first_seen_at", "first_in_batch"))
-            .withColumn("kept", F.coalesce("written", "stored"))
-        )
-        table.merge(as_upserts(rows.select("*", "kept.*")), label)
-
-    return run.each_batch(stream_effects(topic, row, table.keys), step)
+        .select("*", "written.*")
+    )
+    return run.each_batch(as_upserts(rows), table.merge, output_mode="update")
 
 
 def start_commit_ordered_replica(topic: Topic, table: KeyedTable, run: Run) -> StreamingQuery:
     """Let the change that was committed last decide each key, whenever it arrives.
 
-    The table has the row's columns and ``COMMIT_ORDER_COLUMNS``. Deleted keys stay in it, so that
-    a stale write cannot revive them; ``committed_rows`` reads it without them.
+    The table has the row's columns and ``COMMIT_ORDER_COLUMNS``. Deleted keys stay in it, with the
+    time of their deletion; ``committed_rows`` reads it without them.
     """
     table.prepare()
     row = without_columns(table.schema, COMMIT_ORDER_COLUMNS)
-
-    def step(effects: DataFrame, label: str) -> None:
-        # Stored rows have no place in the topic, so they lose ties with new changes.
-        stored = table.look_up(effects)
-        rivals = effects.unionByName(stored, allowMissingColumns=True)
-        winners = latest_per_key(rivals, table.keys, ["commit_ms", *ARRIVAL_ORDER])
-        table.merge(as_upserts(winners.dropna(subset="arrived_at")), label)
-
     effects = (
         stream_effects(topic, row, table.keys)
         .withColumns({"is_deleted": F.col(REMOVED), "commit_ms": commit_millis()})
         .select(*table.schema.names, *ARRIVAL_ORDER)
     )
-    return run.each_batch(effects, step)
+    winners = newest_per_key(effects, table.keys, ["commit_ms", *ARRIVAL_ORDER])
+    return run.each_batch(as_upserts(winners), table.merge, output_mode="update")
 
 
 def committed_rows(table: KeyedTable) -> DataFrame:

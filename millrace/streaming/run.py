@@ -21,6 +21,8 @@ from millrace.workspace import cached, new_folder
 
 CHECKPOINT_INTERVAL = timedelta(seconds=60)
 END_OF_TIME = datetime.max
+# For a run after which more input comes at once, which closes what an idle batch would close.
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
@@ -52,8 +54,7 @@ class Pace(Enum):
     """How long a run lasts.
 
     ``CONTINUOUS`` runs until it is stopped. ``CATCH_UP`` processes what is there and stops,
-    keeping open windows for the next run. ``DRAIN`` also closes them and is a job's last run; its
-    source must hand over all remaining input in one micro-batch.
+    keeping open windows for the next run. ``DRAIN`` then closes them too, and is a job's last run.
     """
 
     CONTINUOUS = "continuous"
@@ -66,7 +67,8 @@ class Run:
     """One run of a job. Runs that share a ``folder`` continue one another.
 
     ``interval`` overrides the job's own trigger interval. ``disorder`` is how far the rows' times
-    may run backwards between micro-batches, for example because clocks differ.
+    may run backwards between micro-batches, for example because clocks differ. Once a run has
+    caught up, it closes the windows before ``complete_until`` even if no later row has come.
     """
 
     spark: SparkSession
@@ -76,6 +78,7 @@ class Run:
     interval: timedelta | None = None
     disorder: timedelta = timedelta(0)
     settings: Mapping[str, str] = field(default_factory=dict)
+    complete_until: datetime | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, pace: Pace = Pace.DRAIN) -> Run:
@@ -95,15 +98,21 @@ class Run:
     def start(
         self, writer: DataStreamWriter, interval: timedelta = CHECKPOINT_INTERVAL
     ) -> StreamingQuery:
-        """Start ``writer``. Progress is saved with every micro-batch."""
+        """Start ``writer``. Progress is saved with every micro-batch.
+
+        A run that is to close windows first waits until the backlog is worked off, in however
+        many batches that takes, and only then moves the clock.
+        """
         if self.pace is Pace.CONTINUOUS:
             interval = interval if self.interval is None else self.interval
-            writer = writer.trigger(processingTime=duration(interval))
-        else:
-            writer = writer.trigger(availableNow=True)
-        # A query copies the session's settings when it starts, and must not get another one's.
-        with _STARTING, scoped_settings(self.spark, {**self._default_settings(), **self.settings}):
-            return writer.start(queryName=self.name, checkpointLocation=self.path("checkpoint"))
+            return self._launch(writer.trigger(processingTime=duration(interval)))
+        writer = writer.trigger(availableNow=True)
+        until = END_OF_TIME if self.pace is Pace.DRAIN else self.complete_until
+        if until and filesystem.exists(self.spark, self.path("clock")):
+            self.with_settings(NO_IDLE_BATCHES)._launch(writer).awaitTermination()
+            name = f"clock/{until:%Y%m%d}-{uuid.uuid4().hex}"
+            filesystem.write_text(self.spark, self.path(name), until.isoformat())
+        return self._launch(writer)
 
     def each_batch(
         self,
@@ -112,44 +121,36 @@ class Run:
         interval: timedelta = CHECKPOINT_INTERVAL,
         *,
         output_mode: str = "append",
-        single_pass: bool = False,
     ) -> StreamingQuery:
         """Call ``step`` with each micro-batch that has rows, cached, and with its label.
 
         The label stays the same when a batch is repeated after a failure, and differs from those
-        of all other batches, also from those under another checkpoint. If the stream is stateless
-        and ``step`` reads a batch only once, ``single_pass`` hands over every batch uncached.
+        of all other batches, also from those under another checkpoint.
         """
 
-        def cache_and_step(batch: DataFrame, label: str) -> None:
-            # Counting runs every partition, which stateful operators need in order to commit.
-            with cached(batch):
-                if batch.count():
-                    step(batch, label)
-
         def process(batch: DataFrame, number: int) -> None:
             session = batch.sparkSession
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle = step if single_pass else cache_and_step
-            with scoped_settings(session, _BATCH_SETTINGS):
-                handle(batch, f"{uuid.UUID(query_id).hex}_{number}")
+            # Counting runs every partition, which stateful operators need in order to commit.
+            with scoped_settings(session, _BATCH_SETTINGS), cached(batch):
+                if batch.count():
+                    step(batch, f"{uuid.UUID(query_id).hex}_{number}")
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(process), interval)
 
     def ticks(self) -> DataFrame:
-        """Stream the times passed to ``advance_clock``, as the column ``tick``."""
-        if self.pace is Pace.DRAIN:
-            self.advance_clock(END_OF_TIME)
-        elif filesystem.glob(self.spark, self.path(f"clock/{END_OF_TIME:%Y%m%d}-*")):
+        """Stream, as the column ``tick``, the times up to which runs have closed the windows."""
+        was_drained = filesystem.glob(self.spark, self.path(f"clock/{END_OF_TIME:%Y%m%d}-*"))
+        if was_drained and self.pace is not Pace.DRAIN:
             raise ValueError(f"{self.folder} was drained, so any new row would be late")
         filesystem.make_folder(self.spark, self.path("clock"))
         lines = self.spark.readStream.text(self.path("clock"))
         return lines.select(F.col("value").cast("timestamp_ntz").alias("tick"))
 
-    def advance_clock(self, to: datetime) -> None:
-        """Declare that the input is complete up to a time, which closes the windows before it."""
-        name = f"clock/{to:%Y%m%d}-{uuid.uuid4().hex}"
-        filesystem.write_text(self.spark, self.path(name), to.isoformat())
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A query copies the session's settings when it starts, and must not get another one's.
+        with _STARTING, scoped_settings(self.spark, {**self._default_settings(), **self.settings}):
+            return writer.start(queryName=self.name, checkpointLocation=self.path("checkpoint"))
 
     def _default_settings(self) -> dict[str, str]:
         defaults = _STATE_SETTINGS | one_machine_settings(self.spark)
@@ -158,6 +159,11 @@ class Run:
         return unless_set(self.spark, defaults)
 
 
+def batch_number(label: str) -> int:
+    """Return the number, from 0, of the micro-batch that has ``label``."""
+    return int(label.rpartition("_")[2])
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop ``query`` when the block ends, however it ends."""

@@ -5,21 +5,24 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import DAY, HOUR, MILLISECOND, MINUTE, at, floor_time, utc_now
 from millrace.operators import traffic
+from millrace.operators.changelog import as_upserts
 from millrace.operators.decode import decode_records
-from millrace.operators.groups import bounds_of
+from millrace.operators.groups import bounds_of, latest_per_key, with_keys_of
 from millrace.operators.windows import sessions, window_counts, window_distinct_estimates
 from millrace.schemas import ACTIVITY, PLACE
 from millrace.sinks.files import AppendSink
+from millrace.sinks.keyed import KeyedTable
 from millrace.sinks.logs import BatchLog, RecentRows
 from millrace.sources.topics import Topic
 from millrace.streaming.clock import by_arrival, by_wall_clock
 from millrace.streaming.run import CHECKPOINT_INTERVAL, Run
+from millrace.workspace import cached
 
 ESTIMATED_TRAFFIC = (
     "window_start timestamp_ntz, window_end timestamp_ntz, record_count bigint, approx_users bigint"
@@ -43,9 +46,13 @@ def _records(topic: Topic, run: Run) -> DataFrame:
     return decode_records(topic.stream_from_tail(run.path("start")), ACTIVITY)
 
 
+def _arrivals(topic: Topic, run: Run, keep: Column | None = None) -> DataFrame:
+    return by_arrival(_records(topic.in_order(), run), run, keep)
+
+
 def _closed_user_minutes(topic: Topic, run: Run) -> DataFrame:
     """Stream the record count per minute and user. A minute's rows all come in one batch."""
-    return window_counts(by_arrival(_records(topic, run), run), MINUTE, ["username"])
+    return window_counts(_arrivals(topic, run), MINUTE, ["username"])
 
 
 def start_minute_traffic(
@@ -56,8 +63,7 @@ def start_minute_traffic(
     Minutes follow the messages' arrival times, or with ``wall_clock`` the time of processing. On
     the wall clock they also close while the topic is idle.
     """
-    records = _records(topic, run)
-    timed_records = by_wall_clock(records) if wall_clock else by_arrival(records, run)
+    timed_records = by_wall_clock(_records(topic, run)) if wall_clock else _arrivals(topic, run)
     minutes = traffic.window_traffic(timed_records, size).withColumn("created_at", utc_now())
     return sink.start(minutes, run, WALL_CLOCK_INTERVAL if wall_clock else CHECKPOINT_INTERVAL)
 
@@ -70,13 +76,13 @@ def start_sliding_traffic(
     slide: timedelta = MINUTE,
 ) -> StreamingQuery:
     """Write the records and exact distinct users of overlapping windows."""
-    windows = traffic.window_traffic(by_arrival(_records(topic, run), run), size, slide)
+    windows = traffic.window_traffic(_arrivals(topic, run), size, slide)
     return sink.start(windows, run)
 
 
 def start_estimated_traffic(topic: Topic, sink: AppendSink, run: Run) -> StreamingQuery:
     """Write each minute's records and estimated users, keeping one small sketch per minute."""
-    records = by_arrival(_records(topic, run), run)
+    records = _arrivals(topic, run)
     return sink.start(window_distinct_estimates(records, MINUTE, "username", "approx_users"), run)
 
 
@@ -86,7 +92,7 @@ def start_sessions(
     """Write each user's sessions as they end. A pause of exactly ``gap`` continues a session."""
     # A record that ties with the watermark may still come, and extend a session ending there.
     patient = replace(run, disorder=run.disorder + MILLISECOND)
-    records = by_arrival(_records(topic, run), patient, keep=F.col("username").isNotNull())
+    records = _arrivals(topic, patient, keep=F.col("username").isNotNull())
     return sink.start(sessions(records, "username", "arrived_at", gap), run)
 
 
@@ -102,24 +108,21 @@ def start_top_users(topic: Topic, output: BatchLog, run: Run, count: int = 3) ->
 def start_day_totals(topic: Topic, output: BatchLog, run: Run) -> StreamingQuery:
     """Write for each closed minute the records and exact distinct users of its UTC day so far.
 
-    The job remembers the current day only: one entry per user, and one per minute.
+    The job remembers each user's latest day and each day's totals, and a batch looks up only its
+    own users and days.
     """
-    entry = "day timestamp_ntz, window_start timestamp_ntz, username string, record_count bigint"
-    today = RecentRows(run.spark, run.path("today"), entry, "day", timedelta(0))
+    visit, total = "username string, day timestamp_ntz", f"day timestamp_ntz, {DAY_TOTALS}"
+    users = KeyedTable.for_lookups(run.spark, run.path("users"), visit, ["username"])
+    days = KeyedTable(run.spark, run.path("days"), total, ["day"])
 
     def step(user_minutes: DataFrame, label: str) -> None:
-        if today.has(label):
-            return
-        first, last = bounds_of(user_minutes, "window_start")
-        known = today.read()
-        entries = (
-            user_minutes.groupBy("day", "window_start")
-            .agg(F.sum("record_count").alias("record_count"))
-            .unionByName(traffic.first_visits(user_minutes, known), allowMissingColumns=True)
-        )
-        totals = traffic.running_day_totals(known.unionByName(entries))
-        output.append(totals.where(F.col("window_start") >= at(first)), label)
-        today.add(entries, last.replace(hour=0, minute=0), label)
+        with (
+            cached(traffic.first_visits(user_minutes, users.look_up(user_minutes))) as visits,
+            cached(traffic.running_day_totals(user_minutes, visits, days.read())) as totals,
+        ):
+            output.append(totals, label)
+            days.merge(as_upserts(latest_per_key(totals, ["day"], ["window_start"])), label)
+            users.merge(as_upserts(latest_per_key(visits, ["username"], ["day"])), label)
 
     day = floor_time("window_start", DAY)
     return run.each_batch(_closed_user_minutes(topic, run).withColumn("day", day), step)
@@ -148,7 +151,7 @@ def start_spike_alerts(
         output.append(alerts.where(is_judged), label)
         recent.add(closed, last, label)
 
-    return run.each_batch(traffic.window_traffic(by_arrival(_records(topic, run), run)), step)
+    return run.each_batch(traffic.window_traffic(_arrivals(topic, run)), step)
 
 
 def start_retry_filter(
@@ -165,8 +168,9 @@ def start_retry_filter(
     def step(records: DataFrame, label: str) -> None:
         if seen.has(label):
             return
-        output.append(traffic.without_retries(records, seen.read(), horizon), label)
+        sightings = with_keys_of(seen.read(), records, ["id"])
+        output.append(traffic.without_retries(records, sightings, horizon), label)
         _, latest = bounds_of(records, "arrived_at")
         seen.add(records.dropna(subset="id"), latest, label)
 
-    return run.each_batch(_records(topic, run), step)
+    return run.each_batch(_records(topic.in_order(), run), step)

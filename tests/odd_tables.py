@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 
 from millrace.schemas import MESSAGE
-from millrace.sources.dataset import TABLES, TOPICS
+from millrace.sources.dataset import SALES_TOPIC, TABLES, TOPICS
 from tests.support import arrow_table
 
 FIRST_HOUR = datetime(2024, 2, 29, 19)
@@ -88,6 +88,23 @@ class OddRows(random.Random):
         op = self.choice([*"ccruuuuuudd", "C", None])
         return {"before": self.image(old_key), "after": self.image(new_key), "op": op, **envelope}
 
+    def sale(self):
+        """Make a marker or a change of one of a few dozen transactions, or a lone change."""
+        names, keys = [*range(40), "a", "A", "", None], [*range(-1, 25), "3", None]
+        if self.random() < 0.3:
+            counts = [0, 1, 1, 2, 2, "2", 3, 9, -1, 2**63 - 1, None]
+            return self.record(status=["END", "END", "BEGIN", "end"], id=names, event_count=counts)
+        fields = {"member_id": JSON_IDS, "status": NAMES, "order_id": keys, "quantity": [1, "x"]}
+        tables = [*["orders", "order_lines"] * 4, "Orders", "members"]
+        return {
+            "before": self.record(id=keys),
+            "after": self.record(id=keys, amount_cents=[5, -(2**63)], **fields),
+            "op": self.choice([*"cccruuud", None]),
+            "source": self.record(table=tables, pos=[2**53 + step for step in range(9)]),
+            "transaction": self.record(id=names, total_order=[1, 1, 2, 2, 3, "3", 0, 2**63 - 1]),
+            **self.record(status=[None] * 9 + ["END"], id=names, event_count=[0]),
+        }
+
     def topic(self, make_document):
         """Make messages in arrival order. Offsets have gaps of every size."""
         offsets = Counter()
@@ -131,6 +148,7 @@ def odd_tables(seed=1):
         "member_dump": [(*person, odd.choice(TIMES), datetime(2024, 3, 1)) for person in people],
         "user_target": [(*person, odd.choice([None, odd.time()]), None) for person in people],
         "group_offsets": [odd.commit(topics) for _ in range(60)] * 2,
+        SALES_TOPIC: list(odd.topic(odd.sale)),
     }
 
 

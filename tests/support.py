@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.schemas import MESSAGE, struct_of
-from millrace.sources.dataset import TABLES, TOPICS
+from millrace.sources.dataset import SALES_TOPIC, TABLES, TOPICS
 from millrace.sources.files import parquet_stream
 from millrace.sources.topics import BEFORE_FIRST_MESSAGE, ParquetTopic
 
@@ -61,7 +61,7 @@ def rows_of(result, *columns):
 def connect(data_dir):
     """Open DuckDB with a view for each of the standard tables."""
     connection = duckdb.connect()
-    for name in (*TOPICS, *TABLES):
+    for name in (*TOPICS, SALES_TOPIC, *TABLES):
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 

@@ -111,12 +111,12 @@ def test_one_read_feeds_three_replicas(spark, job, inbox, lake, tmp_path):
 def test_compaction_names_the_folders_of_earlier_runs(spark, job, inbox, lake, tmp_path, capsys):
     for offset, name in ((1, "newer"), (0, "overtaken")):
         inbox.deliver([message(offset, change("c", after=(1, name)))])
-        assert job(f"replica-to-lake {lake} --unordered") == 0
+        assert job(f"replica-to-lake {lake}") == 0
     assert main(f"replica-compaction {lake}".split()) == 0
     assert len(capsys.readouterr().out.split()) == 2
     assert rows_of(spark.table(f"{tmp_path.name}.rows"), "id", "name") == [(1, "newer")]
 
 
 def test_a_plan_runs_by_name(spark, data_dir, capsys):
-    assert main(["run", "behavior.behavior_funnel", "--data", data_dir]) == 0
+    assert main(["run", "behavior.behavior_funnel", "--data", data_dir, "--preview", "5"]) == 0
     assert "|viewed|carted|bought|" in capsys.readouterr().out

@@ -3,6 +3,7 @@
 import json
 import random
 import re
+import shutil
 from dataclasses import replace
 from datetime import timedelta
 
@@ -11,16 +12,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import maintenance
+from millrace.cli import build_parser, settings
 from millrace.operators.traffic import AUDITED_TRAFFIC
 from millrace.schemas import MESSAGE, struct_of
 from millrace.sinks.catalog import Catalog
-from millrace.sinks.files import FileSink
+from millrace.sinks.files import FileSink, RollingJsonFolder
 from millrace.sinks.keyed import KeyedTable, Upkeep
 from millrace.sinks.lake import ParquetKeyedTable, WindowTable, keyed_lake_table
 from millrace.sinks.logs import RecentRows
 from millrace.sinks.routed import RoutedReplicas
 from millrace.sinks.snapshots import SnapshotTable
-from millrace.streaming.run import Pace
+from millrace.sources.topics import ArchivedTopic, ParquetTopic
+from millrace.streaming.replicas import start_replica
+from millrace.streaming.run import Pace, running
+from millrace.streaming.topics import archive_at, start_archiving
 from millrace.streaming.traffic import start_minute_traffic
 from tests.support import Inbox, frame, message, rows_of, second
 
@@ -201,6 +206,81 @@ def test_json_lines_have_sql_times_and_belong_to_one_checkpoint(spark, run, tmp_
         start_minute_traffic(inbox.topic(), sink, replace(run, folder=run.path("fresh")))
 
 
+def test_json_files_roll_with_the_windows_and_a_new_run_adds_to_them(spark, run, tmp_path):
+    inbox, out = Inbox(spark, tmp_path), tmp_path / "out"
+    sink, continuous = RollingJsonFolder(spark, str(out), AUDITED_TRAFFIC), Pace.CONTINUOUS
+    with running(start_minute_traffic(inbox.topic(), sink, replace(run, pace=continuous))) as query:
+        for at, files in [(0, 0), (30, 0), (60, 1), (61, 1), (120, 2)]:
+            inbox.deliver([message(at, {})])
+            query.processAllAvailable()
+            assert len(sink.files()) == files
+    first_run = {file: file.read_bytes() for file in out.glob("part-*")}
+    assert any(b'"window_start":"2024-01-01 00:00:00.000"' in line for line in first_run.values())
+    shutil.copy(next(iter(first_run)), out / "_drafts" / "part-unfinished.json")
+
+    replay = replace(run, folder=run.path("fresh"), pace=Pace.DRAIN)
+    start_minute_traffic(inbox.topic(), sink, replay).awaitTermination()
+    assert rows_of(spark.read.json(str(out)), "record_count") == [(1,), (2,), (2,)]
+    assert first_run == {file: file.read_bytes() for file in first_run} and len(sink.files()) == 3
+
+
+def test_an_orphan_file_in_the_archive_is_not_read(spark, run, tmp_path):
+    inbox, root = Inbox(spark, tmp_path), tmp_path / "archive"
+    rows = [message(offset, {}) for offset in range(3)]
+    inbox.deliver(rows)
+    topics = [inbox.topic("one"), inbox.topic("other")]
+    start_archiving(topics, archive_at(spark, str(root)), run).awaitTermination()
+    [file] = root.glob("topic=one/*/part-*")
+    shutil.copy(file, file.with_name("part-orphan.parquet"))
+
+    archived, copy = ArchivedTopic(spark, "one", str(root)), FileSink(spark, run.path("out"), MESSAGE)
+    copy.start(archived.stream(), replace(run, folder=run.path("reader"))).awaitTermination()
+    assert rows_of(archived.read().drop("topic")) == rows_of(copy.read()) == rows
+    with pytest.raises(ValueError, match="unfinished files"):
+        ParquetTopic(spark, "one", str(root / "topic=one")).read()
+
+
+def test_what_an_earlier_run_left_behind_is_reported_once(spark, tmp_path, caplog):
+    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(2), "earlier")
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    assert maintenance.erase_rows(table, spark.range(1)) == table.expire() != []
+    assert caplog.text.count("snapshot-earlier is from an earlier run") == 1
+
+
+def test_a_repair_is_complete_repeatable_and_checked(spark, run, monkeypatch):
+    def repair(name):
+        own = replace(run, folder=run.path(name))
+        return maintenance.repair_replica(table, frame(spark, dump, ROW), own, "shop", "members")
+
+    table, dump = KeyedTable(spark, run.path("out"), ROW), [(1, "same"), (2, None), (4, "new")]
+    table.replace(frame(spark, [(1, "same"), (2, "old"), (3, "surplus")], ROW), "replica")
+    events = repair("first")
+    assert events.read().count() == 3
+    start_replica(events, [table], run, "again").awaitTermination()
+    assert rows_of(table.read()) == dump and repair("second").read().isEmpty()
+
+    dump.append((5, "never applied"))
+    monkeypatch.setattr(table, "merge", lambda *_: None)
+    with pytest.raises(RuntimeError, match="1 keys still differ"):
+        repair("third")
+
+
+def test_an_iceberg_table_declares_its_key_and_glue_takes_an_endpoint(spark, monkeypatch):
+    arguments = (
+        "replica-compaction --lake-path s3://bucket.example --lake-database shop --lake-table t "
+        "--glue-region region-1 --iceberg-option s3.endpoint=https://s3.example"
+    )
+    name, statements = settings.lake_name_from(spark, build_parser().parse_args(arguments.split())), []
+    assert name.catalog.settings["spark.sql.catalog.lake.s3.endpoint"] == "https://s3.example"
+    assert "Glue" in name.catalog.settings["spark.sql.catalog.lake.catalog-impl"]
+    monkeypatch.setattr(Catalog, "bind", lambda _: None)
+    monkeypatch.setattr(spark.catalog, "tableExists", lambda _: False)
+    monkeypatch.setattr(spark, "sql", statements.append)
+    keyed_lake_table(name, ROW).prepare()
+    assert "(id BIGINT NOT NULL,name STRING)" in statements[1]
+    assert statements[2] == "ALTER TABLE `lake`.`shop`.`t` SET IDENTIFIER FIELDS `id`"
+
+
 def test_iceberg_statements_parse_and_carry_the_table_properties(spark):
     catalog = Catalog.glue(spark, "s3://bucket.example/lake", "lake", "region-1")
     name = catalog.table("shop", "odd`name")

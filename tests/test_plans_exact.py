@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from millrace.plans import behavior, changes, replicas, topics, traffic, users
+from millrace.plans import behavior, changes, replicas, sales, topics, traffic, users
 from millrace.schemas import MESSAGE
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_same_rows
@@ -42,6 +42,8 @@ BATCH_PLANS = [
     (changes.cdc_key_change_lineage, "changes/key_lineage"),
     (changes.warehouse_width_check, "changes/oversized_values"),
     (changes.replica_reconcile_with_dump, "changes/dump_differences"),
+    (replicas.cdc_replica_repair, "replicas/repaired_state"),
+    (sales.cdc_transaction_audit, "sales/transaction_outcomes"),
 ]
 STREAMING_PLANS = [
     (topics.topic_scan_from_tail, "topics/messages_after_tail"),
@@ -78,6 +80,9 @@ STREAMING_PLANS = [
     (changes.cdc_live_domain_counts, "changes/domain_counts"),
     (changes.cdc_minute_throughput, "changes/minute_throughput"),
     (changes.cdc_load_batches, "changes/hourly_loads"),
+    (replicas.cdc_backlog_catch_up, "replicas/states_by_batch"),
+    (sales.cdc_transactional_replica, "sales/committed_sales"),
+    (sales.cdc_joined_wide_table, "sales/wide_lines"),
 ]
 
 

@@ -31,6 +31,7 @@ def assert_estimates(result, exact):
         (traffic.minute_traffic_to_lake, "traffic/minute_traffic"),
         (traffic.minute_traffic_to_json, "traffic/minute_traffic"),
         (traffic.minute_traffic_cold_restart, "traffic/minute_traffic_with_downtime"),
+        (traffic.minute_traffic_json_redeploy, "traffic/minute_traffic_of_two_runs"),
     ],
 )
 def test_stored_traffic(spark, data_dir, expected, plan, statement):

@@ -18,10 +18,10 @@ from millrace.operators.decode import decode_changes
 from millrace.operators.topic_profiles import hourly_manifest
 from millrace.operators.traffic import AUDITED_TRAFFIC, WINDOW_TRAFFIC
 from millrace.plans import scratch
-from millrace.schemas import AUDITED_USER, MEMBER, MESSAGE, MESSAGE_ID, USER
+from millrace.schemas import AUDITED_USER, MEMBER, MESSAGE, MESSAGE_ID, SALES_TABLES, USER
 from millrace.sinks.commits import CommitFolder
 from millrace.sinks.console import ConsoleSink
-from millrace.sinks.files import FileSink
+from millrace.sinks.files import FileSink, RollingJsonFolder
 from millrace.sinks.keyed import KeyedTable, Upkeep
 from millrace.sinks.lake import WindowTable, keyed_lake_table
 from millrace.sinks.logs import BatchLog
@@ -29,6 +29,8 @@ from millrace.sinks.routed import RoutedReplicas
 from millrace.sources.dataset import TABLES, Dataset
 from millrace.streaming import behavior, changes, replicas, topics, traffic, users
 from millrace.streaming.run import Pace
+from millrace.streaming.transactions import TransactionalReplica, start_transactional_replica
+from millrace.streaming.wide_table import WIDE_KEY, WIDE_LINES, start_wide_lines
 from tests.odd_tables import odd_tables
 from tests.support import Inbox, assert_same_rows, forget_executor_data, forget_last_commit
 
@@ -193,7 +195,7 @@ def test_corrected_counts(spark, ordeal, tmp_path, odd_dir, expected):
 def test_minute_traffic(spark, ordeal, tmp_path, odd_dir, expected, kind):
     sink = {
         "lake": WindowTable(scratch.scratch_table_name(spark, "traffic"), AUDITED_TRAFFIC),
-        "json": FileSink(spark, str(tmp_path / "out"), AUDITED_TRAFFIC, "json"),
+        "json": RollingJsonFolder(spark, str(tmp_path / "out"), AUDITED_TRAFFIC),
     }[kind]
     ordeal("activity_topic", lambda topic, run: traffic.start_minute_traffic(topic, sink, run))
     assert_same_rows(sink.read().drop("created_at"), expected("traffic/minute_traffic", odd_dir))
@@ -212,11 +214,11 @@ def test_fanout_keeps_all_targets_equal(spark, ordeal, odd_dir, expected):
     assert len(set(targets[2].labels())) == len(targets[2].labels()) == 3
 
 
-def test_an_unordered_replica_takes_messages_in_any_order(spark, ordeal, odd_dir, expected):
+def test_a_replica_takes_messages_in_any_order(spark, ordeal, odd_dir, expected):
     table = scratch.scratch_warehouse_table(spark, MEMBER)
 
     def job(topic, run):
-        return replicas.start_replica(topic, [table], run, "group", unordered=True)
+        return replicas.start_replica(topic, [table], run, "group")
 
     ordeal("cdc_topic", job, shuffled=True)
     assert_same_rows(table.read(), expected("replicas/final_state", odd_dir))
@@ -241,6 +243,24 @@ def test_replica_from_dump(spark, ordeal, tmp_path, odd_dir, expected):
     assert [version.label for version in table.versions()].count("dump") == 1
 
 
+def test_transactional_replica(spark, ordeal, tmp_path, odd_dir, expected):
+    replica = TransactionalReplica(spark, str(tmp_path / "out"), SALES_TABLES)
+    ordeal("txn_topic", lambda topic, run: start_transactional_replica(topic, replica, run))
+    assert_same_rows(replica.read(), expected("sales/committed_sales", odd_dir))
+
+
+@pytest.mark.parametrize("delivered", ["txn_topic", "cdc_topic"])
+def test_wide_table(spark, ordeal, tmp_path, odd_dir, expected, delivered):
+    wide = KeyedTable(spark, str(tmp_path / "out"), WIDE_LINES, WIDE_KEY)
+    whole = {name: Dataset(spark, odd_dir).topic(name) for name in ("txn_topic", "cdc_topic")}
+
+    def job(topic, run):
+        return start_wide_lines(*{**whole, delivered: topic}.values(), wide, run)
+
+    ordeal(delivered, job, shuffled=True)
+    assert_same_rows(wide.read(), expected("sales/wide_lines", odd_dir))
+
+
 def test_upserts(spark, ordeal, odd_dir, expected):
     table = scratch.scratch_database_table(spark, "users", AUDITED_USER)
     table.database.insert(table.name, Dataset(spark, odd_dir).table("user_target"))

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
 
@@ -9,7 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from millrace import filesystem
 from millrace.operators.changelog import final_effects, keyed_effects
 from millrace.operators.decode import decode_changes
 from millrace.operators.offsets import committed_positions
@@ -50,6 +54,31 @@ def test_a_failed_write_is_retried_three_times(spark, monkeypatch, failures):
     assert rows_of(table.read()) == ([] if failures > 3 else [(1, "a" * 40_000)])
 
 
+def test_changes_are_flushed_in_chunks_and_a_failed_one_is_retried_alone(spark, monkeypatch):
+    table = scratch.scratch_database_table(spark, "chunked", ROW)
+    table.database = replace(table.database, retry_pause=timedelta(0))
+    execute, attempts = Database.execute, []
+
+    def unreliable_execute(database, *statements, parameter=None):
+        if parameter is not None:
+            attempts.append((parameter, *database.values(f'SELECT COUNT(*) FROM "{table.name}"')))
+        failing = ["a statement that fails"] if len(attempts) == 2 else []
+        execute(database, *statements, *failing, parameter=parameter)
+
+    monkeypatch.setattr(Database, "execute", unreliable_execute)
+    table.merge(spark.range(2500, numPartitions=1).selectExpr("*", "'a' name", "false removed"), "b")
+    assert attempts == [(0, "0"), (1, "1000"), (1, "1000"), (2, "2000")]
+    assert table.read().count() == 2500
+
+
+def test_one_huge_key_does_not_unbalance_the_read(spark):
+    table = scratch.scratch_database_table(spark, "lopsided", ROW)
+    rows = [(key, "a") for key in (-(2**63), *range(78), 2**63 - 1)]
+    table.database.insert(table.name, frame(spark, rows, ROW))
+    assert rows_of(table.read()) == rows
+    assert rows_of(table.read().groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 8
+
+
 def test_a_transaction_is_all_or_nothing(spark):
     table = scratch.scratch_database_table(spark, "atomic", ROW)
     with pytest.raises(Py4JJavaError):
@@ -78,21 +107,64 @@ def test_mysql_statements_and_options(spark):
     options = database.table_options("a`b")
     assert (options["dbtable"], options["batchsize"], options["password"]) == ("`a``b`", "1000", "")
     assert database.dialect.apply_statements("users", "new", ["id", "name"], ["id"]) == [
-        "DELETE t FROM `users` t JOIN `new` s ON t.`id` = s.`id` WHERE s.`removed`",
+        "DELETE t FROM `users` t JOIN `new` s ON t.`id` = s.`id` "
+        "WHERE s.`chunk_no` = ? AND s.`removed`",
         "INSERT INTO `users` (`id`, `name`) SELECT s.`id`, s.`name` FROM `new` s "
-        "WHERE NOT s.`removed` ON DUPLICATE KEY UPDATE `id` = s.`id`, `name` = s.`name`",
+        "WHERE s.`chunk_no` = ? AND NOT s.`removed` "
+        "ON DUPLICATE KEY UPDATE `id` = s.`id`, `name` = s.`name`",
     ]
     with pytest.raises(ValueError, match="must start with"):
         dialect_for("jdbc:other:")
 
 
-def test_doris_loads_are_labelled_json_lines_with_a_delete_sign(spark):
-    table = DorisTable(spark, "fe.example:8030", "shop.members", "loader", "pw-123", struct_of(ROW))
-    options = table.load_options("batch_1")
+@pytest.fixture
+def doris(spark, tmp_path):
+    access = "fe.example:8030", "shop.members", "loader", "pw-123"
+    return DorisTable(spark, *access, struct_of(ROW), sent_labels=str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "complaint"),
+    [
+        ("", "", None),
+        ("`name`", "`title`", "the column name"),
+        ("UNIQUE", "DUPLICATE", "unique key"),
+        ("KEY(`id`)", "KEY(`id`, `name`)", "unique key"),
+        ("HASH(`id`)", "HASH(`name`)", "3 buckets"),
+        ("BUCKETS 3", "BUCKETS 32", "3 buckets"),
+    ],
+)
+def test_a_doris_table_needs_its_columns_key_and_buckets(doris, monkeypatch, old, new, complaint):
+    def show_create_table(database, query, column):
+        assert database.url == "jdbc:mysql://fe.example:9030"
+        assert (query, column) == ("SHOW CREATE TABLE `shop`.`members`", 2)
+        definition = (
+            "CREATE TABLE `members` (\n`id` bigint NULL,\n`name` varchar(256) NULL\n) ENGINE=OLAP\n"
+            "UNIQUE KEY(`id`)\nDISTRIBUTED BY HASH(`id`) BUCKETS 3\n"
+        )
+        return [definition.replace(old, new)]
+
+    monkeypatch.setattr(Database, "values", show_create_table)
+    with pytest.raises(ValueError, match=complaint) if complaint else nullcontext():
+        doris.prepare()
+
+
+def test_doris_gets_no_label_twice_unless_its_load_failed(spark, doris, monkeypatch):
+    changes, sent = frame(spark, [(1, "a", False)], CHANGE), []
+    with pytest.raises(Py4JJavaError, match="doris"):
+        doris.merge(changes, "first")
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: sent.append(options))
+    for label in ("first", "second", "first"):
+        replace(doris).merge(changes, label)
+    assert [options["doris.sink.label.prefix"] for options in sent] == ["cdc_first", "cdc_second"]
+
+
+def test_doris_loads_are_labelled_json_lines_with_a_delete_sign(doris):
+    options = doris.load_options("batch_1")
     assert options["doris.sink.label.prefix"] == "cdc_batch_1"
     assert options["doris.write.fields"] == "id,name,__DORIS_DELETE_SIGN__"
     assert options["doris.sink.properties.read_json_by_line"] == "true"
-    assert "pw-123" not in repr(table)
+    assert "pw-123" not in repr(doris)
 
 
 def test_a_warehouse_table_must_exist_and_fit(spark, tmp_path):
@@ -117,6 +189,16 @@ def test_a_label_is_loaded_once_into_three_buckets(spark, tmp_path):
     assert {"id": 1, "name": None, "delete_sign": 1} in lines
 
 
+def test_loads_are_listed_only_once(spark, tmp_path, monkeypatch):
+    table, changes = LoadFolder(spark, str(tmp_path), ROW), frame(spark, [(1, "a", False)], CHANGE)
+    table.merge(changes, "first")
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "glob")
+        for label in ("second", "first", "third"):
+            table.merge(changes, label)
+    assert table.labels() == ["cdc_first", "cdc_second", "cdc_third"]
+
+
 def test_a_replica_sets_keyless_rows_aside_and_commits_positions(spark, run, tmp_path, caplog):
     inbox, table = Inbox(spark, tmp_path), KeyedTable(spark, run.path("out"), ROW)
     values = [change("c", after=(1, "a")), change("c", after=(None, "nobody")), "junk"]

@@ -11,7 +11,7 @@ from millrace.operators.groups import broadcast_if_small
 from millrace.plans import behavior, changes, replicas, scratch, topics, traffic, users
 from millrace.schemas import MESSAGE
 from millrace.session import scoped_settings
-from millrace.sources.dataset import BATCH_BYTES_SETTING
+from millrace.sources.files import BATCH_BYTES_SETTING
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_same_rows
 
@@ -34,7 +34,7 @@ def plan_of(result):
         (changes.cdc_schema_drift, 1),
         (changes.cdc_lag_percentiles, 1),
         (traffic.minute_traffic, 2),
-        (changes.cdc_chain_breaks, 2),
+        (changes.cdc_chain_breaks, 3),
         (changes.cdc_key_collisions, 2),
         (traffic.traffic_rollup_levels, 3),
     ],

@@ -50,8 +50,11 @@ def test_kafka_options(spark):
         "subscribe": "changes",
         "startingOffsets": "earliest",
         "kafka.group.id": "replica",
+        "maxOffsetsPerTrigger": str(2_000_000 * spark.sparkContext.defaultParallelism),
         "minPartitions": "64",
     }
+    assert "maxOffsetsPerTrigger" not in topic.in_order().reader_options("latest")
+    assert replace(topic, keeps_order=True).in_order().bounded
     assert "kafka.group.id" not in topic.reader_options("latest")
 
 

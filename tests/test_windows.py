@@ -15,7 +15,7 @@ from millrace.sinks.files import FileSink
 from millrace.sinks.logs import BatchLog
 from millrace.sources.dataset import TABLES
 from millrace.streaming.behavior import EVENT_COUNTS, start_event_counts
-from millrace.streaming.clock import stop_after_first_window
+from millrace.streaming.clock import stop_once_idle
 from millrace.streaming.run import Pace, running
 from millrace.streaming.traffic import SESSIONS, start_minute_traffic, start_sessions
 from tests.support import Inbox, arrow_table, message, rows_of, second
@@ -25,9 +25,10 @@ def event(user, at, category=1):
     return user, 1, category, "view", second(at)
 
 
-def test_rows_are_late_only_once_their_window_has_closed(spark, run, tmp_path, capsys):
+def test_rows_are_late_only_once_their_window_has_closed(spark, run, tmp_path):
     inbox = Inbox(spark, tmp_path, BEHAVIOR)
-    console = ConsoleSink(BatchLog(spark, run.path("out"), EVENT_COUNTS))
+    screen = tmp_path / "screen"
+    console = ConsoleSink(BatchLog(spark, run.path("out"), EVENT_COUNTS), str(screen))
     first_window = [(1, second(0), 2), (2, second(0), 1), (4, second(0), 1)]
     deliveries = [
         ([event(1, 1), event(1, 1), event(2, 9.999), event(3, 10), event(9, 13, 6)], []),
@@ -42,7 +43,7 @@ def test_rows_are_late_only_once_their_window_has_closed(spark, run, tmp_path, c
             inbox.deliver(events)
             query.processAllAvailable()
             assert rows_of(console.copy.read(), "user_id", "window_start", "cnt") == written
-    assert capsys.readouterr().out.count("|view") == 4
+    assert screen.read_text().count('"behavior":"view"') == 4
 
 
 @pytest.mark.parametrize("atomic_moves", [True, False])
@@ -77,7 +78,7 @@ def test_the_wall_clock_closes_a_window_while_the_topic_is_idle(spark, run, tmp_
     inbox.deliver([message(offset, value) for offset, value in enumerate(values)])
     size, continuous = timedelta(seconds=2), replace(run, pace=Pace.CONTINUOUS)
     query = start_minute_traffic(inbox.topic(), sink, continuous, wall_clock=True, size=size)
-    stop_after_first_window(query, size)
+    stop_once_idle(query, size)
     [row] = sink.read().collect()
     assert (row.record_count, row.unique_users) == (4, 2)
     assert row.window_start + size == row.window_end <= row.created_at
