@@ -95,7 +95,7 @@ def collinear_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 def align_chain(
     words: list[int], source: list[int], chain: Sequence[Match], min_similarity: float
 ) -> Iterator[Alignment]:
-    """Fill a chain's gaps by edit distance, break it where they cost too much, and extend the ends."""
+    """Fill a chain's gaps by edit distance, break it at costly ones, and extend the ends."""
     chain = [m for m in chain if words[m.start : m.end] == source[m.source_start : m.source_end]]
     gaps = [
         edit_distance(words[a.end : b.start], source[a.source_end : b.source_start], MAX_GAP_EDITS)

@@ -39,7 +39,8 @@ def format_conversations(
     rendered = F.concat(F.lit(ROLE), escape(F.col("role")), F.lit(TEXT), "text", F.lit(END))
     end = F.sum(F.length("rendered")).over(so_far) + (len(BEGIN) - len(END))
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    turn = F.struct("position", "rendered", F.when(F.col("role") == trained_role, span).alias("span"))
+    trained = F.when(F.col("role") == trained_role, span).alias("span")
+    turn = F.struct("position", "rendered", trained)
     return (
         best_paths(messages, paths_per_tree)
         .withColumn("text", escape(F.col("text")))

@@ -69,7 +69,7 @@ class Scheme:
     """The partitions of the bits, and what it takes to estimate candidates in them.
 
     Each partition consists of pieces of a few bits. ``shares[p][s][v, d]`` is the share of all
-    ``count`` fingerprints whose piece ``s`` of partition ``p`` is at distance ``d`` from value ``v``.
+    ``count`` fingerprints whose piece ``s`` of partition ``p`` is at distance ``d`` from ``v``.
     """
 
     max_distance: int
@@ -87,7 +87,7 @@ class Scheme:
         size = 2**_HISTOGRAM_BITS
 
         def histograms(values: np.ndarray) -> np.ndarray:
-            return np.stack([np.bincount(_extract(values, bits), minlength=size) for bits in pieces])
+            return np.stack([np.bincount(_extract(values, own), minlength=size) for own in pieces])
 
         shares = iter(_summed(fingerprints, histograms, len(pieces) * size).reshape(-1, size))
         tables = [

@@ -71,7 +71,7 @@ def outranks(
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Multiply exactly: in floating point, and in unbounded integers for vectors too large for that.
+    """Multiply exactly: in floating point, or in unbounded integers where that would round.
 
     Results beyond 64 bits stop at the largest long, with their sign.
     """
@@ -88,7 +88,11 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _insert(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    new_scores: np.ndarray,
+    new_ids: np.ndarray,
 ) -> None:
     k, touched = scores.shape[1], np.unique(rows)
     rows = np.concatenate([touched.repeat(k), rows])

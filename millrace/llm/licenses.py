@@ -45,7 +45,9 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     @classmethod
-    def guaranteeing(cls, similarity: float, recall: float, max_hashes: int = MAX_HASHES) -> Banding:
+    def guaranteeing(
+        cls, similarity: float, recall: float, max_hashes: int = MAX_HASHES
+    ) -> Banding:
         """Choose the most rows, within ``max_hashes``, at which such sets collide often enough.
 
         The guarantee comes first: single rows get as many bands as it takes.
@@ -69,7 +71,9 @@ def least_similarity(shingles: int, min_containment: float) -> float:
     return intact / (WINDOW + fragment - intact)
 
 
-def template_table(spark: SparkSession, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+def template_table(
+    spark: SparkSession, notices: Mapping[str, Sequence[str]] = NOTICES
+) -> DataFrame:
     """Return ``notices`` as rows of ``license`` and ``template``."""
     rows = [
         F.struct(F.lit(name).alias("license"), F.lit(text).alias("template"))
@@ -104,10 +108,8 @@ def scan_licenses(
         default=FRAGMENT / WINDOW,
     )
     candidates = _retrieve(docs, templates, Banding.guaranteeing(similarity, recall))
-    wanted = F.array_distinct(_shingles(F.col("template")))
-    containment = let(
-        wanted, lambda each: F.size(F.array_intersect(_shingles(F.col("text")), each)) / F.size(each)
-    )
+    wanted, present = F.array_distinct(_shingles(F.col("template"))), _shingles(F.col("text"))
+    containment = let(wanted, lambda each: F.size(F.array_intersect(present, each)) / F.size(each))
     return (
         docs.join(candidates, "doc")
         .join(broadcast_if_small(templates), "template_id")

@@ -177,7 +177,7 @@ def _chains(matches: DataFrame) -> DataFrame:
 
 
 def _merge_overlaps(batch: pa.RecordBatch, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join matches that touch on one diagonal. Return the pair of each, and its ``Match`` fields."""
+    """Join matches that touch on one diagonal. Return each one's pair and ``Match`` fields."""
     start, source_start, length = (batch[name].to_numpy() for name in Match._fields)
     lane = owners(np.diff(run_starts(pair, source_start - start), append=len(pair))) << 32
     reach = np.maximum.accumulate(lane + start + length)
@@ -257,7 +257,8 @@ def _without(text: Column, passages: Column) -> Column:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         def remainder(row: int, own: list[dict]) -> str:
             words = Words.of(texts[row : row + 1])
-            places, is_kept = np.append(words.starts, len(words.data)), np.ones_like(words.data, bool)
+            places = np.append(words.starts, len(words.data))
+            is_kept = np.ones(len(words.data), bool)
             for span in own:
                 is_kept[places[span["start"]] : places[span["end"]]] = False
             return words.data[is_kept].tobytes().decode()

@@ -105,7 +105,7 @@ def _verdict(model: LikelihoodRatio, min_score: float) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, "")),
+            "n_symbols": F.length(text) - F.length(F.regexp_replace(text, _SYMBOLS, "")),
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words, hashes),
         }

@@ -66,7 +66,7 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token files, and return the place and checksum of each as read back."""
+    """Write all documents as token files, and return each one's place and checksum as read back."""
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"), end_id=0)
     folder = new_folder(spark, "token-files")
     token_files.write_token_files(table(spark, data_dir, "documents"), tokenizer, folder)

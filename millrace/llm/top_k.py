@@ -1,9 +1,9 @@
 """Exact search for the largest inner products, with one KD-tree per shard of the vectors.
 
 Vectors are dealt by hash into shards and queries into blocks, both of bounded size, and a task
-searches one shard for one block. The shards are taken in waves that grow eightfold. Each wave starts
-from every query's kth best score so far, which prunes its trees from the first node on and keeps
-the hits that are shuffled at a few times k per query and wave.
+searches one shard for one block. The shards are taken in waves that grow eightfold. Each wave
+starts from every query's kth best score so far, which prunes its trees from the first node on and
+keeps the hits that are shuffled at a few times k per query and wave.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def top_inner_products(
     """
     spark = vectors.sparkSession
     ship_library(spark)
-    distinct = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query"))
+    distinct = queries.groupBy("vec_id").agg(F.min("vector")).toDF("query_id", "query")
     shards = math.ceil(vectors.count() / shard_rows)
     vectors = vectors.select("vec_id", "vector", _dealt(shards, "vec_id", "vector").alias("shard"))
     best = spark.createDataFrame([], f"{_HITS}, rank_no int").limit(0)
@@ -76,7 +76,9 @@ def _dealt(count: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(max(count, 1))).cast("int")
 
 
-def _search(queries: DataFrame, blocks: int, vectors: DataFrame, shards: range, k: int) -> DataFrame:
+def _search(
+    queries: DataFrame, blocks: int, vectors: DataFrame, shards: range, k: int
+) -> DataFrame:
     """Search some shards for all queries. A query's ``score`` and ``vec_id`` are what to beat."""
 
     def each_of(numbers: range) -> Column:

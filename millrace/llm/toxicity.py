@@ -49,7 +49,8 @@ class Windows:
     def of(cls, texts: Spelled) -> Windows:
         counts = (np.diff(texts.offsets) - WINDOW_WORDS + STRIDE - 1).clip(0) // STRIDE + 1
         text = owners(counts)
-        return cls(texts, offsets_of(counts), text, texts.offsets[text] + STRIDE * ranges(0, counts))
+        starts = texts.offsets[text] + STRIDE * ranges(0, counts)
+        return cls(texts, offsets_of(counts), text, starts)
 
     def words(self, windows: np.ndarray) -> np.ndarray:
         """Return the distinct-word numbers by step and window, with -1 for a blank."""
@@ -91,8 +92,8 @@ class ToxicityModel:
 
         The sample has at most ``sample_texts`` whole texts and ``sample_bytes`` bytes, a third of
         either for toxic ones. It is chosen by hash, so it does not depend on partitioning. Copies
-        of a text count once, as toxic if any label says so. Null labels and ids are ignored. Without
-        a toxic example, the model rejects nothing.
+        of a text count once, as toxic if any label says so. Null labels and ids are ignored.
+        Without a toxic example, the model rejects nothing.
         """
         toxic, clean = _sample(ids_and_texts(docs), labels, sample_texts, sample_bytes)
         random = np.random.default_rng(seed)

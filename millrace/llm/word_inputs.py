@@ -28,9 +28,9 @@ _CONFIDENCE_Z = 3.0
 class Spelled:
     """Texts as numbers of distinct words, and these words as weighted features.
 
-    Text ``t`` has the ``words`` from ``offsets[t]`` on. Distinct word ``w`` has the ``features`` and
-    ``weights`` from ``feature_offsets[w]`` on. A feature is a 64-bit key, odd for a word and even
-    for an n-gram, until ``Vocabulary.restrict`` makes it a row of the embeddings.
+    Text ``t`` has the ``words`` from ``offsets[t]`` on. Distinct word ``w`` has the ``features``
+    and ``weights`` from ``feature_offsets[w]`` on. A feature is a 64-bit key, odd for a word and
+    even for an n-gram, until ``Vocabulary.restrict`` makes it a row of the embeddings.
     """
 
     offsets: np.ndarray
@@ -92,8 +92,8 @@ class Vocabulary:
         """Keep the most common words and the features that speak most for the positive class.
 
         The first component of each embedding starts as that evidence, from 0 to 1: a lower
-        confidence bound on the feature's positive share, above that of all features. Labels of whole
-        texts would be too weak a signal to find a few telling words from a random start.
+        confidence bound on the feature's positive share, above that of all features. Labels of
+        whole texts would be too weak a signal to find a few telling words from a random start.
         """
         keys, positives, positive_total = _repeated_features(positive)
         negatives, total = np.zeros(len(keys)), positive_total

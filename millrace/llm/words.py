@@ -19,7 +19,7 @@ _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB1331
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``offsets[t]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` begins with word ``offsets[t]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -60,7 +60,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash each run of ``width`` consecutive hashes, at a cost that does not depend on ``width``."""
+    """Hash each run of ``width`` consecutive hashes, at the same cost for any ``width``."""
     count = max(0, len(hashes) - width + 1)
     powers = np.full(len(hashes), _GOLDEN, np.uint64).cumprod()
     inverses = np.full(count, pow(_GOLDEN, -1, 2**64), np.uint64).cumprod()

@@ -7,7 +7,7 @@ from millrace.llm import chat_format, reply_trees
 from tests.llm.corpus import in_any_order
 from tests.support import frame, rows_of
 
-MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
@@ -24,8 +24,8 @@ def test_the_best_paths_of_random_trees(spark):
         paths.sort(key=lambda path: (-mean(scores[n] or 0 for n in path), -len(path), path[-1]))
         for branch, path in enumerate(paths[:3], 1):
             wanted += [(tree, branch, position, n) for position, n in enumerate(path)]
-    messages = frame(spark, rows, MESSAGES).selectExpr("*", "1 node", "2 up", "3 length", "4 branch")
-    found = reply_trees.best_paths(messages, 3).select("tree_id", "branch", "position", "message_id")
+    trees = frame(spark, rows, MESSAGES).selectExpr("*", "1 node", "2 up", "3 length", "4 branch")
+    found = reply_trees.best_paths(trees, 3).select("tree_id", "branch", "position", "message_id")
     assert in_any_order(found.collect()) == in_any_order(wanted)
 
 
@@ -63,7 +63,8 @@ def test_any_turns_read_back_exactly(spark):
     long = "word " * 100_000
     rows += [(200, 5, "user", None), (200, None, None, "a"), *2 * [(200, 5, "assistant", long)]]
     talks[200] = [("", "a"), ("assistant", long), ("assistant", long), ("user", "")]
-    turns = frame(spark, draw.sample(rows, len(rows)), TURNS).selectExpr("*", "1 score", "2 tree_id")
+    draw.shuffle(rows)
+    turns = frame(spark, rows, TURNS).selectExpr("*", "1 score", "2 tree_id")
     formatted = chat_format.format_conversations(reply_trees.threads_as_trees(turns))
     found = chat_format.read_back(formatted).collect()
     assert {row.tree_id: list(map(tuple, row.turns)) for row in found} == talks

@@ -24,8 +24,10 @@ def test_the_scan_finds_what_comparing_everything_finds(spark):
         edited[len(edited) // 2] = "changed"
         for shift in range(7):
             quote = " ".join(edited) if shift == 3 else notice.upper().replace(" ", " \n")
-            rows.append((len(rows) + 100, f"{text_of(shift, shift)} {quote} {text_of(1, shift % 3)}"))
-    rows += [rows[-1], (None, "All rights reserved."), (99, text_of(2, 20_000) + " CC0 1.0 Universal")]
+            before, after = text_of(shift, shift), text_of(1, shift % 3)
+            rows.append((len(rows) + 100, f"{before} {quote} {after}"))
+    rows += [rows[-1], (None, "All rights reserved.")]
+    rows += [(99, text_of(2, 20_000) + " CC0 1.0 Universal")]
     wanted = {}
     for doc_id, own in [(doc_id, shingles(text)) for doc_id, text in rows]:
         for name, notice in TEMPLATES:
@@ -52,7 +54,8 @@ def test_related_licenses_are_told_apart(spark):
 def test_the_bands_keep_their_guarantee(similarity):
     banding = licenses.Banding.guaranteeing(similarity, 0.999)
     fewer = licenses.Banding(banding.bands - 1, banding.rows)
-    assert fewer.collision_probability(similarity) < 0.999 <= banding.collision_probability(similarity)
+    assert fewer.collision_probability(similarity) < 0.999
+    assert banding.collision_probability(similarity) >= 0.999
     assert (banding.rows > 1) == (similarity >= 0.4)
 
 

@@ -35,7 +35,7 @@ def test_edit_distance(one, other, limit):
 
 
 @many_examples
-@given(st.lists(st.builds(Match, st.integers(0, 99), st.integers(0, 99), st.integers(1, 9)), min_size=1))
+@given(st.lists(st.builds(Match, *2 * [st.integers(0, 99)], st.integers(1, 9)), min_size=1))
 def test_the_first_chain_is_the_best_and_all_matches_are_used(matches):
     def gap(a, b):
         gaps = b.start - a.end, b.source_start - a.source_end
@@ -120,10 +120,11 @@ def test_reported_passages_are_as_similar_as_they_say(spark, planted):
 
 def test_repeated_rows_get_the_same_cut_and_other_bytes_stay(spark):
     passage = "\n".join(prose(1, 60))
-    rows = [(1, passage), (2, f" é\t{passage}\n\nend "), (2, f" é\t{passage}\n\nend "), (None, passage)]
+    rows = [(1, passage), (None, passage), *2 * [(2, f" é\t{passage}\n\nend ")]]
     cut = passages.remove_repeated_passages(documents(spark, rows), report_in="found")
     wanted = [(1, passage, []), (None, passage, []), *2 * [(2, " é\tend ", [1])]]
-    assert in_any_order(cut.select("doc_id", "text", "found.start").collect()) == in_any_order(wanted)
+    found = cut.select("doc_id", "text", "found.start").collect()
+    assert in_any_order(found) == in_any_order(wanted)
 
 
 def test_no_documents(spark):

@@ -33,7 +33,9 @@ def near_pairs(values, distance):
     return values[np.argwhere(np.bitwise_count(values[:, None] ^ values) <= distance)].tolist()
 
 
-@pytest.mark.parametrize(("distance", "partitions", "tile_rows"), [(4, 3, 40), (4, 2, 4096), (1, 3, 40)])
+@pytest.mark.parametrize(
+    ("distance", "partitions", "tile_rows"), [(4, 3, 40), (4, 2, 4096), (1, 3, 40)]
+)
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, partitions, tile_rows):
     monkeypatch.setattr(hamming, "_partition_count", lambda *_: partitions)
     draw, values = random.Random(distance), {0, 2**64 - 1}
@@ -87,7 +89,8 @@ def corpus():
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = components(prints, near_pairs(set(prints), 4))
     named = [(row[0], own) for row, own in zip(rows, prints) if row[0] is not None]
-    firsts = [min((n for n, other in named if other in groups[own]), default=None) for own in prints]
+    reachable = ([key for key, other in named if other in groups[own]] for own in prints)
+    firsts = [min(ids, default=None) for ids in reachable]
     return rows, prints, firsts, len(set(map(id, groups.values())))
 
 

@@ -140,7 +140,7 @@ def test_token_files_hold_every_id_in_order(spark, tmp_path, count):
     assert order == sorted(order, key=lambda doc_id: (doc_id is not None, doc_id))
 
     files = sorted(tmp_path.glob("tokens/*/*.parquet"))
-    assert [at for file in files for at in pq.ParquetFile(file).read()["start"].to_pylist()] == starts
+    assert sum((pq.ParquetFile(file).read()["start"].to_pylist() for file in files), []) == starts
     assert len(files) > 3 or not count
     frequent = sorted(Counter(sum(ids, [])).items(), key=lambda entry: (-entry[1], entry[0]))
     ranks = spark.read.parquet(str(tmp_path / "ranks")).orderBy("rank").collect()
