@@ -30,7 +30,7 @@ def forecast_minutes(minute_counts: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the minutes before ``cutoff``, and predict each later one from those before it.
 
     The model works on square roots of counts, whose noise does not grow with the traffic. If no
-    minute lies before ``cutoff`` there is nothing to fit, and it predicts the previous minute's count.
+    minute lies before ``cutoff`` there is nothing to fit, and it repeats the previous count.
     """
     examples = materialize(_examples(_without_gaps(minute_counts)), "forecast")
     training = examples.where(F.col("window_start") < at(cutoff))

@@ -57,7 +57,7 @@ def effect_array(changes: DataFrame, keys: Sequence[str]) -> Column:
 def keyed_effects(
     changes: DataFrame, keys: Sequence[str] = PRIMARY_KEY, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Return the effects that have a whole key, with the further columns ``carry`` of their change."""
+    """Return the effects that have a whole key, and ``carry`` further columns of their change."""
     return _one_row_each(changes, effect_array(changes, keys), carry).where(all_present(keys))
 
 

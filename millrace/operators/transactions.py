@@ -20,7 +20,7 @@ _END_NUMBER = 0
 
 
 def numbered_parts(parsed: DataFrame, *carry: str) -> DataFrame:
-    """Return the candidates for entries by their ``number``, and for ends as number 0 with ``size``.
+    """Return possible entries by their ``number``, and possible ends as number 0 with a ``size``.
 
     ``parsed`` comes from ``parse_changes`` with transactions.
     """
@@ -49,7 +49,7 @@ def within_size(firsts: DataFrame) -> DataFrame:
 
 
 def progress(parts: DataFrame) -> DataFrame:
-    """Return per transaction its ``size``, its ``received`` entries and ``completed_at`` or null."""
+    """Return per transaction its ``size``, the entries ``received``, and any ``completed_at``."""
     size, received = F.max("size"), F.count_if(F.col("number") != _END_NUMBER)
     completed_at = F.when(received == size, F.max("arrived_at"))
     return parts.groupBy("txn_id").agg(
@@ -67,7 +67,8 @@ def audit_transactions(parsed: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_arrived_at"),
     )
     parts = within_size(materialize(first_parts(numbered_parts(messages)), "entries"))
-    successors = parts.where(F.col("number") < F.col("size")).withColumn("number", F.col("number") + 1)
+    number = F.col("number")
+    successors = parts.where(number < F.col("size")).withColumn("number", number + 1)
     gaps = (
         successors.join(parts.select(*PART), list(PART), "left_anti")
         .groupBy("txn_id")

@@ -192,7 +192,8 @@ def cdc_replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(final_state(keyed_effects(changes)), "replica")
 
     values = table.schema.names[1:]
-    events = decode_changes(repair_replica(table, dump, run, "export", MEMBERS_TABLE).read(), MEMBER)
+    written = repair_replica(table, dump, run, "export", MEMBERS_TABLE)
+    events = decode_changes(written.read(), MEMBER)
     key = F.coalesce("after.id", "before.id").alias("id")
     rows = table.read().select("id", F.lit(True).alias("is_live"), *values)
     repairs = events.select(key, "op", *flatten("before", values))

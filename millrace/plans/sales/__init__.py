@@ -15,7 +15,7 @@ from millrace.streaming.wide_table import WIDE_KEY, WIDE_LINES, start_wide_lines
 
 
 def cdc_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every source transaction: whether and when it arrived whole, and what it lacks."""
+    """Account for every source transaction: if and when it arrived whole, and what it lacks."""
     messages = Dataset(spark, data_dir).topic(SALES_TOPIC).read()
     return audit_transactions(parse_changes(messages, "id bigint", transactions=True))
 
@@ -25,7 +25,8 @@ def cdc_transactional_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, run = Dataset(spark, data_dir).ordered_topic(SALES_TOPIC), Run.scratch(spark, "sales")
     replica = TransactionalReplica(spark, run.path("out"), SALES_TABLES)
     start_transactional_replica(topic, replica, run).awaitTermination()
-    return replica.read()
+    fields = "member_id", "status", "order_id", "item_id", "quantity", "amount_cents"
+    return replica.read().select("source_table", "id", *fields, "txn_id", "completed_at")
 
 
 def cdc_joined_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

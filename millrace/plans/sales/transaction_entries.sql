@@ -16,6 +16,7 @@ WITH sized AS (
     FROM sized
 )
 SELECT *, CASE WHEN count(*) FILTER (is_entry) OVER txn = size
-               THEN greatest(ended_at, max(arrived_at) FILTER (is_entry) OVER txn) END AS completed_at
+               THEN greatest(ended_at, max(arrived_at) FILTER (is_entry) OVER txn)
+          END AS completed_at
 FROM flagged
 WINDOW txn AS (PARTITION BY txn_id)

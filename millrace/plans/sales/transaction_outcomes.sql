@@ -13,7 +13,7 @@ SELECT txn_id,
             ELSE 'complete' END AS outcome,
        has_begin, size AS expected_changes, len(received) AS received_changes,
        CASE WHEN outcome = 'missing_changes'
-            THEN list_min([n FOR n IN range(1, len(received) + 2) IF NOT list_contains(received, n)])
+            THEN list_min([n FOR n IN range(1, len(received) + 2) IF NOT list_has(received, n)])
        END AS first_missing,
        first_arrived_at, completed_at
 FROM gathered

@@ -1,4 +1,4 @@
--- Records and distinct users per minute around a redeployment at midnight, and the run that saw them.
+-- Records and distinct users per minute around a redeployment at midnight, and their run.
 -- uses: traffic/activity
 SELECT date_trunc('minute', arrived_at) AS window_start,
        window_start + INTERVAL 1 MINUTE AS window_end,

@@ -55,7 +55,7 @@ class CommitFolder:
         self._made_here[name] = made_here
 
     def discard(self, name: str) -> bool:
-        """Remove a write if this object made it, and tell whether it did. Others are logged once."""
+        """Remove a write if this object made it, and tell whether it did. Log any other, once."""
         if name not in self._made_here:
             if name not in self._reported:
                 log.warning("%s/%s is from an earlier run and no longer needed", self._path, name)

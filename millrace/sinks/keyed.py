@@ -208,7 +208,8 @@ class KeyedTable(SnapshotTable, KeyedTarget):
         if not self._is_bucketed(kind):
             return super()._writer(kind, rows, large_files)
         bucket = self.buckets.name(max(1, math.ceil(rows.count() / self.buckets.rows)))
-        return parquet_writer(rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET), [_BUCKET])
+        bucketed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        return parquet_writer(bucketed, [_BUCKET])
 
     def _folders_with(self, wanted: DataFrame, versions: Sequence[Version]) -> list[str]:
         """Return the folders that can hold ``wanted`` rows. Each version is listed only once."""

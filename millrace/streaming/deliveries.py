@@ -41,7 +41,7 @@ class Deliveries:
 
     @classmethod
     def by_offset(cls, messages: DataFrame, per_partition: int) -> Deliveries:
-        """Make deliveries of each partition's next ``per_partition`` messages, as a broker would."""
+        """Deliver each partition's next ``per_partition`` messages, like a rate-limited broker."""
         partitions = Timeline(["partition_no"], ["msg_offset"], offset_block("msg_offset"))
         counted = partitions.with_running_total(messages, F.lit(1), "messages_so_far")
         return cls(counted, F.ceil(F.col("messages_so_far") / per_partition))

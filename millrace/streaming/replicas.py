@@ -1,7 +1,8 @@
 """Jobs that keep keyed tables in step with a change topic, read from its earliest offsets.
 
-Each key's newest change, deletes included, is kept in Spark's state store. So micro-batches may come
-in any order, an overtaken change neither overwrites nor revives a row, and no job reads its target.
+Each key's newest change, deletes included, is kept in Spark's state store. So micro-batches may
+come in any order, an overtaken change neither overwrites nor revives a row, and no job reads its
+target.
 """
 
 from __future__ import annotations

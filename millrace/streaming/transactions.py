@@ -53,7 +53,7 @@ class TransactionalReplica:
         self._table.prepare()
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        """Apply changes in one commit. Each has its ``log_pos``, ``txn_id`` and ``completed_at``."""
+        """Apply changes in one commit. They have ``log_pos``, ``txn_id`` and ``completed_at``."""
         ours = changes.where(F.col("source_table").isin(*self.tables))
         effects = (
             keyed_effects(ours, self.keys, carry=["log_pos", *struct_of(_ORIGIN).names])
@@ -67,7 +67,7 @@ class TransactionalReplica:
             self._table.merge(as_upserts(winners), label)
 
     def read(self) -> DataFrame:
-        """Return the live rows of all tables as of one commit, each with the transaction behind it."""
+        """Return the live rows of all tables as of one commit, each with its transaction."""
         return self._table.read().where(~F.col("is_deleted")).select(*self._shown.names)
 
     def _if_declared(self, name: str) -> Column:

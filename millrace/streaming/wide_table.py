@@ -70,7 +70,8 @@ def start_wide_lines(sales: Topic, accounts: Topic, wide: KeyedTarget, run: Run)
     sales_row = all_columns([_ORDER, ORDER_LINE])
     sold = usable_changes(parse_changes(sales.stream(), sales_row, transactions=True))
     sold = sold.where(F.col("source_table").isin(ORDERS_TABLE, LINES_TABLE))
-    joined = decode_changes(accounts.stream(), _MEMBER).where(F.col("source_table") == MEMBERS_TABLE)
+    joined = decode_changes(accounts.stream(), _MEMBER)
+    joined = joined.where(F.col("source_table") == MEMBERS_TABLE)
     effects = keyed_effects(sold, carry=["log_pos"]).unionByName(
         keyed_effects(joined), allowMissingColumns=True
     )

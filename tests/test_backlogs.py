@@ -61,7 +61,9 @@ def shuffled_dir(spark, tmp_path_factory):
 
 
 @for_each(LIMITED_PLANS)
-def test_five_batches_give_the_same_rows(spark, shuffled_dir, odd_dir, expected, monkeypatch, plan, statement):
+def test_five_batches_give_the_same_rows(
+    spark, shuffled_dir, odd_dir, expected, monkeypatch, plan, statement
+):
     runs, scratch, by_range = [], Run.scratch, type(spark.range(0)).repartitionByRange
 
     def recorded_run(*arguments):
@@ -121,15 +123,17 @@ def test_a_lookup_reads_no_more_of_a_larger_table(spark, tmp_path, size):
 
 def test_a_lookup_by_another_column_follows_rows_that_move(spark, tmp_path):
     upkeep, buckets = Upkeep(max_deltas=2, fold_share=100), Buckets(["owner"], rows=5)
-    table = KeyedTable(spark, str(tmp_path), "id bigint, owner bigint", upkeep=upkeep, buckets=buckets)
+    row = "id bigint, owner bigint"
+    table = KeyedTable(spark, str(tmp_path), row, upkeep=upkeep, buckets=buckets)
     table.replace(spark.range(40).selectExpr("id", "id div 4 owner"), "start")
-    for label, row in {"move": (0, 9, False), "delete": (1, 0, True), "add": (50, 0, False)}.items():
-        table.merge(frame(spark, [row], "id bigint, owner bigint, removed boolean"), label)
+    for label, *values in [("move", 0, 9, False), ("delete", 1, 0, True), ("add", 50, 0, False)]:
+        table.merge(frame(spark, [values], f"{row}, removed boolean"), label)
     assert rows_of(table.look_up(spark.range(1).toDF("owner")), "id") == [(2,), (3,), (50,)]
 
 
 def test_a_lookback_analyzes_only_the_keys_that_are_due(spark, run, tmp_path):
-    inbox, output, analyzed = Inbox(spark, tmp_path, BEHAVIOR), BatchLog(spark, run.path("out"), BEHAVIOR), []
+    inbox, output = Inbox(spark, tmp_path, BEHAVIOR), BatchLog(spark, run.path("out"), BEHAVIOR)
+    analyzed = []
     due = F.col("ts") + timedelta(seconds=10)
 
     def analyze(rows):
@@ -151,10 +155,12 @@ def test_a_burst_of_one_key_spreads_over_the_tasks(spark, unadapted):
     assert totals.where("total != msg_offset + 1").isEmpty()
     assert totals.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 600
 
-    flood = spark.range(2**19).selectExpr("7 key", arrival.replace("id div 3", "0"), "0 partition_no", "id msg_offset")
+    at_once = arrival.replace("id div 3", "0")
+    flood = spark.range(2**19).selectExpr("7 key", at_once, "0 partition_no", "id msg_offset")
     linked = timeline.with_previous(flood, "msg_offset", "previous")
     is_right = F.coalesce("previous", F.lit(-1)) == F.col("msg_offset") - 1
-    tasks = [n for _, n in linked.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()]
+    per_task = linked.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
+    tasks = [count for _, count in per_task.collect()]
     assert sum(tasks) == 2**19 and max(tasks) < 0.6 * 2**19
 
 
@@ -162,7 +168,7 @@ def test_committed_positions_do_not_pile_up(spark, run):
     offsets = group_offsets(run)
     offsets.upkeep = Upkeep(max_deltas=2)
     for batch in range(12):
-        read = spark.range(1).selectExpr("'t' topic", f"{batch % 2}L partition_no", f"{batch}L msg_offset")
-        commit_positions(read, "group", offsets, f"batch{batch}")
+        read = frame(spark, [message(batch, None, partition=batch % 2)], MESSAGE)
+        commit_positions(read.withColumn("topic", F.lit("t")), "group", offsets, f"batch{batch}")
     assert rows_of(offsets.read(), "partition_no", "next_offset") == [(0, 11), (1, 12)]
     assert len(offsets.versions()) <= 6

@@ -1,4 +1,4 @@
-"""Plans on a few made-up rows that lie exactly on their boundaries, with results written by hand."""
+"""Plans on a few made-up rows that lie exactly on their boundaries, with hand-written results."""
 
 import pyarrow.parquet as pq
 import pytest

@@ -109,7 +109,7 @@ def test_one_read_feeds_three_replicas(spark, job, inbox, lake, tmp_path):
 
 
 def test_compaction_names_the_folders_of_earlier_runs(spark, job, inbox, lake, tmp_path, capsys):
-    for offset, name in ((1, "newer"), (0, "overtaken")):
+    for offset, name in ((1, "first"), (2, "newer"), (0, "overtaken")):
         inbox.deliver([message(offset, change("c", after=(1, name)))])
         assert job(f"replica-to-lake {lake}") == 0
     assert main(f"replica-compaction {lake}".split()) == 0

@@ -233,7 +233,8 @@ def test_an_orphan_file_in_the_archive_is_not_read(spark, run, tmp_path):
     [file] = root.glob("topic=one/*/part-*")
     shutil.copy(file, file.with_name("part-orphan.parquet"))
 
-    archived, copy = ArchivedTopic(spark, "one", str(root)), FileSink(spark, run.path("out"), MESSAGE)
+    archived = ArchivedTopic(spark, "one", str(root))
+    copy = FileSink(spark, run.path("out"), MESSAGE)
     copy.start(archived.stream(), replace(run, folder=run.path("reader"))).awaitTermination()
     assert rows_of(archived.read().drop("topic")) == rows_of(copy.read()) == rows
     with pytest.raises(ValueError, match="unfinished files"):
@@ -270,7 +271,8 @@ def test_an_iceberg_table_declares_its_key_and_glue_takes_an_endpoint(spark, mon
         "replica-compaction --lake-path s3://bucket.example --lake-database shop --lake-table t "
         "--glue-region region-1 --iceberg-option s3.endpoint=https://s3.example"
     )
-    name, statements = settings.lake_name_from(spark, build_parser().parse_args(arguments.split())), []
+    name = settings.lake_name_from(spark, build_parser().parse_args(arguments.split()))
+    statements = []
     assert name.catalog.settings["spark.sql.catalog.lake.s3.endpoint"] == "https://s3.example"
     assert "Glue" in name.catalog.settings["spark.sql.catalog.lake.catalog-impl"]
     monkeypatch.setattr(Catalog, "bind", lambda _: None)

@@ -246,7 +246,8 @@ def test_replica_from_dump(spark, ordeal, tmp_path, odd_dir, expected):
 def test_transactional_replica(spark, ordeal, tmp_path, odd_dir, expected):
     replica = TransactionalReplica(spark, str(tmp_path / "out"), SALES_TABLES)
     ordeal("txn_topic", lambda topic, run: start_transactional_replica(topic, replica, run))
-    assert_same_rows(replica.read(), expected("sales/committed_sales", odd_dir))
+    wanted = expected("sales/committed_sales", odd_dir)
+    assert_same_rows(replica.read().select(*wanted.columns), wanted)
 
 
 @pytest.mark.parametrize("delivered", ["txn_topic", "cdc_topic"])

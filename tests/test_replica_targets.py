@@ -66,7 +66,8 @@ def test_changes_are_flushed_in_chunks_and_a_failed_one_is_retried_alone(spark,
         execute(database, *statements, *failing, parameter=parameter)
 
     monkeypatch.setattr(Database, "execute", unreliable_execute)
-    table.merge(spark.range(2500, numPartitions=1).selectExpr("*", "'a' name", "false removed"), "b")
+    changes = spark.range(2500, numPartitions=1).selectExpr("*", "'a' name", "false removed")
+    table.merge(changes, "batch")
     assert attempts == [(0, "0"), (1, "1000"), (1, "1000"), (2, "2000")]
     assert table.read().count() == 2500
 
