@@ -1,4 +1,7 @@
-"""Token ids from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids from a vocabulary file of the ``tokenizers`` library.
+
+The vocabulary must keep letters, punctuation and white space apart, as those of GPT-2 and CLIP do.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +19,12 @@ from millrace.llm.chunks import SPACE, ChunkEncoder, enclose
 
 # The first bytes of all white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_NEVER_WHITE = np.array([byte > SPACE and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
-_PROBE = "It's  one of the 1 000 words ,\n\n of a text \t. New York"
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PRINTABLE = np.array([SPACE < byte < 127 for byte in range(256)])
+_BEGINS_WORD = _LETTER | [byte > 127 and byte not in _WIDE_SPACE_LEADS for byte in range(256)]
+_SEPARATOR = np.isin(np.arange(256), list(b" \n"))
+_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
+_PROBE = "It's  one of the 1 000 words ,\n\n of a text \t. New York.\n\nSee a.com, it says:\nend"
 
 
 @dataclass(frozen=True)
@@ -37,8 +44,9 @@ class Tokenizer:
         """Load a tokenizer, and refuse one whose tokens depend on the neighboring words."""
         definition = Path(path).read_text(encoding="utf-8")
         model = _model(definition, specials_as_text)
-        whole = np.array(model.encode(_PROBE, add_special_tokens=False).ids, TOKEN_ID)
-        if _chunk_encoder(model).encode(pa.array([_PROBE]))[0].as_py() != whole.tobytes():
+        probe = _PROBE + "".join(map(str, model.get_added_tokens_decoder().values()))
+        whole = np.array(model.encode(probe, add_special_tokens=False).ids, TOKEN_ID)
+        if _chunk_encoder(model).encode(pa.array([probe]))[0].as_py() != whole.tobytes():
             raise ValueError(f"the tokenizer in {path} does not treat words independently")
         return cls(definition, end_id, specials_as_text)
 
@@ -67,8 +75,13 @@ def _chunk_encoder(model: tokenizers.Tokenizer) -> ChunkEncoder:
     def encode_chunks(chunks: list[str]) -> list[list[int]]:
         return [each.ids for each in model.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    return ChunkEncoder(_space_before_word, encode_chunks)
+    return ChunkEncoder(_begins_chunk, encode_chunks)
 
 
-def _space_before_word(data: np.ndarray) -> np.ndarray:
-    return (data == SPACE) & np.roll(_NEVER_WHITE[data], -1)
+def _begins_chunk(data: np.ndarray) -> np.ndarray:
+    """Mark the spaces and line breaks that touch a word, and the punctuation after a letter."""
+    marks, at = np.zeros(len(data), bool), np.flatnonzero(data[1:-1] < ord("A")) + 1
+    before, here, after = data[at - 1], data[at], data[at + 1]
+    touches_word = _PRINTABLE[before] | _BEGINS_WORD[after]
+    marks[at] = (_SEPARATOR[here] & touches_word) | (_LETTER[before] & _PUNCTUATION[here])
+    return marks
