@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.cli import settings
-from millrace.maintenance import backfill_traffic, compact_traffic, daily_traffic_at
+from millrace.maintenance import backfill_traffic, compact_traffic, daily_traffic_at, repair_replica
 from millrace.operators.traffic import AUDITED_TRAFFIC
 from millrace.schemas import USER
 from millrace.sinks.console import ConsoleSink, print_rows
@@ -23,7 +23,9 @@ from millrace.streaming import topics
 from millrace.streaming.behavior import start_event_counts
 from millrace.streaming.replicas import start_replica
 from millrace.streaming.traffic import start_minute_traffic
+from millrace.streaming.transactions import TransactionalReplica, start_transactional_replica
 from millrace.streaming.users import AUDIT_COLUMN, start_upserts
+from millrace.streaming.wide_table import WIDE_KEY, WIDE_LINES, start_wide_lines
 
 
 def behavior_counts(spark: SparkSession, given: Namespace) -> StreamingQuery:
@@ -89,6 +91,28 @@ def replica_compaction(spark: SparkSession, given: Namespace) -> None:
         print(*table.expire(), sep="\n")
 
 
+def replica_repair(spark: SparkSession, given: Namespace) -> None:
+    """Make a lake replica equal to an export, and print the folder of the events that did it."""
+    table, run = _lake_table(spark, given), settings.run_from(spark, given)
+    table.prepare()
+    dump, source = spark.read.parquet(given.export), (given.lake_database, given.lake_table)
+    print(repair_replica(table, dump, run, *source).path)
+
+
+def transactional_replica(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Replicate several tables of a change topic, each source transaction whole or not at all."""
+    topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
+    replica = TransactionalReplica(spark, given.output, dict(given.table), given.key)
+    return start_transactional_replica(topic, replica, run)
+
+
+def wide_lines_to_lake(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Keep order lines joined with their order and member in a keyed lake table."""
+    sales, members = settings.topic_from(spark, given), settings.members_topic_from(spark, given)
+    wide = keyed_lake_table(settings.lake_name_from(spark, given), WIDE_LINES, WIDE_KEY)
+    return start_wide_lines(sales, members, wide, settings.run_from(spark, given))
+
+
 def archive_topic(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Copy a topic, byte for byte, into folders by topic and hour."""
     topic, run = settings.topic_from(spark, given), settings.run_from(spark, given)
@@ -167,6 +191,9 @@ COMMANDS = {
     "replica-to-warehouse": (replica_to_warehouse, *_REPLICA, settings.add_warehouse),
     "replica-fanout": (replica_fanout, *_REPLICA, *_ALL_TARGETS),
     "replica-compaction": (replica_compaction, settings.add_lake, settings.add_row),
+    "replica-repair": (replica_repair, settings.add_export, settings.add_lake, settings.add_row),
+    "transactional-replica": (transactional_replica, *_STREAM, settings.add_tables),
+    "wide-lines-to-lake": (wide_lines_to_lake, *_STREAM, settings.add_members, settings.add_lake),
     "archive-topic": (archive_topic, *_STREAM, settings.add_output),
     "quarantine-records": (quarantine_records, *_STREAM, settings.add_output),
     "quarantine-changes": (quarantine_changes, *_STREAM, settings.add_row, settings.add_output),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,17 @@ def topic_from(spark: SparkSession, given: Namespace) -> Topic:
     return KafkaTopic(spark, given.topic, given.bootstrap_servers, **shared)
 
 
+def add_members(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--members-topic", required=True, help="its name, or beside --topic-path its path"
+    )
+
+
+def members_topic_from(spark: SparkSession, given: Namespace) -> Topic:
+    place = {"path": given.members_topic} if given.topic_path else {}
+    return replace(topic_from(spark, given), name=given.members_topic, **place)
+
+
 def add_clock(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("clock")
     group.add_argument(
@@ -94,6 +106,19 @@ def add_row(parser: ArgumentParser, columns: str = MEMBER) -> None:
     group.add_argument("--key", nargs="+", default=PRIMARY_KEY, help="primary key (default: id)")
 
 
+def add_tables(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("source tables")
+    group.add_argument("--table", type=key_value, action="append", required=True, help="NAME=DDL")
+    group.add_argument("--key", nargs="+", default=PRIMARY_KEY, help="primary key (default: id)")
+    add_output(parser)
+
+
+def add_export(parser: ArgumentParser) -> None:
+    parser.add_argument("--export", required=True, help="Parquet file or folder of the true rows")
+    parser.add_argument("--checkpoint", required=True, help="new shared folder for this repair")
+    parser.set_defaults(pace=Pace.CATCH_UP.value, interval=None)
+
+
 def add_replication(parser: ArgumentParser) -> None:
     parser.add_argument("--group", help="consumer group (default: the name of the job)")
 

@@ -1,5 +1,6 @@
 """The command line, run inside the tests' session."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.cli import build_parser, main
@@ -9,7 +10,8 @@ from millrace.plans import scratch
 from millrace.schemas import AUDITED_USER, MEMBER
 from millrace.sinks.warehouse import LoadFolder
 from millrace.sources.topics import ParquetTopic
-from tests.support import Inbox, change, message, rows_of
+from millrace.streaming.transactions import TransactionalReplica
+from tests.support import Inbox, arrow_table, change, message, rows_of
 
 
 @pytest.fixture
@@ -117,6 +119,29 @@ def test_compaction_names_the_folders_of_earlier_runs(spark, job, inbox, lake, t
     assert rows_of(spark.table(f"{tmp_path.name}.rows"), "id", "name") == [(1, "newer")]
 
 
+def test_a_lake_replica_is_repaired_from_an_export(spark, job, inbox, lake, tmp_path):
+    inbox.deliver([message(0, change("c", after=(1, "surplus")))])
+    assert job(f"replica-to-lake {lake}") == 0
+    pq.write_table(arrow_table([(2, "missing", None, None)], MEMBER), tmp_path / "export")
+    repair = f"replica-repair {lake} --export {tmp_path}/export --checkpoint {tmp_path}/repair"
+    assert main(repair.split()) == 0
+    assert rows_of(spark.table(f"{tmp_path.name}.rows"), "id", "name") == [(2, "missing")]
+
+
+def test_the_jobs_on_sales(spark, job, inbox, lake, tmp_path):
+    row = {"id": 1, "order_id": 1, "member_id": 1, "name": "a"}
+    sources = [{"table": name} for name in ("order_lines", "orders", "members")]
+    inbox.deliver([message(n, change("c", after=row, source=s)) for n, s in enumerate(sources)])
+    assert job(f"wide-lines-to-lake {lake} --members-topic {inbox.folder}") == 0
+    assert rows_of(spark.table(f"{tmp_path.name}.rows"), "line_id", "member_name") == [(1, "a")]
+
+    run = f"--topic t --topic-path {inbox.folder} --checkpoint {tmp_path}/second --pace catch-up"
+    command = f"transactional-replica {run} --output {tmp_path}/out --table".split()
+    assert main([*command, "orders=id bigint"]) == 0
+    replica = TransactionalReplica(spark, f"{tmp_path}/out", {"orders": "id bigint"})
+    assert rows_of(replica.read(), "source_table", "id") == [("orders", 1)]
+
+
 def test_a_plan_runs_by_name(spark, data_dir, capsys):
     assert main(["run", "behavior.behavior_funnel", "--data", data_dir, "--preview", "5"]) == 0
     assert "|viewed|carted|bought|" in capsys.readouterr().out
