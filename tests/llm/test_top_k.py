@@ -3,11 +3,12 @@
 import math
 import random
 
+import duckdb
 import numpy as np
 import pytest
 
-from millrace.llm import kd_tree, top_k
-from tests.support import frame, rows_of
+from millrace.llm import kd_tree, queries, top_k
+from tests.support import assert_same_rows, frame, rows_of
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [1.0])]
@@ -38,14 +39,21 @@ def test_the_search_is_exact(spark, count, shard_rows):
     assert rows_of(found) == sorted(brute_force(rows, 20))
 
 
+def test_the_sample_embeddings_match_the_statement(spark, data_dir):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+    wanted = connection.sql(queries.NEAREST_VECTORS_SQL)
+    assert_same_rows(queries.nearest_vectors(spark, data_dir), wanted)
+
+
 def test_boxes_and_a_known_kth_score_prune_the_search():
     vectors = np.random.default_rng(0).integers(-64, 64, (20_000, 3))
     tree = kd_tree.build(np.arange(len(vectors)), vectors, leaf_rows=32)
-    query_ids, queries = np.full(1, -1), np.array([[40, -25, 9]])
+    query_ids, points = np.full(1, -1), np.array([[40, -25, 9]])
     scores, ids = np.full((1, 5), -kd_tree.LARGEST), np.full((1, 5), kd_tree.LARGEST)
-    assert kd_tree.search(tree, query_ids, queries, scores, ids) < len(vectors) / 20
-    assert scores[0].tolist() == sorted(vectors @ queries[0], reverse=True)[:5]
-    assert kd_tree.search(tree, query_ids, queries, np.full((1, 5), 64 * 75), ids) == 0
+    assert kd_tree.search(tree, query_ids, points, scores, ids) < len(vectors) / 20
+    assert scores[0].tolist() == sorted(vectors @ points[0], reverse=True)[:5]
+    assert kd_tree.search(tree, query_ids, points, np.full((1, 5), 64 * 75), ids) == 0
 
 
 def test_products_beyond_64_bits_saturate():
