@@ -10,6 +10,7 @@ same in every run. Everything here is a built-in expression, and no text is shuf
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from millrace.llm.documents import ids_and_texts, whole_text
 from millrace.llm.expressions import let, long_array, per_window, phrase, total
 from millrace.operators.groups import broadcast_if_small
 
-BUCKETS = 2**16
+BUCKET_BITS = 16
 SMOOTHING = 16.0
 MIN_SCORE = -0.1
 
@@ -28,7 +29,7 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOLS = r"[#*$%&|<>]+"
+_SYMBOL = r"[#*$%&|<>]"
 # Ratios are summed as integers, in millionths.
 _UNIT = 1_000_000
 
@@ -44,7 +45,7 @@ class LikelihoodRatio:
         cls,
         trusted: DataFrame,
         corpus: DataFrame,
-        buckets: int = BUCKETS,
+        bucket_bits: int = BUCKET_BITS,
         smoothing: float = SMOOTHING,
     ) -> LikelihoodRatio:
         """Count every n-gram of both sets of texts. One row per bucket is collected.
@@ -52,6 +53,7 @@ class LikelihoodRatio:
         The raw counts are scaled to the trusted total, and then both get ``smoothing`` added. So a
         bucket too rare to tell weighs about nothing, and without trusted text all weights are 0.
         """
+        buckets = 2**bucket_bits
         counts = (
             _occurrences(trusted, buckets, is_trusted=True)
             .union(_occurrences(corpus, buckets, is_trusted=False))
@@ -68,8 +70,13 @@ class LikelihoodRatio:
 
     def score(self, word_hashes: Column) -> Column:
         """The mean weight of a text's n-grams, or 0 if it has none."""
-        weights = long_array(self.weights)
-        summed = total(_ngram_buckets(word_hashes, len(self.weights)), lambda at: weights[at])
+        weights, buckets = long_array(self.weights), len(self.weights)
+
+        def weigh(word: Column, following: Column) -> Column:
+            single, pair = _ngram_buckets(word, following, buckets)
+            return weights[single] + F.zeroifnull(weights[pair])
+
+        summed = total(_with_later(word_hashes, 1, weigh))
         return summed / F.greatest(F.lit(1), 2 * F.size(word_hashes) - 1) / _UNIT
 
 
@@ -105,7 +112,7 @@ def _verdict(model: LikelihoodRatio, min_score: float) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.length(text) - F.length(F.regexp_replace(text, _SYMBOLS, "")),
+            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words, hashes),
         }
@@ -127,21 +134,35 @@ def _verdict(model: LikelihoodRatio, min_score: float) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    # Splitting at one plain character needs no regular expression per word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _ngram_buckets(hashes: Column, buckets: int) -> Column:
-    pairs = per_window(hashes, 2, lambda start: F.xxhash64(hashes[start], hashes[start + 1]))
-    return F.transform(F.concat(hashes, pairs), lambda ngram: F.pmod(ngram, buckets).cast("int"))
+def _with_later(items: Column, distance: int, combine: Callable[..., Column]) -> Column:
+    """Combine each item with the one ``distance`` places on, which is null beyond the end."""
+    return F.zip_with(items, F.slice(items, distance + 1, F.size(items)), combine)
+
+
+def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
+    """Return the bucket of a word and of the pair that it begins, from the two words' hashes."""
+    pair = F.shiftright(word, 32).bitwiseXOR(following)
+    return [ngram.bitwiseAND(buckets - 1) for ngram in (word, pair)]
 
 
 def _occurrences(docs: DataFrame, buckets: int, is_trusted: bool) -> DataFrame:
-    ngrams = let(_hashes(_words(whole_text())), lambda hashes: _ngram_buckets(hashes, buckets))
-    return docs.select(F.explode(ngrams).alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
+    following = F.get("words", F.col("place") + 1)
+    hashes = F.xxhash64("word"), F.when(following.isNotNull(), F.xxhash64(following))
+    return (
+        docs.select(F.explode(F.array(_words(whole_text()))).alias("words"))
+        .select("words", F.posexplode("words").alias("place", "word"))
+        .select(F.stack(F.lit(2), *_ngram_buckets(*hashes, buckets)).alias("bucket"))
+        .dropna()
+        .withColumn("is_trusted", F.lit(is_trusted))
+    )
 
 
 def _surplus(items: Column) -> Column:
@@ -153,6 +174,19 @@ def _duplicate_lines(text: Column) -> Column:
     return _surplus(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
 
 
+def _window_hashes(hashes: Column, width: int) -> Column:
+    """Hash each window of ``width`` words from the hashes of its two halves."""
+    if width == 1:
+        return hashes
+    step = width // 2
+
+    def joined(halves: Column) -> Column:
+        mixed = _with_later(halves, step, lambda a, b: F.shiftleft(a, step).bitwiseXOR(b))
+        return F.slice(mixed, 1, F.greatest(F.size(halves) - step, F.lit(0)))
+
+    return let(_window_hashes(hashes, width - step), joined)
+
+
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """Count exactly, by sorting the windows. Texts whose window hashes all differ need no sort."""
     width = REPEAT_WINDOW
@@ -172,6 +206,5 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
     def window(start: Column) -> Column:
         return F.struct(phrase(words, start, width).alias("words"), start.alias("start"))
 
-    hashed = per_window(hashes, width, lambda at: F.xxhash64(F.slice(hashes, at + 1, width)))
     exact = let(let(F.sort_array(per_window(words, width, window)), repeated_starts), covered)
-    return F.when(_surplus(hashed) > 0, exact).otherwise(0)
+    return F.when(_surplus(_window_hashes(hashes, width)) > 0, exact).otherwise(0)
