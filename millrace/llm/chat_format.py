@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.reply_trees import best_paths
-from millrace.llm.tasks import ship_library
+from millrace.llm.tasks import prepare_tasks
 
 BEGIN, ROLE, TEXT, END = "<s>", "<|role|>", "<|text|>", "</s>"
 # This template's markers, and those of other common templates that a tokenizer may know.
@@ -73,7 +73,7 @@ def read_back(conversations: DataFrame) -> DataFrame:
         fields = F.split(turn, f"{re.escape(ROLE)}|{re.escape(TEXT)}")
         return F.struct(unescape(fields[1]).alias("role"), unescape(fields[2]).alias("text"))
 
-    ship_library(conversations.sparkSession)
+    prepare_tasks(conversations.sparkSession)
     turns = F.transform(F.array_remove(F.split("formatted", re.escape(END)), ""), parse)
     loss_text = unescape(masked("formatted", "loss_mask"))
     return conversations.withColumns({"turns": turns, "loss_text": loss_text})

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from millrace.llm.arrays import TOKEN_ID, binary_array, flat_bytes, offsets_of
 
 SPACE = ord(" ")
-CACHE_BYTES = 24 * 1024**2
+CACHE_BYTES = 16 * 1024**2
 # Each lookup indexes the cache anew, so it should cover much text.
-LOOKUP_BYTES = 6 * 1024**2
+LOOKUP_BYTES = 4 * 1024**2
 
 _CHUNKS_PER_CALL = 4096
 

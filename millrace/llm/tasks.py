@@ -19,11 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 import millrace
 from millrace import filesystem
 from millrace.llm.arrays import offsets_of, run_starts
-from millrace.session import SPLIT_SKEWED_JOINS, scoped_settings
+from millrace.session import SPLIT_SKEWED_JOINS, scoped_settings, unless_set
 from millrace.workspace import new_folder
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES = 4 * 1024**2
 SLICE_BYTES = 2 * 1024**2
 
 # Once a step is written, its shuffle files are of no more use.
@@ -34,7 +35,18 @@ _WRITE_SETTINGS = {
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. Unless it has its own limit, batches get ``BATCH_BYTES``.
+
+    Spark's default of 10,000 rows makes batches of documents large, on both sides of the pipe.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    for key, value in unless_set(spark, limit).items():
+        spark.conf.set(key, value)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, so that it need not be installed on them."""
     context, package = spark.sparkContext, Path(millrace.__file__).parent
     if context in _shipped_to or not package.is_dir():
@@ -58,8 +70,15 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: str | pa.Schema
 ) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema if isinstance(schema, str) else from_arrow_schema(schema))
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker lives on, perhaps idle, and should not hold its peak memory meanwhile.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    prepare_tasks(rows.sparkSession)
+    return rows.mapInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
 def slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import kd_tree
 from millrace.llm.arrays import owners, ranges
-from millrace.llm.tasks import ship_library, staged, stored
+from millrace.llm.tasks import prepare_tasks, staged, stored
 from millrace.operators.groups import top_per_group
 
 SHARD_ROWS = 8192
@@ -54,7 +54,7 @@ def top_inner_products(
     query, with the first of their vectors in sort order.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     distinct = queries.groupBy("vec_id").agg(F.min("vector")).toDF("query_id", "query")
     shards = math.ceil(vectors.count() / shard_rows)
     vectors = vectors.select("vec_id", "vector", _dealt(shards, "vec_id", "vector").alias("shard"))

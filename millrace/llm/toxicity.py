@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from millrace.llm import recurrent
 from millrace.llm.arrays import offsets_of, owners, ranges
 from millrace.llm.documents import identity, ids_and_texts
-from millrace.llm.tasks import ship_library, slices, staged
+from millrace.llm.tasks import prepare_tasks, slices, staged
 from millrace.llm.word_inputs import HALF, Spelled, Vocabulary
 
 SAMPLE_TEXTS = 6000
@@ -34,6 +34,7 @@ _TOXIC_SHARE = 1 / 3
 _PHASES, _STEPS_PER_PHASE, _TEXTS_PER_STEP = 2, 150, 48
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
 _WINDOWS_AT_ONCE = 512
+_SPELLED_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,12 @@ class Windows:
 
     def inputs(self, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
         """Yield the network's inputs for all windows, in blocks."""
-        vectors = vocabulary.embed(self.texts, np.arange(self.texts.distinct))
-        vectors = np.pad(vectors, [(0, 1), (0, 0)])
         for first in range(0, len(self.starts), _WINDOWS_AT_ONCE):
-            block = np.arange(first, min(first + _WINDOWS_AT_ONCE, len(self.starts)))
-            yield vectors[self.words(block)].mT
+            words = self.words(np.arange(first, min(first + _WINDOWS_AT_ONCE, len(self.starts))))
+            coded = pa.array(words.ravel(), mask=words.ravel() < 0).dictionary_encode()
+            vectors = vocabulary.embed(self.texts, coded.dictionary.to_numpy())
+            numbers = coded.indices.fill_null(-1).to_numpy().reshape(words.shape)
+            yield np.pad(vectors, [(0, 1), (0, 0)])[numbers].mT
 
     def highest(self, logits: np.ndarray) -> np.ndarray:
         """Return each text's top windows. A short text repeats the upper half of its windows."""
@@ -160,12 +162,14 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(texts))
 
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     return toxicity("text")
 
 
 def _spell(texts: pa.Array) -> Iterator[Spelled]:
-    return (Spelled.of(part["text"]) for part in slices([pa.record_batch({"text": texts})], "text"))
+    for part in slices([pa.record_batch({"text": texts})], "text", _SPELLED_BYTES):
+        yield Spelled.of(part["text"])
+        pa.default_memory_pool().release_unused()
 
 
 def _sample(

@@ -154,9 +154,11 @@ def _repeated_features(parts: Iterable[Spelled]) -> tuple[np.ndarray, np.ndarray
     """Return the features that occur more than once, their counts, and the count of all."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0)
     for part in parts:
-        coded = pa.array(np.concatenate([keys, part.features])).dictionary_encode()
-        counts = np.bincount(coded.indices.to_numpy(), np.concatenate([counts, part.text_counts()]))
-        keys = coded.dictionary.to_numpy()
+        merged = np.sort(np.concatenate([keys, part.features]))
+        merged = merged[run_starts(merged)]
+        totals = np.bincount(merged.searchsorted(part.features), part.text_counts(), len(merged))
+        totals[merged.searchsorted(keys)] += counts
+        keys, counts = merged, totals
     return keys[counts > 1], counts[counts > 1], counts.sum()
 
 
