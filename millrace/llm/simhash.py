@@ -16,7 +16,7 @@ from millrace.llm.documents import identity, ids_and_texts, unused_name
 from millrace.llm.hamming import BITS, spanning_links
 from millrace.llm.tasks import Batches, map_batches, slices, staged, stored
 from millrace.operators.graph import smallest_connected
-from millrace.operators.groups import with_group_aggregate
+from millrace.sinks.catalog import identifier
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -66,7 +66,7 @@ def drop_near_duplicates(
     place = unused_name(docs, "place")
     groups = _keepers(_fingerprints(docs, shingle_words), max_distance)
     keepers = groups.select(F.col("keeper").alias(key)).distinct()
-    rest = [docs[number] for number, name in enumerate(docs.columns) if name != "text"]
+    rest = [identifier(name) for name in docs.columns if name != "text"]
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*rest)))
     return (
         docs.withColumn(key, identity())
@@ -83,11 +83,12 @@ def _keepers(prints: DataFrame, max_distance: int) -> DataFrame:
     with staged(prints.groupBy("fingerprint").agg(F.min(ranked).alias("first")), "prints") as nodes:
         with staged(spanning_links(nodes.select("fingerprint"), max_distance), "links") as links:
             roots = smallest_connected(links).toDF("fingerprint", "root")
-        members = nodes.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-        groups = with_group_aggregate(members, "root", "fingerprint", F.min, F.col("first"), "best")
-        return stored(groups.select("fingerprint", F.col("best.doc").alias("keeper")), "groups")
+        root = F.coalesce("root", "fingerprint")
+        members = nodes.join(roots, "fingerprint", "left").withColumn("root", root)
+        # Against a stored table, the join can be split where a large group inflates it.
+        with staged(members.groupBy("root").agg(F.min("first").alias("best")), "firsts") as firsts:
+            keeper = F.col("best.doc").alias("keeper")
+            return stored(members.join(firsts, "root").select("fingerprint", keeper), "groups")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

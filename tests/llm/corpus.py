@@ -11,7 +11,7 @@ DOCS = "doc_id bigint, text string"
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "doc doc_ found place score kept ids start end length shard piece fingerprint n_words variant "
-    "template band license seed bucket"
+    "template band license seed bucket doc.doc_id"
 ).split()
 
 
