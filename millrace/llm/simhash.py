@@ -68,11 +68,12 @@ def drop_near_duplicates(
     keepers = groups.select(F.col("keeper").alias(key)).distinct()
     rest = [identifier(name) for name in docs.columns if name != "text"]
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*rest)))
+    # With keys of exactly one type, the window and the join share a single shuffle of the texts.
     return (
-        docs.withColumn(key, identity())
+        docs.withColumn(key, identity().cast(keepers.schema[key].dataType))
         .withColumn(place, F.row_number().over(among_repeats))
         .where(F.col(place) == 1)
-        .join(keepers, key, "left_semi")
+        .join(keepers, key)
         .drop(key, place)
     )
 

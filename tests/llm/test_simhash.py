@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from millrace.llm import hamming, simhash
-from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, physical_plan, prose, words_of
 from tests.support import frame, rows_of
 
 
@@ -101,12 +101,13 @@ def test_groups_of_documents(spark, corpus):
     assert in_any_order(found) == in_any_order(wanted) and 20 < count < len(set(prints))
 
 
-def test_exactly_the_first_row_of_each_group_stays(spark, corpus):
+def test_exactly_the_first_row_of_each_group_stays(spark, corpus, unadapted):
     rows, _, firsts, count = corpus
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     ids = [doc_id for (doc_id,) in rows_of(kept, "doc_id")]
     assert kept.columns == docs.columns and len(ids) == count and set(ids) == set(firsts)
+    assert physical_plan(kept).count("hashpartitioning") == 2
 
 
 def test_no_documents(spark):
