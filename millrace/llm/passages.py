@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import binary_array, flat_bytes, owners, ranges, run_starts
 from millrace.llm.chaining import Match, align_chain, collinear_chains
 from millrace.llm.documents import identity, unused_name
-from millrace.llm.tasks import Batches, map_batches, slices, staged, stored, whole_groups
+from millrace.llm.tasks import (
+    Batches,
+    map_batches,
+    slices,
+    staged,
+    stored,
+    whole_groups,
+    without_repeats,
+)
 from millrace.llm.words import Words, run_hashes
 
 MIN_WORDS = 50
@@ -228,6 +236,8 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
 
 def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     def work(batches: Batches) -> Batches:
+        # A repeated row brings each of its blocks again.
+        batches = without_repeats(batches, ("doc_id", "chain", "part"))
         for batch, bounds in whole_groups(batches, ("doc_id", "chain")):
             data, offsets = flat_bytes(batch["words"])
             hashes, offsets = data.view(_WORD_ID), offsets // _WORD_ID.itemsize

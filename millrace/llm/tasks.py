@@ -90,6 +90,18 @@ def slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batch
             yield batch.slice(start, end - start)
 
 
+def without_repeats(batches: Batches, keys: Sequence[str]) -> Batches:
+    """Keep the first row of each run of equal ``keys``, which are integers and never null."""
+    last = None
+    for batch in filter(len, batches):
+        columns = [batch[key].to_numpy() for key in keys]
+        starts = run_starts(*columns)
+        if [column[0] for column in columns] == last:
+            starts = starts[1:]
+        last = [column[-1] for column in columns]
+        yield batch if len(starts) == len(batch) else batch.take(starts)
+
+
 def whole_groups(
     batches: Batches, keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

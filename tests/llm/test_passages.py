@@ -127,5 +127,14 @@ def test_repeated_rows_get_the_same_cut_and_other_bytes_stay(spark):
     assert in_any_order(found) == in_any_order(wanted)
 
 
+def test_repeated_rows_of_several_blocks_are_aligned_once(spark):
+    words = prose(2, 300)
+    edited = [f"edit{at}" if at % 30 == 15 else word for at, word in enumerate(words)]
+    rows = 3 * [(1, " ".join(words))] + 4 * [(2, " ".join(marked("own", 100) + edited))]
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = passages.find_repeated_passages(documents(spark, rows)).collect()
+    assert found == [(2, 1, 100, 400, 0, 300, 290 / 300)]
+
+
 def test_no_documents(spark):
     assert passages.remove_repeated_passages(documents(spark, [])).isEmpty()
