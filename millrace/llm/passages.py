@@ -1,20 +1,19 @@
 """Substring deduplication: cutting out passages that an earlier document has, exactly or nearly.
 
-1. Each text gives seeds: the k-mers of words whose hash is the smallest in a window of k-mers.
+1. Each text gives seeds, which are k-mers of words (``millrace.llm.seeds``).
 2. A join matches each occurrence of a seed with its first occurrence in the corpus. So a passage in
    a million documents gives a million pairs of documents, never all pairs.
 3. The matches of a pair are chained in order, with gap costs (``millrace.llm.chaining``).
 4. A second join fetches the words around each chain, in short blocks, and the chain is aligned.
+5. A passage escapes these steps if its seeds first occur in shorter fragments elsewhere. An exact
+   check therefore compares every run of the least length that is left around a shared seed.
 
-Short seeds survive edits, but a large corpus has most short phrases somewhere earlier by chance.
-Longer seeds therefore go along, up to the passage length itself: an exact repeat that is 31 words
-longer than that is found whatever else the corpus holds.
+So of the documents that have the same run of that length, at most one keeps any of its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +25,15 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import binary_array, flat_bytes, owners, ranges, run_starts
 from millrace.llm.chaining import Match, align_chain, collinear_chains
 from millrace.llm.documents import identity, unused_name
+from millrace.llm.seeds import (
+    DOC,
+    SEED_WORDS,
+    SOURCE,
+    first_matches,
+    shared_seeds,
+    spaced_seeds,
+    uncut_runs,
+)
 from millrace.llm.tasks import (
     Batches,
     map_batches,
@@ -35,17 +43,14 @@ from millrace.llm.tasks import (
     whole_groups,
     without_repeats,
 )
-from millrace.llm.words import Words, run_hashes
+from millrace.llm.words import Words
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
-SEED_WORDS, SEED_WINDOW = 5, 10
-LONG_SEED_WORDS, LONG_SEED_WINDOW = 16, 32
 BLOCK_WORDS = 64
 
 _WORD_ID = np.dtype("<u4")
-_DOC = ("doc_id", "variant")
-_PAIR = (*_DOC, "source_id", "source_variant")
+_PAIR = (*DOC, *SOURCE)
 _PAIR_TYPES = list(zip(_PAIR, 2 * (pa.int64(), pa.int32())))
 _SPAN_TYPES = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
 _CHAINS = pa.schema([*_PAIR_TYPES, *_SPAN_TYPES, ("matches", pa.list_(pa.list_(pa.int32())))])
@@ -82,7 +87,7 @@ def remove_repeated_passages(
     passage = F.struct("start", "end", "source_id", "similarity")
     per_doc = (
         _passages(docs, min_words, min_similarity)
-        .groupBy(F.struct(*_DOC).alias(key))
+        .groupBy(F.struct(*DOC).alias(key))
         .agg(F.sort_array(F.collect_set(passage)).alias(found))
     )
     report = {report_in: F.coalesce(found, F.array())} if report_in else {}
@@ -96,76 +101,46 @@ def remove_repeated_passages(
 
 def _passages(docs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     texts = docs.select(identity().alias("doc"), "text").select("doc.*", "text").dropna()
-    with _seed_matches(texts, min_words) as matches, staged(_chains(matches), "chains") as chains:
-        return stored(_align(chains, texts, min_words, min_similarity), "passages")
+    with shared_seeds(spaced_seeds(texts, min_words)) as shared:
+        with first_matches(shared) as matches, staged(_chains(matches), "chains") as chains:
+            aligned = stored(_align(chains, texts, min_words, min_similarity), "passages")
+        with (
+            uncut_runs(texts, shared, aligned, min_words) as runs,
+            shared_seeds(runs) as repeated,
+            first_matches(repeated) as matches,
+        ):
+            return aligned.union(stored(_exact_passages(matches), "exact-passages"))
+
+
+def _by_diagonal(matches: DataFrame) -> DataFrame:
+    diagonal = F.col("source_start") - F.col("start")
+    return matches.repartition(*_PAIR).sortWithinPartitions(*_PAIR, diagonal, "start", "length")
 
 
-def window_minima(values: np.ndarray, window: int) -> np.ndarray:
-    """Return the index of the first smallest value of each window, by doubling the window."""
-    places, span = np.arange(len(values)), 1
-    while span < window:
-        step = min(span, window - span)
-        is_later = values[step:] < values[:-step]
-        values = np.where(is_later, values[step:], values[:-step])
-        places = np.where(is_later, places[step:], places[:-step])
-        span += step
-    return places
+def _whole_pairs(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Group sorted matches by pair. However often its rows repeat, a pair has each match once."""
+    return whole_groups(without_repeats(batches, (*_PAIR, *Match._fields)), _PAIR)
 
 
-def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
-    kinds = {min(LONG_SEED_WORDS, min_words): LONG_SEED_WINDOW, min_words: LONG_SEED_WINDOW}
-    kinds[SEED_WORDS] = SEED_WINDOW
+def _exact_passages(matches: DataFrame) -> DataFrame:
+    """Merge matches that are each as long as a passage, and so need no alignment."""
 
     def work(batches: Batches) -> Batches:
-        for batch in slices(batches, "text"):
-            words = Words.of(batch["text"])
-            hashes, row, position = words.hashes(), owners(words.counts), ranges(0, words.counts)
-            for length, window in kinds.items():
-                seeds = run_hashes(hashes, length)
-                at = window_minima(seeds, window)
-                at = at[row[: len(at)] == row[length + window - 2 :]]
-                # A word repeated on and on ties everywhere. One seed per window is enough.
-                at = at[run_starts(seeds[at], row[at], position[at] // window)]
-                yield pa.record_batch(
-                    {
-                        **{name: batch[name].take(row[at]) for name in _DOC},
-                        "start": position[at].astype(np.int32),
-                        "length": np.full(len(at), length, np.int32),
-                        "seed": seeds[at].view(np.int64),
-                    }
-                )
-
-    return map_batches(texts, work, "doc_id long, variant int, start int, length int, seed long")
-
-
-@contextmanager
-def _seed_matches(texts: DataFrame, min_words: int) -> Iterator[DataFrame]:
-    """Match each seed with its first occurrence, if that is in another document.
-
-    A frequent seed is aggregated within each task first. Both aggregates are then stored, because
-    only a join between plain tables can be split where such a seed inflates it.
-    """
-    seeds = _seeds(texts, min_words)
-    counts = seeds.groupBy("seed").count()
-    with (
-        staged(counts.where(F.col("count") > 1).select("seed"), "repeated-seeds") as repeated,
-        staged(seeds.join(repeated, "seed", "left_semi"), "shared-seeds") as shared,
-        staged(_first_occurrences(shared), "first-seeds") as firsts,
-    ):
-        matches = shared.join(firsts, "seed").drop("seed")
-        yield matches.where("doc_id != source_id OR variant != source_variant")
-
+        for batch, bounds in _whole_pairs(batches):
+            pair, runs = _merge_overlaps(batch, owners(np.diff(bounds)))
+            start, source_start, length = runs.T
+            keys = [batch[name].take(bounds[pair]) for name in _PAIR]
+            span = start, start + length, source_start, source_start + length
+            yield pa.record_batch([*keys, *span, np.ones(len(pair))], schema=_PASSAGES)
 
-def _first_occurrences(seeds: DataFrame) -> DataFrame:
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct(*_DOC, "start")).alias("first"))
-    return firsts.select("seed", "first.*").toDF("seed", *_PAIR[2:], "source_start")
+    return map_batches(_by_diagonal(matches), work, _PASSAGES)
 
 
 def _chains(matches: DataFrame) -> DataFrame:
     """Chain the matches of each pair. A lone short seed is a common phrase, not a passage."""
 
     def work(batches: Batches) -> Batches:
-        for batch, bounds in whole_groups(batches, _PAIR):
+        for batch, bounds in _whole_pairs(batches):
             pair, runs = _merge_overlaps(batch, owners(np.diff(bounds)))
             firsts = np.append(run_starts(pair), len(pair))
             wanted = np.flatnonzero(np.bincount(pair, runs[:, 2]) > SEED_WORDS)
@@ -179,9 +154,7 @@ def _chains(matches: DataFrame) -> DataFrame:
                         rows.append((*key, *span, chain))
             yield _batch_of(rows, _CHAINS)
 
-    diagonal = F.col("source_start") - F.col("start")
-    ordered = matches.repartition(*_PAIR).sortWithinPartitions(*_PAIR, diagonal, "start")
-    return map_batches(ordered, work, _CHAINS)
+    return map_batches(_by_diagonal(matches), work, _CHAINS)
 
 
 def _merge_overlaps(batch: pa.RecordBatch, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +176,7 @@ def _word_blocks(texts: DataFrame) -> DataFrame:
             counts = (words.counts + BLOCK_WORDS - 1) // BLOCK_WORDS
             row, block = owners(counts), ranges(0, counts)
             cuts = np.append(words.offsets[row] + block * BLOCK_WORDS, words.offsets[-1])
-            columns = [batch[name].take(row) for name in _DOC]
+            columns = [batch[name].take(row) for name in DOC]
             columns += [block, binary_array(words.hashes().astype(_WORD_ID), cuts)]
             yield pa.record_batch(columns, names=["text_id", "text_variant", "block", "words"])
 
@@ -214,7 +187,7 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     """Give each chain one row per block of words in or near it, in its document and its source."""
 
     def side(is_source: bool) -> Column:
-        prefix, (text_id, variant) = ("source_", _PAIR[2:]) if is_source else ("", _DOC)
+        prefix, (text_id, variant) = ("source_", _PAIR[2:]) if is_source else ("", DOC)
         first = F.floor(F.greatest(F.col(f"{prefix}start") - margin, F.lit(0)) / BLOCK_WORDS)
         last = F.floor((F.col(f"{prefix}end") + margin) / BLOCK_WORDS)
         owner = F.col(text_id).alias("text_id"), F.col(variant).alias("text_variant")

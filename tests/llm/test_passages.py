@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm import chaining, passages
+from millrace.llm import chaining, passages, seeds
 from millrace.llm.chaining import Match
 from millrace.llm.words import Words, run_hashes
 from millrace.session import scoped_settings
@@ -56,7 +56,7 @@ def test_the_first_chain_is_the_best_and_all_matches_are_used(matches):
 def test_window_minima(values, window):
     starts = range(len(values) - window + 1)
     wanted = [min(range(start, start + window), key=values.__getitem__) for start in starts]
-    assert passages.window_minima(np.array(values), window).tolist() == wanted
+    assert seeds.window_minima(np.array(values), window).tolist() == wanted
 
 
 @many_examples
@@ -136,5 +136,38 @@ def test_repeated_rows_of_several_blocks_are_aligned_once(spark):
     assert found == [(2, 1, 100, 400, 0, 300, 290 / 300)]
 
 
+def test_a_passage_whose_parts_all_occur_earlier_in_fragments_is_cut(spark):
+    texts, wanted = [], []
+    for seed in range(900, 920):
+        passage = prose(seed, 50 + seed % 4)
+        texts += [passage[at : at + 49] for at in range(len(passage) - 48)] + 2 * [passage]
+        wanted.append((len(texts) - 1, len(texts) - 2, 0, len(passage), 0, len(passage), 1.0))
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    assert sorted(passages.find_repeated_passages(docs).collect()) == wanted
+
+
+@pytest.mark.parametrize("min_words", [12, 50])
+def test_no_run_of_the_least_length_is_left_in_two_documents(spark, min_words):
+    draw = random.Random(min_words)
+    stock = [prose(seed, 90) for seed in range(8)] + [["on"] * 90, ["to", "and", "fro"] * 30]
+    texts = []
+    for doc_id in range(150):
+        pieces = (draw.choice(stock)[draw.randrange(30) :][: 3 + doc_id // 2] for _ in range(3))
+        texts.append([word for piece in pieces for word in piece + marked(f"d{doc_id}-", 12)])
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = passages.find_repeated_passages(docs, min_words).collect()
+    cut = {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
+    holders = {}
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - min_words + 1):
+            if any((doc_id, start + step) not in cut for step in range(min_words)):
+                assert holders.setdefault(tuple(words[start:][:min_words]), doc_id) == doc_id
+    for row in found:
+        words = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_id][row.source_start : row.source_end]
+        assert row.source_id < row.doc_id and len(words) >= min_words
+        assert (words == source) == (row.similarity == 1)
+
+
 def test_no_documents(spark):
     assert passages.remove_repeated_passages(documents(spark, [])).isEmpty()
