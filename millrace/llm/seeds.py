@@ -23,28 +23,28 @@ from millrace.llm.words import Words, run_hashes
 
 SEED_WORDS, SEED_WINDOW = 5, 10
 ANCHOR_WORDS = 16
-WHOLE_RUN_WINDOW = 32
 
 DOC = ("doc_id", "variant")
 SOURCE = ("source_id", "source_variant")
-_PLACE = "doc_id long, variant int, start int, length int"
+_PLACE = "doc_id long, variant int, start int, length int, is_first boolean"
 
 
 def window_minima(values: np.ndarray, window: int) -> np.ndarray:
-    """Return the index of the first smallest value of each window, by doubling the window."""
-    places, span = np.arange(len(values)), 1
+    """Return the index of the first smallest 32-bit value of each window, by doubling the window.
+
+    Each value carries its index in the low half of one integer, so a plain minimum finds both.
+    """
+    keys, span = values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64), 1
     while span < window:
         step = min(span, window - span)
-        is_later = values[step:] < values[:-step]
-        values = np.where(is_later, values[step:], values[:-step])
-        places = np.where(is_later, places[step:], places[:-step])
+        keys = np.minimum(keys[step:], keys[:-step])
         span += step
-    return places
+    return keys.view(np.int64) & (2**32 - 1)
 
 
 def spaced_seeds(texts: DataFrame, min_words: int) -> DataFrame:
-    """Return each text's short seeds, its anchors, and a few runs of ``min_words`` as seeds."""
-    kinds = sorted({(SEED_WORDS, SEED_WINDOW), _anchors(min_words), (min_words, WHOLE_RUN_WINDOW)})
+    """Return each text's short seeds and anchors. ``is_first`` marks one new to its text."""
+    kinds = (SEED_WORDS, SEED_WINDOW), _anchors(min_words)
 
     def work(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
@@ -52,11 +52,12 @@ def spaced_seeds(texts: DataFrame, min_words: int) -> DataFrame:
             hashes, row, position = words.hashes(), owners(words.counts), ranges(0, words.counts)
             for length, window in kinds:
                 seeds = run_hashes(hashes, length)
-                at = window_minima(seeds, window)
+                at = window_minima(seeds >> 32, window)
                 at = at[row[: len(at)] == row[length + window - 2 :]]
+                at = at[run_starts(at)]
                 # A word repeated on and on ties everywhere. One seed per window is enough.
                 at = at[run_starts(seeds[at], row[at], position[at] // window)]
-                yield _seed_rows(batch, row[at], position[at], length, seeds[at].view(np.int64))
+                yield _seed_rows(batch, row[at], position[at], length, seeds[at])
 
     return map_batches(texts, work, f"{_PLACE}, seed long")
 
@@ -77,14 +78,15 @@ def uncut_runs(
             words = Words.of(batch["text"])
             hashes, row, position = words.hashes(), owners(words.counts), ranges(0, words.counts)
             seeds = run_hashes(hashes, length)
-            anchors = seeds[window_minima(seeds, window)].view(np.int64)
+            anchors = seeds[window_minima(seeds >> 32, window)].view(np.int64)
             uncut = offsets_of(~_is_inside(words, batch["spans"]))
             at = np.flatnonzero(row[: len(anchors)] == row[min_words - 1 :])
             at = at[uncut[at + min_words] > uncut[at]]
             at = at[np.asarray(pc.is_in(anchors[at], batch["anchors"].flatten()))]
-            runs = run_hashes(hashes, min_words)[at].view(np.int64)
-            both = pa.StructArray.from_arrays([anchors[at], runs], ["anchor", "run"])
-            yield _seed_rows(batch, row[at], position[at], min_words, both)
+            runs = run_hashes(hashes, min_words)[at]
+            found = _seed_rows(batch, row[at], position[at], min_words, runs)
+            both = pc.make_struct(anchors[at], found["seed"], field_names=["anchor", "run"])
+            yield found.drop_columns("seed").append_column("seed", both)
 
     spans = passages.select(*DOC, F.struct("start", "end").alias("span"))
     per_doc = (
@@ -104,12 +106,12 @@ def uncut_runs(
 
 @contextmanager
 def shared_seeds(seeds: DataFrame) -> Iterator[DataFrame]:
-    """Keep the seeds that occur more than once.
+    """Keep the seeds that occur in more than one row.
 
     A frequent seed is aggregated within each task first. The aggregate is then stored, because only
     a join between plain tables can be split where such a seed inflates it.
     """
-    counts = seeds.groupBy("seed").count()
+    counts = seeds.where("is_first").groupBy("seed").count()
     with (
         staged(counts.where(F.col("count") > 1).select("seed"), "repeated-seeds") as repeated,
         staged(seeds.join(repeated, "seed", "left_semi"), "shared-seeds") as shared,
@@ -144,11 +146,16 @@ def _is_inside(words: Words, spans: pa.Array) -> np.ndarray:
 
 
 def _seed_rows(
-    batch: pa.RecordBatch,
-    rows: np.ndarray,
-    starts: np.ndarray,
-    length: int,
-    seeds: np.ndarray | pa.Array,
+    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, length: int, seeds: np.ndarray
 ) -> pa.RecordBatch:
-    place = {"start": starts.astype(np.int32), "length": np.full(len(rows), length, np.int32)}
-    return pa.record_batch({name: batch[name].take(rows) for name in DOC} | place | {"seed": seeds})
+    # Distinct values are numbered as they appear, so a first occurrence is a new maximum.
+    numbers = pa.array(seeds.view(np.int64) + rows).dictionary_encode().indices.to_numpy()
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(rows) for name in DOC},
+            "start": starts.astype(np.int32),
+            "length": np.full(len(rows), length, np.int32),
+            "is_first": np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0,
+            "seed": seeds.view(np.int64),
+        }
+    )
