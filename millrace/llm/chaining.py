@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 # A chain earns this much per matched word, and pays 1 per word that it skips in either text.
@@ -93,7 +94,11 @@ def collinear_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def align_chain(
-    words: list[int], source: list[int], chain: Sequence[Match], min_similarity: float
+    words: list[int],
+    source: list[int],
+    chain: Sequence[Match],
+    min_similarity: float,
+    min_words: int = 0,
 ) -> Iterator[Alignment]:
     """Fill a chain's gaps by edit distance, break it at costly ones, and extend the ends."""
     chain = [m for m in chain if words[m.start : m.end] == source[m.source_start : m.source_end]]
@@ -116,7 +121,31 @@ def align_chain(
         left = _extend(backward, source_backward, *mirrored, min_similarity)
         right = _extend(words, source, core.end, core.source_end, min_similarity)
         edits = core.edits + left[2] + right[2]
-        yield Alignment(len(words) - left[0], right[0], len(source) - left[1], right[1], edits)
+        found = Alignment(len(words) - left[0], right[0], len(source) - left[1], right[1], edits)
+        is_short = found.end - found.start < min_words
+        yield stretch(words, source, core, min_words, min_similarity) if is_short else found
+
+
+def stretch(
+    words: list[int], source: list[int], core: Alignment, min_words: int, min_similarity: float
+) -> Alignment:
+    """Lengthen ``core`` to ``min_words`` or more if the whole can stay similar enough.
+
+    This reaches ends that have too many edits to pay off by themselves. At least half the words of
+    each added end must match, or a chance word would make a passage of any long phrase.
+    """
+    limit = math.ceil(min_words * (1 - min_similarity) / max(min_similarity, 0.5))
+    mirrored = len(words) - core.start, len(source) - core.source_start
+    lefts = _ends(words[::-1], source[::-1], *mirrored, limit)
+    rights = _ends(words, source, core.end, core.source_end, limit)
+    options = (
+        Alignment(core.start - a, core.end + x, core.source_start - b, core.source_end + y, edits)
+        for (a, b, c), (x, y, z) in product(lefts, rights)
+        if a + core.end - core.start + x >= min_words
+        for edits in [core.edits + c + z]
+    )
+    similar = (option for option in options if option.similarity >= min_similarity)
+    return max(similar, key=lambda a: (a.end - a.start - a.edits, -a.edits), default=core)
 
 
 def edit_distance(words: list[int], source: list[int], limit: int) -> int:
@@ -144,6 +173,21 @@ def _extend(
     return best
 
 
+def _ends(
+    words: list[int], source: list[int], start: int, source_start: int, limit: int
+) -> list[tuple[int, int, int]]:
+    """List the ways to align onward up to a matching word: words taken of each text, and edits."""
+    ends = {(0, 0): 0}
+    fronts = islice(_wavefronts(words, source, start, source_start), limit + 1)
+    for edits, front in enumerate(fronts):
+        for diagonal, end in front.items():
+            taken = end - start, end + diagonal - source_start
+            if min(taken) > 0 and max(taken) >= 2 * edits:
+                if words[end - 1] == source[end + diagonal - 1]:
+                    ends.setdefault(taken, edits)
+    return [(*taken, edits) for taken, edits in ends.items()]
+
+
 def _wavefronts(
     words: list[int], source: list[int], start: int, source_start: int
 ) -> Iterator[dict[int, int]]:

@@ -1,6 +1,6 @@
 """Substring deduplication: cutting out passages that an earlier document has, exactly or nearly.
 
-1. Each text gives seeds, which are k-mers of words (``millrace.llm.seeds``).
+1. Each text gives seeds, which are all its k-mers of words (``millrace.llm.seeds``).
 2. A join matches each occurrence of a seed with its first occurrence in the corpus. So a passage in
    a million documents gives a million pairs of documents, never all pairs.
 3. The matches of a pair are chained in order, with gap costs (``millrace.llm.chaining``).
@@ -13,6 +13,7 @@ So of the documents that have the same run of that length, at most one keeps any
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -27,11 +28,12 @@ from millrace.llm.chaining import Match, align_chain, collinear_chains
 from millrace.llm.documents import identity, unused_name
 from millrace.llm.seeds import (
     DOC,
-    SEED_WORDS,
     SOURCE,
     first_matches,
+    intact_runs,
+    seed_words,
     shared_seeds,
-    spaced_seeds,
+    text_seeds,
     uncut_runs,
 )
 from millrace.llm.tasks import (
@@ -101,9 +103,10 @@ def remove_repeated_passages(
 
 def _passages(docs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     texts = docs.select(identity().alias("doc"), "text").select("doc.*", "text").dropna()
-    with shared_seeds(spaced_seeds(texts, min_words)) as shared:
-        with first_matches(shared) as matches, staged(_chains(matches), "chains") as chains:
-            aligned = stored(_align(chains, texts, min_words, min_similarity), "passages")
+    limits = min_words, min_similarity
+    with shared_seeds(text_seeds(texts, *limits)) as shared:
+        with first_matches(shared) as matches:
+            aligned = _aligned_passages(matches, texts, *limits)
         with (
             uncut_runs(texts, shared, aligned, min_words) as runs,
             shared_seeds(runs) as repeated,
@@ -112,6 +115,13 @@ def _passages(docs: DataFrame, min_words: int, min_similarity: float) -> DataFra
             return aligned.union(stored(_exact_passages(matches), "exact-passages"))
 
 
+def _aligned_passages(
+    matches: DataFrame, texts: DataFrame, min_words: int, min_similarity: float
+) -> DataFrame:
+    with staged(_chains(matches, min_words, min_similarity), "chains") as chains:
+        return stored(_align(chains, texts, min_words, min_similarity), "passages")
+
+
 def _by_diagonal(matches: DataFrame) -> DataFrame:
     diagonal = F.col("source_start") - F.col("start")
     return matches.repartition(*_PAIR).sortWithinPartitions(*_PAIR, diagonal, "start", "length")
@@ -136,22 +146,23 @@ def _exact_passages(matches: DataFrame) -> DataFrame:
     return map_batches(_by_diagonal(matches), work, _PASSAGES)
 
 
-def _chains(matches: DataFrame) -> DataFrame:
-    """Chain the matches of each pair. A lone short seed is a common phrase, not a passage."""
+def _chains(matches: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
+    """Chain the matches of each pair that shares as many seeds as any passage must."""
+    length = seed_words(min_words, min_similarity)
+    least = intact_runs(length, min_words, min_similarity)
 
     def work(batches: Batches) -> Batches:
         for batch, bounds in _whole_pairs(batches):
             pair, runs = _merge_overlaps(batch, owners(np.diff(bounds)))
             firsts = np.append(run_starts(pair), len(pair))
-            wanted = np.flatnonzero(np.bincount(pair, runs[:, 2]) > SEED_WORDS)
+            wanted = np.flatnonzero(np.bincount(pair, runs[:, 2] - length + 1) >= least)
             rows = []
             for key, number in zip(_tuples(batch, bounds[wanted], _PAIR), wanted):
                 own = map(Match._make, runs[firsts[number] : firsts[number + 1]].tolist())
                 for chain in collinear_chains(list(own)):
                     first, last = chain[0], chain[-1]
-                    if last.end - first.start > SEED_WORDS:
-                        span = first.start, last.end, first.source_start, last.source_end
-                        rows.append((*key, *span, chain))
+                    span = first.start, last.end, first.source_start, last.source_end
+                    rows.append((*key, *span, chain))
             yield _batch_of(rows, _CHAINS)
 
     return map_batches(_by_diagonal(matches), work, _CHAINS)
@@ -208,6 +219,8 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
 
 
 def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
+    least = {length: intact_runs(length, min_words, min_similarity) for length in (3, 2)}
+
     def work(batches: Batches) -> Batches:
         # A repeated row brings each of its blocks again.
         batches = without_repeats(batches, ("doc_id", "chain", "part"))
@@ -221,18 +234,27 @@ def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity:
                 middle = is_source.index(True, begin)
                 words = hashes[offsets[begin] : offsets[middle]].tolist()
                 source = hashes[offsets[middle] : offsets[end]].tolist()
+                if any(_common_runs(words, source, length) < least[length] for length in least):
+                    continue
                 here, there = first_word[begin], first_word[middle]
                 chain = [Match(x - here, y - there, length) for x, y, length in matches]
-                for found in align_chain(words, source, chain, min_similarity):
+                for found in align_chain(words, source, chain, min_similarity, min_words):
                     if found.end - found.start >= min_words and found.similarity >= min_similarity:
                         span = (at + shift for at, shift in zip(found, (here, here, there, there)))
                         rows.append((*pair, *span, found.similarity))
             yield _batch_of(rows, _PASSAGES)
 
-    blocks = _with_words(chains, texts, margin=min_words).repartition("doc_id", "chain")
+    margin = math.ceil(min_words / max(min_similarity, 0.5))
+    blocks = _with_words(chains, texts, margin).repartition("doc_id", "chain")
     return map_batches(blocks.sortWithinPartitions("doc_id", "chain", "part"), work, _PASSAGES)
 
 
+def _common_runs(words: list[int], source: list[int], length: int) -> int:
+    """Count the runs of ``length`` in ``words`` that ``source`` has too."""
+    runs, known = (zip(*(text[at:] for at in range(length))) for text in (words, source))
+    return sum(map(set(known).__contains__, runs))
+
+
 def _without(text: Column, passages: Column) -> Column:
     """Remove each passage with the white space after it. All other bytes stay."""
 

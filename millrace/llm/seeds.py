@@ -1,13 +1,12 @@
 """Seeds: hashed runs of words by which documents that share a passage find each other.
 
-A seed is the k-mer of words whose hash is the smallest in a window of k-mers, so equal stretches of
-text give equal seeds. Short seeds survive edits, but a large corpus has most short phrases
-somewhere by chance. Long seeds, the anchors, are spaced so that each run of a passage's least
-length holds one.
+Every k-mer of words is a seed, and k is so small that no passage has edits enough to spoil them
+all. An anchor is the longer k-mer whose hash is the smallest in a run of a passage's least length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,7 +20,7 @@ from millrace.llm.arrays import offsets_of, owners, ranges, run_starts
 from millrace.llm.tasks import Batches, map_batches, slices, staged
 from millrace.llm.words import Words, run_hashes
 
-SEED_WORDS, SEED_WINDOW = 5, 10
+SEED_WORDS = 5
 ANCHOR_WORDS = 16
 
 DOC = ("doc_id", "variant")
@@ -42,9 +41,31 @@ def window_minima(values: np.ndarray, window: int) -> np.ndarray:
     return keys.view(np.int64) & (2**32 - 1)
 
 
-def spaced_seeds(texts: DataFrame, min_words: int) -> DataFrame:
+def allowed_edits(words: int, min_similarity: float) -> int:
+    """Return how many edits an alignment may have whose longer side has so many words."""
+    return math.floor(words * (1 - min_similarity) + 1e-9)
+
+
+def intact_runs(length: int, min_words: int, min_similarity: float) -> int:
+    """Return how many runs of ``length`` words every passage shares with its source.
+
+    An edit spoils at most ``length`` of them.
+    """
+    if length * (1 - min_similarity) > 1 + 1e-9:
+        return 0
+    sizes = range(min_words, 2 * min_words + 1)
+    return max(0, min(n - length + 1 - length * allowed_edits(n, min_similarity) for n in sizes))
+
+
+def seed_words(min_words: int, min_similarity: float) -> int:
+    """Return the greatest length, up to ``SEED_WORDS``, at which every passage keeps a seed."""
+    lengths = range(SEED_WORDS, 0, -1)
+    return next((k for k in lengths if intact_runs(k, min_words, min_similarity)), 1)
+
+
+def text_seeds(texts: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     """Return each text's short seeds and anchors. ``is_first`` marks one new to its text."""
-    kinds = (SEED_WORDS, SEED_WINDOW), _anchors(min_words)
+    kinds = (seed_words(min_words, min_similarity), 1), _anchors(min_words)
 
     def work(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):

@@ -146,6 +146,42 @@ def test_a_passage_whose_parts_all_occur_earlier_in_fragments_is_cut(spark):
     assert sorted(passages.find_repeated_passages(docs).collect()) == wanted
 
 
+def edited_copies():
+    """Pair passages of 50 to 100 words with copies at a similarity of 0.8 to about 0.9."""
+    # The passages and their corruptions are made up for the test.
+    draw, cases = random.Random(0), []
+    for size in (50, 60, 75, 100):
+        spaced = [range(step // 2, size - 1, step) for step in range(5, 11)]
+        scattered = [draw.sample(range(2, size - 2, 2), size // n) for n in 6 * [5, 6, 8, 10]]
+        for number, places in enumerate([*spaced, range(10, 50, 4), *scattered]):
+            passage = prose(2000 + len(cases), size)
+            copy = list(passage)
+            for at in sorted(places, reverse=True):
+                changes = [["edit"], ["edit", passage[at]], []][: 2 + (size > 60)]
+                copy[at : at + 1] = draw.choice(changes) if number > len(spaced) else ["edit"]
+            assert 5 * levenshtein(passage, copy) <= max(size, len(copy)) and len(copy) >= 50
+            cases.append((passage, copy))
+    return cases
+
+
+def missed_copies(spark, groups):
+    """Return the groups whose last text is not cut. Each cut is checked by brute force."""
+    texts = [words for group in groups for words in group]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = passages.find_repeated_passages(docs).collect()
+    for row in found:
+        words = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_id][row.source_start : row.source_end]
+        assert row.source_id < row.doc_id and len(words) >= 50
+        assert 5 * levenshtein(words, source) <= max(len(words), len(source))
+    lasts, cut = np.cumsum(list(map(len, groups))) - 1, {row.doc_id for row in found}
+    return [number for number, last in enumerate(lasts) if last not in cut]
+
+
+def test_edited_copies_are_found_down_to_the_least_similarity(spark):
+    assert missed_copies(spark, edited_copies()) == []
+
+
 @pytest.mark.parametrize("min_words", [12, 50])
 def test_no_run_of_the_least_length_is_left_in_two_documents(spark, min_words):
     draw = random.Random(min_words)
