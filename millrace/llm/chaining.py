@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import islice, pairwise, product
 from typing import NamedTuple
@@ -63,6 +64,23 @@ class PrefixMaxima:
         return best
 
 
+def word_runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[at:] for at in range(length)))
+
+
+def maximal_matches(words: list[int], source: list[int], length: int) -> list[Match]:
+    """List all matches of ``length`` words or more that cannot be lengthened at either end."""
+    places, matches = defaultdict(list), []
+    for at, run in enumerate(word_runs(source, length)):
+        places[run].append(at)
+    for start, run in enumerate(word_runs(words, length)):
+        for at in places.get(run, ()):
+            if not (start and at and words[start - 1] == source[at - 1]):
+                (end,) = next(_wavefronts(words, source, start, at)).values()
+                matches.append(Match(start, at, end - start))
+    return matches
+
+
 def collinear_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     """Split ``matches`` into chains that advance in both texts, the best-scoring chain first.
 

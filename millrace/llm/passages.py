@@ -7,34 +7,49 @@
 4. A second join fetches the words around each chain, in short blocks, and the chain is aligned.
 5. A passage escapes these steps if its seeds first occur in shorter fragments elsewhere. An exact
    check therefore compares every run of the least length that is left around a shared seed.
+6. Edited passages escape in the same way. So the seeds that are still uncut are matched with the
+   next document that has them uncut, which settles a large group of copies at once.
+7. What is left is matched with every earlier document. A passage shares many seeds with its source,
+   so the most frequent few of each stretch of text can stay out of this join without any loss.
 
-So of the documents that have the same run of that length, at most one keeps any of its words.
+So of the documents that have the same run of that length, at most one keeps any of its words. And
+uncut text is aligned with every earlier text that is similar enough, whatever the others hold.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import binary_array, flat_bytes, owners, ranges, run_starts
-from millrace.llm.chaining import Match, align_chain, collinear_chains
+from millrace.llm.chaining import (
+    Alignment,
+    Match,
+    align_chain,
+    collinear_chains,
+    maximal_matches,
+    word_runs,
+)
 from millrace.llm.documents import identity, unused_name
 from millrace.llm.seeds import (
     DOC,
     SOURCE,
     first_matches,
     intact_runs,
+    rarer_seeds,
     seed_words,
     shared_seeds,
     text_seeds,
     uncut_runs,
+    uncut_seeds,
 )
 from millrace.llm.tasks import (
     Batches,
@@ -104,26 +119,96 @@ def remove_repeated_passages(
 def _passages(docs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     texts = docs.select(identity().alias("doc"), "text").select("doc.*", "text").dropna()
     limits = min_words, min_similarity
-    with shared_seeds(text_seeds(texts, *limits)) as shared:
-        with first_matches(shared) as matches:
-            aligned = _aligned_passages(matches, texts, *limits)
+    is_short = F.col("length") == seed_words(*limits)
+    with shared_seeds(text_seeds(texts, *limits)) as shared, first_matches(shared) as matches:
+        with staged(_chains(matches, *limits), "chains") as chains:
+            found = stored(_align(chains, texts, *limits), "passages")
         with (
-            uncut_runs(texts, shared, aligned, min_words) as runs,
+            uncut_runs(texts, shared, found, min_words) as runs,
             shared_seeds(runs) as repeated,
-            first_matches(repeated) as matches,
+            first_matches(repeated) as exact,
         ):
-            return aligned.union(stored(_exact_passages(matches), "exact-passages"))
+            found = found.union(stored(_exact_passages(exact), "exact-passages"))
+        with staged(uncut_seeds(matches.where(is_short), found), "uncut-seeds") as uncut:
+            found = found.union(_in_next_holders(uncut, texts, *limits))
+            left = uncut_seeds(uncut, found)
+            return found.union(_in_any_holder(left, shared.where(is_short), texts, *limits))
+
+
+def _in_next_holders(uncut: DataFrame, texts: DataFrame, *limits: float) -> DataFrame:
+    """Find passages by matching each uncut seed with the first document that has it uncut."""
+    with staged(_per_holder(uncut), "uncut-holders") as probes:
+        earliest = probes.groupBy("seed").agg(F.min(F.struct(*DOC, "times", "blocks")).alias("it"))
+        with staged(earliest.select("seed", "it.*"), "next-holders") as holders:
+            return _search(probes, holders, texts, *limits)
 
 
-def _aligned_passages(
-    matches: DataFrame, texts: DataFrame, min_words: int, min_similarity: float
+def _in_any_holder(
+    uncut: DataFrame, shared: DataFrame, texts: DataFrame, min_words: int, min_similarity: float
 ) -> DataFrame:
-    with staged(_chains(matches, min_words, min_similarity), "chains") as chains:
-        return stored(_align(chains, texts, min_words, min_similarity), "passages")
+    """Find passages by matching the rarer uncut seeds with every document that has them.
+
+    Any passage has a part of under twice the least length that is similar enough by itself.
+    """
+    limits = min_words, min_similarity
+    spared = intact_runs(seed_words(*limits), *limits) - _least_matches(*limits)
+    with (
+        staged(uncut, "uncut-seeds") as seeds,
+        staged(_per_holder(shared.join(seeds, "seed", "left_semi")), "holders") as holders,
+        staged(holders.groupBy("seed").agg(F.count("*").alias("holders")), "counts") as counts,
+    ):
+        rarer = rarer_seeds(seeds.join(counts, "seed"), spared, reach=2 * min_words)
+        with staged(_per_holder(rarer), "probes") as probes:
+            return _search(probes, holders, texts, *limits)
+
+
+def _least_matches(*limits: float) -> int:
+    """Return how many of a passage's seeds must meet in a join. The share changes only the work."""
+    return max(1, intact_runs(seed_words(*limits), *limits) // 3)
+
+
+def _per_holder(seeds: DataFrame) -> DataFrame:
+    """Give one row per seed and document: how many times the seed is there, and in which blocks."""
+    blocks = F.collect_set((F.col("start") / BLOCK_WORDS).cast("int")).alias("blocks")
+    return seeds.groupBy("seed", *DOC).agg(F.count("*").alias("times"), blocks)
+
+
+def _search(probes: DataFrame, holders: DataFrame, texts: DataFrame, *limits: float) -> DataFrame:
+    """Align the blocks in which a document shares enough probes with an earlier holder."""
+    sources = holders.select("seed", *DOC, "times", "blocks")
+    sources = sources.toDF("seed", *SOURCE, "source_times", "source_blocks")
+    in_common = F.sum(F.least("times", "source_times")).over(Window.partitionBy(*_PAIR))
+    edges = {
+        f"{side}{edge}": F.col(f"{side}block") * BLOCK_WORDS + offset
+        for side in ("", "source_")
+        for edge, offset in (("start", 0), ("end", BLOCK_WORDS))
+    }
+    places = (
+        probes.join(sources, "seed")
+        .where("source_id < doc_id OR source_id = doc_id AND source_variant < variant")
+        .withColumn("in_common", in_common)
+        .where(F.col("in_common") >= _least_matches(*limits))
+        .withColumn("block", F.explode("blocks"))
+        .withColumn("source_block", F.explode("source_blocks"))
+        .select(*_PAIR, *(edge.alias(name) for name, edge in edges.items()))
+        .distinct()
+        .withColumn("matches", F.lit(None).cast("array<array<int>>"))
+    )
+    with staged(places, "places") as chains:
+        return stored(_outermost(_align(chains, texts, *limits)), "further-passages")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop the passages that lie inside another. Of equal ones, the earliest source's stays."""
+    order = "start", F.desc("end"), *SOURCE, F.desc("similarity"), "source_start", "source_end"
+    before = Window.partitionBy(*DOC).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = passages.withColumn("reached", F.zeroifnull(F.max("end").over(before)))
+    return reached.where("end > reached").drop("reached")
 
 
 def _by_diagonal(matches: DataFrame) -> DataFrame:
     diagonal = F.col("source_start") - F.col("start")
+    matches = matches.select(*_PAIR, *Match._fields)
     return matches.repartition(*_PAIR).sortWithinPartitions(*_PAIR, diagonal, "start", "length")
 
 
@@ -219,7 +304,7 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
 
 
 def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
-    least = {length: intact_runs(length, min_words, min_similarity) for length in (3, 2)}
+    """Align the words around each chain. A row without matches is searched for all of them."""
 
     def work(batches: Batches) -> Batches:
         # A repeated row brings each of its blocks again.
@@ -234,14 +319,11 @@ def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity:
                 middle = is_source.index(True, begin)
                 words = hashes[offsets[begin] : offsets[middle]].tolist()
                 source = hashes[offsets[middle] : offsets[end]].tolist()
-                if any(_common_runs(words, source, length) < least[length] for length in least):
-                    continue
                 here, there = first_word[begin], first_word[middle]
-                chain = [Match(x - here, y - there, length) for x, y, length in matches]
-                for found in align_chain(words, source, chain, min_similarity, min_words):
-                    if found.end - found.start >= min_words and found.similarity >= min_similarity:
-                        span = (at + shift for at, shift in zip(found, (here, here, there, there)))
-                        rows.append((*pair, *span, found.similarity))
+                chain = [Match(x - here, y - there, length) for x, y, length in matches or ()]
+                for found in _alignments(words, source, chain, min_words, min_similarity):
+                    span = (at + shift for at, shift in zip(found, (here, here, there, there)))
+                    rows.append((*pair, *span, found.similarity))
             yield _batch_of(rows, _PASSAGES)
 
     margin = math.ceil(min_words / max(min_similarity, 0.5))
@@ -249,10 +331,32 @@ def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity:
     return map_batches(blocks.sortWithinPartitions("doc_id", "chain", "part"), work, _PASSAGES)
 
 
-def _common_runs(words: list[int], source: list[int], length: int) -> int:
-    """Count the runs of ``length`` in ``words`` that ``source`` has too."""
-    runs, known = (zip(*(text[at:] for at in range(length))) for text in (words, source))
-    return sum(map(set(known).__contains__, runs))
+def _alignments(
+    words: list[int], source: list[int], chain: list[Match], min_words: int, min_similarity: float
+) -> Iterator[Alignment]:
+    """Yield the passages along ``chain``, or along any chain if it is empty."""
+    limits, length = (min_words, min_similarity), seed_words(min_words, min_similarity)
+    if sum(match.length for match in chain) < min_words:
+        if not all(_may_align(words, source, k, *limits) for k in range(1, length + 1)):
+            return
+    for own in [chain] if chain else collinear_chains(maximal_matches(words, source, length)):
+        for found in align_chain(words, source, own, min_similarity, min_words):
+            if found.end - found.start >= min_words and found.similarity >= min_similarity:
+                yield found
+
+
+def _may_align(
+    words: list[int], source: list[int], length: int, min_words: int, min_similarity: float
+) -> bool:
+    """Tell whether ``source`` has enough of some stretch's runs of ``length`` for a passage."""
+    runs, known = list(word_runs(words, length)), Counter(word_runs(source, length))
+    is_spoiled = np.array([run not in known for run in runs])
+    allowed, count = length * (1 - min_similarity), min_words - length + 1
+    slack = np.append(0, (allowed - is_spoiled).cumsum())
+    best = (slack[count:] - np.minimum.accumulate(slack[:-count])).max(initial=-np.inf)
+    if best + allowed * (length - 1) < -1e-6:
+        return False
+    return (Counter(runs) & known).total() >= intact_runs(length, min_words, min_similarity)
 
 
 def _without(text: Column, passages: Column) -> Column:

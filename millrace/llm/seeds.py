@@ -9,18 +9,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, owners, ranges, run_starts
-from millrace.llm.tasks import Batches, map_batches, slices, staged
+from millrace.llm.tasks import Batches, map_batches, slices, staged, whole_groups, without_repeats
 from millrace.llm.words import Words, run_hashes
 
-SEED_WORDS = 5
+# Short seeds leave a passage more of them than a common line has, so such lines need no search.
+SEED_WORDS = 3
 ANCHOR_WORDS = 16
 
 DOC = ("doc_id", "variant")
@@ -46,6 +48,7 @@ def allowed_edits(words: int, min_similarity: float) -> int:
     return math.floor(words * (1 - min_similarity) + 1e-9)
 
 
+@cache
 def intact_runs(length: int, min_words: int, min_similarity: float) -> int:
     """Return how many runs of ``length`` words every passage shares with its source.
 
@@ -146,10 +149,45 @@ def first_matches(shared: DataFrame) -> Iterator[DataFrame]:
     earliest = shared.groupBy("seed").agg(F.min(F.struct(*DOC, "start")).alias("first"))
     named = earliest.select("seed", "first.*").toDF("seed", *SOURCE, "source_start")
     with staged(named, "first-seeds") as firsts:
-        matches = shared.join(firsts, "seed").drop("seed")
+        matches = shared.join(firsts, "seed")
         yield matches.where("doc_id != source_id OR variant != source_variant")
 
 
+def uncut_seeds(seeds: DataFrame, passages: DataFrame) -> DataFrame:
+    """Keep the seeds that lie inside no passage."""
+    so_far = Window.partitionBy(*DOC).orderBy("start", F.desc("end"))
+    cut_to = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        seeds.select(*DOC, "start", "length", "seed")
+        .unionByName(passages.select(*DOC, "start", "end"), allowMissingColumns=True)
+        .withColumn("end", F.zeroifnull(cut_to))
+        .where(F.col("start") + F.col("length") > F.col("end"))
+        .drop("end")
+    )
+
+
+def rarer_seeds(seeds: DataFrame, spared: int, reach: int) -> DataFrame:
+    """Keep each seed that has ``spared`` others with more ``holders`` within ``reach`` words.
+
+    So of any seeds within ``reach`` of each other, at most ``spared`` are dropped, and these are
+    the most frequent. Ties go by position.
+    """
+
+    def work(batches: Batches) -> Batches:
+        for batch, bounds in whole_groups(without_repeats(batches, (*DOC, "start")), DOC):
+            place = (owners(np.diff(bounds)) << 32) + batch["start"].to_numpy()
+            holders, commoner = batch["holders"].to_numpy(), np.zeros(len(batch), np.int32)
+            for step in range(1, reach):
+                is_near = place[step:] - place[:-step] < reach
+                rises = holders[step:] >= holders[:-step]
+                commoner[:-step] += is_near & rises
+                commoner[step:] += is_near & ~rises
+            yield batch.filter(commoner >= spared)
+
+    in_order = seeds.repartition(*DOC).sortWithinPartitions(*DOC, "start")
+    return map_batches(in_order, work, seeds.schema.toDDL())
+
+
 def _anchors(min_words: int) -> tuple[int, int]:
     """Return the length of an anchor, and the number of places it can take in a run."""
     length = min(ANCHOR_WORDS, min_words)

@@ -182,6 +182,16 @@ def test_edited_copies_are_found_down_to_the_least_similarity(spark):
     assert missed_copies(spark, edited_copies()) == []
 
 
+def test_an_edited_copy_whose_parts_all_occur_earlier_in_fragments_is_cut(spark):
+    passage, groups = prose(950, 60), []
+    cases = [(passage, [*passage[:30], "edit", *passage[31:]]), *edited_copies()]
+    for number, (passage, copy) in enumerate(cases):
+        size = 35 if number else 45
+        fragments = [passage[at : at + size] for at in range(0, len(passage) - size + 15, 15)]
+        groups.append([*fragments * (1 + number % 3), passage, copy])
+    assert missed_copies(spark, groups) == []
+
+
 @pytest.mark.parametrize("min_words", [12, 50])
 def test_no_run_of_the_least_length_is_left_in_two_documents(spark, min_words):
     draw = random.Random(min_words)
