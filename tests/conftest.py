@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.plans.expected import expected_sql
 from millrace.session import build_session, scoped_settings
@@ -92,3 +93,16 @@ def unadapted(spark):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with scoped_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each table that the test writes as Parquet."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -13,7 +13,7 @@ from millrace.llm import chaining, passages, seeds
 from millrace.llm.chaining import Match
 from millrace.llm.words import Words, run_hashes
 from millrace.session import scoped_settings
-from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, physical_plan, prose, words_of
 
 many_examples = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 sequences = st.lists(st.integers(0, 2), max_size=12)
@@ -217,3 +217,11 @@ def test_no_run_of_the_least_length_is_left_in_two_documents(spark, min_words):
 
 def test_no_documents(spark):
     assert passages.remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, written_plans):
+    text = " ".join(prose(3, 60))
+    cut = passages.remove_repeated_passages(documents(spark, [(1, text), (2, text)]))
+    assert sorted(cut.select("doc_id", "text").collect()) == [(1, text), (2, "")]
+    assert written_plans
+    assert sum("Broadcast" in plan for plan in [*written_plans, physical_plan(cut)]) == 0
