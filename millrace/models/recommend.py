@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import at
 from millrace.operators.groups import latest_per_key, top_per_group, with_group_aggregate
 from millrace.operators.timeline import Timeline
+from millrace.session import NO_BROADCASTS, scoped_settings
 from millrace.workspace import materialize
 
 _CONTACT = ["user_id", "item_id"]
@@ -34,13 +35,13 @@ def recommend_items(
     history = events.where(F.col("ts") < at(cutoff)).dropna(subset=_CONTACT)
     contacts = history.groupBy(*_CONTACT).agg(F.count("*").alias("events"))
     contacts = with_group_aggregate(contacts, "item_id", "user_id", F.sum, F.lit(1), "audience")
-    contacts = materialize(contacts, "contacts")
-
-    members = _seed_communities(contacts)
-    total = contacts.count()
-    for _ in range(passes):
-        members = _follow_items(contacts, _item_homes(contacts, members, total))
-    return _best_new_items(contacts, members, _charts(contacts, members), count)
+    with scoped_settings(events.sparkSession, NO_BROADCASTS):
+        contacts = materialize(contacts, "contacts")
+        members = _seed_communities(contacts)
+        total = contacts.count()
+        for _ in range(passes):
+            members = _follow_items(contacts, _item_homes(contacts, members, total))
+        return _best_new_items(contacts, members, _charts(contacts, members), count)
 
 
 def _seed_communities(contacts: DataFrame) -> DataFrame:

@@ -107,3 +107,10 @@ def test_a_user_who_knows_nearly_everything_gets_all_that_is_left(spark):
     suggestions = rows_of(recommend_items(events, second(1)), "user_id", "item_id")
     assert suggestions[:2] == [(1, 5000), (1, 5001)]
     assert Counter(user for user, _ in suggestions) == {1: 2, 2: 10, 3: 10}
+
+
+def test_no_table_of_users_or_items_is_broadcast(spark, written_plans):
+    events = frame(spark, [(user, user, 1, "view", second(0)) for user in (1, 2)], BEHAVIOR)
+    assert rows_of(recommend_items(events, second(1))) == [(1, 1, 2), (2, 1, 1)]
+    assert written_plans
+    assert sum("Broadcast" in plan for plan in written_plans) == 0
