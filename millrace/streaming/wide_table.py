cdc_joined_wide_table: run the state store once per batch

Symptom: Every batch ran the stage that settles rows in the state store 12 times, although the batch was cached.
Evidence: On the large input, 12 stages each read the same 447,302 shuffled rows. The batch counted as partitioned by the state's key, and a plan finds such a batch in the cache only at its first use.
Fix: The batch carries one flag per source table instead of the key column source_table, and only the columns that the joins use, so every use reads the cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2594 -> 1057 s, shuffle 0.72 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.97 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 10426 -> 3727 s, shuffle 4.96 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 12.17 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 453 -> 436 MB; with hot keys, at 1 GB of input CPU 2245 -> 999 s, shuffle 0.72 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.97 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -24,6 +24,7 @@ WIDE_KEY = ("line_id",)
 
 _ORDER = "id bigint, member_id bigint, status string"
 _MEMBER = "id bigint, name string, email string"
+_TABLES = (MEMBERS_TABLE, ORDERS_TABLE, LINES_TABLE)
 
 
 def start_wide_lines(sales: Topic, accounts: Topic, wide: KeyedTarget, run: Run) -> StreamingQuery:
@@ -45,10 +46,7 @@ def start_wide_lines(sales: Topic, accounts: Topic, wide: KeyedTarget, run: Run)
     lines_by_order = copy("lines_by_order", ORDER_LINE, "order_id")
 
     def step(changes: DataFrame, label: str) -> None:
-        new_members, new_orders, new_lines = (
-            changes.where(F.col("source_table") == name)
-            for name in (MEMBERS_TABLE, ORDERS_TABLE, LINES_TABLE)
-        )
+        new_members, new_orders, new_lines = (changes.where(f"in_{name}") for name in _TABLES)
         members.merge(new_members, label)
         orders.merge(new_orders, label)
         orders_by_member.merge(new_orders, label)
@@ -76,7 +74,17 @@ def start_wide_lines(sales: Topic, accounts: Topic, wide: KeyedTarget, run: Run)
         keyed_effects(joined), allowMissingColumns=True
     )
     newest = newest_per_key(effects, ["source_table", "id"], LOG_ORDER)
-    return run.each_batch(newest, step, wide.flush_interval, output_mode="update")
+    return run.each_batch(_flag_tables(newest), step, wide.flush_interval, output_mode="update")
+
+
+def _flag_tables(changes: DataFrame) -> DataFrame:
+    """Keep the columns that the joins use, with a flag per table in place of ``source_table``.
+
+    A batch that has the whole key of the state counts as partitioned by it. A plan finds such a
+    batch in the cache only once, and runs the state store again for each further use.
+    """
+    flags = ((F.col("source_table") == name).alias(f"in_{name}") for name in _TABLES)
+    return changes.select(*flags, REMOVED, *all_columns([_MEMBER, _ORDER, ORDER_LINE]).names)
 
 
 def _widen(lines: DataFrame, orders: DataFrame, members: DataFrame) -> DataFrame:
