@@ -123,18 +123,25 @@ class Timeline:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         """Add each row's slice and part, and ``_earlier``: the aggregate over all before these."""
-
-        def with_earlier(table: DataFrame, own: Column, levels: list[str]) -> DataFrame:
-            groups, (*coarser, level) = [*self.keys, *levels], levels
-            totals = table.groupBy(*groups).agg(aggregate(own).alias("_own"))
-            before = self._window(coarser, [level]).rowsBetween(_START, -1)
-            earlier = aggregate(F.col("_own")).over(before)
-            if coarser:
-                totals = with_earlier(totals, F.col("_own"), coarser)
-                earlier = combine(F.col("_earlier"), earlier)
-            return table.join(totals.select(*groups, earlier.alias("_earlier")), groups, "left")
-
-        return with_earlier(rows.withColumns(self._levels()), value, list(self._levels()))
+        sliced, groups = rows.withColumns(self._levels()), [*self.keys, *self._levels()]
+        totals = sliced.groupBy(*groups).agg(aggregate(value).alias("_own"))
+        own, in_slice, last = F.col("_own"), F.col("_in_slice"), F.col("_last")
+
+        def before(total: Column, parts: Sequence[Column | str], level: str) -> Column:
+            return aggregate(total).over(self._window(parts, [level]).rowsBetween(_START, -1))
+
+        if self.part_of is None:
+            earlier = before(own, [], _SLICE)
+        else:
+            is_last = F.lead(F.lit(True)).over(self._window([_SLICE], [_PART])).isNull()
+            inside = {"_in_slice": before(own, [_SLICE], _PART), "_last": is_last}
+            # A slice's last part knows the slice's total, so the rows need no second aggregate.
+            # Only the last parts meet one level up, and each takes the result back to its slice.
+            across = before(combine(in_slice, own), [F.when(~last, F.struct(_SLICE))], _SLICE)
+            totals = totals.withColumns(inside).withColumn("_opening", F.when(last, across))
+            opening = F.max("_opening").over(Window.partitionBy(*self.keys, _SLICE))
+            earlier = combine(opening, in_slice)
+        return sliced.join(totals.select(*groups, earlier.alias("_earlier")), groups, "left")
 
     def _window(self, parts: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*self.keys, *parts).orderBy(*map(self._sorted, order))

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators.graph import follow_chains, smallest_connected
@@ -59,6 +60,41 @@ def test_earlier_maximum(spark, rows):
     assert rows_of(found, "n", "top") == wanted
 
 
+def timeline_in_parts(backwards=False):
+    slices, parts = F.floor(F.col("time") / 8), F.floor(F.col("time") / 2)
+    return Timeline(["key"], ["time", "n"], slices, backwards, parts)
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+@a_few_cases
+@given(rows=tables)
+def test_slices_in_parts_give_the_results_of_plain_windows(spark, backwards, rows):
+    line, value = timeline_in_parts(backwards), F.coalesce("value", F.lit(0))
+    table = frame(spark, [*rows, (-1, 1, None, 5), (-2, 9, None, None)], SCHEMA)
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+    plain = Window.partitionBy("key").orderBy(direction("time"), direction("n"))
+
+    totals = table.withColumn("out", F.sum(value).over(plain))
+    assert rows_of(line.with_running_total(table, value, "out")) == rows_of(totals)
+    before = plain.rowsBetween(Window.unboundedPreceding, -1)
+    maxima = table.withColumn("out", F.max("value").over(before))
+    assert rows_of(line.with_earlier_maximum(table, F.col("value"), "out")) == rows_of(maxima)
+
+
+def test_rows_without_a_key_are_summed_only_within_their_part(spark):
+    rows = frame(spark, [(n, None, time, 1) for n, time in enumerate([0, 1, 2, 9])], SCHEMA)
+    totals = timeline_in_parts().with_running_total(rows, F.col("value"), "total")
+    assert rows_of(totals, "n", "total") == [(0, 1), (1, 2), (2, 1), (3, 1)]
+    assert timeline_in_parts().with_running_total(rows.limit(0), F.lit(1), "total").isEmpty()
+
+
+def test_slices_and_parts_share_one_aggregate(spark):
+    rows = spark.range(100).selectExpr("id n", "id % 3 key", "id time")
+    totals = timeline_in_parts().with_running_total(rows, F.lit(1), "total")
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(node) for node in ("Range (", "Aggregate [", "Join ")] == [2, 1, 1]
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 @a_few_cases
 @given(rows=tables)
