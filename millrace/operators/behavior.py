trending_items: slide the window totals instead of summing anew

Symptom: Each pane's totals were repeated for six windows, then aggregated and shuffled again.
Evidence: On the large input, that stage turned 1,537,919 rows into 5,255,529 (67 MB), and took the most CPU and the most memory of the job.
Fix: Per item, a running sum adds a pane when it enters the window and subtracts it when it leaves. Viewers stay exact, and an item has two steps per pane however popular it is.
Effect: at 1 GB of input CPU 686 -> 509 s, shuffle 2.14 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3993 -> 2648 s, shuffle 13.30 -> 10.01 GB, spill 3.89 -> 0.14 GB, read 23.06 -> 23.11 GB, longest task 63 -> 20 s, peak JVM execution memory of a task 1150 -> 772 MB; with hot keys, at 1 GB of input CPU 829 -> 679 s, shuffle 1.99 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -152,27 +152,61 @@ def unbought_carts(events: DataFrame, patience: timedelta) -> DataFrame:
 def most_viewed_items(views: DataFrame, size: timedelta, slide: timedelta, count: int) -> DataFrame:
     """Rank the items of each sliding window by views, with their exact distinct viewers.
 
-    Views are counted once per pane of the length ``slide``. A viewer is new to the windows that
-    do not reach back to their previous pane, so only per-item totals are repeated per window.
+    Views are counted once per pane of the length ``slide``. As the window slides, a pane is added
+    when it enters and subtracted when it leaves, so no window is summed up anew.
     """
     if size % slide:
         raise ValueError("the window size must be a multiple of the slide")
     panes = size // slide
-    previous_pane = F.lag("pane").over(Window.partitionBy(*PAIR).orderBy("pane"))
-    is_new_viewer = F.col("age") < F.col("absence")
-    per_window = (
+    per_window = _window_totals(_pane_totals(views, slide, panes), panes)
+    top = top_per_group(per_window, ["first_pane"], [F.desc("views"), F.asc("item_id")], count)
+    start = period_start(F.col("first_pane"), slide)
+    bounds = start.alias("window_start"), (start + interval(size)).alias("window_end")
+    return top.select(*bounds, "rank_no", "item_id", "views", "viewers")
+
+
+def _pane_totals(views: DataFrame, slide: timedelta, panes: int) -> DataFrame:
+    """Count per item and pane the ``views``, and the viewers who are ``new`` or then ``gone``.
+
+    A viewer is new if no window also holds their previous pane, and gone if none holds their next.
+    """
+    pane, visits = F.col("pane"), Window.partitionBy(*PAIR).orderBy("pane")
+    gaps = {"since": pane - F.lag(pane).over(visits), "until": F.lead(pane).over(visits) - pane}
+
+    def viewers_apart(gap: str) -> Column:
+        return F.count(F.when(F.col(gap).isNull() | (F.col(gap) >= panes), F.col("user_id")))
+
+    return (
         views.groupBy(*PAIR, period_number("ts", slide).alias("pane"))
         .count()
-        .withColumn("absence", F.least(F.col("pane") - previous_pane, F.lit(panes)))
-        .groupBy("item_id", "pane", "absence")
-        .agg(F.sum("count").alias("views"), F.count("user_id").alias("viewers"))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(panes - 1))))
-        .groupBy("item_id", period_start(F.col("pane") - F.col("age"), slide).alias("window_start"))
+        .withColumns(gaps)
+        .groupBy("item_id", "pane")
         .agg(
-            F.sum("views").alias("views"),
-            F.sum(F.when(is_new_viewer, F.col("viewers")).otherwise(0)).alias("viewers"),
+            F.sum("count").alias("views"),
+            viewers_apart("since").alias("new"),
+            viewers_apart("until").alias("gone"),
         )
     )
-    top = top_per_group(per_window, ["window_start"], [F.desc("views"), F.asc("item_id")], count)
-    window_end = (F.col("window_start") + interval(size)).alias("window_end")
-    return top.select("window_start", window_end, "rank_no", "item_id", "views", "viewers")
+
+
+def _window_totals(per_pane: DataFrame, panes: int) -> DataFrame:
+    """Give each viewed item's ``views`` and ``viewers`` per window, named by its ``first_pane``.
+
+    An item has two steps per pane, however often it is viewed, so a popular one burdens no task.
+    """
+    pane, first, following = F.col("pane"), F.col("first_pane"), F.col("next_step")
+    enters = pane - panes + 1, F.col("views"), F.col("new")
+    leaves = pane + 1, -F.col("views"), -F.col("gone")
+    steps = F.stack(F.lit(2), *enters, *leaves).alias("first_pane", "views", "viewers")
+    so_far = Window.partitionBy("item_id").orderBy(first)
+    totals = {name: F.sum(name).over(so_far) for name in ("views", "viewers")}
+    # The rows multiply after this shuffle, so its partitions must not be merged by their size.
+    partitions = int(per_pane.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        per_pane.repartition(partitions, "item_id")
+        .select("item_id", steps)
+        .withColumns({**totals, "next_step": F.lead(first).over(so_far)})
+        .where((F.col("views") > 0) & (following > first))
+        .withColumn("first_pane", F.explode(F.sequence(first, following - 1)))
+        .drop("next_step")
+    )
