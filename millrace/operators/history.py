@@ -93,7 +93,8 @@ def changed_versions(moves: DataFrame, newest: DataFrame, keys: Sequence[str]) -
         F.when(F.col("valid_to").isNull(), F.struct(*row)).alias("after"),
     )
     starts = {"started": F.col("after").isNotNull().cast("long"), "valid_from": F.col("arrived_at")}
-    steps = moves.withColumns(starts).unionByName(stored, allowMissingColumns=True)
+    flagged = moves.withColumns({**starts, "ended": F.col("before").isNotNull()}).drop("before")
+    steps = flagged.unionByName(stored, allowMissingColumns=True)
     timeline = Timeline.by_arrival(keys)
 
     opens, number = F.col("opens"), F.col("number")
@@ -101,7 +102,7 @@ def changed_versions(moves: DataFrame, newest: DataFrame, keys: Sequence[str]) -
     return (
         timeline.with_running_total(steps, F.col("started"), "number")
         .withColumn("opens", F.explode(F.array(F.lit(True), F.lit(False))))
-        .where(F.when(opens, F.col("after")).otherwise(F.col("before")).isNotNull())
+        .where(F.when(opens, F.col("after").isNotNull()).otherwise(F.col("ended")))
         .groupBy(*keys, version_no.alias("version_no"))
         .agg(
             F.max(F.when(opens, F.col("after"))).alias("row"),

@@ -92,10 +92,11 @@ def start_version_history(topic: Topic, history: KeyedTarget, run: Run) -> Strea
         with (
             cached(newest.look_up(effects)) as stored,
             cached(transitions(effects, stored.where(F.col("valid_to").isNull()), keys)) as moves,
-            cached(as_upserts(changed_versions(moves, stored, keys))) as versions,
+            cached(changed_versions(moves, stored, keys)) as versions,
         ):
-            history.merge(versions, label)
-            newest.merge(latest_per_key(versions, keys, ["version_no"]), label)
+            history.merge(as_upserts(versions), label)
+            # Flagged after the aggregate, the rows can be counted for buckets by their keys alone.
+            newest.merge(as_upserts(latest_per_key(versions, keys, ["version_no"])), label)
 
     return run.each_batch(stream_effects(topic.in_order(), row, keys), step)
 
