cdc_joined_wide_table: find affected lines before storing the batch

Symptom: A batch wrote its orders and lines to two lookup copies and at once read them back, although it still held them.
Evidence: On the large input, the lookups by member and by order scanned and shuffled 40,358 orders and 90,927 lines, all from the batch itself.
Fix: Merge the batch into these two copies after the wide table, so that their lookups read only rows of earlier batches. A repeated batch still gives the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2594 -> 1057 s, shuffle 0.72 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.97 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 10426 -> 3727 s, shuffle 4.96 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 12.17 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 453 -> 436 MB; with hot keys, at 1 GB of input CPU 2245 -> 999 s, shuffle 0.72 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.97 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -32,8 +32,8 @@ def start_wide_lines(sales: Topic, accounts: Topic, wide: KeyedTarget, run: Run)
 
     The state store settles each source row, so batches and topics may come in any order. The job
     copies each table in buckets by what it is joined on, unmatched rows included. A batch follows
-    its changes from members to orders to lines, and joins only those lines anew. It works from the
-    copies as they are after the batch, so a repeated batch gives the same rows.
+    its changes from members to orders to lines, and joins only those lines anew. Its own rows take
+    the place of stored ones, so a repeated batch gives the same rows.
     """
     wide.prepare()
 
@@ -49,8 +49,6 @@ def start_wide_lines(sales: Topic, accounts: Topic, wide: KeyedTarget, run: Run)
         new_members, new_orders, new_lines = (changes.where(f"in_{name}") for name in _TABLES)
         members.merge(new_members, label)
         orders.merge(new_orders, label)
-        orders_by_member.merge(new_orders, label)
-        lines_by_order.merge(new_lines, label)
 
         of_members = orders_by_member.look_up(new_members.select(F.col("id").alias("member_id")))
         with cached(of_members.select("id").union(new_orders.select("id"))) as order_ids:
@@ -65,6 +63,10 @@ def start_wide_lines(sales: Topic, accounts: Topic, wide: KeyedTarget, run: Run)
                 buyers = members.look_up(heads.select(F.col("member_id").alias("id")))
                 wide.merge(_widen(lines, heads, buyers), label)
 
+        # These copies only lead to rows of earlier batches, so this one need not be read back.
+        orders_by_member.merge(new_orders, label)
+        lines_by_order.merge(new_lines, label)
+
     sales_row = all_columns([_ORDER, ORDER_LINE])
     sold = usable_changes(parse_changes(sales.stream(), sales_row, transactions=True))
     sold = sold.where(F.col("source_table").isin(ORDERS_TABLE, LINES_TABLE))

@@ -58,3 +58,29 @@ def test_null_keys_match_nothing_and_repeats_double_nothing(deliver, wide):
     sales = [write("orders", id=3, member_id=2), write("orders", "d", id=2)]
     deliver(sales, [write("members", "d", id=1)])
     assert lines() == [(1, 1, 1, False), (4, 3, 2, False)]
+
+
+def test_a_batch_is_not_read_back_to_find_the_lines_that_it_affects(deliver, monkeypatch):
+    look_up, found = KeyedTable.look_up, {}
+
+    def note_and_look_up(table, rows):
+        stored = look_up(table, rows)
+        found[table.path.rpartition("/")[2]] = rows_of(stored, "id")
+        return stored
+
+    monkeypatch.setattr(KeyedTable, "look_up", note_and_look_up)
+    for n, earlier in [(1, []), (2, [(1,)])]:
+        sales = [write("orders", id=n, member_id=1), write("order_lines", id=n, order_id=n)]
+        deliver(sales, [write("members", id=1)])
+        assert found["orders_by_member"] == found["lines_by_order"] == earlier
+
+
+def test_rows_that_move_leave_an_owner_who_changes_in_the_same_batch(deliver, wide):
+    orders = [write("orders", id=n, member_id=1) for n in (1, 2)]
+    lines = [write("order_lines", id=n, order_id=o) for n, o in [(1, 1), (2, 1), (3, 1), (4, 2)]]
+    deliver([*orders, *lines], [write("members", id=n, name="old") for n in (1, 2)])
+
+    moves = [write("orders", id=2, member_id=2), write("order_lines", id=2, order_id=2)]
+    deliver([*moves, write("order_lines", "d", id=3)], [write("members", id=1, name="new")])
+    wanted = [(1, 1, 1, "new"), (2, 2, 2, "old"), (4, 2, 2, "old")]
+    assert rows_of(wide.read(), "line_id", "order_id", "member_id", "member_name") == wanted
